@@ -1,15 +1,16 @@
 """Par scores for chases that rain cuts short.
 
-The runs still to come with ``b`` balls left and ``w`` wickets down are modelled as
-``Z * f * (1 - exp(-decay * b / f))`` with ``f = (1 - w / 10) ** wicket_power``. The shape follows
-Duckworth and Lewis, "A fair method for resetting the target in interrupted one-day cricket
-matches", 1998. It can only fall as balls or wickets are used up, however thin the data.
+The share of an innings' runs that is still to come depends on the time left, ``t``, and on the
+batting left, ``f = (1 - wickets / 10) ** wicket_power``, as ``f * (1 - exp(-decay * t / f))``. The
+shape follows Duckworth and Lewis, "A fair method for resetting the target in interrupted one-day
+cricket matches", 1998. Time is measured in expected runs rather than balls, since the powerplay
+and the last overs yield more. The share can only fall as balls or wickets go, however thin the data.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import BALLS_PER_INNINGS, BALLS_PER_OVER, WICKETS_PER_INNINGS
@@ -20,55 +21,63 @@ from scorebook.plans.registers import latest_matches
 from scorebook.sinks import files
 from scorebook.workspace import materialize
 
-_DECAYS = np.geomspace(1e-4, 3e-2, 60)
+_DECAYS = np.geomspace(0.01, 3.0, 40)
 _WICKET_POWERS = np.linspace(0.5, 4.0, 36)
+# The pace at each stage of an innings starts from this many balls at the average pace.
+_PRIOR_BALLS = 30
+
+
+def _even_pace() -> list[float]:
+    return np.linspace(0, 1, BALLS_PER_INNINGS + 1).tolist()
 
 
 @dataclass(frozen=True)
 class ResourceCurve:
-    """The fitted shape. The defaults stand in where there is no complete innings to learn from."""
+    """The fitted curve; ``time_left`` is indexed by balls left. The defaults need no history."""
 
-    decay: float = 0.003
+    time_left: list[float] = field(default_factory=_even_pace)
+    decay: float = 0.3
     wicket_power: float = 1.5
 
     def share_left(self, balls_left: Column, wickets_down: Column) -> Column:
         """The part of an innings' runs that is still to come: 1 at its start, 0 at its end."""
-        depth = F.pow(1 - wickets_down / WICKETS_PER_INNINGS, self.wicket_power)
-        to_come = F.when(depth > 0, -depth * F.expm1(-self.decay * balls_left / depth))
-        return F.coalesce(to_come, F.lit(0.0)) / float(-np.expm1(-self.decay * BALLS_PER_INNINGS))
+        time = F.get(F.lit(np.array(self.time_left)), balls_left.cast("int"))
+        batting = F.pow(1 - wickets_down / WICKETS_PER_INNINGS, self.wicket_power)
+        to_come = F.when(batting > 0, batting * F.expm1(-self.decay * time / batting))
+        return F.coalesce(to_come / F.expm1(F.lit(-self.decay)), F.lit(0.0))
 
 
-def fit_curve(situations: DataFrame) -> ResourceCurve:
-    """The least-squares curve through the first innings that were played out.
+def fit_curve(first_innings: DataFrame) -> ResourceCurve:
+    """The least-squares curve through the ball situations of first innings that were played out.
 
-    Spark reduces the history to a mean per balls left and wickets down. That table has at most
-    121 * 10 rows, and the two parameters are searched for on it.
+    Spark reduces the history to sums per balls left and wickets down. That table has at most
+    120 * 10 rows, and the two parameters are searched for on it.
     """
-    first = situations.where(F.col("innings_no") == 1)
-    ended = (F.col("balls_left") < BALLS_PER_OVER) | (F.col("wickets_down") == WICKETS_PER_INNINGS)
-    played_out = first.where(F.col("closes_innings") & ended).select("match_id")
     cells = (
-        first.where(F.col("wickets_down") < WICKETS_PER_INNINGS)
-        .groupBy("match_id", "balls_left", "wickets_down")
-        .agg(F.avg(F.col("first_total") - F.col("score")).alias("to_come"))
-        .join(played_out, "match_id")
+        first_innings.where(F.col("wickets_down") < WICKETS_PER_INNINGS)
+        .where((F.col("balls_left") < BALLS_PER_INNINGS) & (F.col("first_total") > 0))
         .groupBy("balls_left", "wickets_down")
-        .agg(F.avg("to_come"), F.count("*"))
+        .agg(F.count_if("is_legal"), F.sum("runs"), F.sum("score"), F.sum("first_total"))
         .collect()
     )
     if not cells:
         return ResourceCurve()
+    balls_left, wickets_down, balls, runs, scores, totals = np.array(cells).T
 
-    balls_left, wickets_down, to_come, weight = np.array(cells, float).T
+    runs_at, balls_at = (np.bincount(balls_left, n, BALLS_PER_INNINGS) for n in (runs, balls))
+    average = max(runs.sum(), 1) / max(balls.sum(), 1)
+    pace = (runs_at.clip(0) + _PRIOR_BALLS * average) / (balls_at + _PRIOR_BALLS)
+    time_left = np.append(0, pace.cumsum())
+    time_left /= time_left[-1]
 
-    def error(curve: ResourceCurve) -> float:
-        depth = (1 - wickets_down / WICKETS_PER_INNINGS) ** curve.wicket_power
-        shape = -depth * np.expm1(-curve.decay * balls_left / depth)
-        scale = (weight * shape) @ to_come / max((weight * shape) @ shape, 1e-12)
-        return weight @ (to_come - scale * shape) ** 2
+    def error(parameters: tuple[float, float]) -> float:
+        decay, wicket_power = parameters
+        batting = (1 - wickets_down / WICKETS_PER_INNINGS) ** wicket_power
+        share = batting * np.expm1(-decay * time_left[balls_left] / batting) / np.expm1(-decay)
+        return balls @ (1 - scores / totals - share) ** 2
 
-    curves = (ResourceCurve(float(d), float(p)) for d in _DECAYS for p in _WICKET_POWERS)
-    return min(curves, key=error)
+    best = min(((decay, power) for decay in _DECAYS for power in _WICKET_POWERS), key=error)
+    return ResourceCurve(time_left.tolist(), *map(float, best))
 
 
 def rain_adjusted_targets(balls: DataFrame, matches: DataFrame, model_dir: str) -> DataFrame:
@@ -79,8 +88,13 @@ def rain_adjusted_targets(balls: DataFrame, matches: DataFrame, model_dir: str)
     a match recorded as having no result really ended.
     """
     spark = balls.sparkSession
-    situations = materialize(ball_situations(balls).drop("striker", "bowler"))
-    files.create_version(spark, model_dir, asdict(fit_curve(situations)))
+    ended = (F.col("balls_left") < BALLS_PER_OVER) | (F.col("wickets_down") == WICKETS_PER_INNINGS)
+    played_out = F.bool_or(ended).over(Window.partitionBy("match_id", "innings_no"))
+    situations = materialize(
+        ball_situations(balls).drop("striker", "bowler").withColumn("played_out", played_out)
+    )
+    first_innings = situations.where((F.col("innings_no") == 1) & F.col("played_out"))
+    files.create_version(spark, model_dir, asdict(fit_curve(first_innings)))
     curve = ResourceCurve(**files.read_newest_version(spark, model_dir))
 
     over_ends = (

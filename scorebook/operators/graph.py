@@ -4,21 +4,17 @@ Each iteration is written to the shared folder, so plans stay short and a lost e
 step at most. Messages are combined before the shuffle, and the joins split well-connected nodes.
 """
 
-from itertools import count
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.operators.joins import lookup
-from scorebook.workspace import materialize
+from scorebook.operators.totals import sum_by
+from scorebook.workspace import materialize, materialize_and_measure
 
-
-def _measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Materialize ``rows`` and take one aggregate of them on the way."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"] or 0
+ENDS = ["source", "target"]
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -27,43 +23,85 @@ def both_directions(edges: DataFrame) -> DataFrame:
         F.struct("source", "target"),
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
     )
-    others = [name for name in edges.columns if name not in ("source", "target")]
-    return edges.select(F.inline(ends), *others)
+    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ENDS))
+
+
+def _regroup(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    """Replace the node in ``column`` with the ``group`` that it merges into, if it does."""
+    merged = lookup(rows, merges.toDF(column, "_group"), column)
+    return merged.withColumn(column, F.coalesce("_group", column)).drop("_group")
+
+
+def _final_groups(passes: Sequence[DataFrame]) -> DataFrame:
+    """Follow the ``node``, ``group`` merges of the first pass through all later ones.
+
+    Later passes are smaller, so they are composed first and the largest table is joined once.
+    """
+    groups = passes[-1]
+    for merges in reversed(passes[:-1]):
+        groups = _regroup(merges, groups, "group")
+    return groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``component`` label. A node without neighbours needs an edge to itself.
+    """Each ``node`` with its component's label in ``group``. A lone node needs an edge to itself.
 
     In every pass each node merges into whichever of itself and its neighbours hashes lowest, and
     the edges are rewritten between the merged nodes. A fresh hash per pass shrinks the graph by
     a constant factor whatever its shape, so even a long chain needs logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, merges = materialize(edges.select("source", "target").distinct()), []
-    for step in count():
-        source, target = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
-        closer = F.when(target < source, F.col("target")).otherwise(F.col("source"))
-        merged = materialize(
+    passes = []
+    edges = edges.select(*ENDS)
+    while True:
+        edges, remaining = materialize_and_measure(edges.distinct(), F.count("*"))
+        if passes and not remaining:
+            return _final_groups(passes)
+        source, target = (F.xxhash64(F.lit(len(passes)), end) for end in ENDS)
+        lower = F.when(target < source, F.col("target")).otherwise(F.col("source"))
+        merges = materialize(
             both_directions(edges)
             .groupBy(F.col("source").alias("node"))
-            .agg(F.min_by(closer, F.least(source, target)).alias("component"))
+            .agg(F.min_by(lower, F.least(source, target)).alias("group"))
         )
-        merges.append(merged)
-        ends = lookup(edges, merged.toDF("source", "a"), "source")
-        ends = lookup(ends, merged.toDF("target", "b"), "target")
-        between = ends.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")
+        passes.append(merges)
+        edges = _regroup(_regroup(edges, merges, "source"), merges, "target")
+        edges = edges.where(F.col("source") != F.col("target")).select(
+            F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
         )
-        edges = materialize(between.distinct())
-        if edges.isEmpty():
-            break
 
-    # A merged node that is missing from the next pass is a finished component.
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = lookup(merged, labels.toDF("component", "final"), "component")
-        labels = later.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+
+def communities(edges: DataFrame, min_share: float) -> DataFrame:
+    """Each ``node`` with its community's label in ``group``. Edges have a ``weight``.
+
+    Groups start as single nodes. In every pass, a group joins its strongest partner if that is
+    the larger of the two and takes at least ``min_share`` of the group's whole weight. The rule
+    is local, so unlike modularity it finds groups of the same size however large the graph is.
+    """
+    passes = []
+    links = both_directions(edges)
+    outward = F.when(F.col("source") != F.col("target"), F.col("weight"))
+    while True:
+        links = materialize(sum_by(links, ENDS, ["weight"]))
+        sizes = links.groupBy("source").agg(total("weight").alias("size"))
+        options = lookup(links, sizes.toDF("target", "target_size"), "target")
+        best = options.groupBy(F.col("source").alias("node")).agg(
+            total("weight").alias("size"),
+            F.max(F.struct(outward.alias("weight"), "target_size", "target")).alias("best"),
+        )
+        size, partner = F.col("size"), F.col("best.target")
+        is_larger = (F.col("best.target_size") > size) | (
+            (F.col("best.target_size") == size) & (partner > F.col("node"))
+        )
+        joins = is_larger & (F.col("best.weight") >= min_share * size)
+        merges, moved = materialize_and_measure(
+            best.select("node", F.when(joins, partner).otherwise(F.col("node")).alias("group")),
+            F.count_if(F.col("group") != F.col("node")),
+        )
+        passes.append(merges)
+        if not moved:
+            return _final_groups(passes)
+        links = _regroup(_regroup(links, merges, "source"), merges, "target")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -73,9 +111,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     outgoing = edges.groupBy("source").agg(total("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(lookup(edges, outgoing, "source").select("source", "target", share))
-    nodes = materialize(links.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    size = max(nodes.count(), 1)
+    links = materialize(lookup(edges, outgoing, "source").select(*ENDS, share))
+    nodes, size = materialize_and_measure(
+        links.select(F.explode(F.array(*ENDS)).alias("node")).distinct(), F.count("*")
+    )
+    size = max(size, 1)
 
     # A score is what the node received along edges plus a base that is the same for all.
     received, base = nodes.withColumn("received", F.lit(0.0)), 1 / size
@@ -84,38 +124,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         passed = damping * F.col("share") * (score + base)
         messages = lookup(links, received.toDF("source", "received"), "source")
         sums = messages.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received"))
-        received, along_edges = _measured(sums, F.sum("received"))
+        received, along_edges = materialize_and_measure(sums, F.sum("received"))
         base = (1 - along_edges) / size
     return nodes.join(received, "node", "left").select("node", (score + base).alias("score"))
-
-
-def label_propagation(edges: DataFrame, max_iterations: int) -> DataFrame:
-    """Each ``node`` with the ``community`` that has most ``weight`` among its neighbours.
-
-    Edges are undirected. Every node starts in a community of its own and also votes for the one
-    it is in, with the weight of its heaviest edge, which keeps two neighbours from swapping
-    labels forever. Ties go to the smaller label, so a rerun gives the same communities.
-    """
-    links = both_directions(edges).select("source", "target", "weight")
-    loyalty = links.groupBy("source").agg(F.max("weight").alias("weight"))
-    links = materialize(links.unionByName(loyalty.withColumn("target", F.col("source"))))
-
-    labels = loyalty.select(F.col("source").alias("node"), F.col("source").alias("community"))
-    is_own = F.col("source") == F.col("target")
-    for _ in range(max_iterations):
-        votes = (
-            lookup(links, labels.toDF("source", "community"), "source")
-            .groupBy(F.col("target").alias("node"), "community")
-            .agg(F.sum("weight").alias("votes"), F.bool_or(is_own).alias("current"))
-        )
-        winners = votes.groupBy("node").agg(
-            F.min(F.struct(-F.col("votes"), "community", "current")).alias("winner")
-        )
-        chosen, moves = _measured(
-            winners.select("node", "winner.community", "winner.current"),
-            F.count_if(~F.col("current")),
-        )
-        labels = chosen.drop("current")
-        if not moves:
-            break
-    return labels

@@ -24,10 +24,10 @@ def teammate_components(sheets: DataFrame) -> DataFrame:
     )
     anchors = members.groupBy(*side).agg(F.min("source").alias("target"))
     labels = materialize(graph.connected_components(lookup(members, anchors, side)))
-    pools = labels.groupBy("component").agg(
+    pools = labels.groupBy("group").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(labels, pools, "component").select(
+    return lookup(labels, pools, "group").select(
         F.col("node").alias("player_id"), "component_id", "component_size"
     )
 
@@ -47,28 +47,28 @@ def dismissal_network_rank(
     )
 
 
-def playing_circuits(matches: DataFrame, max_iterations: int = 12) -> DataFrame:
+def playing_circuits(matches: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Leagues, found as groups of teams that mostly play each other.
 
-    One row per team, with spelling variants merged. A ``circuit`` is named after its first team
-    in alphabetical order. ``inside_share`` is the part of the team's matches played within it,
-    and so tells how firmly the team belongs there.
+    Groups are merged while one plays ``min_share`` of its matches against another. There is one
+    row per team, with spelling variants merged. A ``circuit`` is named after its first team in
+    alphabetical order, and ``inside_share`` tells how firmly the team belongs there.
     """
     named = matches.withColumns({team: folded(team) for team in ("team1", "team2")})
     ends = [F.least("team1", "team2").alias("source"), F.greatest("team1", "team2").alias("target")]
     edges = materialize(count_entries(fixtures(named), ends, "weight"))
-    labels = graph.label_propagation(edges, max_iterations)
+    labels = materialize(graph.communities(edges, min_share))
 
-    meetings = lookup(graph.both_directions(edges), labels.toDF("source", "community"), "source")
+    meetings = lookup(graph.both_directions(edges), labels.toDF("source", "group"), "source")
     meetings = lookup(meetings, labels.toDF("target", "other"), "target")
-    inside = F.when(F.col("community") == F.col("other"), F.col("weight"))
-    teams = meetings.groupBy(F.col("source").alias("team"), "community").agg(
+    inside = F.when(F.col("group") == F.col("other"), F.col("weight"))
+    teams = meetings.groupBy(F.col("source").alias("team"), "group").agg(
         total("weight").alias("played"), total(inside).alias("played_inside")
     )
-    circuits = labels.groupBy("community").agg(
+    circuits = labels.groupBy("group").agg(
         F.min("node").alias("circuit"), F.count("*").alias("circuit_teams")
     )
-    return lookup(teams, circuits, "community").select(
+    return lookup(teams, circuits, "group").select(
         "team",
         "circuit",
         "circuit_teams",

@@ -7,7 +7,7 @@ DataFrames that jobs return read from it lazily, so retention is left to the fol
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """:func:`materialize`, and one aggregate of the rows taken on the way; 0 if it is null."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"] or 0

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -55,3 +56,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert_same_table(result.toArrow(), expected)
+
+
+def sql_frame(sql: str, data_dir: Path | str) -> pd.DataFrame:
+    """The result of ``sql`` on the data folder, for brute-force checks in pandas."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as sorted tuples, nulls first."""
+    rows = map(tuple, result.select(*(columns or result.columns)).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
