@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.analysis import analyse
+from scorebook.jobs.analysis import analyse, open_views
 from scorebook.jobs.reporting import deliver_reports, publish_and_report
 from scorebook.jobs.warehouse import Warehouse, load_warehouse
 from scorebook.operators.rows import preview
@@ -43,8 +43,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     feeds = read_csv_feeds(spark, args.raw_dir, legacy_forms=args.legacy_forms)
-    highlights = analyse(spark, feeds, args.as_of_year)
-    return highlights if args.sql is None else spark.sql(args.sql)
+    if args.sql is None:
+        return analyse(feeds, args.as_of_year)
+    open_views(feeds, args.as_of_year)
+    return spark.sql(args.sql)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -36,7 +36,7 @@ def split_cells(line: Column) -> Column:
 def standard_value(cell: str, kind: DataType) -> str:
     """SQL for the value of ``cell`` if it is in the standard form of its type, else null."""
     if isinstance(kind, StringType):
-        return f"nullif({cell}, '')"
+        return f"if({cell} = '', NULL, {cell})"
     if isinstance(kind, BooleanType):
         return f"CASE lower({cell}) WHEN 'false' THEN false WHEN 'true' THEN true END"
     for family, form in ((IntegralType, _INTEGER), (DecimalType, _DECIMAL), (DateType, _ISO_DATE)):
@@ -45,24 +45,23 @@ def standard_value(cell: str, kind: DataType) -> str:
     raise TypeError(f"CSV cells cannot hold a {kind.simpleString()}")
 
 
-def tolerant_value(cell: str, kind: DataType) -> str:
-    """SQL for the value of ``cell`` if it is in a standard or a legacy form, else null."""
-    standard = standard_value(cell, kind)
+def modernised(cell: str, kind: DataType) -> str:
+    """SQL for the text of ``cell`` with a legacy form rewritten as the standard one."""
     if isinstance(kind, StringType):
-        return f"nullif({standard}, '{LEGACY_NULL}')"
+        return f"if({cell} = '{LEGACY_NULL}', NULL, {cell})"
     if isinstance(kind, BooleanType):
-        return f"CASE {cell} WHEN '0' THEN false WHEN '1' THEN true ELSE {standard} END"
+        return f"CASE {cell} WHEN '0' THEN 'false' WHEN '1' THEN 'true' ELSE {cell} END"
     if isinstance(kind, DateType):
         reordered = f"regexp_replace({cell}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')"
-        return f"if({cell} RLIKE r'{_MONTH_FIRST_DATE}', try_cast({reordered} AS date), {standard})"
-    return standard
-
-
-def is_filled(cell: str) -> str:
-    """SQL for whether ``cell`` exists and is not empty."""
-    return f"coalesce({cell} != '', false)"
-
-
-def is_readable(cell: str, kind: DataType) -> str:
-    """SQL for whether a filled ``cell`` is in any form of its type, standard or legacy."""
-    return f"({cell} = '{LEGACY_NULL}' OR ({tolerant_value(cell, kind)}) IS NOT NULL)"
+        padded = f"string(try_cast({reordered} AS date))"
+        return f"if({cell} RLIKE r'{_MONTH_FIRST_DATE}', {padded}, {cell})"
+    return cell
+
+
+def cell_fate(cell: str, kind: DataType) -> str:
+    """SQL for what a strict load makes of a filled ``cell``: ``read``, ``legacy`` or ``junk``."""
+    in_legacy_form = f"({standard_value(modernised(cell, kind), kind)}) IS NOT NULL"
+    return (
+        f"CASE WHEN ({standard_value(cell, kind)}) IS NOT NULL THEN 'read' "
+        f"WHEN {cell} = '{LEGACY_NULL}' OR {in_legacy_form} THEN 'legacy' ELSE 'junk' END"
+    )

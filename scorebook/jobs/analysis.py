@@ -1,27 +1,42 @@
 """The ad hoc analysis: feeds as session views, and the leading rows of the reports over them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.ranking import leading_rows
 from scorebook.plans import reports
-from scorebook.plans.transforms import transform_feed
+from scorebook.plans.transforms import legal_deliveries, transform_feed, transform_players
 from scorebook.schemas import table_name
+from scorebook.session import run_concurrently
 from scorebook.sinks.catalog import register_views
 from scorebook.workspace import materialize
 
-_REPORTED_DELIVERY_COLUMNS = (
-    "match_id",
-    "over_id",
-    "striker",
-    "bowler",
-    "runs_scored",
-    "bowler_wicket",
-    "out_type",
-)
+# The columns that the seven reports read.
+_REPORTED = {
+    "ball_by_ball": (
+        "match_id",
+        "over_id",
+        "striker",
+        "bowler",
+        "runs_scored",
+        "bowler_wicket",
+        "out_type",
+    ),
+    "match_info": (
+        "match_id",
+        "season_year",
+        "team1",
+        "venue_name",
+        "toss_winner",
+        "toss_name",
+        "match_winner",
+    ),
+    "player": ("player_id", "player_name"),
+    "player_match": ("match_id", "player_id", "player_team"),
+}
 
 
 def open_views(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) -> None:
@@ -31,13 +46,22 @@ def open_views(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) ->
     )
 
 
-def report_highlights(spark: SparkSession, count: int = 10) -> DataFrame:
-    """The first rows of seven reports over the views, as ``label`` and ``measure``.
+def report_highlights(feeds: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
+    """The first rows of seven reports over the typed feeds, as ``label`` and ``measure``.
 
-    Five reports read the deliveries, so the few columns they need are parsed once for all.
+    Several reports read each feed, so the few columns that they need are parsed once for all.
     """
-    deliveries = materialize(spark.table("ball_by_ball").select(*_REPORTED_DELIVERY_COLUMNS))
-    matches, players, sheets = map(spark.table, ("match", "player", "player_match"))
+    cleaned = {
+        **feeds,
+        "ball_by_ball": legal_deliveries(feeds["ball_by_ball"]),
+        "player": transform_players(feeds["player"]),
+    }
+    parses = {
+        feed: partial(materialize, cleaned[feed].select(*columns))
+        for feed, columns in _REPORTED.items()
+    }
+    parsed = run_concurrently(feeds["player"].sparkSession, parses)
+    deliveries, matches, players, sheets = (parsed[feed] for feed in _REPORTED)
 
     def head(report: DataFrame, label: str, measure: str | None, *order: Column) -> DataFrame:
         order = order or [F.desc(measure)]
@@ -81,9 +105,7 @@ def report_highlights(spark: SparkSession, count: int = 10) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def analyse(
-    spark: SparkSession, feeds: Mapping[str, DataFrame], as_of_year: int | None = None
-) -> DataFrame:
+def analyse(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) -> DataFrame:
     """Open the views over the typed feeds and return the highlights. No table is published."""
     open_views(feeds, as_of_year)
-    return report_highlights(spark)
+    return report_highlights(feeds)

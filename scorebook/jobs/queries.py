@@ -75,7 +75,7 @@ def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the export through session views to the ten leading rows of seven reports."""
     lines = read_export(spark, data_dir)
-    return analyse(spark, {feed: read_strict(lines, feed) for feed in FEEDS}, AS_OF_YEAR)
+    return analyse({feed: read_strict(lines, feed) for feed in FEEDS}, AS_OF_YEAR)
 
 
 def load_mixed_format_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def fit(
     )
     if counted.isEmpty():
         return LinearModel()
-    learner = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="count")
+    learner = GeneralizedLinearRegression(
+        family=family, regParam=penalty, weightCol="count", tol=1e-4
+    )
     fitted = learner.fit(counted.withColumn("features", array_to_vector("values")))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

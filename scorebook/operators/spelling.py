@@ -19,13 +19,16 @@ def _deletion_variants(texts: DataFrame) -> DataFrame:
 
     Deleting past the end changes nothing, which yields the variants with fewer deletions.
     """
-    rows = texts.withColumns({"variant": F.col("text"), "place": F.lit(1)})
+    # The rows multiply a hundredfold here, so even a small input is worth all cores.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = texts.repartition(tasks, "text_id").withColumns({"variant": F.col("text"), "place": F.lit(1)})
     for _ in range(MAX_DISTANCE):
         places = F.sequence("place", F.length("variant") + 1)
         rows = rows.withColumn("place", F.explode(places)).withColumn(
             "variant", F.overlay("variant", F.lit(""), F.col("place"), 1)
         )
-    return rows.select("text_id", F.xxhash64("block", "variant").alias("signature")).distinct()
+    signatures = rows.select("text_id", F.xxhash64("block", "variant").alias("signature"))
+    return signatures.repartition("signature").distinct()
 
 
 def _pieces(length: Column, shift: Column) -> Column:

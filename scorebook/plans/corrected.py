@@ -36,7 +36,7 @@ def match_runs_by_batter(
     """Runs by match, team and the batter who faced the ball, where all three are registered."""
     team_names = teams.select(F.col("team_name").alias("team_batting")).distinct()
     runs = _batter_runs(deliveries, "match_id", "team_batting")
-    runs = lookup(runs, team_names, "team_batting", "left_semi")
+    runs = lookup(runs, team_names, "team_batting", "inner")
     runs = lookup(runs, latest_matches(matches, "match_date"), "match_id", "inner")
     return with_player_name(runs, players, how="inner").select(
         "match_id", "team_batting", "player_id", "match_date", "player_name", "total_runs"
@@ -83,10 +83,10 @@ def runs_per_innings_in_wins(
     """Each batter's innings and runs per innings in the matches that their team won."""
     winners = latest_matches(matches, F.col("match_winner").alias("player_team"))
     appearances = latest_appearances(sheets, "player_team")
-    won = lookup(appearances, winners, ["match_id", "player_team"], "left_semi")
+    won = lookup(appearances, winners, ["match_id", "player_team"], "inner")
     return (
         _batter_runs(deliveries, "match_id", "innings_no")
-        .join(won, APPEARANCE_KEY, "left_semi")
+        .join(won, APPEARANCE_KEY)
         .groupBy("player_id")
         .agg(F.count("*").alias("innings_played"), total("total_runs").alias("total_runs"))
         .withColumn("avg_runs_per_innings", ratio("total_runs", "innings_played"))

@@ -13,6 +13,7 @@ from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
 from scorebook.operators.sampling import sample_per_stratum
 from scorebook.schemas import INNINGS_KEY
+from scorebook.workspace import materialize
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -92,7 +93,7 @@ def sample_matches(balls: DataFrame, one_in: int = 10, seed: int = 42) -> DataFr
     """All deliveries of a repeatable random ``1 / one_in`` of each season's matches."""
     seasons = where_present(balls, "match_id").groupBy("match_id").agg(F.max("season").alias("season"))
     chosen = sample_per_stratum(seasons, "match_id", ["season"], one_in, seed)
-    return lookup(balls, chosen.select("match_id"), "match_id", "left_semi")
+    return lookup(balls, materialize(chosen.select("match_id")), "match_id", "left_semi")
 
 
 def match_summaries(balls: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def chase_progress(balls: DataFrame) -> DataFrame:
 def _groups_reaching(rows: DataFrame, keys: Sequence[str], amount: Column, least: int) -> DataFrame:
     """The rows of the few groups whose ``amount`` adds up to ``least``; only they need sorting."""
     groups = rows.groupBy(*keys).agg(F.sum(amount).alias("reach")).where(F.col("reach") >= least)
-    return lookup(rows, groups, keys, "left_semi")
+    return lookup(rows, materialize(groups.drop("reach")), keys, "left_semi")
 
 
 def batting_milestones(balls: DataFrame, milestones: Sequence[int] = (50, 100)) -> DataFrame:

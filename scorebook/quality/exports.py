@@ -1,18 +1,44 @@
 """Checks on an export while it is still text, before a load turns its faults into nulls."""
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructField
 
-from scorebook.functions.cells import is_filled, is_readable, standard_value
-from scorebook.schemas import FEEDS
+from scorebook.functions.cells import cell_fate
+from scorebook.functions.numbers import or_zero
+from scorebook.schemas import FEEDS, TEXT
 from scorebook.sinks.folders import overwrite_folder
-from scorebook.sources.csv_lines import cell_at, data_lines, header_lines, with_cells
+from scorebook.sources.csv_lines import data_lines, header_lines, with_cells
 
 LINE_COLUMNS = ["line_id", "feed", "file_name", "line_no", "line_text"]
 
+# Every type that a feed uses. Text comes first because its cells need no check.
+_KINDS = list(dict.fromkeys([TEXT, *(f.dataType for schema in FEEDS.values() for f in schema)]))
+
+
+def _per_column(literal: Callable[[StructField], str]) -> Column:
+    """An array with one SQL literal for each column of the line's feed."""
+    cases = (f"WHEN '{feed}' THEN array({', '.join(map(literal, FEEDS[feed]))})" for feed in FEEDS)
+    return F.expr(f"CASE feed {' '.join(cases)} END")
+
+
+def _column_names() -> Column:
+    return _per_column(lambda field: f"'{field.name}'")
+
+
+def _cells_and_kinds(lines: DataFrame) -> DataFrame:
+    """The data lines of all feeds with their ``cells``, and ``kinds``: the columns' type numbers."""
+    kinds = _per_column(lambda field: str(_KINDS.index(field.dataType)))
+    return with_cells(data_lines(lines, *FEEDS)).withColumn("kinds", kinds)
+
+
+def _fate(cell: str, kind: str) -> str:
+    """SQL for the fate of any cell. One expression serves all columns, so all feeds take one scan."""
+    checks = (f"WHEN {kind} = {n} THEN {cell_fate(cell, k)}" for n, k in enumerate(_KINDS) if n)
+    return f"CASE WHEN {cell} = '' THEN 'empty' {' '.join(checks)} ELSE 'read' END"
+
 
 def header_check(lines: DataFrame) -> DataFrame:
     """Each file's header against its feed's columns, since a load by position would not notice.
@@ -20,7 +46,6 @@ def header_check(lines: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``wider`` (more columns at the end), ``reordered`` or ``different``.
     ``first_mismatch`` is the first of the feed's columns that is not in its place, from 1.
     """
-    columns_by_feed = ", ".join(f"'{feed}', '{','.join(FEEDS[feed].names)}'" for feed in FEEDS)
     names, expected = F.col("names"), F.col("expected")
     agrees = F.transform(expected, lambda name, index: name.eqNullSafe(F.get(names, index)))
     first_mismatch = F.nullif(F.array_position(agrees, False), F.lit(0)).cast("int")
@@ -32,7 +57,7 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
     return (
         header_lines(lines, *FEEDS)
-        .withColumn("expected", F.split(F.expr(f"map({columns_by_feed})[feed]"), ","))
+        .withColumn("expected", _column_names())
         .withColumn("first_mismatch", first_mismatch)
         .select(
             "line_id",
@@ -45,31 +70,21 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge_feed(lines: DataFrame, feed: str) -> DataFrame:
-    schema = FEEDS[feed]
-    names = ", ".join(f"'{name}'" for name in schema.names)
-    unreadable = " ".join(
-        f"WHEN {is_filled(cell_at(position))} "
-        f"AND NOT {is_readable(cell_at(position), field.dataType)} THEN '{field.name}'"
-        for position, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    )
-    is_short = f"size(cells) < {len(schema)}"
-    faults = with_cells(data_lines(lines, feed)).selectExpr(
-        *LINE_COLUMNS,
-        f"{is_short} AS is_short",
-        f"CASE WHEN {is_short} THEN array({names})[size(cells)] {unreadable} END AS bad_column",
-    )
-    reason = F.when(F.col("is_short"), "short").when(F.col("bad_column").isNotNull(), "bad_cell")
-    return faults.select(*LINE_COLUMNS, reason.alias("reason"), "bad_column")
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the ``reason`` to reject it and the first ``bad_column``, else nulls.
 
     A line is ``short`` of cells, or has a ``bad_cell`` in neither a standard nor a legacy form.
     """
-    return reduce(DataFrame.unionByName, (_judge_feed(lines, feed) for feed in FEEDS))
+    junk = f"zip_with(cells, kinds, (cell, kind) -> ({_fate('cell', 'kind')}) = 'junk')"
+    is_short = F.size("cells") < F.size("kinds")
+    fault = F.when(is_short, F.size("cells")).otherwise(F.array_position(F.expr(junk), True) - 1)
+    faults = _cells_and_kinds(lines).select(
+        *LINE_COLUMNS, is_short.alias("is_short"), fault.cast("int").alias("fault")
+    )
+    reason = F.when(F.col("is_short"), "short").when(F.col("fault") >= 0, "bad_cell")
+    return faults.select(
+        *LINE_COLUMNS, reason.alias("reason"), F.get(_column_names(), "fault").alias("bad_column")
+    )
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> DataFrame:
@@ -83,32 +98,30 @@ def quarantine_lines(lines: DataFrame, location: str) -> DataFrame:
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
-def _feed_losses(lines: DataFrame, feed: str) -> DataFrame:
-    fates, counts = [], []
-    for position, field in enumerate(FEEDS[feed]):
-        cell, name = cell_at(position), field.name
-        fates.append(
-            f"CASE WHEN NOT {is_filled(cell)} THEN 'empty' "
-            f"WHEN ({standard_value(cell, field.dataType)}) IS NOT NULL THEN 'read' "
-            f"WHEN {is_readable(cell, field.dataType)} THEN 'legacy' ELSE 'junk' END AS {name}"
-        )
-        counts.append(
-            f"struct('{name}' AS column_name, count(*) AS data_lines, "
-            f"count_if({name} = 'empty') AS empty_cells, "
-            f"count_if({name} IN ('legacy', 'junk')) AS lost_cells, "
-            f"count_if({name} = 'legacy') AS legacy_cells)"
-        )
-    return (
-        with_cells(data_lines(lines, feed))
-        .selectExpr(*fates)
-        .selectExpr(f"array({', '.join(counts)}) AS columns")
-        .select(F.lit(feed).alias("feed"), F.inline("columns"))
-    )
-
-
 def cell_loss_profile(lines: DataFrame) -> DataFrame:
     """Per feed and column, the cells that are empty and those that a strict load turns to null.
 
     ``legacy_cells`` are the lost cells that a tolerant load would have understood.
     """
-    return reduce(DataFrame.unionByName, (_feed_losses(lines, feed) for feed in FEEDS))
+    fate = F.col("fate")
+    counts = (
+        _cells_and_kinds(lines)
+        .select("feed", "cells", F.posexplode("kinds").alias("place", "kind"))
+        .selectExpr("feed", "place", "kind", "coalesce(get(cells, place), '') AS cell")
+        .selectExpr("feed", "place", f"{_fate('cell', 'kind')} AS fate")
+        .groupBy("feed", "place")
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(fate == "empty").alias("empty_cells"),
+            F.count_if(fate.isin("legacy", "junk")).alias("lost_cells"),
+            F.count_if(fate == "legacy").alias("legacy_cells"),
+        )
+    )
+    columns = (
+        lines.sparkSession.range(1)
+        .select(F.explode(F.lit(list(FEEDS))).alias("feed"))
+        .select("feed", F.posexplode(_column_names()).alias("place", "column_name"))
+    )
+    return columns.join(counts, ["feed", "place"], "left").select(
+        "feed", "column_name", *(or_zero(name).alias(name) for name in counts.columns[2:])
+    )

@@ -1,16 +1,42 @@
 """Feeds as CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scorebook.functions.cells import standard_value, tolerant_value
+from scorebook.functions.cells import modernised, standard_value
 from scorebook.schemas import FEEDS, TEXT, schema_of, table_name
 
+# A double quote inside a quoted cell is doubled, and a backslash is an ordinary character.
+CSV_OPTIONS = {"escape": '"'}
+
 
 def feed_path(raw_dir: str, feed: str) -> str:
     """Where a feed lies in a raw folder: ``ball_by_ball.csv``, ``match.csv`` and so on."""
     return f"{raw_dir}/{table_name(feed)}.csv"
 
 
+def text_schema(feed: str) -> StructType:
+    """The feed's columns as text.
+
+    Spark's own typed parsing takes cut-off dates such as ``2024-0`` for dates, and raises an
+    exception for every bad cell, which makes legacy files several times slower to read.
+    """
+    return schema_of(**dict.fromkeys(FEEDS[feed].names, TEXT))
+
+
+def typed(cells: DataFrame, feed: str, legacy_forms: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn the feed's text columns into its types. An unreadable cell alone becomes null."""
+    schema = FEEDS[feed]
+    if legacy_forms:
+        rewritten = ", ".join(f"{modernised(f.name, f.dataType)} AS {f.name}" for f in schema)
+        cells = cells.selectExpr(*keep, f"inline(array(struct({rewritten})))")
+    return cells.selectExpr(
+        *keep, *(f"{standard_value(f.name, f.dataType)} AS {f.name}" for f in schema)
+    )
+
+
 def read_csv(
     spark: SparkSession, path: str, feed: str, header: bool = True, legacy_forms: bool = False
 ) -> DataFrame:
@@ -20,13 +46,8 @@ def read_csv(
     empty or unreadable cell is null and never costs the rest of its line. With ``legacy_forms``,
     ``1``/``0`` flags, month-first dates and the text ``NULL`` are understood as well.
     """
-    schema = FEEDS[feed]
-    value = tolerant_value if legacy_forms else standard_value
-    as_text = schema_of(**dict.fromkeys(schema.names, TEXT))
-    cells = spark.read.csv(path, schema=as_text, header=header, escape='"')
-    return cells.selectExpr(
-        *(f"{value(field.name, field.dataType)} AS {field.name}" for field in schema)
-    )
+    cells = spark.read.csv(path, schema=text_schema(feed), header=header, **CSV_OPTIONS)
+    return typed(cells, feed, legacy_forms)
 
 
 def read_csv_feeds(

@@ -9,18 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.cells import (
-    split_cells,
-    standard_value,
-    tolerant_value,
-    without_carriage_return,
-)
+from scorebook.functions.cells import split_cells, without_carriage_return
 from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
 from scorebook.schemas import FEEDS
 from scorebook.session import run_concurrently
-from scorebook.sources.csv_files import feed_path
+from scorebook.sources.csv_files import CSV_OPTIONS, feed_path, text_schema, typed
 from scorebook.sources.tables import DataFolder
+from scorebook.workspace import materialize
 
 HEADER_LINE_NO = 1
 
@@ -54,17 +50,14 @@ def data_lines(lines: DataFrame, *feeds: str) -> DataFrame:
     return lines.where(F.col("feed").isin(*feeds) & (F.col("line_no") != HEADER_LINE_NO) & ~is_blank)
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
-    """Add the array ``cells``.
-
-    Exploding an array of one keeps Spark from copying the split into every later filter.
-    """
-    return lines.withColumn("cells", F.explode(F.array(split_cells(line_content()))))
+def _once(value: Column) -> Column:
+    """The fields of a costly struct, as columns that Spark will not recompute in later filters."""
+    return F.inline(F.array(value))
 
 
-def cell_at(position: int | str) -> str:
-    """SQL for the cell at a position counted from 0; null if the line has none there."""
-    return f"get(cells, {position})"
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add ``cells``, the array of however many cells a line has."""
+    return lines.select("*", _once(F.struct(split_cells(line_content()).alias("cells"))))
 
 
 def read_strict(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,34 +65,39 @@ def read_strict(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFr
 
     ``keep`` names columns of ``lines`` to carry along. Works on streams too.
     """
-    values = [
-        f"{standard_value(cell_at(position), field.dataType)} AS {field.name}"
-        for position, field in enumerate(FEEDS[feed])
-    ]
-    return with_cells(data_lines(lines, feed)).selectExpr(*keep, *values)
+    parsed = F.from_csv(line_content(), text_schema(feed).simpleString(), CSV_OPTIONS)
+    cells = data_lines(lines, feed).select(*keep, _once(parsed))
+    return typed(cells, feed, legacy_forms=False, keep=keep)
 
 
 def read_tolerant(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per data line: cells bind by header name and legacy forms are read too.
 
     A column that the header does not name is null. A file without a header binds by position.
+    The layouts are stored first so that Spark knows their size, and need not shuffle the lines.
     """
-    schema = FEEDS[feed]
-    laid_out = lookup(data_lines(lines, feed), _layouts(lines, feed), "file_name")
-    cells = [
-        f"{cell_at(f'coalesce(layout[{position}], {position})')} AS {name}"
-        for position, name in enumerate(schema.names)
-    ]
-    values = [f"{tolerant_value(field.name, field.dataType)} AS {field.name}" for field in schema]
-    return with_cells(laid_out).selectExpr(*keep, *cells).selectExpr(*keep, *values)
+    laid_out = lookup(data_lines(lines, feed), materialize(_layouts(lines, feed)), "file_name")
+    in_order = F.expr("if(layout IS NULL, cells, transform(layout, place -> get(cells, place)))")
+    cells = (
+        with_cells(laid_out)
+        .select(*keep, in_order.alias("cells"))
+        .selectExpr(*keep, *(f"get(cells, {i}) AS {n}" for i, n in enumerate(FEEDS[feed].names)))
+    )
+    return typed(cells, feed, legacy_forms=True, keep=keep)
 
 
 def _layouts(lines: DataFrame, feed: str) -> DataFrame:
-    """Per file, where its earliest header puts each column: from 0, or -1 if it is not named."""
-    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in FEEDS[feed].names)
+    """Where the earliest header puts each column, for the files that depart from the schema.
+
+    Places count from 0, and are -1 for a column that is not named.
+    """
+    names = FEEDS[feed].names
     headers = header_lines(lines, feed).withColumn("earliness", F.bitwise_not("line_id"))
     first = latest_entries(headers, ["file_name"], ["earliness"], ["names"])
-    return first.selectExpr("file_name", f"array({places}) AS layout")
+    wanted = F.split(F.lit(",".join(names)), ",")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    departing = first.where(F.slice("names", 1, len(names)) != wanted)
+    return departing.select("file_name", places.alias("layout"))
 
 
 def unpack_export(lines: DataFrame, raw_dir: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from scorebook.functions.cells import split_cells, standard_value, tolerant_value
+from scorebook.functions.cells import modernised, split_cells, standard_value
 from scorebook.quality.exports import quarantine_lines
 from scorebook.schemas import DATE, FEEDS, FLAG, ID, INT, TEXT
 from scorebook.sources.csv_files import read_csv, read_csv_feeds
@@ -46,7 +46,8 @@ CELLS = {
 def test_cell_forms(spark, settings, kind, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     cells = spark.createDataFrame([row[:1] for row in CELLS[kind]], "cell string")
-    values = cells.selectExpr("cell", standard_value("cell", kind), tolerant_value("cell", kind))
+    forms = ("cell", modernised("cell", kind))
+    values = cells.selectExpr("cell", *(standard_value(form, kind) for form in forms))
     assert [tuple(row) for row in values.collect()] == CELLS[kind]
 
 

@@ -86,7 +86,7 @@ def test_report_run_replaces_the_stored_reports(spark, small_dir, odd_dir, wareh
 
 def test_analysis_opens_views_and_publishes_nothing(spark, small_dir):
     lines = read_export(spark, small_dir)
-    analyse(spark, {feed: read_strict(lines, feed) for feed in FEEDS}, as_of_year=2026)
+    analyse({feed: read_strict(lines, feed) for feed in FEEDS}, as_of_year=2026)
     assert all(table.isTemporary for table in spark.catalog.listTables())
     assert_matches_sql(spark.sql("SELECT * FROM match"), sql_statement("load_match"), small_dir)
 
