@@ -10,7 +10,15 @@ builds them in a fraction of the time that ``Column`` objects take.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 LEGACY_NULL = "NULL"
 
@@ -21,6 +29,18 @@ _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d([ T]\d\d?:\d\d.*)?\z"
 _MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
 
+# Per type, the cells that are valid at sight: too short to overflow, or days that every year has.
+_PLAINLY_VALID = {
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,18}+",
+    "decimal(10,2)": r"-?\d{1,8}+(?:\.\d\d?)?",
+    "boolean": r"false|true|[01]",
+    "date": (
+        r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]|(?<!02-)(?:29|30))(?: 00:00:00)?"
+        r"|(?!2/(?:29|30))(?:[1-9]|1[0-2])/(?:[1-9]|[12]\d|30)/(?:19|20)\d\d"
+    ),
+}
+
 
 def without_carriage_return(line: Column) -> Column:
     """The line's content: a final carriage return belongs to the line ending."""
@@ -65,3 +85,14 @@ def cell_fate(cell: str, kind: DataType) -> str:
         f"CASE WHEN ({standard_value(cell, kind)}) IS NOT NULL THEN 'read' "
         f"WHEN {cell} = '{LEGACY_NULL}' OR {in_legacy_form} THEN 'legacy' ELSE 'junk' END"
     )
+
+
+def plainly_sound_line(schema: StructType) -> str:
+    """A pattern that matches the usual sound line of ``schema``, and never a faulty one."""
+    cells = (
+        r'(?:"[^"]*+"|[^,"]*+)'
+        if isinstance(field.dataType, StringType)
+        else f"(?:{_PLAINLY_VALID[field.dataType.simpleString()]}|{LEGACY_NULL}|)"
+        for field in schema
+    )
+    return "^" + ",".join(cells) + r"(?:,|\r?\z)"

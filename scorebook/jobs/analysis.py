@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.ranking import leading_rows
 from scorebook.plans import reports
-from scorebook.plans.transforms import legal_deliveries, transform_feed, transform_players
+from scorebook.plans.transforms import transform_feed
 from scorebook.schemas import table_name
 from scorebook.session import run_concurrently
 from scorebook.sinks.catalog import register_views
@@ -39,28 +39,28 @@ _REPORTED = {
 }
 
 
-def open_views(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) -> None:
-    """Expose the transformed feeds to SQL as ``ball_by_ball``, ``match``, ``player`` and so on."""
-    register_views(
-        {table_name(feed): transform_feed(feed, rows, as_of_year) for feed, rows in feeds.items()}
-    )
+def open_views(
+    feeds: Mapping[str, DataFrame], as_of_year: int | None = None
+) -> dict[str, DataFrame]:
+    """Expose the transformed feeds to SQL as ``ball_by_ball``, ``match``, ``player`` and so on.
+
+    Returns what the views stand for, by feed name.
+    """
+    views = {feed: transform_feed(feed, rows, as_of_year) for feed, rows in feeds.items()}
+    register_views({table_name(feed): rows for feed, rows in views.items()})
+    return views
 
 
-def report_highlights(feeds: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
-    """The first rows of seven reports over the typed feeds, as ``label`` and ``measure``.
+def report_highlights(views: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
+    """The first rows of seven reports over the transformed feeds, as ``label`` and ``measure``.
 
-    Several reports read each feed, so the few columns that they need are parsed once for all.
+    Several reports read each view, so the few columns that they need are parsed once for all.
     """
-    cleaned = {
-        **feeds,
-        "ball_by_ball": legal_deliveries(feeds["ball_by_ball"]),
-        "player": transform_players(feeds["player"]),
-    }
     parses = {
-        feed: partial(materialize, cleaned[feed].select(*columns))
+        feed: partial(materialize, views[feed].select(*columns))
         for feed, columns in _REPORTED.items()
     }
-    parsed = run_concurrently(feeds["player"].sparkSession, parses)
+    parsed = run_concurrently(views["player"].sparkSession, parses)
     deliveries, matches, players, sheets = (parsed[feed] for feed in _REPORTED)
 
     def head(report: DataFrame, label: str, measure: str | None, *order: Column) -> DataFrame:
@@ -107,5 +107,4 @@ def report_highlights(feeds: Mapping[str, DataFrame], count: int = 10) -> DataFr
 
 def analyse(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) -> DataFrame:
     """Open the views over the typed feeds and return the highlights. No table is published."""
-    open_views(feeds, as_of_year)
-    return report_highlights(feeds)
+    return report_highlights(open_views(feeds, as_of_year))

@@ -1,12 +1,16 @@
 """Delivery tables that are prepared once for many readers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
-from scorebook.plans.registers import latest_appearances, latest_matches, with_player_name
+from scorebook.operators.joins import BROADCAST_BYTES, bytes_in_memory, lookup
+from scorebook.plans.registers import latest_appearances, latest_matches, player_names
 from scorebook.plans.transforms import transform_deliveries
+from scorebook.session import run_concurrently
 from scorebook.sinks.folders import overwrite_folder
+from scorebook.workspace import materialize_and_measure
 
 # The columns that the wide table adds to a delivery.
 DETAILS = [
@@ -29,22 +33,37 @@ def with_details(
 ) -> DataFrame:
     """Each row once, with the latest details of its match, its striker and its bowler.
 
-    The four lookups are made for each distinct meeting of a striker and a bowler, in narrow rows.
-    The wide delivery rows then need a single join.
+    While the registers are measured to be small they are broadcast, and no delivery is shuffled.
+    Beyond that, the four lookups are made in narrow rows, one for each meeting of a striker and a
+    bowler in a match, so that the wide delivery rows are shuffled once rather than four times.
     """
+    registers = {
+        "games": latest_matches(matches, "venue_name", "match_winner"),
+        "names": player_names(players),
+        "sides": latest_appearances(sheets, "player_team", "age_as_on_match"),
+    }
+    measurements = {
+        name: partial(materialize_and_measure, rows, bytes_in_memory(rows))
+        for name, rows in registers.items()
+    }
+    (games, names, sides), sizes = zip(*run_concurrently(balls.sparkSession, measurements).values())
+    are_small = sum(sizes) <= BROADCAST_BYTES
+    lookups = [
+        (games, ["match_id"]),
+        (names.toDF("striker", "striker_name"), ["striker"]),
+        (names.toDF("bowler", "bowler_name"), ["bowler"]),
+        (sides.toDF("match_id", "striker", "striker_team", "striker_age"), ["match_id", "striker"]),
+    ]
+
+    def detailed(rows: DataFrame) -> DataFrame:
+        for table, keys in lookups:
+            rows = lookup(rows, F.broadcast(table) if are_small else table, keys)
+        return rows
+
+    if are_small:
+        return detailed(balls)
     meeting = ["match_id", "striker", "bowler"]
-    strikers = latest_appearances(
-        sheets,
-        F.col("player_team").alias("striker_team"),
-        F.col("age_as_on_match").alias("striker_age"),
-    ).withColumnRenamed("player_id", "striker")
-
-    details = balls.select(*meeting).distinct()
-    details = lookup(details, latest_matches(matches, "venue_name", "match_winner"), "match_id")
-    details = with_player_name(details, players, "striker", "striker_name")
-    details = with_player_name(details, players, "bowler", "bowler_name")
-    details = lookup(details, strikers, ["match_id", "striker"])
-    return lookup(balls, details, meeting, match_nulls=True)
+    return lookup(balls, detailed(balls.select(*meeting).distinct()), meeting, match_nulls=True)
 
 
 def publish_wide_table(

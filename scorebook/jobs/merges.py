@@ -32,8 +32,8 @@ class PlayerRegister:
 
     def seed(self, players: DataFrame) -> None:
         """Start the register from each player's latest entry, unless it exists."""
-        entries = latest_players(players, *self.DETAILS)
-        self.table.seed(entries.withColumn("action", F.lit("unchanged")))
+        entries = latest_players(players, *self.DETAILS).withColumn("action", F.lit("unchanged"))
+        self.table.seed(entries, "player_id", players.count())
 
     def merge(self, incoming: DataFrame, load: str) -> None:
         """Take each player's last line by ``line_id``. A null never overwrites a stored value."""
@@ -59,7 +59,7 @@ class PlayerRegister:
                 action.alias("action"),
             )
         )
-        self.table.commit(merged, load, replacing=touched)
+        self.table.replace(merged, load, touched)
 
     def read(self) -> DataFrame:
         """The register."""
@@ -76,29 +76,28 @@ class DeliveryHistory:
 
     def seed(self, balls: DataFrame) -> None:
         """Start the history from ``balls``, unless it exists."""
-        self.table.seed(balls.withColumn("origin", F.lit("kept")))
+        self.table.seed(balls.withColumn("origin", F.lit("kept")), "match_id", balls.count())
 
     def replace_matches(self, incoming: DataFrame, load: str) -> None:
         """Let the incoming rows of each match take the place of its stored ones.
 
         Rows without a match are set aside under ``set_aside/LOAD``. A load is applied only once.
         """
-        if load in self.table.loads():
+        if self.table.has_applied(load):
             return
         incoming = materialize(incoming)
         unplaced = incoming.where(F.col("match_id").isNull())
         overwrite_folder(unplaced, f"{self.location}/set_aside/{load}")
 
         incoming = where_present(incoming, "match_id")
-        issued = incoming.select("match_id").distinct()
+        issued = materialize(incoming.select("match_id").distinct())
         touched = self.table.partitions_of(issued)
         stored = self.table.read(touched)
-        known = stored.select("match_id", F.lit("replaced").alias("origin")).distinct()
+        reissued = lookup(stored.select("match_id").distinct(), issued, "match_id", "left_semi")
+        known = materialize(reissued).withColumn("origin", F.lit("replaced"))
         arrivals = lookup(incoming, known, "match_id").fillna({"origin": "added"})
         kept = lookup(stored, issued, "match_id", "left_anti")
-        self.table.commit(
-            kept.unionByName(arrivals.select(*kept.columns)), load, replacing=touched
-        )
+        self.table.replace(kept.unionByName(arrivals.select(*kept.columns)), load, touched)
 
     def match_summary(self) -> DataFrame:
         """Per stored match: how it got there, its rows and its runs with extras."""
@@ -127,9 +126,8 @@ class CorrectedDeliveries:
     def seed(self, balls: DataFrame) -> None:
         """Start the table from ``balls``, unless it exists."""
         no_message = dict.fromkeys(self.MESSAGE_ORDER, F.lit(None))
-        self.table.seed(
-            balls.withColumns({**no_message, "voided": F.lit(False), "origin": F.lit("kept")})
-        )
+        kept = balls.withColumns({**no_message, "voided": F.lit(False), "origin": F.lit("kept")})
+        self.table.seed(kept, "match_id", balls.count())
 
     def merge(self, messages: DataFrame, load: str) -> None:
         """Insert, update or delete each delivery as its highest revision, then event, says."""
@@ -151,7 +149,7 @@ class CorrectedDeliveries:
         ).fillna({"origin": "inserted"})
 
         kept = lookup(original, decided, DELIVERY_KEY, "left_anti")
-        self.table.commit(kept.unionByName(changes), load, replacing=touched)
+        self.table.replace(kept.unionByName(changes), load, touched)
 
     def read(self) -> DataFrame:
         """The standing deliveries, each ``kept``, ``updated`` or ``inserted`` by the messages."""

@@ -12,7 +12,7 @@ from scorebook.jobs import marts
 from scorebook.jobs.analysis import analyse
 from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory, PlayerRegister
 from scorebook.jobs.reporting import publish_and_report
-from scorebook.jobs.totals import BatterTotals
+from scorebook.jobs.totals import BatterTotals, season_loads
 from scorebook.jobs.warehouse import Warehouse, load_feed, load_warehouse
 from scorebook.plans.queries import AS_OF_YEAR
 from scorebook.plans.transforms import legal_deliveries
@@ -144,9 +144,9 @@ def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build career totals season by season, in two runs of which the second resumes the first."""
-    deliveries = legal_deliveries(DataFolder(spark, data_dir).balls)
+    loads = season_loads(legal_deliveries(DataFolder(spark, data_dir).balls))
     location = new_folder(spark, "totals")
-    BatterTotals(spark, location).catch_up(deliveries, max_loads=1)
+    BatterTotals(spark, location).catch_up(loads, max_loads=1)
     resumed = BatterTotals(spark, location)
-    resumed.catch_up(deliveries)
+    resumed.catch_up(loads)
     return resumed.read()

@@ -1,36 +1,59 @@
 """Career totals that grow one season's load at a time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.operators.rows import where_present
 from scorebook.schemas import ID, INT, schema_of
+from scorebook.sinks.folders import overwrite_folder
 from scorebook.sinks.versioned import VersionedTable
+from scorebook.workspace import new_folder
 
 _TOTALS = schema_of(striker=ID, balls=ID, runs=ID, seasons=ID, last_season=INT)
 
 
+def season_loads(deliveries: DataFrame) -> dict[int | None, DataFrame]:
+    """Per season in order, its batters' ``balls`` and ``runs``; rows without a season come last.
+
+    The deliveries are read once however many seasons they hold, and each load gets its own folder.
+    """
+    tallies = (
+        where_present(deliveries, "striker")
+        .groupBy("season", "striker")
+        .agg(F.count("*").alias("balls"), total("runs_scored").alias("runs"))
+    )
+    folder = new_folder(deliveries.sparkSession, "season-loads")
+    staged = overwrite_folder(tallies, folder, partition_by=["season"])
+    seasons = [season for (season,) in staged.select("season").distinct().collect()]
+    return {
+        season: staged.where(F.col("season").eqNullSafe(season))
+        for season in sorted(seasons, key=lambda year: (year is None, year))
+    }
+
+
 class BatterTotals:
     """Balls, runs and seasons per batter. The table itself records which seasons are in it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = VersionedTable(spark, location, _TOTALS)
 
-    def add_season(self, deliveries: DataFrame, season: int | None) -> bool:
-        """Add the season's rows of ``deliveries`` unless that was done before. Tells which.
+    def add_season(self, season: int | None, tallies: DataFrame) -> bool:
+        """Add one of the :func:`season_loads` unless that was done before. Tells which.
 
-        Only these rows and the stored totals are read, never an earlier season.
+        Only this load and the stored totals are read, never an earlier season.
         """
         load = f"season={season}"
-        if load in self.table.loads():
+        if self.table.has_applied(load):
             return False
-        increments = where_present(deliveries, "striker").where(F.col("season").eqNullSafe(season))
-        increments = increments.groupBy("striker").agg(
-            F.count("*").alias("balls"),
-            total("runs_scored").alias("runs"),
-            F.lit(int(season is not None)).alias("seasons"),
-            F.lit(season).cast("int").alias("last_season"),
+        increments = tallies.select(
+            "striker",
+            "balls",
+            "runs",
+            F.col("season").isNotNull().cast("long").alias("seasons"),
+            F.col("season").alias("last_season"),
         )
         totals = (
             self.table.read()
@@ -41,17 +64,20 @@ class BatterTotals:
                 F.max("last_season").alias("last_season"),
             )
         )
-        self.table.commit(totals, load, replacing=None)
+        self.table.replace(totals, load)
         return True
 
-    def catch_up(self, deliveries: DataFrame, max_loads: int | None = None) -> None:
-        """Offer every season in order, rows without one last; stop after ``max_loads`` new ones."""
-        seasons = [season for (season,) in deliveries.select("season").distinct().collect()]
-        added = 0
-        for season in sorted(seasons, key=lambda year: (year is None, year)):
-            if added == max_loads:
-                return
-            added += self.add_season(deliveries, season)
+    def catch_up(
+        self, loads: Mapping[int | None, DataFrame], max_loads: int | None = None
+    ) -> list[int | None]:
+        """Offer every load in order, stopping after ``max_loads`` new ones. Returns the new."""
+        added = []
+        for season, tallies in loads.items():
+            if len(added) == max_loads:
+                break
+            if self.add_season(season, tallies):
+                added.append(season)
+        return added
 
     def read(self) -> DataFrame:
         """The totals."""

@@ -14,6 +14,11 @@ def latest_season(rows: DataFrame, column: str = "season") -> int | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def split_at(rows: DataFrame, season: int | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of earlier seasons, to learn from, and those of ``season``, to predict."""
+    return rows.where(F.col("season") < season), rows.where(F.col("season") == season)
+
+
 def record_before_season(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """For each ``key`` and ``season`` in ``rows``, the sums of the measures in earlier seasons."""
     earlier = Window.partitionBy(key).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)

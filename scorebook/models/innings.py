@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
-from scorebook.models.history import latest_season
+from scorebook.models.history import latest_season, split_at
 from scorebook.models.linear import Features, LinearModel, fit
 from scorebook.operators.rows import where_present
 from scorebook.operators.totals import so_far
@@ -64,18 +64,28 @@ def chase_states(balls: DataFrame) -> DataFrame:
     )
 
 
-def chase_win_probability(balls: DataFrame, model_dir: str) -> DataFrame:
-    """Learn from earlier seasons the chance that a chase succeeds; predict it for the latest."""
-    spark, season, states = balls.sparkSession, latest_season(balls), chase_states(balls)
+def _over_end_features() -> Features:
     balls_left = (cricket.OVERS_PER_INNINGS - F.col("over_id")) * cricket.BALLS_PER_OVER
-    features = chase_features(F.col("runs_needed"), balls_left, F.col("wickets_down"))
+    return chase_features(F.col("runs_needed"), balls_left, F.col("wickets_down"))
+
+
+def train_chase_model(states: DataFrame, model_dir: str) -> None:
+    """Learn from :func:`chase_states` the chance that a chase succeeds, and store the model."""
+    model = fit(states, _over_end_features(), F.col("chase_won"), "binomial", penalty=1e-4)
+    model.save(states.sparkSession, model_dir)
 
-    earlier = states.where(F.col("season") < season)
-    fit(earlier, features, F.col("chase_won"), "binomial", penalty=1e-4).save(spark, model_dir)
 
-    chance = LinearModel.load(spark, model_dir).probability(features)
-    latest = states.where(F.col("season") == season).drop("season")
-    return latest.withColumn("win_probability", chance)
+def predict_chases(states: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``win_probability`` to rows with ``over_id``, ``runs_needed`` and ``wickets_down``."""
+    model = LinearModel.load(states.sparkSession, model_dir)
+    return states.withColumn("win_probability", model.probability(_over_end_features()))
+
+
+def chase_win_probability(balls: DataFrame, model_dir: str) -> DataFrame:
+    """Train on the chases of earlier seasons, and predict those of the latest."""
+    earlier, latest = split_at(chase_states(balls), latest_season(balls))
+    train_chase_model(earlier, model_dir)
+    return predict_chases(latest.drop("season"), model_dir)
 
 
 def halfway_states(balls: DataFrame) -> DataFrame:
@@ -97,29 +107,36 @@ def halfway_states(balls: DataFrame) -> DataFrame:
     )
 
 
-def first_innings_projection(balls: DataFrame, model_dir: str) -> DataFrame:
-    """Learn from earlier seasons to project a total from ten overs; project the latest season's.
+def _copies() -> Column:
+    """How many times over an innings was stored, to judge by the balls of its first ten overs."""
+    expected = HALFWAY_OVER * cricket.BALLS_PER_OVER
+    return F.greatest(F.round(F.col("balls_at_10") / expected), F.lit(1.0))
 
-    The model corrects the rule of thumb of doubling the score. The number of recorded balls is a
-    feature because some matches are stored twice, which doubles their scores and wickets.
-    """
-    spark, season, states = balls.sparkSession, latest_season(balls), halfway_states(balls)
-    runs, wickets, recorded = F.col("runs_at_10"), F.col("wickets_at_10"), F.col("balls_at_10")
-    features = {
-        "runs": runs,
-        "wickets": wickets,
-        "wickets_squared": wickets * wickets / F.greatest(recorded, F.lit(1)),
-        "balls": recorded,
-    }
-    earlier = states.where(F.col("season") < season)
-    correction = F.col("final_score") - 2 * runs
-    fit(earlier, features, correction, "gaussian", penalty=1e-3).save(spark, model_dir)
-
-    projected = 2 * runs + LinearModel.load(spark, model_dir).score(features)
-    return states.where(F.col("season") == season).select(
-        "match_id",
-        "runs_at_10",
-        "wickets_at_10",
-        "final_score",
-        F.greatest(projected, runs).alias("projected_score"),
+
+def _halfway_features() -> Features:
+    """The state of one copy of the innings, so that a much-repeated match cannot sway the fit."""
+    runs, wickets = F.col("runs_at_10") / _copies(), F.col("wickets_at_10") / _copies()
+    return {"runs": runs, "wickets": wickets, "wickets_squared": wickets * wickets}
+
+
+def train_projection_model(states: DataFrame, model_dir: str) -> None:
+    """Learn from :func:`halfway_states` how far off doubling the score is, and store the model."""
+    correction = (F.col("final_score") - 2 * F.col("runs_at_10")) / _copies()
+    model = fit(states, _halfway_features(), correction, "gaussian", penalty=1e-3)
+    model.save(states.sparkSession, model_dir)
+
+
+def project_totals(states: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``projected_score`` to rows with the runs, wickets and balls of the first ten overs."""
+    runs, model = F.col("runs_at_10"), LinearModel.load(states.sparkSession, model_dir)
+    projected = 2 * runs + _copies() * model.score(_halfway_features())
+    return states.withColumn("projected_score", F.greatest(projected, runs))
+
+
+def first_innings_projection(balls: DataFrame, model_dir: str) -> DataFrame:
+    """Train on the first innings of earlier seasons, and project those of the latest."""
+    earlier, latest = split_at(materialize(halfway_states(balls)), latest_season(balls))
+    train_projection_model(earlier, model_dir)
+    return project_totals(latest, model_dir).select(
+        "match_id", "runs_at_10", "wickets_at_10", "final_score", "projected_score"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.sinks import files
-from scorebook.workspace import materialize
+from scorebook.workspace import materialize_and_measure
 
 Features = Mapping[str, Column]
 
@@ -52,14 +52,13 @@ def fit(
     Equal examples are counted first. Game states repeat, so the iterations of the fit then run
     over a table that is far smaller than the history and barely grows with it.
     """
-    values = F.array(*(feature.cast("double") for feature in features.values()))
-    counted = materialize(
-        examples.groupBy(values.alias("values"), label.cast("double").alias("label")).count()
-    )
-    if counted.isEmpty():
+    values = [feature.cast("double").alias(name) for name, feature in features.items()]
+    distinct = examples.groupBy(*values, label.cast("double").alias("label")).count()
+    counted, size = materialize_and_measure(distinct, F.count("*"))
+    if not size:
         return LinearModel()
     learner = GeneralizedLinearRegression(
         family=family, regParam=penalty, weightCol="count", tol=1e-4
     )
-    fitted = learner.fit(counted.withColumn("features", array_to_vector("values")))
+    fitted = learner.fit(counted.withColumn("features", array_to_vector(F.array(*features))))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
-from scorebook.models.history import latest_season, record_before_season
+from scorebook.models.history import latest_season, record_before_season, split_at
 from scorebook.models.linear import Features, LinearModel, fit
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
@@ -50,9 +50,8 @@ def wicket_features() -> Features:
     }
 
 
-def wicket_probability(balls: DataFrame, model_dir: str) -> DataFrame:
-    """Learn from earlier seasons the chance of a bowler's wicket; score the latest season's balls."""
-    spark, season = balls.sparkSession, latest_season(balls)
+def wicket_examples(balls: DataFrame) -> DataFrame:
+    """The fully recorded legal deliveries, with both players' records from earlier seasons."""
     deliveries = where_present(
         legal_deliveries(balls), "season", "over_id", "striker", "bowler", "bowler_wicket"
     )
@@ -60,10 +59,25 @@ def wicket_probability(balls: DataFrame, model_dir: str) -> DataFrame:
     for role in ("striker", "bowler"):
         rates = materialize(_earlier_wicket_rates(deliveries, role))
         examples = lookup(examples, rates, [role, "season"])
+    return examples
+
+
+def train_wicket_model(examples: DataFrame, model_dir: str) -> None:
+    """Learn from :func:`wicket_examples` the chance of a bowler's wicket, and store the model."""
+    model = fit(examples, wicket_features(), F.col("bowler_wicket"), "binomial", penalty=1e-4)
+    model.save(examples.sparkSession, model_dir)
+
 
-    features, earlier = wicket_features(), examples.where(F.col("season") < season)
-    fit(earlier, features, F.col("bowler_wicket"), "binomial", penalty=1e-4).save(spark, model_dir)
+def predict_wickets(examples: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``wicket_chance`` to :func:`wicket_examples`."""
+    model = LinearModel.load(examples.sparkSession, model_dir)
+    return examples.withColumn("wicket_chance", model.probability(wicket_features()))
 
-    chance = LinearModel.load(spark, model_dir).probability(features).alias("wicket_chance")
-    latest = examples.where(F.col("season") == season)
-    return latest.select(*DELIVERY_KEY, "striker", "bowler", "bowler_wicket", chance)
+
+def wicket_probability(balls: DataFrame, model_dir: str) -> DataFrame:
+    """Train on the deliveries of earlier seasons, and score those of the latest."""
+    earlier, latest = split_at(wicket_examples(balls), latest_season(balls))
+    train_wicket_model(earlier, model_dir)
+    return predict_wickets(latest, model_dir).select(
+        *DELIVERY_KEY, "striker", "bowler", "bowler_wicket", "wicket_chance"
+    )

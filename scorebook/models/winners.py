@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cricket
 from scorebook.functions.numbers import ratio
 from scorebook.functions.text import folded
-from scorebook.models.history import latest_season, record_before_season
+from scorebook.models.history import latest_season, record_before_season, split_at
 from scorebook.models.linear import Features, LinearModel, fit
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
@@ -26,26 +26,26 @@ def _sign(condition: Column) -> Column:
     return F.when(condition, 1).when(~condition, -1).otherwise(0)
 
 
-def _side_strengths(games: DataFrame, sheets: DataFrame, balls: DataFrame, season: int | None) -> DataFrame:
+def _side_strengths(
+    games: DataFrame, sheets: DataFrame, balls: DataFrame, season: int | None
+) -> DataFrame:
     """Per match, the home side's edge in what its players added per match in earlier seasons."""
-    teams = games.select("match_id", "season", folded("team1").alias("home"), folded("team2").alias("away"))
-    side = F.when(F.col("team") == F.col("home"), 1).when(F.col("team") == F.col("away"), -1)
-    appearances = latest_appearances(sheets, folded("player_team").alias("team")).join(
+    team = F.col("team")
+    side = F.when(team == folded("team1"), 1).when(team == folded("team2"), -1)
+    listed = latest_appearances(sheets, folded("player_team").alias("team")).join(
         match_contributions(legal_deliveries(balls)), APPEARANCE_KEY, "left"
     )
     appearances = materialize(
-        lookup(appearances, teams, "match_id", "inner").select(
-            *APPEARANCE_KEY, "season", side.alias("side"), F.lit(1).alias("matches"), *_CONTRIBUTIONS
-        )
+        lookup(listed, games, "match_id", "inner")
+        .withColumns({"side": side, "matches": F.lit(1)})
+        .select(*APPEARANCE_KEY, "season", "side", "matches", *_CONTRIBUTIONS)
     )
-    run_rate, wicket_rate = (
-        appearances.where(F.col("season") < season)
-        .select(
-            ratio(F.sum("runs"), F.sum("balls_faced")), ratio(F.sum("wickets"), F.sum("balls_bowled"))
-        )
-        .fillna(0.0)
-        .first()
+    usual_rates = (
+        ratio(F.sum("runs"), F.sum("balls_faced")),
+        ratio(F.sum("wickets"), F.sum("balls_bowled")),
     )
+    earlier, _ = split_at(appearances, season)
+    run_rate, wicket_rate = earlier.select(*usual_rates).fillna(0.0).first()
     added = {
         "batting": F.col("runs") - run_rate * F.col("balls_faced"),
         "economy": run_rate * F.col("balls_bowled") - F.col("conceded"),
@@ -61,7 +61,8 @@ def _side_strengths(games: DataFrame, sheets: DataFrame, balls: DataFrame, seaso
 
 def _with_earlier_balance(games: DataFrame, results: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``name``: the wins less the losses per match that ``key`` had in earlier seasons."""
-    records = record_before_season(results.withColumn("matches", F.lit(1)), key, ["balance", "matches"])
+    counted = results.withColumn("matches", F.lit(1))
+    records = record_before_season(counted, key, ["balance", "matches"])
     balance = F.col("balance") / (F.col("matches") + PRIOR_TEAM_MATCHES)
     return lookup(games, records.select(key, "season", balance.alias(name)), [key, "season"])
 
@@ -76,31 +77,30 @@ def winner_features() -> Features:
     return {name: F.coalesce(edge, F.lit(0.0)) for name, edge in edges.items()}
 
 
-def match_winner_forecast(
-    matches: DataFrame, sheets: DataFrame, balls: DataFrame, model_dir: str
-) -> DataFrame:
-    """Learn from earlier seasons the chance that the home team wins; forecast the latest season.
-
-    Every match, in training too, is described only by seasons before its own.
-    """
-    spark = matches.sparkSession
+def decided_games(matches: DataFrame) -> DataFrame:
+    """Each decided match. ``toss`` and ``bats_first`` are 1 for the home team, -1 for the other."""
     played = fixtures(matches, "season_year", "venue_name", "toss_winner", "toss_name")
     toss = _sign(F.when(cricket.is_playing("toss_winner"), F.col("toss_winner") == F.col("team1")))
     choice = F.when(folded("toss_name") == "bat", 1).when(folded("toss_name") == "field", -1)
-    games = materialize(
-        where_present(played.where(cricket.is_decided()), "season_year").select(
-            "match_id",
-            "team1",
-            "team2",
-            cricket.is_won_by("team1").alias("team1_won"),
-            F.col("season_year").alias("season"),
-            folded("venue_name").alias("venue"),
-            toss.alias("toss"),
-            (toss * choice).alias("bats_first"),
-        )
+    return where_present(played.where(cricket.is_decided()), "season_year").select(
+        "match_id",
+        "team1",
+        "team2",
+        cricket.is_won_by("team1").alias("team1_won"),
+        F.col("season_year").alias("season"),
+        folded("venue_name").alias("venue"),
+        toss.alias("toss"),
+        (toss * choice).alias("bats_first"),
     )
-    season = latest_season(games)
 
+
+def winner_examples(
+    games: DataFrame, sheets: DataFrame, balls: DataFrame, season: int | None
+) -> DataFrame:
+    """The games with the records that their sides, teams and venue had before their own season.
+
+    Players are measured against the usual rates of the seasons before ``season``.
+    """
     home_won = _sign(F.col("team1_won"))
     by_team = both_sides(games).select(
         "team", "season", (home_won * _sign(F.col("team") == F.col("team1"))).alias("balance")
@@ -111,11 +111,29 @@ def match_winner_forecast(
     for team in ("team1", "team2"):
         results = by_team.withColumnRenamed("team", team)
         examples = _with_earlier_balance(examples, results, team, f"{team}_record")
-    examples = materialize(examples)
+    return examples
+
+
+def train_winner_model(examples: DataFrame, model_dir: str) -> None:
+    """Learn from :func:`winner_examples` the chance of a home win, and store the model."""
+    model = fit(examples, winner_features(), F.col("team1_won"), "binomial", penalty=0.05)
+    model.save(examples.sparkSession, model_dir)
+
+
+def predict_winners(examples: DataFrame, model_dir: str) -> DataFrame:
+    """Add the home team's ``win_probability`` to :func:`winner_examples`."""
+    model = LinearModel.load(examples.sparkSession, model_dir)
+    return examples.withColumn("win_probability", model.probability(winner_features()))
 
-    features, earlier = winner_features(), examples.where(F.col("season") < season)
-    fit(earlier, features, F.col("team1_won"), "binomial", penalty=0.05).save(spark, model_dir)
 
-    chance = LinearModel.load(spark, model_dir).probability(features).alias("win_probability")
-    latest = examples.where(F.col("season") == season)
-    return latest.select("match_id", "team1", "team2", "team1_won", chance)
+def match_winner_forecast(
+    matches: DataFrame, sheets: DataFrame, balls: DataFrame, model_dir: str
+) -> DataFrame:
+    """Train on the matches of earlier seasons, and forecast those of the latest."""
+    games = materialize(decided_games(matches))
+    season = latest_season(games)
+    earlier, latest = split_at(materialize(winner_examples(games, sheets, balls, season)), season)
+    train_winner_model(earlier, model_dir)
+    return predict_winners(latest, model_dir).select(
+        "match_id", "team1", "team2", "team1_won", "win_probability"
+    )

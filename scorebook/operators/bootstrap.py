@@ -18,26 +18,33 @@ def ratio_interval(
     resamples: int,
     seed: int,
 ) -> DataFrame:
-    """Per key with enough units: ``units``, the ``ratio`` of two sums, and its ``low`` and ``high``.
+    """Per key with enough units: ``units``, the ``ratio`` of two sums, its ``low`` and ``high``.
 
     The bounds are percentiles over resamples that each draw all of the key's units anew, with
-    replacement. Units with equal values are interchangeable, so a resample is one multinomial
-    draw over the histogram of the values. The work per key therefore depends on its distinct
-    pairs of small whole numbers, not on its number of units. A rerun gives the same bounds.
+    replacement. Units with equal values are interchangeable, so where they repeat a lot, a
+    resample is one multinomial draw over their histogram. The work per key therefore depends on
+    its distinct pairs of small whole numbers, not on its units. A rerun gives the same bounds.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
+    def resampled_sums(histogram: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        values, counts = histogram[:, :2], histogram[:, 2]
+        size = counts.sum()
+        if size > 10 * len(histogram):
+            return (random.multinomial(size, counts / size, resamples) @ values).T
+        draws = random.integers(size, size=(resamples, size))
+        return np.stack([column[draws].sum(axis=1) for column in values.repeat(counts, axis=0).T])
+
     @F.arrow_udf("array<double>")
     def bounds(seeds: pa.Array, histograms: pa.Array) -> pa.Array:
         bins = np.column_stack([field.to_numpy() for field in histograms.flatten().flatten()])
         ends = np.cumsum(histograms.value_lengths().to_numpy())
-        found = []
-        for key_seed, histogram in zip(seeds.to_numpy().view(np.uint64), np.split(bins, ends[:-1])):
-            size = histogram[:, 2].sum()
-            random = np.random.default_rng(key_seed)
-            sums = random.multinomial(size, histogram[:, 2] / size, resamples) @ histogram[:, :2]
-            found.append(np.quantile(sums[:, 0] / sums[:, 1], tails).tolist())
-        return pa.array(found, pa.list_(pa.float64()))
+        keys = zip(seeds.to_numpy().view(np.uint64), np.split(bins, ends[:-1]))
+        ratios = [
+            np.divide(*resampled_sums(histogram, np.random.default_rng(key_seed)))
+            for key_seed, histogram in keys
+        ]
+        return pa.array(np.quantile(ratios, tails, axis=1).T.tolist(), pa.list_(pa.float64()))
 
     times = F.col("_times")
     histograms = (

@@ -1,18 +1,21 @@
 """Graph algorithms as joins and aggregations over a table of edges ``source``, ``target``.
 
-Each iteration is written to the shared folder, so plans stay short and a lost executor costs one
-step at most. Messages are combined before the shuffle, and the joins split well-connected nodes.
+Progress is written to the shared folder, so plans stay short and a lost executor costs a few steps
+at most. Messages are combined before the shuffle, and the joins split well-connected nodes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.operators.joins import lookup
 from scorebook.operators.totals import sum_by
-from scorebook.workspace import materialize, materialize_and_measure
+from scorebook.workspace import iterate, materialize, materialize_and_measure
 
 ENDS = ["source", "target"]
 
@@ -43,32 +46,62 @@ def _final_groups(passes: Sequence[DataFrame]) -> DataFrame:
     return groups
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _hashed_ends(seed: int) -> list[Column]:
+    return [F.xxhash64(F.lit(seed), end) for end in ENDS]
+
+
+def _as_stars(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """The same connections in fewer edges, found by each task among a bounded number at a time.
+
+    The nodes that those edges connect are each linked straight to the one that hashes lowest.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_at_once)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, first, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate(columns[2:])[first])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends.reshape(2, -1)]
+            centre = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+                while (centre != centre[centre]).any():
+                    centre = centre[centre]
+                ends = centre[ends]
+            yield pa.record_batch({"source": nodes, "target": nodes[centre]})
+
+    hashed = edges.select(*ENDS, *_hashed_ends(seed))
+    return hashed.mapInArrow(contract, "source long, target long")
+
+
+def connected_components(edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
     """Each ``node`` with its component's label in ``group``. A lone node needs an edge to itself.
 
     In every pass each node merges into whichever of itself and its neighbours hashes lowest, and
     the edges are rewritten between the merged nodes. A fresh hash per pass shrinks the graph by
     a constant factor whatever its shape, so even a long chain needs logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Tasks shorten
+    the paths among their own edges beforehand, which saves most passes. Nodes are 64-bit numbers.
     """
     passes = []
-    edges = edges.select(*ENDS)
-    while True:
-        edges, remaining = materialize_and_measure(edges.distinct(), F.count("*"))
-        if passes and not remaining:
-            return _final_groups(passes)
-        source, target = (F.xxhash64(F.lit(len(passes)), end) for end in ENDS)
+    edges, remaining = edges.select(*ENDS).distinct(), True
+    while remaining:
+        stars = materialize(_as_stars(edges, len(passes), batches_at_once))
+        source, target = _hashed_ends(len(passes))
         lower = F.when(target < source, F.col("target")).otherwise(F.col("source"))
         merges = materialize(
-            both_directions(edges)
+            both_directions(stars)
             .groupBy(F.col("source").alias("node"))
             .agg(F.min_by(lower, F.least(source, target)).alias("group"))
         )
         passes.append(merges)
-        edges = _regroup(_regroup(edges, merges, "source"), merges, "target")
-        edges = edges.where(F.col("source") != F.col("target")).select(
-            F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
+        between = (
+            _regroup(_regroup(stars, merges, "source"), merges, "target")
+            .where(F.col("source") != F.col("target"))
+            .select(F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target"))
         )
+        edges, remaining = materialize_and_measure(between.distinct(), F.count("*"))
+    return _final_groups(passes)
 
 
 def communities(edges: DataFrame, min_share: float) -> DataFrame:
@@ -104,26 +137,40 @@ def communities(edges: DataFrame, min_share: float) -> DataFrame:
         links = _regroup(_regroup(links, merges, "source"), merges, "target")
 
 
+def _walk_shares(edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each source passes to each target.
+
+    A null node stands for the pool of all dead ends. It passes an equal share to every node, and
+    is sent a copy of whatever a dead end is sent, so its score is always the sum of theirs.
+    """
+    ends = F.posexplode(F.array(*ENDS)).alias("end", "node")
+    outgoing = F.sum(F.when(F.col("end") == 0, F.col("weight"))).alias("outgoing")
+    nodes, size = materialize_and_measure(
+        edges.select("weight", ends).groupBy("node").agg(outgoing), F.count("*")
+    )
+    along_edges = lookup(edges, nodes.toDF("source", "outgoing"), "source").select(
+        *ENDS, (F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    shares = along_edges.union(nodes.select(F.lit(None), "node", F.lit(1 / max(size, 1))))
+
+    dead_ends = nodes.where(F.col("outgoing").isNull()).select(F.col("node").alias("target"))
+    to_pool = sum_by(lookup(shares, dead_ends, "target", "left_semi"), ["source"], ["share"])
+    return materialize(shares.unionByName(to_pool, allowMissingColumns=True))
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``. Edges are distinct and have a ``weight``.
 
     A node without outgoing edges spreads its score over all nodes, so the scores sum to 1.
     """
-    outgoing = edges.groupBy("source").agg(total("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(lookup(edges, outgoing, "source").select(*ENDS, share))
-    nodes, size = materialize_and_measure(
-        links.select(F.explode(F.array(*ENDS)).alias("node")).distinct(), F.count("*")
-    )
-    size = max(size, 1)
-
-    # A score is what the node received along edges plus a base that is the same for all.
-    received, base = nodes.withColumn("received", F.lit(0.0)), 1 / size
-    score = F.coalesce("received", F.lit(0.0))
-    for _ in range(iterations):
-        passed = damping * F.col("share") * (score + base)
-        messages = lookup(links, received.toDF("source", "received"), "source")
-        sums = messages.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received"))
-        received, along_edges = materialize_and_measure(sums, F.sum("received"))
-        base = (1 - along_edges) / size
-    return nodes.join(received, "node", "left").select("node", (score + base).alias("score"))
+    shares = _walk_shares(edges)
+    from_pool = F.col("source").isNull()
+    offered = damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0.0)
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        messages = lookup(shares, scores.toDF("source", "score"), "source", match_nulls=True)
+        received = F.sum(F.col("share") * offered).alias("score")
+        return messages.groupBy(F.col("target").alias("node")).agg(received)
+
+    even = shares.where(from_pool).select("target", "share").toDF("node", "score")
+    return iterate(even, pass_on, iterations, store_every=4).where(F.col("node").isNotNull())

@@ -2,11 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.rows import where_present
 
+# The most that a job may choose to broadcast, after measuring it with :func:`bytes_in_memory`.
+BROADCAST_BYTES = 64 * 2**20
+
+
+def bytes_in_memory(rows: DataFrame) -> Column:
+    """Aggregate: about what the flat ``rows`` take up uncompressed, a word a cell plus their text."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, t in rows.dtypes if t == "string")
+    return F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))
+
 
 def lookup(
     rows: DataFrame,

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
-
 
 def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window of a group's rows up to and including the current one."""
@@ -34,7 +32,12 @@ def running_total(
     Rows of one step all show its closing total. Null keys form a group, and a null step comes
     first. The window runs over one row per step, not over the rows themselves, so a group may be
     of any size as long as its distinct steps are few, like the overs of an innings.
+
+    The totals are joined back on the very struct that they were grouped by. Spark then knows that
+    no row is doubled, and leaves all this work out of a query that does not read the total.
     """
-    steps = rows.groupBy(*keys, step).agg(F.sum(value).alias(total_as))
-    closing = steps.withColumn(total_as, F.sum(total_as).over(so_far(keys, [step])))
-    return lookup(rows, closing, [*keys, step], match_nulls=True)
+    place = F.struct(*keys, step)
+    steps = rows.groupBy(place.alias("_place")).agg(F.sum(value).alias(total_as))
+    window = so_far([f"_place.{key}" for key in keys], [f"_place.{step}"])
+    closing = steps.withColumn(total_as, F.sum(total_as).over(window))
+    return rows.join(closing, place == F.col("_place"), "left").drop("_place")

@@ -10,7 +10,7 @@ from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.rows import where_present
 from scorebook.plans.registers import both_sides
 from scorebook.plans.teams import fixtures
-from scorebook.workspace import materialize
+from scorebook.workspace import iterate, materialize, materialize_and_measure
 
 PROFILE = ["dot_share", "running_share", "four_share", "six_share"]
 ELO_START = 1500.0
@@ -49,39 +49,42 @@ def opponent_adjusted_ratings(
     A ball's runs are taken as the overall mean plus a batting and a bowling effect, which are
     fitted in turn. ``prior_balls`` average balls pull a player with little play towards the mean.
     """
-    pairs = materialize(
+    raw_rate = ratio(F.sum("runs"), F.sum("balls"))
+    pairs, mean = materialize_and_measure(
         where_present(deliveries, "striker", "bowler", "runs_scored")
         .groupBy(F.col("striker").alias("batter"), "bowler")
-        .agg(F.count("*").alias("balls"), total("runs_scored").alias("runs"))
+        .agg(F.count("*").alias("balls"), total("runs_scored").alias("runs")),
+        raw_rate,
     )
-    mean = pairs.select(ratio(F.sum("runs"), F.sum("balls"))).first()[0] or 0.0
-
-    def fit(role: str, faced: DataFrame) -> DataFrame:
-        residual = F.col("runs") - F.col("balls") * (mean + F.col("effect"))
-        return materialize(
-            faced.groupBy(role).agg(
+    residual = F.col("runs") - F.col("balls") * (mean + F.coalesce("effect", F.lit(0.0)))
+
+    def fit(role: str, opponents: DataFrame) -> DataFrame:
+        opposite = "bowler" if role == "batter" else "batter"
+        return (
+            lookup(pairs, opponents.select(opposite, "effect"), opposite)
+            .groupBy(role)
+            .agg(
                 total("balls").alias("balls"),
-                ratio(F.sum("runs"), F.sum("balls")).alias("raw_rate"),
+                raw_rate.alias("raw_rate"),
                 (F.sum(residual) / (F.sum("balls") + prior_balls)).alias("effect"),
             )
         )
 
-    effects, faced = {}, pairs.withColumn("effect", F.lit(0.0))
-    for role in ("batter", "bowler") * iterations:
-        effects[role] = fit(role, faced)
-        faced = lookup(pairs, effects[role].select(role, "effect"), role)
-
-    batters, bowlers = (
-        rated.select(
+    def listed(role: str, rated: DataFrame) -> DataFrame:
+        return rated.select(
             F.lit(role).alias("role"),
             F.col(role).alias("player_id"),
             "balls",
             "raw_rate",
             (mean + F.col("effect")).alias("adjusted_rate"),
         )
-        for role, rated in effects.items()
+
+    unrated = pairs.select("bowler", F.lit(0.0).alias("effect")).limit(0)
+    bowlers = iterate(
+        unrated, lambda rated: fit("bowler", fit("batter", rated)), iterations - 1, store_every=2
     )
-    return batters.unionByName(bowlers)
+    batters = materialize(fit("batter", bowlers))
+    return listed("batter", batters).unionByName(listed("bowler", fit("bowler", batters)))
 
 
 def team_elo_by_season(matches: DataFrame, k_factor: float = 16) -> DataFrame:

@@ -33,6 +33,12 @@ def with_match_date(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup(rows, dates, "match_id", "inner")
 
 
+def player_names(players: DataFrame) -> DataFrame:
+    """One row per ``player_id`` with the cleaned ``player_name``."""
+    names = latest_players(players, "player_name")
+    return names.withColumn("player_name", clean_text("player_name"))
+
+
 def with_player_name(
     rows: DataFrame,
     players: DataFrame,
@@ -41,10 +47,7 @@ def with_player_name(
     how: str = "left",
 ) -> DataFrame:
     """Add the cleaned name of the player in ``id_column``. No row is ever doubled."""
-    names = latest_players(players, "player_name").select(
-        F.col("player_id").alias(id_column), clean_text("player_name").alias(name_as)
-    )
-    return lookup(rows, names, id_column, how)
+    return lookup(rows, player_names(players).toDF(id_column, name_as), id_column, how)
 
 
 def both_sides(matches: DataFrame) -> DataFrame:

@@ -44,18 +44,32 @@ def quarantine_violations(balls: DataFrame, location: str) -> DataFrame:
 def irregular_overs(balls: DataFrame) -> DataFrame:
     """Overs with repeated or missing balls, or with the wrong number of legal ones.
 
-    The last over of an innings may be short.
+    The last over of an innings may be short. An over's ball numbers are gathered as the bits of
+    64-bit words, nearly always one, so overs are shuffled rather than balls.
     """
-    positions = (
+    bit = F.expr("shiftleft(1L, ball_id & 63)")
+
+    def numbers_where(condition: Column) -> Column:
+        return F.bit_count(F.bit_or(F.when(condition, bit)))
+
+    words = (
         where_present(balls, *DELIVERY_KEY)
-        .groupBy(*DELIVERY_KEY)
-        .agg(F.count("*").alias("rows"), F.bool_or(cricket.is_legal()).alias("legal"))
+        .groupBy(*OVER_KEY, F.shiftright("ball_id", 6))
+        .agg(
+            (F.count("*") - F.bit_count(F.bit_or(bit))).alias("repeats"),
+            numbers_where(cricket.is_legal()).alias("legal"),
+            numbers_where(F.col("ball_id") >= 1).alias("present"),
+            F.max("ball_id").alias("highest"),
+        )
     )
-    highest = F.greatest(F.max("ball_id"), F.lit(0))
-    overs = positions.groupBy(*OVER_KEY).agg(
-        F.count_if("legal").alias("legal_balls"),
-        total(F.col("rows") - 1).alias("repeated_rows"),
-        (highest - F.count_if(F.col("ball_id") >= 1)).alias("missing_balls"),
+    overs = (
+        words.repartition(*INNINGS_KEY)
+        .groupBy(*OVER_KEY)
+        .agg(
+            total("legal").alias("legal_balls"),
+            total("repeats").alias("repeated_rows"),
+            (F.greatest(F.max("highest"), F.lit(0)) - total("present")).alias("missing_balls"),
+        )
     )
     play_went_on = F.col("over_id") < F.max("over_id").over(Window.partitionBy(*INNINGS_KEY))
     legal_balls = F.col("legal_balls")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from scorebook.functions.cells import cell_fate
+from scorebook.functions.cells import cell_fate, plainly_sound_line, split_cells
 from scorebook.functions.numbers import or_zero
 from scorebook.schemas import FEEDS, TEXT
 from scorebook.sinks.folders import overwrite_folder
-from scorebook.sources.csv_lines import data_lines, header_lines, with_cells
+from scorebook.sources.csv_lines import data_lines, header_lines, line_content, with_cells
 
 LINE_COLUMNS = ["line_id", "feed", "file_name", "line_no", "line_text"]
 
@@ -28,14 +28,12 @@ def _column_names() -> Column:
     return _per_column(lambda field: f"'{field.name}'")
 
 
-def _cells_and_kinds(lines: DataFrame) -> DataFrame:
-    """The data lines of all feeds with their ``cells``, and ``kinds``: the columns' type numbers."""
-    kinds = _per_column(lambda field: str(_KINDS.index(field.dataType)))
-    return with_cells(data_lines(lines, *FEEDS)).withColumn("kinds", kinds)
+def _column_kinds() -> Column:
+    return _per_column(lambda field: str(_KINDS.index(field.dataType)))
 
 
 def _fate(cell: str, kind: str) -> str:
-    """SQL for the fate of any cell. One expression serves all columns, so all feeds take one scan."""
+    """SQL for the fate of a cell in any column, so that all feeds take a single scan."""
     checks = (f"WHEN {kind} = {n} THEN {cell_fate(cell, k)}" for n, k in enumerate(_KINDS) if n)
     return f"CASE WHEN {cell} = '' THEN 'empty' {' '.join(checks)} ELSE 'read' END"
 
@@ -57,7 +55,7 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
     return (
         header_lines(lines, *FEEDS)
-        .withColumn("expected", _column_names())
+        .withColumns({"names": F.split(F.lower(line_content()), ","), "expected": _column_names()})
         .withColumn("first_mismatch", first_mismatch)
         .select(
             "line_id",
@@ -74,12 +72,22 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the ``reason`` to reject it and the first ``bad_column``, else nulls.
 
     A line is ``short`` of cells, or has a ``bad_cell`` in neither a standard nor a legacy form.
+    One pattern clears nearly all lines whole, and only the rest are taken apart.
     """
+    is_sound = F.coalesce(
+        *(
+            F.when(F.col("feed") == feed, F.col("line_text").rlike(plainly_sound_line(schema)))
+            for feed, schema in FEEDS.items()
+        )
+    )
+    suspect_cells = F.when(~is_sound, split_cells(line_content()))
     junk = f"zip_with(cells, kinds, (cell, kind) -> ({_fate('cell', 'kind')}) = 'junk')"
-    is_short = F.size("cells") < F.size("kinds")
+    is_short = F.array_size("cells") < F.size("kinds")
     fault = F.when(is_short, F.size("cells")).otherwise(F.array_position(F.expr(junk), True) - 1)
-    faults = _cells_and_kinds(lines).select(
-        *LINE_COLUMNS, is_short.alias("is_short"), fault.cast("int").alias("fault")
+    faults = (
+        data_lines(lines, *FEEDS)
+        .withColumns({"cells": suspect_cells, "kinds": _column_kinds()})
+        .select(*LINE_COLUMNS, is_short.alias("is_short"), fault.cast("int").alias("fault"))
     )
     reason = F.when(F.col("is_short"), "short").when(F.col("fault") >= 0, "bad_cell")
     return faults.select(
@@ -105,8 +113,8 @@ def cell_loss_profile(lines: DataFrame) -> DataFrame:
     """
     fate = F.col("fate")
     counts = (
-        _cells_and_kinds(lines)
-        .select("feed", "cells", F.posexplode("kinds").alias("place", "kind"))
+        with_cells(data_lines(lines, *FEEDS))
+        .select("feed", "cells", F.posexplode(_column_kinds()).alias("place", "kind"))
         .selectExpr("feed", "place", "kind", "coalesce(get(cells, place), '') AS cell")
         .selectExpr("feed", "place", f"{_fate('cell', 'kind')} AS fate")
         .groupBy("feed", "place")

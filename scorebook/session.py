@@ -1,33 +1,63 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The Spark settings that the jobs are designed for. A value that the user has set always stands."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to split the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These only choose between equivalent plans, so they may change while other queries are running.
+TUNING = {
+    # The JVM never compiles a larger method, and the code for a whole delivery row is larger.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let the equal steps of an iteration share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A megabyte of Parquet holds over 100,000 deliveries, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Split the partitions of a hot key even where that costs a later step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting the wide side, once every partition of the other is measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+
+def _fill_in_tuning(spark: SparkSession) -> list[str]:
+    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, TUNING[key])
+    return unset
+
 
 def build_session(
     app_name: str = "scorebook", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session, with ``settings`` on top of the library's defaults."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session with ``settings``, and tune what the cluster has left unset."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in_tuning(spark)
+    return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Tune a session that was built elsewhere for the length of a step, then leave it as found."""
+    borrowed = _fill_in_tuning(spark)
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
 
 
 def run_concurrently(
@@ -37,7 +67,7 @@ def run_concurrently(
 
     Every step is allowed to finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with tuned(spark), ThreadPoolExecutor(max_workers=len(steps)) as pool:
         pending = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebook.session import tuned
 from scorebook.sinks import files
 
 
@@ -44,7 +45,8 @@ def publish_managed(rows: DataFrame, table: str, provider: str = "parquet") -> D
         field.name if field.name.lower() in offered else F.lit(None).cast(field.dataType)
         for field in spark.table(table).schema
     ]
-    rows.select(*aligned).write.insertInto(table, overwrite=True)
+    with tuned(spark):
+        rows.select(*aligned).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
@@ -58,11 +60,16 @@ def publish_external(
     """
     spark = rows.sparkSession
     location = files.qualified(spark, location)
-    if replace or not spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    is_known = spark.catalog.tableExists(table)
+    if is_known and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    if is_known and replace:
+        spark.sql(f"DROP TABLE {table}")
+    if replace or not is_known:
         if replace or not files.exists(spark, f"{location}/_SUCCESS"):
-            writer = rows.write.format(provider).mode("overwrite")
-            writer.option("overwriteSchema", True).save(location)
+            writer = rows.write.format(provider).mode("overwrite").option("overwriteSchema", True)
+            with tuned(spark):
+                writer.save(location)
         spark.sql(f"CREATE TABLE {table} USING {provider} LOCATION {_literal(location)}")
     spark.catalog.refreshTable(table)
     return spark.table(table)

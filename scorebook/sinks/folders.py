@@ -4,19 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from scorebook.session import tuned
 from scorebook.sources.tables import read_folder
 
 
+def write_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
+    """Write ``rows`` with all tasks in parallel. Overwriting drops every earlier partition."""
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    with tuned(rows.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
+
+
 def overwrite_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), files: int | None = None
 ) -> DataFrame:
     """Replace the folder's content with ``rows`` and return them as read back from it.
 
-    All tasks write in parallel. ``files`` narrows the write to that many tasks, for consumers
-    that need a small table in a single file.
+    ``files`` narrows the write to that many tasks, for consumers that need a small table in a
+    single file.
     """
-    if files is not None:
-        rows = rows.repartition(files)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_folder(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    write_folder(rows if files is None else rows.repartition(files), path, partition_by, "overwrite")
+    stored = read_folder(rows.sparkSession, path, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored

@@ -1,115 +1,201 @@
-"""A Parquet table that can be merged into safely, for clusters without a table format.
+"""Partitioned Parquet that can be merged into safely, for clusters without a table format.
 
-A load writes its rows to a new folder, then creates one small commit file that lists the folders
-of every partition and the loads applied so far. A run that stops before that leaves the table as
-it was, and partitions that a load does not touch are neither read nor rewritten. There must be
-one writer at a time. Superseded folders are left in place for readers that are still running.
+Overwriting partitions in place is not atomic, and a stop half-way through loses rows. So a load
+writes to a new folder, and then one small file names the current folders and the applied loads.
+A run that stops before that leaves the table as it was. Partitions that a load does not touch are
+neither read nor rewritten. There must be one writer at a time.
 """
 
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.sinks import files
+from scorebook.sinks.folders import write_folder
 
+# A load is known by its name, or is a stream's batch and known by its number.
+Load = str | int
+
+ROWS_PER_BLOCK = 20_000_000
+MOST_BLOCKS = 16_384
+# Up to this many, a file per task and partition costs less than shuffling the rows to avoid it.
+FEW_PARTITIONS = 16
 _PARTITION = "part"
 
 
-def id_block(id_column: str, blocks: int = 64, width: int = 1024) -> Column:
-    """A partition number below ``blocks``, shared by ``width`` consecutive ids.
+def id_block(id_column: str, blocks: int = 1024, width: int = 1024) -> str:
+    """SQL for a partition number below ``blocks``, shared by ``width`` consecutive ids.
 
     Ids are handed out in order, so a load of recent matches touches few partitions.
     """
-    return F.pmod(F.expr(f"{id_column} DIV {width}"), F.lit(blocks))
+    return f"pmod({id_column} DIV {width}, {blocks})"
+
+
+def utc_day(timestamp_column: str) -> str:
+    """SQL for a partition number per calendar day, whatever the session's time zone."""
+    return f"floor(unix_seconds({timestamp_column}) / 86400)"
+
+
+class _Piece(NamedTuple):
+    partition: int
+    folder: str
+    load: Load | None
+
+
+@dataclass
+class _Version:
+    partition_by: str
+    number: int = 0
+    named_loads: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    pieces: list[_Piece] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.pieces = [_Piece(*piece) for piece in self.pieces]
 
-def utc_day(timestamp_column: str) -> Column:
-    """A partition number for each calendar day, whatever the session's time zone."""
-    return F.floor(F.unix_seconds(timestamp_column) / 86400)
+    def partition(self) -> Column:
+        return F.expr(f"coalesce({self.partition_by}, -1)")
+
+    def drop(self, partitions: Collection[int]) -> None:
+        self.pieces = [piece for piece in self.pieces if piece.partition not in partitions]
 
 
 class VersionedTable:
-    """The table at ``location``. ``partition`` maps a row to one of a modest number of integers."""
+    """The table at ``location``.
+
+    ``partition_by`` is SQL that maps a row to one of a modest number of integers. It applies to a
+    new table only: one that exists keeps the partitioning that it was created with.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, partition: Column | None = None
+        self, spark: SparkSession, location: str, schema: StructType, partition_by: str = "0"
     ) -> None:
         self.spark = spark
         self.location = location
         self.schema = schema
-        self._partition = F.lit(0) if partition is None else F.coalesce(partition, F.lit(-1))
+        self._partition_by = partition_by
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._current().number > 0
 
-    def loads(self) -> list[str]:
-        """The names of the applied loads, oldest first."""
-        return self._state()["loads"]
+    def has_applied(self, load: Load) -> bool:
+        """Whether ``load`` is in the table. Batches come in order, so the last one tells."""
+        version = self._current()
+        return load <= version.last_batch if isinstance(load, int) else load in version.named_loads
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
-        return {number for (number,) in rows.select(self._partition).distinct().collect()}
+        numbers = rows.select(self._current().partition()).distinct()
+        return {number for (number,) in numbers.collect()}
 
-    def partitions_written_by(self, load: str) -> set[int]:
+    def partitions_written_by(self, load: Load) -> set[int]:
         """The partitions in which rows that ``load`` wrote are still current."""
-        return {piece["partition"] for piece in self._state()["pieces"] if piece["load"] == load}
+        return {piece.partition for piece in self._current().pieces if piece.load == load}
 
     def read(
-        self, partitions: Collection[int] | None = None, loads: Collection[str] | None = None
+        self, partitions: Collection[int] | None = None, without: Load | None = None
     ) -> DataFrame:
-        """The current rows, or those in the given partitions and written by the given loads."""
+        """The current rows: all, or those in some partitions, or ``without`` one load's."""
+        return self._read(
+            lambda piece: (partitions is None or piece.partition in partitions)
+            and (without is None or piece.load != without)
+        )
+
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows that ``load`` wrote, for as long as their partitions are not rewritten."""
+        return self._read(lambda piece: piece.load == load)
+
+    def seed(self, rows: DataFrame, id_column: str, size: int) -> None:
+        """Give a new table its first rows, in as many blocks of ids as ``size`` rows call for."""
+        if not self.exists():
+            blocks = min(max(math.ceil(size / ROWS_PER_BLOCK), FEW_PARTITIONS), MOST_BLOCKS)
+            first = _Version(id_block(id_column, blocks))
+            self._write(first, rows, None, gather=blocks > FEW_PARTITIONS)
+
+    def append(self, rows: DataFrame, load: Load) -> None:
+        """Add ``rows``."""
+        self._write(self._current(), rows, load, gather=True)
+
+    def replace(
+        self, rows: DataFrame, load: Load, partitions: Collection[int] | None = None
+    ) -> None:
+        """Let ``rows`` take the place of the given partitions, or of the whole table."""
+        version = self._current()
+        if partitions is None:
+            partitions = {piece.partition for piece in version.pieces}
+        version.drop(partitions)
+        self._write(version, rows, load, gather=len(partitions) > FEW_PARTITIONS)
+
+    def merge(self, rows: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``rows`` touch with ``combine`` of their rows and these.
+
+        ``combine`` must leave each row in its partition.
+        """
+        rows = rows.select(*self.schema.names)
+        if self.exists():
+            touched = self.partitions_of(rows)
+            self.replace(combine(rows.unionByName(self.read(touched))), load, touched)
+        else:
+            self.append(combine(rows), load)
+
+    def compact(self, most_pieces: int) -> None:
+        """Rewrite as one piece each partition that appends have left in more than that many."""
+        version = self._current()
+        pieces = Counter(piece.partition for piece in version.pieces)
+        scattered = {partition for partition, count in pieces.items() if count > most_pieces}
+        if scattered:
+            version.drop(scattered)
+            self._write(version, self.read(scattered), None, gather=True)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which may be deleted while no job uses the table."""
+        data = f"{self.location}/data"
+        used = {piece.folder for piece in self._current().pieces}
+        return [f"{data}/{name}" for name in sorted(set(files.list_names(self.spark, data)) - used)]
+
+    def _current(self) -> _Version:
+        new_table = {"partition_by": self._partition_by}
+        commits = f"{self.location}/commits"
+        return _Version(**files.read_newest_version(self.spark, commits, new_table))
+
+    def _read(self, is_wanted: Callable[[_Piece], bool]) -> DataFrame:
         paths = [
-            f"{self.location}/data/{piece['folder']}/{_PARTITION}={piece['partition']}"
-            for piece in self._state()["pieces"]
-            if (partitions is None or piece["partition"] in partitions)
-            and (loads is None or piece["load"] in loads)
+            f"{self.location}/data/{piece.folder}/{_PARTITION}={piece.partition}"
+            for piece in filter(is_wanted, self._current().pieces)
         ]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first rows. A table that exists is left as it is."""
-        if not self.loads():
-            self.commit(rows, "seed")
+    def _write(self, version: _Version, rows: DataFrame, load: Load | None, gather: bool) -> None:
+        """Write ``rows`` and commit ``version`` with them added.
 
-    def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Replace the partitions that ``rows`` touch with ``combine`` of their rows and these.
-
-        ``combine`` must keep each row's partition. Returns the partitions that were touched.
-        """
-        touched = self.partitions_of(rows) if self.loads() else set()
-        together = rows.select(*self.schema.names).unionByName(self.read(touched))
-        return touched | self.commit(combine(together), load, replacing=touched)
-
-    def commit(self, rows: DataFrame, load: str, replacing: Collection[int] | None = ()) -> set[int]:
-        """Add ``rows``, dropping the partitions ``replacing``, or everything if that is ``None``.
-
-        Returns the partitions that were written.
+        Every task writes a file for each partition that it meets. Where there may be many,
+        ``gather`` first brings each partition's rows together, in as many tasks as they need.
         """
-        state = self._state()
-        version = len(state["loads"]) + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+        version.number += 1
+        folder = f"{version.number:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.location}/data/{folder}"
-        typed = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        )
-        typed.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(path)
+        casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
+        rows = rows.selectExpr(*casts).withColumn(_PARTITION, version.partition())
+        write_folder(rows.hint("rebalance", _PARTITION) if gather else rows, path, [_PARTITION])
 
         entries = (name.partition("=") for name in files.list_names(self.spark, path))
-        written = {int(number) for key, _, number in entries if key == _PARTITION}
-        pieces = [
-            piece
-            for piece in state["pieces"]
-            if replacing is not None and piece["partition"] not in replacing
-        ]
-        pieces += [{"partition": n, "folder": folder, "load": load} for n in sorted(written)]
-        new_state = {"loads": [*state["loads"], load], "pieces": pieces}
-        files.create_version(self.spark, f"{self.location}/commits", new_state, version)
-        return written
-
-    def _state(self) -> dict:
-        empty = {"loads": [], "pieces": []}
-        return files.read_newest_version(self.spark, f"{self.location}/commits", empty)
+        written = sorted(int(number) for key, _, number in entries if key == _PARTITION)
+        version.pieces += [_Piece(partition, folder, load) for partition in written]
+        if isinstance(load, int):
+            version.last_batch = load
+        elif load is not None:
+            version.named_loads.append(load)
+        commits = f"{self.location}/commits"
+        files.create_version(self.spark, commits, asdict(version), version.number)

@@ -28,9 +28,9 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     though parsing is by far the larger cost. Only then are they dealt out again first.
     """
     lines = DataFolder(spark, data_dir).table("csv_lines")
-    if lines.rdd.getNumPartitions() * 2 <= spark.sparkContext.defaultParallelism:
-        return lines.repartition("line_id")
-    return lines
+    cores = spark.sparkContext.defaultParallelism
+    is_small = lines.rdd.getNumPartitions() * 2 <= cores
+    return lines.repartition(cores, "line_id") if is_small else lines
 
 
 def line_content() -> Column:
@@ -39,15 +39,15 @@ def line_content() -> Column:
 
 
 def header_lines(lines: DataFrame, *feeds: str) -> DataFrame:
-    """The first lines of the feeds' files, with ``names``: the column names in lower case."""
-    headers = lines.where(F.col("feed").isin(*feeds) & (F.col("line_no") == HEADER_LINE_NO))
-    return headers.withColumn("names", F.split(F.lower(line_content()), ","))
+    """The first lines of the feeds' files."""
+    return lines.where(F.col("feed").isin(*feeds) & (F.col("line_no") == HEADER_LINE_NO))
 
 
 def data_lines(lines: DataFrame, *feeds: str) -> DataFrame:
     """The lines of the feeds that are neither a header nor blank."""
     is_blank = F.ltrim("line_text").isin("", "\r")
-    return lines.where(F.col("feed").isin(*feeds) & (F.col("line_no") != HEADER_LINE_NO) & ~is_blank)
+    is_header = F.col("line_no") == HEADER_LINE_NO
+    return lines.where(F.col("feed").isin(*feeds) & ~is_header & ~is_blank)
 
 
 def _once(value: Column) -> Column:
@@ -92,7 +92,9 @@ def _layouts(lines: DataFrame, feed: str) -> DataFrame:
     Places count from 0, and are -1 for a column that is not named.
     """
     names = FEEDS[feed].names
-    headers = header_lines(lines, feed).withColumn("earliness", F.bitwise_not("line_id"))
+    headers = header_lines(lines, feed).withColumns(
+        {"names": split_cells(F.lower(line_content())), "earliness": F.bitwise_not("line_id")}
+    )
     first = latest_entries(headers, ["file_name"], ["earliness"], ["names"])
     wanted = F.split(F.lit(",".join(names)), ",")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)

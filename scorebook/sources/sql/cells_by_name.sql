@@ -1,6 +1,6 @@
 WITH headers AS (
-    SELECT feed, file_name, arg_min(string_split(lower(regexp_replace(line_text, '\r$', '')), ','), line_id) AS names
-    FROM csv_lines WHERE line_no = 1 GROUP BY ALL
+    SELECT feed, file_name, arg_min([lower(name) FOR name IN cells], line_id) AS names
+    FROM ({{line_cells}}) WHERE line_no = 1 GROUP BY ALL
 )
 SELECT *, {{cell_forms}}
 FROM (

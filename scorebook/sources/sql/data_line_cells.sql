@@ -1,6 +1,3 @@
-SELECT line_id, feed, file_name, line_no,
-       [regexp_replace(piece[:-2], '^"([^"]*)"$', '\1')
-        FOR piece IN regexp_extract_all(regexp_replace(line_text, '\r$', '') || ',', '"[^"]*",|[^,]*,')]
-           AS cells
-FROM csv_lines
+SELECT line_id, feed, file_name, line_no, cells
+FROM ({{line_cells}})
 WHERE line_no <> 1 AND NOT regexp_full_match(line_text, ' *\r?')

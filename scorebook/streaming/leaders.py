@@ -42,7 +42,7 @@ class SeasonRunLeaders(StreamJob):
     def _publish(self, totals: DataFrame, batch_id: int) -> None:
         order = [F.desc("total_runs"), "player_id"]
         leaders = leading_rows_per_group(totals, ["season"], order, self.places)
-        self.board.commit(with_player_name(leaders, self.players), str(batch_id), replacing=None)
+        self.board.replace(with_player_name(leaders, self.players), batch_id)
 
     def read(self) -> DataFrame:
         return self.board.read()

@@ -49,18 +49,18 @@ class HighImpactAlerts(MessageJob):
     )
 
     def __init__(self, spark: SparkSession, location: str, players: DataFrame) -> None:
-        super().__init__(spark, location, self.SCHEMA, partition=None)
+        super().__init__(spark, location, self.SCHEMA, id_block("match_id"))
         self.players = players
 
     def relevant(self, messages: DataFrame) -> DataFrame:
         reason = F.when(F.col("bowler_wicket"), "wicket").otherwise("runs").alias("reason")
-        return messages.where(~F.col("voided") & cricket.is_legal() & cricket.is_high_impact()).select(
-            "event_id", "received_at", *DELIVERY_KEY, "striker", "bowler", reason
-        )
+        notable = messages.where(~F.col("voided") & cricket.is_legal() & cricket.is_high_impact())
+        return notable.select("event_id", "received_at", *DELIVERY_KEY, "striker", "bowler", reason)
 
-    def update(self, fresh: DataFrame, log: VersionedTable, load: str) -> None:
+    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
         alerts = with_player_name(fresh, self.players, "striker", "striker_name")
-        self.result.commit(with_player_name(alerts, self.players, "bowler", "bowler_name"), load)
+        alerts = with_player_name(alerts, self.players, "bowler", "bowler_name")
+        self.result.append(alerts, batch_id)
 
 
 class ScoringWindows(MessageJob):
@@ -95,7 +95,7 @@ class ScoringWindows(MessageJob):
             is_late.alias("is_late"),
         )
 
-    def update(self, fresh: DataFrame, log: VersionedTable, load: str) -> None:
+    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
         on_time = ~F.col("is_late")
         increments = (
             fresh.withColumn("window", F.window("event_time", self.length, self.slide))
@@ -108,7 +108,7 @@ class ScoringWindows(MessageJob):
             )
         )
         keys, measures = self.SCHEMA.names[:2], self.SCHEMA.names[2:]
-        self.result.merge(increments, load, lambda rows: sum_by(rows, keys, measures))
+        self.result.merge(increments, batch_id, lambda rows: sum_by(rows, keys, measures))
 
 
 class PlaySessions(MessageJob):
@@ -133,14 +133,14 @@ class PlaySessions(MessageJob):
             "event_id", "event_time", "match_id", cricket.team_runs().alias("runs")
         )
 
-    def update(self, fresh: DataFrame, log: VersionedTable, load: str) -> None:
+    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
         stretches = fresh.groupBy("match_id", _slot("event_time", self.gap)).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("messages"),
             total("runs").alias("runs"),
         )
-        self.result.merge(stretches, load, self._join_up)
+        self.result.merge(stretches, batch_id, self._join_up)
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         order = ["session_start", "session_end"]
@@ -148,10 +148,7 @@ class PlaySessions(MessageJob):
         played_until = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         return (
             stretches.withColumn("silence", _elapsed(played_until, "session_start"))
-            .withColumn(
-                "breaks",
-                F.count_if(F.col("silence") > _micros(self.gap)).over(earlier),
-            )
+            .withColumn("breaks", F.count_if(F.col("silence") > _micros(self.gap)).over(earlier))
             .groupBy("match_id", "breaks")
             .agg(
                 F.min("session_start").alias("session_start"),
@@ -175,7 +172,7 @@ class CorrectionPairs(MessageJob):
     def __init__(
         self, spark: SparkSession, location: str, within: timedelta = timedelta(minutes=30)
     ) -> None:
-        super().__init__(spark, location, self.SCHEMA, partition=None)
+        super().__init__(spark, location, self.SCHEMA, id_block("match_id"))
         self.within = within
 
     def relevant(self, messages: DataFrame) -> DataFrame:
@@ -184,12 +181,12 @@ class CorrectionPairs(MessageJob):
             "event_id", "event_time", *DELIVERY_KEY, "revision", "voided", runs
         )
 
-    def update(self, fresh: DataFrame, log: VersionedTable, load: str) -> None:
+    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
         reach = range(-self.within.days - 1, self.within.days + 2)
-        days = {day + offset for day in log.partitions_written_by(load) for offset in reach}
-        earlier = log.read(days, loads=set(log.loads()) - {load})
+        days = {day + offset for day in log.partitions_written_by(batch_id) for offset in reach}
+        earlier = log.read(days, without=batch_id)
         pairs = self._pairs(fresh, fresh.union(earlier)).union(self._pairs(earlier, fresh))
-        self.result.commit(pairs, load)
+        self.result.append(pairs, batch_id)
 
     def _pairs(self, originals: DataFrame, corrections: DataFrame) -> DataFrame:
         """Join on the time slot too, so a much-corrected delivery meets only its own half hour."""

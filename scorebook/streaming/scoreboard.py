@@ -12,7 +12,13 @@ from scorebook.streaming.job import StreamJob
 
 _MESSAGE_ORDER = ["revision", "event_id"]
 _VALUES = [*_MESSAGE_ORDER, "voided", "runs_scored", "extra_runs", "wides", "noballs", "player_out"]
-_SCORES = schema_of(match_id=ID, innings_no=INT, score=ID, wickets=ID, legal_balls=ID, last_over=INT)
+_SCORES = schema_of(
+    match_id=ID, innings_no=INT, score=ID, wickets=ID, legal_balls=ID, last_over=INT
+)
+
+
+def _deciding(messages: DataFrame) -> DataFrame:
+    return latest_entries(messages, DELIVERY_KEY, _MESSAGE_ORDER, _VALUES)
 
 
 class LiveScoreboard(StreamJob):
@@ -32,11 +38,9 @@ class LiveScoreboard(StreamJob):
         return stream.select(*DELIVERY_KEY, *_VALUES).writeStream.foreachBatch(self._apply)
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        touched = self.deliveries.merge(
-            messages,
-            str(batch_id),
-            lambda known: latest_entries(known, DELIVERY_KEY, _MESSAGE_ORDER, _VALUES),
-        )
+        if not self.deliveries.has_applied(batch_id):
+            self.deliveries.merge(messages, batch_id, _deciding)
+        touched = self.deliveries.partitions_written_by(batch_id)
         scores = (
             self.deliveries.read(touched)
             .where(~F.col("voided"))
@@ -44,7 +48,7 @@ class LiveScoreboard(StreamJob):
             .agg(*progress_measures(), F.max("over_id").alias("last_over"))
             .withColumnRenamed("runs", "score")
         )
-        self.scores.commit(scores, str(batch_id), replacing=touched)
+        self.scores.replace(scores, batch_id, touched)
 
     def read(self) -> DataFrame:
         return self.scores.read()

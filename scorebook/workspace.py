@@ -6,9 +6,12 @@ DataFrames that jobs return read from it lazily, so retention is left to the fol
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scorebook.sinks.folders import write_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scorebook-"))
     return context.getCheckpointDir()
@@ -37,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    write_folder(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -46,3 +49,18 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"] or 0
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int
+) -> DataFrame:
+    """Apply ``step`` that many ``times``, and store the state along the way and at the end.
+
+    The steps between two stores run as one query, in which a table that all of them join is
+    shuffled only once. ``step`` should read the state once, or the plan doubles with every step.
+    """
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % store_every == 0 or done == times:
+            state = materialize(state)
+    return state

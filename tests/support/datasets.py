@@ -47,6 +47,7 @@ ODD_FILES = {
         "2,First Name,Second Name,1980-01-01,x",
         "9001,NULL,ignored,,",
     ],
+    ("player", "quoted_header.csv"): ['"a, b","Player_Id","player_name"', "x,9100,Quoted Header"],
     ("player", "header_only.csv"): ["player_sk,player_id"],
     ("team", "numbers.csv"): [
         "team_sk,team_id,team_name,",

@@ -2,14 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from scorebook.functions.cells import modernised, split_cells, standard_value
+from scorebook.functions.cells import (
+    cell_fate,
+    modernised,
+    plainly_sound_line,
+    split_cells,
+    standard_value,
+)
 from scorebook.quality.exports import quarantine_lines
-from scorebook.schemas import DATE, FEEDS, FLAG, ID, INT, TEXT
+from scorebook.schemas import DATE, FEEDS, FLAG, ID, INT, TEXT, schema_of
 from scorebook.sources.csv_files import read_csv, read_csv_feeds
 from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant, unpack_export
 from tests.support.compare import assert_same_table, rows_of
@@ -51,6 +58,18 @@ def test_cell_forms(spark, settings, kind, ansi):
     assert [tuple(row) for row in values.collect()] == CELLS[kind]
 
 
+@pytest.mark.parametrize("kind", CELLS, ids=lambda kind: kind.simpleString())
+def test_the_quick_line_pattern_never_passes_a_faulty_cell(spark, kind):
+    texts = [row[0] for rows in CELLS.values() for row in rows] + ["false", "--1", "1-"]
+    texts += [sign + "9" * n + tail for sign, n, tail in product("-+ 9", range(21), ("", ".99"))]
+    for year, month, day in product((1900, 2023, 2024), range(14), range(33)):
+        texts += [f"{year}-{month:02}-{day:02}", f"{month}/{day}/{year}"]
+    cells = spark.createDataFrame([(text,) for text in texts if text], "cell string")
+    passed = cells.where(F.col("cell").rlike(plainly_sound_line(schema_of(cell=kind))))
+    fates = {fate for (fate,) in passed.selectExpr(cell_fate("cell", kind)).collect()}
+    assert "read" in fates and "junk" not in fates
+
+
 def test_quotes_protect_commas(spark):
     lines = {
         "a,,b,": ["a", "", "b", ""],

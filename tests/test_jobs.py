@@ -11,17 +11,17 @@ from scorebook.jobs import marts
 from scorebook.jobs.analysis import analyse
 from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory, PlayerRegister
 from scorebook.jobs.reporting import publish_and_report
-from scorebook.jobs.totals import BatterTotals
+from scorebook.jobs.totals import BatterTotals, season_loads
 from scorebook.jobs.warehouse import Warehouse, load_feed, load_warehouse
 from scorebook.plans.transforms import legal_deliveries
 from scorebook.quality.deliveries import deduplicate_deliveries, quarantine_violations
-from scorebook.schemas import BALL_BY_BALL, FEEDS
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, FEEDS
 from scorebook.sinks import files
 from scorebook.sources.csv_files import feed_path
 from scorebook.sources.csv_lines import read_export, read_strict
 from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, final_plan, rows_of
 from tests.support.datasets import ball, frame, read_rows
 
 
@@ -99,6 +99,18 @@ def test_one_season_of_enriched_deliveries_reads_alone(spark, odd_dir, tmp_path)
     assert one_season.count() == stored.where("season = 2020").count() > 0
 
 
+def test_wide_table_is_the_same_when_registers_are_too_large_to_broadcast(
+    spark, settings, odd_dir, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(marts, "BROADCAST_BYTES", 100)
+    data = DataFolder(spark, odd_dir)
+    wide = marts.with_details(data.balls, data.matches, data.players, data.sheets)
+    wide = wide.select(*DELIVERY_KEY, "striker", "bowler", "runs_scored", *marts.DETAILS)
+    assert "Broadcast" not in final_plan(wide)
+    assert_matches_sql(wide, sql_statement("delivery_wide_table"), odd_dir)
+
+
 def test_wide_table_refuses_a_wrong_row_count(spark, small_dir, tmp_path, monkeypatch):
     data = DataFolder(spark, small_dir)
     monkeypatch.setattr(marts, "with_details", lambda balls, *registers: balls.limit(5))
@@ -183,12 +195,13 @@ def test_corrections_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
 def test_a_season_counts_once_and_needs_no_earlier_rows(spark, odd_dir, tmp_path):
     deliveries = legal_deliveries(DataFolder(spark, odd_dir).balls)
     is_early = F.col("season").eqNullSafe(2018)
-    assert BatterTotals(spark, str(tmp_path)).add_season(deliveries.where(is_early), 2018)
+    early, later = (season_loads(deliveries.where(part)) for part in (is_early, ~is_early))
+    assert BatterTotals(spark, str(tmp_path)).add_season(2018, early[2018])
 
     totals = BatterTotals(spark, str(tmp_path))
-    assert not totals.add_season(deliveries, 2018)
-    totals.catch_up(deliveries.where(~is_early))
-    assert totals.table.loads() == [f"season={year}" for year in (*range(2018, 2024), None)]
+    assert not totals.add_season(2018, early[2018])
+    assert totals.catch_up(later, max_loads=2) == [2019, 2020]
+    assert totals.catch_up(later) == [2021, 2022, 2023, None]
     assert_matches_sql(totals.read(), sql_statement("incremental_batter_totals"), odd_dir)
 
 

@@ -135,10 +135,13 @@ def test_sample_is_the_lowest_tickets_of_each_stratum(spark):
     assert rows_of(found) == rows_of(plain, "id", "stratum")
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
+@pytest.mark.parametrize("edges_at_once", [3, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, settings, edges_at_once):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_at_once)})
     chain, spokes = list(range(600)), list(range(1000, 1300))
     edges = [*pairwise(chain), *((2**40, spoke) for spoke in spokes), (-5, -5), (1, 0)]
-    found = graph.connected_components(spark.createDataFrame(edges, "source long, target long"))
+    links = spark.createDataFrame(edges, "source long, target long")
+    found = graph.connected_components(links, batches_at_once=1)
     members = found.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(members, "nodes") == [([-5],), (chain,), ([*spokes, 2**40],)]
 

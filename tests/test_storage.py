@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scorebook import workspace
 from scorebook.schemas import ID, schema_of
+from scorebook.session import TUNING, tuned
 from scorebook.sinks import files
 from scorebook.sinks.catalog import ensure_database, publish_external, publish_managed
 from scorebook.sinks.folders import overwrite_folder
-from scorebook.sinks.versioned import VersionedTable
+from scorebook.sinks.versioned import ROWS_PER_BLOCK, VersionedTable
 from scorebook.sources.tables import read_folder
 from tests.support.compare import rows_of
 
@@ -74,23 +75,67 @@ def test_external_table_changes_only_on_request(spark, table, tmp_path):
     assert (replaced.count(), replaced.columns) == (5, ["id", "x"])
 
 
+def test_a_managed_table_is_never_dropped_for_an_external_one(spark, table, tmp_path):
+    publish_managed(spark.range(3), table)
+    with pytest.raises(ValueError, match="not an external table"):
+        publish_external(spark.range(1), table, str(tmp_path / "external"), replace=True)
+    assert spark.table(table).count() == 3
+
+
 def test_versioned_table_rewrites_only_touched_partitions(spark, tmp_path):
     def opened():
-        return VersionedTable(spark, str(tmp_path), schema_of(id=ID), F.col("id") % 3)
+        return VersionedTable(spark, str(tmp_path), schema_of(id=ID), "id % 3")
 
-    opened().seed(spark.range(9))
-    opened().seed(spark.range(99))
+    opened().append(spark.range(9), "nine")
     untouched = opened().read({0, 2}).inputFiles()
     opened().merge(spark.range(10, 11), "ten", lambda rows: rows.where("id > 4"))
     assert rows_of(opened().read()) == [(n,) for n in (0, 2, 3, 5, 6, 7, 8, 10)]
     assert opened().read({0, 2}).inputFiles() == untouched
 
     with pytest.raises(PySparkException):
-        opened().commit(failing(spark.range(3)), "broken", replacing=None)
-    assert (opened().loads(), opened().read().count()) == (["seed", "ten"], 8)
+        opened().replace(failing(spark.range(3)), "broken")
+    assert [opened().has_applied(load) for load in ("nine", "ten", "broken")] == [True, True, False]
+    assert opened().read().count() == 8
 
-    opened().commit(spark.range(0), "emptied", replacing={0, 1})
+    opened().replace(spark.range(0), "emptied", {0, 1})
     assert rows_of(opened().read()) == [(2,), (5,), (8,)]
+    unused = opened().unused_folders()
+    assert len(unused) == 3
+    assert not any(folder in path for folder in unused for path in opened().read().inputFiles())
+
+
+def test_a_table_is_seeded_once_and_keeps_the_blocks_that_its_size_called_for(spark, tmp_path):
+    rows = spark.range(0, 40 * 1024, 256, 4)
+    first = VersionedTable(spark, str(tmp_path), schema_of(id=ID))
+    first.seed(rows.repartition(4), "id", size=20 * ROWS_PER_BLOCK)
+
+    table = VersionedTable(spark, str(tmp_path), schema_of(id=ID), "id % 2")
+    table.seed(spark.range(3), "id", size=3)
+    assert table.read().count() == 160
+    assert table.partitions_of(rows) == set(range(20))
+    assert len(table.read().inputFiles()) == 20
+
+
+def test_appended_batches_are_compacted(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), schema_of(id=ID), "sign(id)::int")
+    for batch_id in range(5):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    untouched = table.read({0}).inputFiles()
+    table.compact(most_pieces=3)
+    assert rows_of(table.read()) == [(n,) for n in range(5)]
+    assert (len(table.read({1}).inputFiles()), table.read({0}).inputFiles()) == (1, untouched)
+    assert table.has_applied(4) and not table.has_applied(5)
+
+
+def test_tuning_respects_the_user_and_leaves_the_session_as_found(spark):
+    session = spark.newSession()
+    chosen, *others = TUNING
+    session.conf.set(chosen, "9000")
+    before = session.conf.getAll
+    with tuned(session):
+        assert session.conf.get(chosen) == "9000"
+        assert all(session.conf.get(key) == TUNING[key] for key in others)
+    assert session.conf.getAll == before
 
 
 def test_versions_count_up_and_are_never_replaced(spark, tmp_path):

@@ -11,6 +11,7 @@ from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
 from scorebook.streaming.ingest import DeliveryIngest, file_summary
 from scorebook.streaming.leaders import SeasonRunLeaders
+from scorebook.streaming.messages import MessageJob
 from scorebook.streaming.monitors import (
     CorrectionPairs,
     HighImpactAlerts,
@@ -54,7 +55,8 @@ def message(event_id, seconds, **values):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, name):
+def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(MessageJob, "most_pieces", 1)
     job_class, table = JOBS[name]
     needs_names = job_class in (HighImpactAlerts, SeasonRunLeaders)
     arguments = [DataFolder(spark, odd_dir).players] if needs_names else []
