@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.jobs import updates
 from scorebook.jobs.analysis import analyse, open_views
-from scorebook.jobs.reporting import deliver_reports, publish_and_report
+from scorebook.jobs.reporting import deliver_charts, deliver_reports, publish_and_report
 from scorebook.jobs.warehouse import Warehouse, load_warehouse
 from scorebook.operators.rows import preview
 from scorebook.queries import named_queries
@@ -15,13 +16,32 @@ from scorebook.session import build_session
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sources.csv_files import read_csv_feeds
 from scorebook.sources.tables import DataFolder
+from scorebook.streaming import ingest, leaders, monitors, scoreboard
+
+UPDATES = {
+    "players": updates.update_players,
+    "matches": updates.update_matches,
+    "deliveries": updates.update_deliveries,
+}
+
+# How to make each streaming job from a data folder and a location.
+STREAMS = {
+    "ingest": lambda data, at: ingest.DeliveryIngest(data.spark, at),
+    "scoreboard": lambda data, at: scoreboard.LiveScoreboard(data.spark, at),
+    "alerts": lambda data, at: monitors.HighImpactAlerts(data.spark, at, data.players),
+    "windows": lambda data, at: monitors.ScoringWindows(data.spark, at),
+    "sessions": lambda data, at: monitors.PlaySessions(data.spark, at),
+    "corrections": lambda data, at: monitors.CorrectionPairs(data.spark, at),
+    "leaders": lambda data, at: leaders.SeasonRunLeaders(data.spark, at, data.players),
+}
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(args.warehouse, args.database, args.provider)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the five CSV feeds into the warehouse's folders and tables."""
     warehouse = _warehouse(args)
     sizes = load_warehouse(
         spark,
@@ -33,15 +53,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
     if args.reports:
         deliver_reports(spark, warehouse).show(truncate=False)
+        deliver_charts(spark, warehouse)
     return sizes
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = DataFolder(spark, args.data_dir).feeds()
-    return publish_and_report(spark, tables, _warehouse(args), args.as_of_year)
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the typed tables, then store the standing reports and their charts."""
+    warehouse, tables = _warehouse(args), DataFolder(spark, args.data_dir).feeds()
+    controls = publish_and_report(spark, tables, warehouse, args.as_of_year)
+    deliver_charts(spark, warehouse)
+    return controls
 
 
-def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Look at the CSV feeds through session views, without publishing them."""
     feeds = read_csv_feeds(spark, args.raw_dir, legacy_forms=args.legacy_forms)
     if args.sql is None:
         return analyse(feeds, args.as_of_year)
@@ -49,50 +74,73 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.sql)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge an export or the scorers' messages into a stored table."""
+    return UPDATES[args.table](DataFolder(spark, args.data_dir), args.location, args.load)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job from where it last stopped."""
+    data = DataFolder(spark, args.data_dir)
+    job = STREAMS[args.name](data, args.location)
+    job.start(data.stream(job.source, args.files_per_batch), args.every).awaitTermination()
+    return job.read()
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a named query."""
     result = named_queries()[args.query](spark, args.data_dir)
     return result if args.output is None else overwrite_folder(result, args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    shown, dated, raw, stored = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    shown.add_argument("--rows", type=int, default=70, help="how many result rows to print")
+    dated, raw, stored, kept = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("--as-of-year", type=int, help="count years up to this one, not to today")
     raw.add_argument("raw_dir", help="folder of ball_by_ball.csv, match.csv, player.csv and so on")
     raw.add_argument("--legacy-forms", action="store_true", help="read 1/0, 4/18/2024 and NULL too")
     stored.add_argument("--warehouse", required=True, help="where the tables and reports go")
     stored.add_argument("--database", default=Warehouse.database, help="catalog database")
     stored.add_argument("--provider", default=Warehouse.provider, help="format of the tables")
+    kept.add_argument("--location", required=True, help="where the result is kept between runs")
+    data_dir_help = "folder of ball_by_ball.parquet, player.parquet and so on"
 
     parser = argparse.ArgumentParser(prog="scorebook", description="Cricket data jobs on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the named queries")
-
-    load = commands.add_parser(
-        "load", parents=[raw, stored, dated, shown], help="load CSV feeds into the warehouse"
-    )
-    load.add_argument("--replace-external", action="store_true", help="renew the external tables")
-    load.add_argument("--reports", action="store_true", help="then deliver the standing reports")
-    load.set_defaults(job=_load)
-
-    report = commands.add_parser(
-        "report", parents=[stored, dated, shown], help="publish Parquet tables and report on them"
-    )
-    report.add_argument("data_dir", help="folder of ball_by_ball.parquet, player.parquet and so on")
-    report.set_defaults(job=_report)
-
-    analysis = commands.add_parser(
-        "analyse", parents=[raw, dated, shown], help="look at CSV feeds without publishing them"
-    )
-    analysis.add_argument("--sql", help="a query on the views, instead of the reports' first rows")
-    analysis.set_defaults(job=_analyse)
-
-    run = commands.add_parser("run", parents=[shown], help="run a named query on Parquet tables")
-    run.add_argument("query", choices=named_queries(), metavar="query")
-    run.add_argument("data_dir", help="folder of ball_by_ball.parquet, player.parquet and so on")
-    run.add_argument("--output", help="also store the whole result in this Parquet folder")
-    run.set_defaults(job=_run)
+    commands.add_parser("list", help="List the named queries.")
+
+    def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        command.add_argument("--rows", type=int, default=70, help="how many result rows to print")
+        command.set_defaults(job=job)
+        return command
+
+    command = add("load", load, raw, stored, dated)
+    command.add_argument("--replace-external", action="store_true", help="renew external tables")
+    command.add_argument("--reports", action="store_true", help="then deliver reports and charts")
+
+    command = add("report", report, stored, dated)
+    command.add_argument("data_dir", help=data_dir_help)
+
+    command = add("analyse", explore, raw, dated)
+    command.add_argument("--sql", help="a query on the views, instead of the reports' first rows")
+
+    command = add("update", update, kept)
+    command.add_argument("table", choices=UPDATES)
+    command.add_argument("data_dir", help=data_dir_help)
+    command.add_argument("--load", required=True, help="a name for this input, such as its date")
+
+    command = add("stream", stream, kept)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("data_dir", help=data_dir_help)
+    command.add_argument("--every", help="keep running, with a batch as often as '30 seconds'")
+    command.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+
+    command = add("run", run)
+    command.add_argument("query", choices=named_queries(), metavar="query")
+    command.add_argument("data_dir", help=data_dir_help)
+    command.add_argument("--output", help="also store the whole result in this Parquet folder")
     return parser
 
 

@@ -1,12 +1,13 @@
 """The ad hoc analysis: feeds as session views, and the leading rows of the reports over them."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.ranking import leading_rows
+from scorebook.operators.rows import stack
 from scorebook.plans import reports
 from scorebook.plans.transforms import transform_feed
 from scorebook.schemas import table_name
@@ -101,8 +102,7 @@ def report_highlights(views: Mapping[str, DataFrame], count: int = 10) -> DataFr
         ),
         "toss_win_record": head(reports.toss_win_record(matches), "team1", "wins_after_toss"),
     }
-    named = (rows.select(F.lit(name).alias("report"), "*") for name, rows in heads.items())
-    return reduce(DataFrame.unionByName, named)
+    return stack(heads, "report")
 
 
 def analyse(feeds: Mapping[str, DataFrame], as_of_year: int | None = None) -> DataFrame:

@@ -8,14 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs import marts
+from scorebook.jobs import marts, updates
 from scorebook.jobs.analysis import analyse
-from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory, PlayerRegister
-from scorebook.jobs.reporting import publish_and_report
+from scorebook.jobs.reporting import chart_data, publish_and_report, standing_reports
 from scorebook.jobs.totals import BatterTotals, season_loads
 from scorebook.jobs.warehouse import Warehouse, load_feed, load_warehouse
 from scorebook.plans.queries import AS_OF_YEAR
-from scorebook.plans.transforms import legal_deliveries
+from scorebook.plans.transforms import legal_deliveries, transform_feed
 from scorebook.schemas import DELIVERY_KEY, FEEDS
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant, unpack_export
@@ -72,6 +71,13 @@ def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_report(spark, tables, new_warehouse(spark), AS_OF_YEAR)
 
 
+def report_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of all six report charts in one table."""
+    feeds = DataFolder(spark, data_dir).feeds()
+    tables = {feed: transform_feed(feed, rows) for feed, rows in feeds.items()}
+    return chart_data(standing_reports(tables))
+
+
 def analysis_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the export through session views to the ten leading rows of seven reports."""
     lines = read_export(spark, data_dir)
@@ -115,29 +121,20 @@ def delivery_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exported player files into the stored register."""
-    register = PlayerRegister(spark, new_folder(spark, "register"))
-    register.seed(DataFolder(spark, data_dir).players)
-    incoming = read_tolerant(read_export(spark, data_dir), "player", keep=["line_id"])
-    register.merge(incoming, load="export")
-    return register.read()
+    location = new_folder(spark, "register")
+    return updates.update_players(DataFolder(spark, data_dir), location, load="export")
 
 
 def replace_reissued_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into the delivery history, replacing reissued matches whole."""
-    history = DeliveryHistory(spark, new_folder(spark, "history"))
-    history.seed(DataFolder(spark, data_dir).balls)
-    incoming = read_tolerant(read_export(spark, data_dir), "ball_by_ball")
-    history.replace_matches(incoming, load="export")
-    return history.match_summary()
+    location = new_folder(spark, "history")
+    return updates.update_matches(DataFolder(spark, data_dir), location, load="export")
 
 
 def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scorers' messages into the stored deliveries."""
-    data = DataFolder(spark, data_dir)
-    deliveries = CorrectedDeliveries(spark, new_folder(spark, "corrected"))
-    deliveries.seed(data.balls)
-    deliveries.merge(data.table("ball_feed"), load="feed")
-    return deliveries.read().select(
+    location = new_folder(spark, "corrected")
+    return updates.update_deliveries(DataFolder(spark, data_dir), location, load="feed").select(
         *DELIVERY_KEY, "striker", "bowler", "runs_scored", "extra_runs", "player_out", "origin"
     )
 

@@ -1,18 +1,20 @@
-"""The reporting job: publish the transformed tables, then deliver the standing reports from them."""
+"""The reporting job: publish the transformed tables, then deliver the reports over them."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.jobs.warehouse import Warehouse
+from scorebook.operators.rows import stack
 from scorebook.plans import reports
 from scorebook.plans.transforms import transform_feed
 from scorebook.schemas import FEEDS
 from scorebook.session import run_concurrently
 from scorebook.sinks.folders import overwrite_folder
+from scorebook.sources.tables import read_folder
 
 # Per report, the figure whose sum lets a consumer check that they received all of it.
 CONTROL_FIGURES = {
@@ -58,15 +60,49 @@ def deliver_reports(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         name: partial(overwrite_folder, report, warehouse.folder("reports", name))
         for name, report in standing_reports(live).items()
     }
-    controls = (
-        stored.select(
-            F.lit(name).alias("report"),
+    controls = {
+        name: stored.select(
             F.count("*").alias("row_count"),
             total(F.expr(CONTROL_FIGURES[name])).alias("control_total"),
         )
         for name, stored in run_concurrently(spark, writes).items()
-    )
-    return reduce(DataFrame.unionByName, controls)
+    }
+    return stack(controls, "report")
+
+
+def chart_data(report: Mapping[str, DataFrame]) -> DataFrame:
+    """The bars of the six charts over :func:`standing_reports`, for any plotting tool to draw.
+
+    Each row is one bar: its ``chart``, its ``label`` on the axis, its ``series`` and its ``value``.
+    """
+
+    def bars(rows: DataFrame, label: str, value: str, series: str | None = None) -> DataFrame:
+        return rows.select(
+            F.col(label).alias("label"),
+            (F.lit(value) if series is None else F.col(series)).alias("series"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    bowlers = reports.most_economical_bowlers(report["powerplay_economy"])
+    tosses = reports.toss_outcome_counts(report["toss_outcomes"])
+    batters = reports.top_scorers_in_wins(report["runs_in_wins"])
+    charts = {
+        "most_economical_bowlers": bars(bowlers, "player_name", "avg_runs_per_ball"),
+        "toss_outcome_counts": bars(tosses, "toss_winner", "match_count", series="match_outcome"),
+        "top_scorers_in_wins": bars(batters, "player_name", "avg_runs_in_wins"),
+        "scores_by_venue": bars(report["scores_by_venue"], "venue_name", "avg_score"),
+        "dismissal_frequency": bars(report["dismissal_frequency"], "out_type", "frequency"),
+        "toss_win_record": bars(report["toss_win_record"], "team1", "wins_after_toss"),
+    }
+    return stack(charts, "chart")
+
+
+def deliver_charts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Store the :func:`chart_data` of the delivered reports beside them, and return it."""
+    stored = {
+        name: read_folder(spark, warehouse.folder("reports", name)) for name in CONTROL_FIGURES
+    }
+    return overwrite_folder(chart_data(stored), warehouse.folder("reports", "charts"))
 
 
 def publish_and_report(

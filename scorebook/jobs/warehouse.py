@@ -7,11 +7,12 @@ and then left alone for the consumers outside the catalog.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.rows import stack
 from scorebook.plans.transforms import transform_feed
 from scorebook.schemas import table_name
 from scorebook.session import run_concurrently
@@ -76,6 +77,15 @@ def load_feed(
     return {"transformed": transformed, **tables}
 
 
+def _layer_sizes(layers: Mapping[str, DataFrame]) -> DataFrame:
+    row_count = F.count("*").alias("row_count")
+    sizes = {
+        layer: stored.select(row_count, F.lit(len(stored.columns)).alias("column_count"))
+        for layer, stored in layers.items()
+    }
+    return stack(sizes, "layer")
+
+
 def load_feeds(
     feeds: Mapping[str, DataFrame],
     warehouse: Warehouse,
@@ -89,17 +99,8 @@ def load_feeds(
         feed: partial(load_feed, feed, rows, warehouse, as_of_year, replace_external)
         for feed, rows in feeds.items()
     }
-    sizes = (
-        stored.select(
-            F.lit(feed).alias("feed"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.lit(len(stored.columns)).alias("column_count"),
-        )
-        for feed, layers in run_concurrently(spark, loads).items()
-        for layer, stored in layers.items()
-    )
-    return reduce(DataFrame.unionByName, sizes)
+    loaded = run_concurrently(spark, loads)
+    return stack({feed: _layer_sizes(layers) for feed, layers in loaded.items()}, "feed")
 
 
 def load_warehouse(

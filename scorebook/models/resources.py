@@ -4,7 +4,7 @@ The share of an innings' runs that is still to come depends on the time left, ``
 batting left, ``f = (1 - wickets / 10) ** wicket_power``, as ``f * (1 - exp(-decay * t / f))``. The
 shape follows Duckworth and Lewis, "A fair method for resetting the target in interrupted one-day
 cricket matches", 1998. Time is measured in expected runs rather than balls, since the powerplay
-and the last overs yield more. The share can only fall as balls or wickets go, however thin the data.
+and the last overs yield more. However thin the data, the share only falls as balls or wickets go.
 """
 
 from dataclasses import asdict, dataclass, field

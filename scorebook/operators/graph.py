@@ -56,7 +56,7 @@ def _as_stars(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     The nodes that those edges connect are each linked straight to the one that hashes lowest.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def straighten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_at_once)):
             columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
             nodes, first, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
@@ -71,7 +71,7 @@ def _as_stars(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
             yield pa.record_batch({"source": nodes, "target": nodes[centre]})
 
     hashed = edges.select(*ENDS, *_hashed_ends(seed))
-    return hashed.mapInArrow(contract, "source long, target long")
+    return hashed.mapInArrow(straighten, "source long, target long")
 
 
 def connected_components(edges: DataFrame, batches_at_once: int = 100) -> DataFrame:

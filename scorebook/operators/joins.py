@@ -12,7 +12,7 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 def bytes_in_memory(rows: DataFrame) -> Column:
-    """Aggregate: about what the flat ``rows`` take up uncompressed, a word a cell plus their text."""
+    """Aggregate: the uncompressed size of flat ``rows``, at a word per cell plus their text."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, t in rows.dtypes if t == "string")
     return F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))
 

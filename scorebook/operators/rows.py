@@ -1,6 +1,7 @@
 """Row-level filters and derived columns. None of them shuffles."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ def add_date_parts(rows: DataFrame, date_column: str) -> DataFrame:
     return rows.withColumns({name: part(date_column) for name, part in parts.items()})
 
 
+def stack(parts: Mapping[str, DataFrame], name_as: str) -> DataFrame:
+    """The rows of all the parts in one table, with their part's name in a new first column."""
+    named = (rows.select(F.lit(name).alias(name_as), "*") for name, rows in parts.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:
     """The first rows, for a look at a table. On a sorted report these are its leading rows."""
     return rows.limit(count)

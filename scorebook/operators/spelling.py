@@ -21,7 +21,9 @@ def _deletion_variants(texts: DataFrame) -> DataFrame:
     """
     # The rows multiply a hundredfold here, so even a small input is worth all cores.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = texts.repartition(tasks, "text_id").withColumns({"variant": F.col("text"), "place": F.lit(1)})
+    rows = texts.repartition(tasks, "text_id").withColumns(
+        {"variant": F.col("text"), "place": F.lit(1)}
+    )
     for _ in range(MAX_DISTANCE):
         places = F.sequence("place", F.length("variant") + 1)
         rows = rows.withColumn("place", F.explode(places)).withColumn(
@@ -38,11 +40,9 @@ def _pieces(length: Column, shift: Column) -> Column:
     """
     count = MAX_DISTANCE + 1
     cuts = [F.floor(length * index / count).cast("int") for index in range(count + 1)]
+    pieces = (F.substr("text", start + shift + 1, end - start) for start, end in pairwise(cuts))
     return F.array(
-        *(
-            F.xxhash64("block", length, F.lit(index), F.substr("text", start + shift + 1, end - start))
-            for index, (start, end) in enumerate(pairwise(cuts))
-        )
+        *(F.xxhash64("block", length, F.lit(index), piece) for index, piece in enumerate(pieces))
     )
 
 

@@ -1,4 +1,4 @@
-"""Answers from fixed-size summaries, samples and resamples, where exactness is not worth its cost."""
+"""Answers from fixed-size summaries, samples and resamples, where exactness costs too much."""
 
 import math
 
@@ -91,7 +91,7 @@ def busiest_batters(balls: DataFrame, share: float = 0.005) -> DataFrame:
 
 def sample_matches(balls: DataFrame, one_in: int = 10, seed: int = 42) -> DataFrame:
     """All deliveries of a repeatable random ``1 / one_in`` of each season's matches."""
-    seasons = where_present(balls, "match_id").groupBy("match_id").agg(F.max("season").alias("season"))
+    seasons = where_present(match_summaries(balls), "match_id").select("match_id", "season")
     chosen = sample_per_stratum(seasons, "match_id", ["season"], one_in, seed)
     return lookup(balls, materialize(chosen.select("match_id")), "match_id", "left_semi")
 

@@ -14,7 +14,7 @@ from scorebook.operators.ranking import with_rank
 from scorebook.operators.rows import fill_defaults, where_present
 from scorebook.operators.sequences import unbroken_runs, with_previous
 from scorebook.operators.totals import sum_by
-from scorebook.plans.innings import batter_innings
+from scorebook.plans.innings import batter_innings, bowling_scorecard
 from scorebook.plans.registers import (
     APPEARANCE_KEY,
     MATCH_ORDER,
@@ -49,6 +49,30 @@ def career_batting(balls: DataFrame) -> DataFrame:
     )
 
 
+def career_bowling(balls: DataFrame) -> DataFrame:
+    """Career bowling records over the regular innings. Best is most wickets for fewest runs."""
+    sums = ("legal_balls", "runs_conceded", "wickets", "maidens")
+    best = F.min(F.struct(-F.col("wickets"), "runs_conceded"))
+    return (
+        bowling_scorecard(balls.where(cricket.is_main_innings()))
+        .groupBy("bowler")
+        .agg(
+            F.count("*").alias("innings"),
+            *(total(name).alias(name) for name in sums),
+            F.count_if(F.col("wickets") >= 5).alias("five_wicket_hauls"),
+            F.max("wickets").alias("best_wickets"),
+            best["runs_conceded"].alias("best_runs"),
+        )
+        .withColumns(
+            {
+                "bowling_average": ratio("runs_conceded", "wickets"),
+                "economy": ratio("runs_conceded", "legal_balls", cricket.BALLS_PER_OVER),
+                "balls_per_wicket": ratio("legal_balls", "wickets"),
+            }
+        )
+    )
+
+
 def fielding_leaders(balls: DataFrame, places: int = 10) -> DataFrame:
     """Each season's fielders with the most catches, stumpings and run-outs, ties included."""
     credit = (
@@ -157,16 +181,15 @@ def batting_style_vs_bowling_skill(deliveries: DataFrame, players: DataFrame) ->
         total("runs_scored").alias("runs"),
         F.count_if("bowler_wicket").alias("wickets"),
     )
-    styled = sum_by(lookup(pairs, styles, "striker", "inner"), ["batting_style", "bowler"], measures)
-    return sum_by(
-        styled.join(skills, "bowler"), ["batting_style", "bowling_skill"], measures
-    ).withColumns(
+    styled = lookup(pairs, styles, "striker", "inner")
+    per_bowler = sum_by(styled, ["batting_style", "bowler"], measures).join(skills, "bowler")
+    return sum_by(per_bowler, ["batting_style", "bowling_skill"], measures).withColumns(
         {"runs_per_ball": ratio("runs", "balls"), "balls_per_wicket": ratio("balls", "wickets")}
     )
 
 
 def match_contributions(deliveries: DataFrame) -> DataFrame:
-    """Per match and player: ``balls_faced``, ``runs``, ``balls_bowled``, ``conceded``, ``wickets``."""
+    """Per match and player: balls faced and runs; balls bowled, runs conceded and wickets."""
     roles = F.posexplode(F.array("striker", "bowler")).alias("role", "player_id")
     batting, bowling = F.col("role") == 0, F.col("role") == 1
     return (

@@ -190,6 +190,11 @@ def career_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.career_batting(DataFolder(spark, data_dir).balls)
 
 
+def career_bowling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career bowling records."""
+    return players.career_bowling(DataFolder(spark, data_dir).balls)
+
+
 def fielding_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's ten leading fielders."""
     return players.fielding_leaders(DataFolder(spark, data_dir).balls)
@@ -252,6 +257,17 @@ def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.lineup_changes(data.sheets, data.matches)
 
 
+def captain_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captain's results, and what they made of the toss."""
+    data = DataFolder(spark, data_dir)
+    return teams.captain_records(data.sheets, data.matches)
+
+
+def extras_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extras that each bowling side gave away in each season."""
+    return teams.extras_by_team(DataFolder(spark, data_dir).balls)
+
+
 def venue_par_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first-innings score against the venue's par as known before that day."""
     data = DataFolder(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cricket
 from scorebook.functions.numbers import ratio, total
 from scorebook.functions.text import folded
+from scorebook.operators.joins import lookup
 from scorebook.operators.ranking import with_rank
 from scorebook.operators.rows import where_present
 from scorebook.operators.sequences import unbroken_runs, with_previous
@@ -143,3 +144,40 @@ def lineup_changes(sheets: DataFrame, matches: DataFrame) -> DataFrame:
         only_in(now, before).alias("players_in"),
         only_in(before, now).alias("players_out"),
     )
+
+
+def captain_records(sheets: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each captain's results, and what they made of the toss. Undecided matches have no share."""
+    appearances = latest_appearances(sheets, folded("player_team").alias("side"), "role_desc")
+    captains = appearances.where(F.col("role_desc").contains("Captain"))
+    sides = both_sides(fixtures(matches, "toss_winner", "toss_name"))
+    won, won_toss = cricket.is_won_by("team"), F.col("toss_winner") == F.col("team")
+    return (
+        lookup(captains, sides.withColumn("side", folded("team")), ["match_id", "side"], "inner")
+        .groupBy("player_id")
+        .agg(
+            F.count("*").alias("matches"),
+            F.count_distinct("side").alias("teams"),
+            F.count_if(won).alias("won"),
+            F.count_if(cricket.is_won_by("opponent")).alias("lost"),
+            F.count_if(won_toss).alias("tosses_won"),
+            F.count_if(won_toss & (folded("toss_name") == "bat")).alias("chose_to_bat"),
+            F.count_if(won_toss & won).alias("won_after_toss"),
+        )
+        .withColumn("win_share", ratio("won", F.col("won") + F.col("lost")))
+    )
+
+
+def extras_by_team(balls: DataFrame) -> DataFrame:
+    """The extras that each bowling side gave away per season, which no standing report shows."""
+    extras, legal_balls = total("extra_runs"), F.count_if(cricket.is_legal())
+    return (
+        where_present(balls, "season", "team_bowling")
+        .groupBy("season", folded("team_bowling").alias("team"))
+        .agg(
+            legal_balls.alias("legal_balls"),
+            *(total(kind).alias(kind) for kind in cricket.EXTRA_KINDS),
+            ratio(extras, legal_balls, cricket.BALLS_PER_OVER).alias("extras_per_over"),
+            ratio(extras, total(cricket.team_runs())).alias("share_of_runs"),
+        )
+    )

@@ -14,18 +14,18 @@ from scorebook.schemas import DELIVERY_KEY, INNINGS_KEY, OVER_KEY
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.workspace import materialize
 
-EXTRA_KINDS = ("wides", "legbyes", "byes", "noballs", "penalty")
 MOST_RUNS_OFF_A_BALL = 6
 
 
 def scoring_rules() -> dict[str, Column]:
     """By name, the condition under which a row breaks each rule. Unknown is not broken."""
     striker, non_striker, out = F.col("striker"), F.col("non_striker"), F.col("player_out")
+    itemised_extras = sum(F.col(kind).cast("long") for kind in cricket.EXTRA_KINDS)
     return {
         "missing_key": ~all_present(*DELIVERY_KEY),
         "over_range": ~F.col("over_id").between(1, cricket.OVERS_PER_INNINGS),
         "runs_range": ~F.col("runs_scored").between(0, MOST_RUNS_OFF_A_BALL),
-        "extras_sum": F.col("extra_runs") != sum(F.col(kind).cast("long") for kind in EXTRA_KINDS),
+        "extras_sum": F.col("extra_runs") != itemised_extras,
         "same_batter": striker == non_striker,
         "wrong_player_out": (out != striker) & (out != non_striker),
         "wicket_without_player": F.col("bowler_wicket") & out.isNull(),

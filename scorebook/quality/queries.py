@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.quality import deliveries, exports, tables
+from scorebook.plans.transforms import legal_deliveries
+from scorebook.quality import changes, deliveries, exports, repairs, scorers, tables
 from scorebook.schemas import DELIVERY_KEY, FEEDS
-from scorebook.sources.csv_lines import read_export
+from scorebook.sinks.folders import overwrite_folder
+from scorebook.sources.csv_lines import read_export, read_tolerant
 from scorebook.sources.tables import DataFolder, read_folder
 from scorebook.workspace import new_folder
 
@@ -63,3 +65,40 @@ def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     balls = DataFolder(spark, data_dir).balls
     stored = deliveries.deduplicate_deliveries(balls, new_folder(spark, "deduplicated"))
     return stored.select(*DELIVERY_KEY, "runs_scored", "extra_runs", "copies", "versions")
+
+
+def repaired_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with the team names, flags and dates that old exports lost."""
+    data = DataFolder(spark, data_dir)
+    repaired = repairs.repair_deliveries(data.balls, data.matches, data.teams)
+    return overwrite_folder(repaired, new_folder(spark, "repaired"))
+
+
+def report_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of each batter that the standing season report loses or counts twice."""
+    data = DataFolder(spark, data_dir)
+    return tables.report_distortion(
+        legal_deliveries(data.balls), data.matches, data.sheets, data.players
+    )
+
+
+def register_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that changed when a match, player, sheet entry or team was entered again."""
+    return changes.register_revisions(DataFolder(spark, data_dir).feeds())
+
+
+def export_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the export would do to each match of the delivery history."""
+    incoming = read_tolerant(read_export(spark, data_dir), "ball_by_ball")
+    return changes.export_change_preview(DataFolder(spark, data_dir).balls, incoming)
+
+
+def team_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose team sheets are incomplete or leave out someone who played."""
+    data = DataFolder(spark, data_dir)
+    return scorers.team_sheet_audit(data.sheets, data.balls)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, corrections and delays in each match's live messages."""
+    return scorers.feed_health(DataFolder(spark, data_dir).table("ball_feed"))

@@ -1,51 +1,46 @@
-"""Checks across the loaded tables: missing values, keys that do not join, players entered twice."""
+"""Checks across the tables: missing values, keys that do not join and players entered twice."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.labels import all_present
-from scorebook.functions.numbers import total
+from scorebook.functions.numbers import or_zero, total
 from scorebook.functions.text import letters_and_digits
 from scorebook.operators.entries import count_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.profiling import null_profile
-from scorebook.operators.rows import where_present
+from scorebook.operators.rows import stack, where_present
 from scorebook.operators.spelling import near_texts
-from scorebook.plans.registers import latest_players
+from scorebook.plans.registers import APPEARANCE_KEY, latest_players
 from scorebook.workspace import materialize
 
-# The joins that the reports make: child table, parent table, and child column to parent column.
+# The joins that the reports make: the child table and its key, the parent table and its key.
 LINKS = {
-    "ball_match": ("ball_by_ball", "match_info", {"match_id": "match_id"}),
-    "ball_team": ("ball_by_ball", "team", {"team_batting": "team_name"}),
-    "ball_striker": ("ball_by_ball", "player_match", {"match_id": "match_id", "striker": "player_id"}),
-    "ball_bowler": ("ball_by_ball", "player_match", {"match_id": "match_id", "bowler": "player_id"}),
-    "sheet_player": ("player_match", "player", {"player_id": "player_id"}),
-    "sheet_match": ("player_match", "match_info", {"match_id": "match_id"}),
+    "ball_match": ("ball_by_ball", ["match_id"], "match_info", ["match_id"]),
+    "ball_team": ("ball_by_ball", ["team_batting"], "team", ["team_name"]),
+    "ball_striker": ("ball_by_ball", ["match_id", "striker"], "player_match", APPEARANCE_KEY),
+    "ball_bowler": ("ball_by_ball", ["match_id", "bowler"], "player_match", APPEARANCE_KEY),
+    "sheet_player": ("player_match", ["player_id"], "player", ["player_id"]),
+    "sheet_match": ("player_match", ["match_id"], "match_info", ["match_id"]),
 }
 
 
 def schema_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column of every table with its type, its nulls and its placeholder texts."""
-    profiles = (
-        null_profile(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    return stack({name: null_profile(rows) for name, rows in tables.items()}, "table_name")
 
 
-def link_audit(child: DataFrame, parent: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def link_audit(
+    child: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str]
+) -> DataFrame:
     """One row: what an inner join of ``child`` to ``parent`` would lose and gain.
 
     Both sides are counted per key first, so the join that is being measured is never made.
     """
-    keys = list(columns)
-    parent_keys = [F.col(column).alias(key) for key, column in columns.items()]
     counts = count_entries(child, keys, "children").join(
-        count_entries(parent, parent_keys, "parents"), keys, "left"
+        count_entries(parent, parent_keys, "parents").toDF(*keys, "parents"), keys, "left"
     )
     complete, parents = all_present(*keys), F.col("parents")
 
@@ -63,11 +58,36 @@ def link_audit(child: DataFrame, parent: DataFrame, columns: Mapping[str, str])
 
 def key_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each join of the reports loses to bad keys, and gains from repeated ones."""
-    audits = (
-        link_audit(tables[child], tables[parent], columns).select(F.lit(link).alias("link"), "*")
-        for link, (child, parent, columns) in LINKS.items()
+    audits = {
+        link: link_audit(tables[child], keys, tables[parent], parent_keys)
+        for link, (child, keys, parent, parent_keys) in LINKS.items()
+    }
+    return stack(audits, "link")
+
+
+def report_distortion(
+    deliveries: DataFrame, matches: DataFrame, sheets: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Per batter, how the runs that they scored become those in the standing season report.
+
+    The report loses runs whose match, sheet entry or player is missing, and counts a surplus
+    where one was entered twice. This is what to show a reader who asks why two reports disagree.
+    """
+    runs = (
+        where_present(deliveries, "striker")
+        .groupBy("match_id", F.col("striker").alias("player_id"))
+        .agg(total("runs_scored").alias("runs"))
+        .join(count_entries(sheets, APPEARANCE_KEY, "on_sheets"), APPEARANCE_KEY, "left")
+    )
+    runs = lookup(runs, count_entries(matches, ["match_id"], "of_match"), "match_id")
+    runs = lookup(runs, count_entries(players, ["player_id"], "of_player"), "player_id")
+    times = or_zero(F.col("on_sheets") * F.col("of_match") * F.col("of_player"))
+    return runs.groupBy("player_id").agg(
+        total("runs").alias("scored_runs"),
+        total(F.when(times == 0, F.col("runs"))).alias("lost_runs"),
+        total(F.when(times > 1, F.col("runs") * (times - 1))).alias("surplus_runs"),
+        total(F.col("runs") * times).alias("reported_runs"),
     )
-    return reduce(DataFrame.unionByName, audits)
 
 
 def duplicate_player_candidates(players: DataFrame) -> DataFrame:
@@ -87,7 +107,7 @@ def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     shared = count_entries(bearers, ["name_id"], "bearers").where(F.col("bearers") > 1)
     same = shared.select("name_id", "name_id", F.lit(0)).toDF(*near.columns)
     pairs = lookup(bearers.toDF("id_a", "one", "dob"), near.union(same), "id_a", "inner")
-    pairs = lookup(pairs, bearers.select("name_id", "player_id").toDF("id_b", "other"), "id_b", "inner")
+    pairs = lookup(pairs, bearers.drop("dob").toDF("id_b", "other"), "id_b", "inner")
     return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("player_a"),
         F.greatest("one", "other").alias("player_b"),

@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs are designed for. A value that the user has set always stands."""
+"""The Spark settings that the jobs are designed for. A value that the user has set stands."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor

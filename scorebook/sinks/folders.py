@@ -25,6 +25,8 @@ def overwrite_folder(
     ``files`` narrows the write to that many tasks, for consumers that need a small table in a
     single file.
     """
-    write_folder(rows if files is None else rows.repartition(files), path, partition_by, "overwrite")
+    if files is not None:
+        rows = rows.repartition(files)
+    write_folder(rows, path, partition_by, "overwrite")
     stored = read_folder(rows.sparkSession, path, rows.schema)
     return stored.select(*rows.columns) if partition_by else stored

@@ -12,7 +12,9 @@ from scorebook.sources.csv_lines import read_strict
 from scorebook.sources.tables import read_folder
 from scorebook.streaming.job import StreamJob
 
-_STORED = columns_of(BALL_BY_BALL, *BALL_BY_BALL.names, line_id=ID, file_name=TEXT, high_impact=FLAG)
+_STORED = columns_of(
+    BALL_BY_BALL, *BALL_BY_BALL.names, line_id=ID, file_name=TEXT, high_impact=FLAG
+)
 
 
 class DeliveryIngest(StreamJob):
@@ -21,6 +23,8 @@ class DeliveryIngest(StreamJob):
     Spark's file sink logs the files of each finished batch, and readers see only those.
     """
 
+    source = "csv_lines"
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = read_strict(stream, "ball_by_ball", keep=["line_id", "file_name"])
         deliveries = legal_deliveries(rows).withColumn("high_impact", is_high_impact())

@@ -5,9 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scorebook.session import tuned
+
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables lie under ``location``, from where it resumes."""
+    """A job whose checkpoint and tables lie under ``location``, from where it resumes.
+
+    ``source`` names the table whose arriving rows the job expects.
+    """
+
+    source = "ball_feed"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -25,7 +32,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, or without one until all that has arrived is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with tuned(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""

@@ -23,6 +23,8 @@ class SeasonRunLeaders(StreamJob):
     ranks all totals, because a correction of -1 can let in a player whom the batch never named.
     """
 
+    source = "ball_by_ball"
+
     def __init__(
         self, spark: SparkSession, location: str, players: DataFrame, places: int = 10
     ) -> None:

@@ -22,42 +22,42 @@ from scorebook.workspace import new_folder
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving delivery lines to a table exactly once, and sum it up per file."""
     job = DeliveryIngest(spark, new_folder(spark, "ingest"))
-    return file_summary(job.catch_up(DataFolder(spark, data_dir).stream("csv_lines")))
+    return file_summary(job.catch_up(DataFolder(spark, data_dir).stream(job.source)))
 
 
 def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every innings from the scorers' messages."""
     job = LiveScoreboard(spark, new_folder(spark, "scoreboard"))
-    return job.catch_up(DataFolder(spark, data_dir).stream("ball_feed"))
+    return job.catch_up(DataFolder(spark, data_dir).stream(job.source))
 
 
 def stream_high_impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with player names, per message that reports a high-impact ball."""
     data = DataFolder(spark, data_dir)
     job = HighImpactAlerts(spark, new_folder(spark, "alerts"), data.players)
-    return job.catch_up(data.stream("ball_feed"))
+    return job.catch_up(data.stream(job.source))
 
 
 def stream_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring pace per match in sliding ten-minute windows."""
     job = ScoringWindows(spark, new_folder(spark, "windows"))
-    return job.catch_up(DataFolder(spark, data_dir).stream("ball_feed"))
+    return job.catch_up(DataFolder(spark, data_dir).stream(job.source))
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live match's stretches of unbroken play."""
     job = PlaySessions(spark, new_folder(spark, "sessions"))
-    return job.catch_up(DataFolder(spark, data_dir).stream("ball_feed"))
+    return job.catch_up(DataFolder(spark, data_dir).stream(job.source))
 
 
 def stream_correction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live corrections paired with the first entries that they amend."""
     job = CorrectionPairs(spark, new_folder(spark, "pairs"))
-    return job.catch_up(DataFolder(spark, data_dir).stream("ball_feed"))
+    return job.catch_up(DataFolder(spark, data_dir).stream(job.source))
 
 
 def stream_season_run_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's ten leading run scorers, as deliveries arrive."""
     data = DataFolder(spark, data_dir)
     job = SeasonRunLeaders(spark, new_folder(spark, "leaders"), data.players)
-    return job.catch_up(data.stream("ball_by_ball"))
+    return job.catch_up(data.stream(job.source))

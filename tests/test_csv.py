@@ -26,7 +26,7 @@ APRIL_18 = date(2008, 4, 18)
 
 # Per type: a cell, its strict value and its tolerant value.
 CELLS = {
-    INT: [("+7", 7, 7), ("-0", 0, 0), ("4.0", None, None), (" 4", None, None), ("NULL", None, None)],
+    INT: [("+7", 7, 7), ("-0", 0, 0), *((text, None, None) for text in ("4.0", " 4", "NULL"))],
     ID: [("4294967296", 2**32, 2**32), ("9" * 20, None, None), ("1e3", None, None)],
     FLAG: [("TRUE", True, True), ("False", False, False), ("1", None, True), ("yes", None, None)],
     TEXT: [("", None, None), ("NULL", "NULL", None), ("null ", "null ", "null ")],
@@ -83,8 +83,9 @@ def test_quotes_protect_commas(spark):
 
 @pytest.fixture
 def team_lines(spark):
+    header = "Team_Id,TEAM_SK,Team_Name\r"
     files = {
-        ("team", "swapped.csv"): ["Team_Id,TEAM_SK,Team_Name\r", "1,2,Owls \r", " ", "3", "5,6,A,x"],
+        ("team", "swapped.csv"): [header, "1,2,Owls \r", " ", "3", "5,6,A,x"],
         ("team", "bare.csv"): [None, "7,x,NULL"],
     }
     return frame(spark, "csv_lines", export_lines(files))

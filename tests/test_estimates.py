@@ -30,8 +30,11 @@ def test_participation_is_within_five_percent(spark, request, folder):
 
 
 def test_sketches_of_separate_loads_combine(spark):
-    loads = [[ball(season=2020, striker=s, bowler=9) for s in ids] for ids in ([1, 2], [2, 3, None])]
-    first, second = (estimates.participation_sketches(frame(spark, "ball_by_ball", b)) for b in loads)
+    def sketched(*strikers):
+        balls = [ball(season=2020, striker=striker, bowler=9) for striker in strikers]
+        return estimates.participation_sketches(frame(spark, "ball_by_ball", balls))
+
+    first, second = sketched(1, 2), sketched(2, 3, None)
     combined = estimates.season_participation(first.union(second))
     assert rows_of(combined) == [(None, 5, 4, 3), (2020, 5, 4, 3)]
 
@@ -79,7 +82,7 @@ def test_busiest_batters_are_all_found(spark, request, folder):
 def test_busiest_batters_among_more_ids_than_counters(spark):
     number = F.col("id")
     striker = F.when(number % 190 == 0, -1).when(number % 3 == 0, -2).otherwise(number)
-    balls = spark.range(0, 380_000, 1, 8).select(F.lit(2020).alias("season"), striker.alias("striker"))
+    balls = spark.range(0, 380_000, 1, 8).withColumns({"season": F.lit(2020), "striker": striker})
     found = {row.striker: row.estimated_rows for row in estimates.busiest_batters(balls).collect()}
     assert found == pytest.approx({-1: 2000, -2: 126_000}, abs=0.0025 * 380_000)
 

@@ -57,7 +57,8 @@ def test_full_load_completes_after_a_stop_and_with_a_lost_catalog(
         sizes = load_warehouse(spark, raw_dir, target, as_of_year=2026)
         assert_matches_sql(sizes, sql_statement("warehouse_full_load"), small_dir)
 
-    kinds = {t.name: t.tableType for t in spark.catalog.listTables(warehouse.database) if t.database}
+    listed = spark.catalog.listTables(warehouse.database)
+    kinds = {table.name: table.tableType for table in listed if table.database}
     names = ("ball_by_ball", "match", "player", "player_match", "team")
     assert kinds == {
         **{f"live_{name}": "MANAGED" for name in names},
@@ -142,8 +143,9 @@ def test_duplicates_and_violations_are_stored_whole(spark, tmp_path):
 
 def test_merging_players_again_changes_no_value(spark, tmp_path):
     born = date(1990, 1, 1)
-    stored = [{"player_sk": n, "player_id": n, "player_name": "Old", "dob": born} for n in (1, 2, 3)]
-    offered = [(1, 1, "Early"), (2, 1, "New"), (3, 2, None), (4, 5000, "Fresh"), (5, None, "Nobody")]
+    details = {"player_name": "Old", "dob": born}
+    stored = [{"player_sk": n, "player_id": n, **details} for n in (1, 2, 3)]
+    offered = [(1, 1, "Early"), (2, 1, "New"), (3, 2, None), (4, 5000, "Fresh"), (5, None, "No id")]
     incoming = frame(
         spark, "player", [{"player_sk": s, "player_id": p, "player_name": n} for s, p, n in offered]
     ).withColumnRenamed("player_sk", "line_id")
@@ -214,7 +216,21 @@ def test_command_line(spark, small_dir, raw_dir, warehouse, tmp_path, capsys):
     assert "Career batting records" in printed("list")
     assert "wins" in printed("load", raw_dir, *target, "--reports", "--legacy-forms")
     assert "toss_win_record" in printed("report", small_dir, *target)
-    assert "Right-Handed" in printed("analyse", raw_dir, "--sql", "SELECT batting_style FROM player")
+    charts = spark.read.parquet(warehouse.folder("reports", "charts"))
+    assert_matches_sql(charts, sql_statement("report_chart_data"), small_dir)
+    styles = "SELECT batting_style FROM player"
+    assert "Right-Handed" in printed("analyse", raw_dir, "--sql", styles)
     printed("run", "head_to_head", small_dir, "--output", str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_matches_sql(stored, sql_statement("head_to_head"), small_dir)
+
+
+@pytest.mark.parametrize(
+    "command", [("update", "matches", "--load", "april"), ("stream", "alerts")], ids=lambda c: c[0]
+)
+def test_commands_with_a_location_may_be_run_again(spark, small_dir, tmp_path, capsys, command):
+    outputs = []
+    for _ in range(2):
+        cli.main([*command, small_dir, "--location", str(tmp_path), "--rows", "1000"])
+        outputs.append(sorted(capsys.readouterr().out.splitlines()))
+    assert outputs[0] == outputs[1] and len(outputs[0]) > 20

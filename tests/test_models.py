@@ -11,36 +11,9 @@ from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
 from tests.support.compare import rows_of, sql_frame
 
-RUNS = sql_statement("deliveries_with_runs")
 IS_LATEST = "season = (SELECT max(season) FROM ball_by_ball)"
-
-CHASE_STATES = f"""
-WITH b AS (SELECT * FROM ({RUNS}) WHERE match_id IS NOT NULL),
-games AS (
-    SELECT match_id, max(season) AS season, sum(team_runs) FILTER (innings_no = 1) AS first_total,
-           sum(team_runs) FILTER (innings_no = 2) > first_total AS chase_won
-    FROM b GROUP BY match_id),
-states AS (
-    SELECT DISTINCT match_id, over_id, sum(team_runs) OVER w AS score,
-           count(player_out) OVER w AS wickets_down
-    FROM b WHERE innings_no = 2 AND over_id BETWEEN 1 AND 19
-    WINDOW w AS (PARTITION BY match_id ORDER BY over_id))
-SELECT match_id, over_id, (first_total + 1 - score)::BIGINT AS runs_needed, wickets_down, chase_won,
-       {IS_LATEST} AS latest
-FROM states JOIN games USING (match_id)
-WHERE runs_needed > 0 AND wickets_down < 10 AND season IS NOT NULL
-"""
-
-HALFWAY_STATES = f"""
-SELECT * EXCLUDE (season), {IS_LATEST} AS latest FROM (
-    SELECT match_id, max(season) AS season,
-           (sum(team_runs) FILTER (over_id BETWEEN 1 AND 10))::BIGINT AS runs_at_10,
-           count(player_out) FILTER (over_id BETWEEN 1 AND 10) AS wickets_at_10,
-           sum(team_runs)::BIGINT AS final_score
-    FROM ({RUNS}) WHERE innings_no = 1 AND match_id IS NOT NULL
-    GROUP BY match_id HAVING max(over_id) > 10 AND runs_at_10 IS NOT NULL)
-WHERE season IS NOT NULL
-"""
+CHASE_STATES = sql_statement("chase_states")
+HALFWAY_STATES = sql_statement("halfway_states")
 
 
 def assert_covers_latest_season(found, states):
@@ -198,7 +171,7 @@ def test_swings_add_up_to_the_result(spark, request, folder, tmp_path):
     data = DataFolder(spark, request.getfixturevalue(folder))
     swings = contributions.win_probability_changes(data.balls, data.matches, str(tmp_path))
     for_chasers = F.when(F.col("innings_no") == 2, F.col("swing")).otherwise(-F.col("swing"))
-    totals = np.array([row[1] for row in swings.groupBy("match_id").agg(F.sum(for_chasers)).collect()])
+    totals = swings.groupBy("match_id").agg(F.sum(for_chasers).alias("swing")).toPandas().swing
     start = -totals.min()
     assert 0 < start < 1
     assert (np.isclose(totals, -start) | np.isclose(totals, 1 - start)).all()

@@ -152,16 +152,17 @@ def test_near_texts_equal_all_pairs_comparison(spark):
     def edited(text):
         for _ in range(chance.randrange(4)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", "a", "b"]) + text[place + chance.randrange(2) :]
+            inserted, deleted = chance.choice(["", "a", "b"]), chance.randrange(2)
+            text = text[:place] + inserted + text[place + deleted :]
         return text
 
     originals = ["".join(chance.choices("abc", k=size)) for size in (1, 3, 9, 30, 32, 33, 35, 400)]
-    texts = sorted({(n % 2, edited(text)) for text in originals for n in range(40)} - {(0, ""), (1, "")})
+    variants = {(n % 2, edited(text)) for text in originals for n in range(40)}
+    texts = sorted((block, text) for block, text in variants if text)
     rows = [(number, block, text) for number, (block, text) in enumerate(texts)]
     pairs = [(a, b) for a, b in combinations(rows, 2) if a[1] == b[1]]
-    distances = duckdb.execute(
-        "SELECT levenshtein(unnest(?), unnest(?))", [[a[2] for a, _ in pairs], [b[2] for _, b in pairs]]
-    ).fetchall()
+    sides = [[a[2] for a, _ in pairs], [b[2] for _, b in pairs]]
+    distances = duckdb.execute("SELECT levenshtein(unnest(?), unnest(?))", sides).fetchall()
     expected = [(a[0], b[0], d) for (a, b), (d,) in zip(pairs, distances) if d <= 2]
     found = near_texts(spark.createDataFrame(rows, "text_id long, block int, text string"))
     assert rows_of(found) == expected

@@ -13,9 +13,11 @@ from tests.support.datasets import ball, frame
 def test_running_total_shows_the_close_of_the_over(spark):
     overs = [(None, 1), (1, 4), (1, 2), (2, 6), (2, None), (3, None)]
     balls = [ball(over_id=over, runs_scored=runs) for over, runs in overs]
-    balls += [ball(wides=1, runs_scored=9), ball(noballs=None), ball(match_id=None, runs_scored=None)]
+    balls += [ball(wides=1, runs_scored=9), ball(noballs=None)]
+    balls.append(ball(match_id=None, runs_scored=None))
     found = transforms.transform_deliveries(frame(spark, "ball_by_ball", balls))
-    assert [total for (total,) in rows_of(found, "running_total_runs")] == [None, 1, 7, 7, 13, 13, 13]
+    totals = [total for (total,) in rows_of(found, "running_total_runs")]
+    assert totals == [None, 1, 7, 7, 13, 13, 13]
 
 
 def test_high_impact_needs_a_wicket_or_more_than_six(spark):
@@ -31,9 +33,8 @@ def test_high_impact_needs_a_wicket_or_more_than_six(spark):
 
 def test_margin_categories_and_toss_result(spark):
     matches = [{"win_margin": margin} for margin in (None, 49, 50, 99)]
-    matches.append(
-        {"win_margin": 100, "match_date": date(2020, 2, 29), "toss_winner": "A", "match_winner": "A"}
-    )
+    winners = {"toss_winner": "A", "match_winner": "A"}
+    matches.append({"win_margin": 100, "match_date": date(2020, 2, 29), **winners})
     found = transforms.transform_matches(frame(spark, "match_info", matches))
     assert [row[1:] for row in rows_of(found, "win_margin", *found.columns[-5:])] == [
         *((None, None, None, category, "No") for category in ("low", "low", "medium", "medium")),
@@ -85,8 +86,8 @@ def tables(spark):
     rows = {
         "ball_by_ball": balls,
         "match_info": [
-            {**game, "match_id": 1, "season_year": 2020, "toss_name": "bat", "match_winner": "Owls"},
-            {**game, "match_id": 2, "season_year": 2021, "toss_name": "field"},
+            dict(game, match_id=1, season_year=2020, toss_name="bat", match_winner="Owls"),
+            dict(game, match_id=2, season_year=2021, toss_name="field"),
         ],
         "player": [
             {"player_id": number, "player_name": name}
@@ -99,7 +100,7 @@ def tables(spark):
 
 
 def test_standing_reports(tables):
-    found = {name: list(map(tuple, rows.collect())) for name, rows in standing_reports(tables).items()}
+    found = {name: rows.collect() for name, rows in standing_reports(tables).items()}
     assert found == {
         "match_runs_by_batting_position": [
             (1, None, "Wrens", "a fen", 8),
@@ -138,6 +139,11 @@ def test_scans_read_only_what_a_report_needs(spark, settings, small_dir):
     assert "EqualTo(wides,0), EqualTo(noballs,0), IsNotNull(out_type)" in plan
 
 
+def test_a_query_that_ignores_the_running_total_does_not_compute_it(tables):
+    plan = final_plan(reports.dismissal_frequency(tables["ball_by_ball"]))
+    assert "Window" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("chart", [queries.most_economical_bowlers, queries.top_scorers_in_wins])
 def test_charts_never_sort_the_whole_report(spark, small_dir, chart):
     plan = final_plan(chart(spark, small_dir))

@@ -23,13 +23,13 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.datasets import arrow_table, ball, read_rows
 
 JOBS = {
-    "stream_csv_ingest": (DeliveryIngest, "csv_lines"),
-    "stream_live_scoreboard": (LiveScoreboard, "ball_feed"),
-    "stream_high_impact_alerts": (HighImpactAlerts, "ball_feed"),
-    "stream_scoring_windows": (ScoringWindows, "ball_feed"),
-    "stream_play_sessions": (PlaySessions, "ball_feed"),
-    "stream_correction_pairs": (CorrectionPairs, "ball_feed"),
-    "stream_season_run_leaders": (SeasonRunLeaders, "ball_by_ball"),
+    "stream_csv_ingest": DeliveryIngest,
+    "stream_live_scoreboard": LiveScoreboard,
+    "stream_high_impact_alerts": HighImpactAlerts,
+    "stream_scoring_windows": ScoringWindows,
+    "stream_play_sessions": PlaySessions,
+    "stream_correction_pairs": CorrectionPairs,
+    "stream_season_run_leaders": SeasonRunLeaders,
 }
 MIDNIGHT = datetime(2025, 4, 6, tzinfo=UTC)
 
@@ -57,7 +57,7 @@ def message(event_id, seconds, **values):
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(MessageJob, "most_pieces", 1)
-    job_class, table = JOBS[name]
+    job_class, table = JOBS[name], JOBS[name].source
     needs_names = job_class in (HighImpactAlerts, SeasonRunLeaders)
     arguments = [DataFolder(spark, odd_dir).players] if needs_names else []
     rows, inbox = read_rows(odd_dir, table), Inbox(spark, tmp_path, table)
@@ -81,7 +81,7 @@ def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, m
     "name", ["stream_live_scoreboard", "stream_scoring_windows", "stream_correction_pairs"]
 )
 def test_a_stop_between_a_batchs_two_tables(spark, odd_dir, tmp_path, monkeypatch, name):
-    job = JOBS[name][0](spark, str(tmp_path / "job"))
+    job = JOBS[name](spark, str(tmp_path / "job"))
     rows, inbox = read_rows(odd_dir, "ball_feed"), Inbox(spark, tmp_path, "ball_feed")
     job.catch_up(inbox.receive(rows[::2]))
     create_version = files.create_version
