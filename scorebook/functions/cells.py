@@ -24,6 +24,7 @@ LEGACY_NULL = "NULL"
 
 # One cell and its closing comma. An opening quote counts only if it closes at the end of a cell.
 _CELL = r'(?:"(?=[^"]*",))?((?<=")[^"]*|[^,]*)"?,'
+_FLAG = r"(?i)^(true|false)\z"
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d([ T]\d\d?:\d\d.*)?\z"
@@ -58,7 +59,8 @@ def standard_value(cell: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
         return f"if({cell} = '', NULL, {cell})"
     if isinstance(kind, BooleanType):
-        return f"CASE lower({cell}) WHEN 'false' THEN false WHEN 'true' THEN true END"
+        any_case = f"if({cell} RLIKE r'{_FLAG}', boolean({cell}), NULL)"
+        return f"if({cell} = 'false', false, {any_case})"
     for family, form in ((IntegralType, _INTEGER), (DecimalType, _DECIMAL), (DateType, _ISO_DATE)):
         if isinstance(kind, family):
             return f"if({cell} RLIKE r'{form}', try_cast({cell} AS {kind.simpleString()}), NULL)"

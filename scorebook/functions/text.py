@@ -1,17 +1,24 @@
 """Normal forms of names."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _ascii_lower(text: Column) -> Column:
+    """``lower`` for ASCII text, without the seconds that an executor takes to load its tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def clean_text(text: Column | str) -> Column:
     """Only ASCII letters, digits and spaces, lower-cased and not trimmed."""
-    return F.lower(F.regexp_replace(text, "[^a-zA-Z0-9 ]", ""))
+    return _ascii_lower(F.regexp_replace(text, "[^a-zA-Z0-9 ]", ""))
 
 
 def letters_and_digits(text: Column | str) -> Column:
     """Like :func:`clean_text`, without the spaces."""
-    return F.lower(F.regexp_replace(text, "[^a-zA-Z0-9]", ""))
+    return _ascii_lower(F.regexp_replace(text, "[^a-zA-Z0-9]", ""))
 
 
 def folded(text: Column | str) -> Column:

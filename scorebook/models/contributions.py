@@ -1,6 +1,6 @@
 """Win probability added: what each player's balls did to their side's chances."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
@@ -9,6 +9,8 @@ from scorebook.models.linear import Features, LinearModel, fit
 from scorebook.models.situations import ball_situations
 from scorebook.operators.rows import where_present
 from scorebook.plans.teams import fixtures
+from scorebook.schemas import DELIVERY_KEY
+from scorebook.session import run_concurrently
 from scorebook.workspace import materialize
 
 
@@ -24,57 +26,85 @@ def setting_features(score: Column, balls_left: Column, wickets_down: Column) ->
     }
 
 
-def win_probability_changes(balls: DataFrame, matches: DataFrame, model_dir: str) -> DataFrame:
-    """Each ball of the decided matches with the ``swing`` that it gave the batting side.
+def _chase_won() -> Column:
+    return F.col("second_total") > F.col("first_total")
 
-    One model per innings gives the chance that the chase succeeds. It starts at the first model's
-    value for 0 for 0 and ends at the result, so a match's swings add up to exactly that distance.
-    """
-    spark = balls.sparkSession
+
+def _runs_needed(score: Column) -> Column:
+    return F.col("first_total") + 1 - score
+
+
+def _is_open(score: Column, balls_left: Column, wickets_down: Column) -> Column:
+    has_wickets = wickets_down < cricket.WICKETS_PER_INNINGS
+    return (_runs_needed(score) > 0) & (balls_left > 0) & has_wickets
+
+
+def decided_situations(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ball situations, with ``season_year``, of the matches that one side won outright."""
     decided = where_present(fixtures(matches, "season_year"), "season_year").where(
         cricket.is_decided()
     )
-    situations = materialize(
+    return (
         ball_situations(balls)
         .where(F.col("first_total") != F.col("second_total"))
         .join(decided.select("match_id", "season_year"), "match_id")
     )
 
-    score, balls_left, wickets_down = F.col("score"), F.col("balls_left"), F.col("wickets_down")
-    needed = F.col("first_total") + 1 - score
-    chasing, chase_won = F.col("innings_no") == 2, F.col("second_total") > F.col("first_total")
-    is_open = (needed > 0) & (balls_left > 0) & (wickets_down < cricket.WICKETS_PER_INNINGS)
-    stages = {
-        "setting": (~chasing, setting_features(score, balls_left, wickets_down)),
-        "chasing": (chasing & is_open, chase_features(needed, balls_left, wickets_down)),
+
+def train_win_models(situations: DataFrame, model_dir: str) -> None:
+    """Learn for each innings the chance that the chase succeeds, and store both models."""
+    spark = situations.sparkSession
+    score, *means = F.col("score"), F.col("balls_left"), F.col("wickets_down")
+    chasing = F.col("innings_no") == 2
+
+    def learn(applies: Column, features: Features) -> LinearModel:
+        return fit(situations.where(applies), features, _chase_won(), "binomial", penalty=1e-4)
+
+    fits = {
+        "setting": lambda: learn(~chasing, setting_features(score, *means)),
+        "chasing": lambda: learn(
+            chasing & _is_open(score, *means), chase_features(_runs_needed(score), *means)
+        ),
     }
-    for stage, (applies, features) in stages.items():
-        model = fit(situations.where(applies), features, chase_won, "binomial", penalty=1e-4)
+    for stage, model in run_concurrently(spark, fits).items():
         model.save(spark, f"{model_dir}/{stage}")
-    setting, chase = (LinearModel.load(spark, f"{model_dir}/{stage}") for stage in stages)
-
-    fresh = (F.lit(cricket.BALLS_PER_INNINGS), F.lit(0))
-    at_start = setting.probability(setting_features(F.lit(0), *fresh))
-    after = (
-        F.when(chasing & (F.col("closes_innings") | ~is_open), chase_won.cast("double"))
-        .when(chasing, chase.probability(stages["chasing"][1]))
-        .when(
-            F.col("closes_innings"),
-            chase.probability(chase_features(F.greatest(score + 1, F.lit(1)), *fresh)),
-        )
-        .otherwise(setting.probability(stages["setting"][1]))
+
+
+def with_swing(situations: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``swing``: what each ball did to the batting side's chance, by the stored models.
+
+    The chance starts at the first model's value for 0 for 0 and ends at the result, and each ball
+    starts where the one before it ended, so a match's swings add up to exactly that distance.
+    """
+    setting, chase = (
+        LinearModel.load(situations.sparkSession, f"{model_dir}/{stage}")
+        for stage in ("setting", "chasing")
     )
-    match = Window.partitionBy("match_id").orderBy("innings_no", "over_id", "ball_id")
-    change = F.col("after") - F.coalesce(F.lag("after").over(match), at_start)
-    return situations.withColumn("after", after).select(
-        "season_year",
-        "match_id",
-        "innings_no",
-        "over_id",
-        "ball_id",
-        "striker",
-        "bowler",
-        F.when(chasing, change).otherwise(-change).alias("swing"),
+    result = _chase_won().cast("double")
+
+    def while_setting(*state: Column) -> Column:
+        return setting.probability(setting_features(*state))
+
+    def while_chasing(score: Column, *means: Column) -> Column:
+        chance = chase.probability(chase_features(_runs_needed(score), *means))
+        return F.when(_is_open(score, *means), chance).otherwise(result)
+
+    fresh = (F.lit(0), F.lit(cricket.BALLS_PER_INNINGS), F.lit(0))
+    before = (F.col("score") - F.col("runs"), F.col("balls_before"), F.col("wickets_before"))
+    after = (F.col("score"), F.col("balls_left"), F.col("wickets_down"))
+    closes = F.col("closes_innings")
+    after_setting = F.when(closes, while_chasing(*fresh)).otherwise(while_setting(*after))
+    after_chasing = F.when(closes, result).otherwise(while_chasing(*after))
+    swing = F.when(F.col("innings_no") == 1, while_setting(*before) - after_setting)
+    return situations.withColumn("swing", swing.otherwise(after_chasing - while_chasing(*before)))
+
+
+def win_probability_changes(balls: DataFrame, matches: DataFrame, model_dir: str) -> DataFrame:
+    """Train on the decided matches, and list each of their balls with its ``swing``."""
+    situations = materialize(decided_situations(balls, matches))
+    train_win_models(situations, model_dir)
+    return with_swing(situations, model_dir).select(
+        "season_year", *DELIVERY_KEY, "striker", "bowler", "swing"
     )
 
 

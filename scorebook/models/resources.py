@@ -90,8 +90,9 @@ def rain_adjusted_targets(balls: DataFrame, matches: DataFrame, model_dir: str)
     spark = balls.sparkSession
     ended = (F.col("balls_left") < BALLS_PER_OVER) | (F.col("wickets_down") == WICKETS_PER_INNINGS)
     played_out = F.bool_or(ended).over(Window.partitionBy("match_id", "innings_no"))
+    unused = ("striker", "bowler", "is_wicket", "wickets_before", "balls_before", "second_total")
     situations = materialize(
-        ball_situations(balls).drop("striker", "bowler").withColumn("played_out", played_out)
+        ball_situations(balls).drop(*unused).withColumn("played_out", played_out)
     )
     first_innings = situations.where((F.col("innings_no") == 1) & F.col("played_out"))
     files.create_version(spark, model_dir, asdict(fit_curve(first_innings)))

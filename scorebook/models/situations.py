@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from scorebook.functions import cricket
 from scorebook.operators.rows import where_present
 from scorebook.operators.totals import so_far
-from scorebook.schemas import DELIVERY_KEY
+from scorebook.plans.innings import POSITION
+from scorebook.schemas import DELIVERY_KEY, INNINGS_KEY
 
 
 def ball_situations(balls: DataFrame) -> DataFrame:
     """One row per delivery of the regular innings; copies of a delivery count once.
 
-    ``score``, ``wickets_down`` and ``balls_left`` are those of the innings after the ball.
+    ``score``, ``wickets_down`` and ``balls_left`` are those of the innings after the ball, and
+    ``wickets_before`` and ``balls_before`` those before it. ``closes_innings`` marks its last ball.
     ``first_total`` and ``second_total`` are the match's final scores, null without that innings.
-    ``closes_innings`` marks the last ball of each. Rows come partitioned by match.
     """
     positions = (
         where_present(balls.where(cricket.is_main_innings()), *DELIVERY_KEY)
@@ -24,24 +25,26 @@ def ball_situations(balls: DataFrame) -> DataFrame:
             F.max("bowler").alias("bowler"),
             F.max(cricket.team_runs()).alias("runs"),
             F.bool_or(cricket.is_dismissal()).alias("is_wicket"),
-            F.bool_or(cricket.is_legal()).alias("is_legal"),
+            (F.count_if(cricket.is_legal()) > 0).alias("is_legal"),
         )
     )
+    innings = so_far(INNINGS_KEY, POSITION)
+    wickets = F.count_if("is_wicket").over(innings)
+    balls_left = cricket.BALLS_PER_INNINGS - F.count_if("is_legal").over(innings)
+    following = F.lead("over_id").over(Window.partitionBy(*INNINGS_KEY).orderBy(*POSITION))
+    all_out, none = F.lit(cricket.WICKETS_PER_INNINGS), F.lit(0)
+    progress = {
+        "score": F.sum("runs").over(innings),
+        "wickets_down": F.least(wickets, all_out),
+        "balls_left": F.greatest(balls_left, none),
+        "wickets_before": F.least(wickets - F.col("is_wicket").cast("int"), all_out),
+        "balls_before": F.greatest(balls_left + F.col("is_legal").cast("int"), none),
+        "closes_innings": following.isNull(),
+    }
     match = Window.partitionBy("match_id")
     totals = {
         name: F.sum(F.when(F.col("innings_no") == innings_no, F.col("runs"))).over(match)
         for innings_no, name in ((1, "first_total"), (2, "second_total"))
     }
-    keys, order = ["match_id", "innings_no"], ["over_id", "ball_id"]
-    innings = so_far(keys, order)
-    wickets = F.least(F.count_if("is_wicket").over(innings), F.lit(cricket.WICKETS_PER_INNINGS))
-    balls_left = cricket.BALLS_PER_INNINGS - F.count_if("is_legal").over(innings)
-    following = F.lead("over_id").over(Window.partitionBy(*keys).orderBy(*order))
-    return positions.withColumns(totals).withColumns(
-        {
-            "score": F.sum("runs").over(innings),
-            "wickets_down": wickets,
-            "balls_left": F.greatest(balls_left, F.lit(0)),
-            "closes_innings": following.isNull(),
-        }
-    )
+    # In this order, one shuffle and one sort serve the windows over innings and over matches.
+    return positions.repartition("match_id").withColumns(progress).withColumns(totals)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import broadcast_if_few, lookup
 from scorebook.operators.totals import sum_by
 from scorebook.workspace import iterate, materialize, materialize_and_measure
 
@@ -137,17 +137,12 @@ def communities(edges: DataFrame, min_share: float) -> DataFrame:
         links = _regroup(_regroup(links, merges, "source"), merges, "target")
 
 
-def _walk_shares(edges: DataFrame) -> DataFrame:
+def _walk_shares(edges: DataFrame, nodes: DataFrame, size: float) -> DataFrame:
     """The ``share`` of its score that each source passes to each target.
 
     A null node stands for the pool of all dead ends. It passes an equal share to every node, and
     is sent a copy of whatever a dead end is sent, so its score is always the sum of theirs.
     """
-    ends = F.posexplode(F.array(*ENDS)).alias("end", "node")
-    outgoing = F.sum(F.when(F.col("end") == 0, F.col("weight"))).alias("outgoing")
-    nodes, size = materialize_and_measure(
-        edges.select("weight", ends).groupBy("node").agg(outgoing), F.count("*")
-    )
     along_edges = lookup(edges, nodes.toDF("source", "outgoing"), "source").select(
         *ENDS, (F.col("weight") / F.col("outgoing")).alias("share")
     )
@@ -163,12 +158,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A node without outgoing edges spreads its score over all nodes, so the scores sum to 1.
     """
-    shares = _walk_shares(edges)
+    ends = F.posexplode(F.array(*ENDS)).alias("end", "node")
+    outgoing = F.sum(F.when(F.col("end") == 0, F.col("weight"))).alias("outgoing")
+    nodes, size = materialize_and_measure(
+        edges.select("weight", ends).groupBy("node").agg(outgoing), F.count("*")
+    )
+    shares = _walk_shares(edges, nodes, size)
     from_pool = F.col("source").isNull()
     offered = damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0.0)
 
     def pass_on(scores: DataFrame) -> DataFrame:
-        messages = lookup(shares, scores.toDF("source", "score"), "source", match_nulls=True)
+        senders = broadcast_if_few(scores.toDF("source", "score"), size + 1)
+        messages = lookup(shares, senders, "source", match_nulls=True)
         received = F.sum(F.col("share") * offered).alias("score")
         return messages.groupBy(F.col("target").alias("node")).agg(received)
 

@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.rows import where_present
 
-# The most that a job may choose to broadcast, after measuring it with :func:`bytes_in_memory`.
+# The most that a job may choose to broadcast, after measuring it.
 BROADCAST_BYTES = 64 * 2**20
 
 
+def fixed_row_bytes(rows: DataFrame) -> int:
+    """The size of one of the flat ``rows`` without its text: a word per cell and one for nulls."""
+    return 8 * (len(rows.columns) + 1)
+
+
 def bytes_in_memory(rows: DataFrame) -> Column:
-    """Aggregate: the uncompressed size of flat ``rows``, at a word per cell plus their text."""
+    """Aggregate: the uncompressed size of flat ``rows``, text included."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, t in rows.dtypes if t == "string")
-    return F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))
+    return F.sum(sum(texts, F.lit(fixed_row_bytes(rows))))
+
+
+def broadcast_if_few(numbers: DataFrame, most_rows: float) -> DataFrame:
+    """A table of ``numbers``, marked for broadcast if its counted ``most_rows`` allow that.
+
+    Spark cannot know the size of the next state of an iteration in advance. Left alone, it would
+    shuffle the large table that the state is joined to, and only then find that it need not have.
+    """
+    is_small = most_rows * fixed_row_bytes(numbers) <= BROADCAST_BYTES
+    return F.broadcast(numbers) if is_small else numbers
 
 
 def lookup(

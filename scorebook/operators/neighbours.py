@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
 from scorebook.operators.ranking import leading_rows_per_group
-from scorebook.workspace import materialize
+from scorebook.workspace import materialize, materialize_and_measure
 
+# Cutting along one more axis costs a pass over the points, which pays beyond this many slabs.
+_SLABS_PER_AXIS = 8
 _DISTANCES_AT_ONCE = 2_000_000
 _ROUNDING_MARGIN = 1e-12
 
@@ -30,11 +32,13 @@ def nearest_neighbours(
     Distances are Euclidean and ids are unique whole numbers. Points that coincide are searched
     for once, and only enough of them to fill a result are offered as neighbours.
     """
-    points = materialize(points.select(F.col(id_column).alias("id"), *coordinates))
+    points, size = materialize_and_measure(
+        points.select(F.col(id_column).alias("id"), *coordinates), F.count("*")
+    )
     offered = leading_rows_per_group(points, coordinates, ["id"], count + 1)
-    cells_wanted = points.count() / cell_size
-    slabs = max(2, math.ceil(cells_wanted ** (1 / len(coordinates))))
-    levels = max(1, math.ceil(math.log(max(cells_wanted, 1), slabs)))
+    cells_wanted = max(size / cell_size, 2)
+    levels = min(math.ceil(math.log(cells_wanted, _SLABS_PER_AXIS)), len(coordinates))
+    slabs = math.ceil(cells_wanted ** (1 / levels))
 
     placed, cuts = offered.withColumn("cell", F.lit(0).cast("long")), {}
     for axis in coordinates[:levels]:

@@ -1,55 +1,63 @@
 """All pairs of nearly equal texts within a block, without comparing all pairs of the block.
 
-Each text gets signatures such that two texts within the edit distance must share one. Only texts
-that do are compared, in full. Short texts use their deletion variants, which are very selective;
-long texts would have too many of those and use pieces instead.
+Two texts that are at most two edits apart become equal when up to two characters are deleted from
+each, and the edits can be taken to lie where the texts first differ and where they last differ.
+So a text needs deletions only at its *forks*: the places at which it parts from some other text
+of the block, read from the start or from the end. It has few of those however long it is. Only
+texts that have such a deletion variant in common are compared, and they are compared in full.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DISTANCE = 2
-_LONGEST_SHORT_TEXT = 32
+from scorebook.operators.joins import lookup
 
+MAX_DISTANCE = 2
 
-def _deletion_variants(texts: DataFrame) -> DataFrame:
-    """Every text with up to two characters deleted. Near texts have a variant in common.
 
-    Deleting past the end changes nothing, which yields the variants with fewer deletions.
-    """
-    # The rows multiply a hundredfold here, so even a small input is worth all cores.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = texts.repartition(tasks, "text_id").withColumns(
-        {"variant": F.col("text"), "place": F.lit(1)}
-    )
-    for _ in range(MAX_DISTANCE):
-        places = F.sequence("place", F.length("variant") + 1)
-        rows = rows.withColumn("place", F.explode(places)).withColumn(
-            "variant", F.overlay("variant", F.lit(""), F.col("place"), 1)
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per text, the places at which it can ``first`` and can ``last`` differ from another."""
+    readings = F.posexplode(F.array("text", F.reverse("text"))).alias("direction", "reading")
+    forwards, depth = F.col("direction") == 0, F.col("depth")
+    steps = (
+        texts.select("text_id", "block", F.length("text").alias("length"), readings)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "length")))
+        .select(
+            "text_id",
+            F.xxhash64("block", "direction", F.left("reading", depth)).alias("stem"),
+            F.xxhash64(F.substr("reading", depth + 1, F.lit(1))).alias("sequel"),
+            F.when(forwards, depth + 1).alias("first"),
+            F.when(~forwards, F.col("length") - depth).alias("last"),
         )
-    signatures = rows.select("text_id", F.xxhash64("block", "variant").alias("signature"))
-    return signatures.repartition("signature").distinct()
+    )
+    stems = steps.groupBy("stem").agg((F.min("sequel") != F.max("sequel")).alias("is_fork"))
+    return (
+        lookup(steps, stems.where("is_fork"), "stem", "left_semi")
+        .groupBy("text_id")
+        .agg(*(F.collect_list(end).alias(end) for end in ("first", "last")))
+    )
 
 
-def _pieces(length: Column, shift: Column) -> Column:
-    """Signatures of the thirds of a text of ``length``, read ``shift`` places further on.
+def _without(text: Column, place: Column) -> Column:
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1)).otherwise(text)
 
-    Two edits leave one of three pieces intact, and move it by two places at most.
-    """
-    count = MAX_DISTANCE + 1
-    cuts = [F.floor(length * index / count).cast("int") for index in range(count + 1)]
-    pieces = (F.substr("text", start + shift + 1, end - start) for start, end in pairwise(cuts))
-    return F.array(
-        *(F.xxhash64("block", length, F.lit(index), piece) for index, piece in enumerate(pieces))
-    )
 
+def deletion_signatures(texts: DataFrame) -> DataFrame:
+    """Each ``text_id`` with a ``signature`` per deletion variant. Place 0 deletes nothing.
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.toDF("a", "signature").join(right.toDF("b", "signature"), "signature")
-    return pairs.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")
+    The two deletions may also be neighbours at the first fork: where a repeating text is extended
+    by two characters, the last difference appears to lie before the first.
+    """
+    nowhere, early, late = F.lit(0), F.col("early"), F.col("late")
+    variant = _without(_without(F.col("text"), late), early)
+    return (
+        texts.join(_forks(texts), "text_id")
+        .withColumn("early", F.explode(F.array_append("first", nowhere)))
+        .withColumn("late", F.explode(F.array_union("last", F.array(nowhere, early + 1))))
+        .where((late == nowhere) | (late > early))
+        .select("text_id", F.xxhash64("block", variant).alias("signature"))
+        .repartition("signature")
+        .distinct()
     )
 
 
@@ -58,21 +66,12 @@ def near_texts(texts: DataFrame) -> DataFrame:
 
     ``texts`` has a unique ``text_id`` for each distinct ``block`` and ``text``.
     """
-    length = F.length("text")
-    variants = _deletion_variants(texts.where(length <= _LONGEST_SHORT_TEXT))
-
-    pieces = texts.where(length > _LONGEST_SHORT_TEXT).select(
-        "text_id", F.explode(_pieces(length, F.lit(0)))
-    )
-    probes = (
-        texts.where(length > _LONGEST_SHORT_TEXT - MAX_DISTANCE)
-        .withColumn("longer", F.explode(F.sequence(length, length + MAX_DISTANCE)))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))))
-        .select("text_id", F.explode(_pieces(F.col("longer"), F.col("shift"))))
-    )
-
-    candidates = _sharing_a_signature(variants, variants).union(
-        _sharing_a_signature(pieces, probes)
+    signatures = deletion_signatures(texts)
+    candidates = (
+        signatures.toDF("id_a", "signature")
+        .join(signatures.toDF("id_b", "signature"), "signature")
+        .where(F.col("id_a") < F.col("id_b"))
+        .select("id_a", "id_b")
     )
     known = texts.select("text_id", "block", "text")
     distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)

@@ -1,11 +1,13 @@
 """Strength and style of players and teams."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import ratio, total
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import broadcast_if_few, lookup
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.rows import where_present
 from scorebook.plans.registers import both_sides
@@ -15,6 +17,7 @@ from scorebook.workspace import iterate, materialize, materialize_and_measure
 PROFILE = ["dot_share", "running_share", "four_share", "six_share"]
 ELO_START = 1500.0
 ELO_SCALE = 400
+ELO_STEP = 16
 
 
 def batter_profiles(deliveries: DataFrame, min_balls: int = 60) -> DataFrame:
@@ -56,12 +59,14 @@ def opponent_adjusted_ratings(
         .agg(F.count("*").alias("balls"), total("runs_scored").alias("runs")),
         raw_rate,
     )
+    players = pairs.select(F.explode(F.array("batter", "bowler"))).distinct().count()
     residual = F.col("runs") - F.col("balls") * (mean + F.coalesce("effect", F.lit(0.0)))
 
     def fit(role: str, opponents: DataFrame) -> DataFrame:
         opposite = "bowler" if role == "batter" else "batter"
+        effects = broadcast_if_few(opponents.select(opposite, "effect"), players)
         return (
-            lookup(pairs, opponents.select(opposite, "effect"), opposite)
+            lookup(pairs, effects, opposite)
             .groupBy(role)
             .agg(
                 total("balls").alias("balls"),
@@ -87,10 +92,31 @@ def opponent_adjusted_ratings(
     return listed("batter", batters).unionByName(listed("bowler", fit("bowler", batters)))
 
 
-def team_elo_by_season(matches: DataFrame, k_factor: float = 16) -> DataFrame:
+def _ratings_after(season: DataFrame, ratings: DataFrame, k_factor: float = ELO_STEP) -> DataFrame:
+    """Every known team after a ``season`` of meetings. One that sat it out keeps its rating."""
+    own, other = (F.coalesce(name, F.lit(ELO_START)) for name in ("own", "other"))
+    surprise = F.col("won") - F.col("played") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))
+    carried = ratings.toDF("team", "own")
+    rated = lookup(lookup(season, carried, "team"), ratings.toDF("opponent", "other"), "opponent")
+    return (
+        rated.unionByName(carried, allowMissingColumns=True)
+        .groupBy("team")
+        .agg(
+            F.max("season_year").alias("season_year"),
+            total("played").alias("played"),
+            total("won").alias("won"),
+            F.max(own).alias("rating_before"),
+            (F.max(own) + k_factor * total(surprise)).alias("rating_after"),
+        )
+        .select("season_year", "team", "played", "won", "rating_before", "rating_after")
+    )
+
+
+def team_elo_by_season(matches: DataFrame, k_factor: float = ELO_STEP) -> DataFrame:
     """Elo ratings that are updated once per season and carry over to the team's next season.
 
-    Expectations use the ratings at the season's start, so a season is one parallel step.
+    Expectations use the ratings at the season's start, so a season is one parallel step, which
+    reads nothing but its own meetings and the step before it.
     """
     decided = where_present(fixtures(matches, "season_year"), "season_year").where(
         cricket.is_decided()
@@ -100,22 +126,10 @@ def team_elo_by_season(matches: DataFrame, k_factor: float = 16) -> DataFrame:
         .groupBy("season_year", "team", "opponent")
         .agg(F.count("*").alias("played"), F.count_if(cricket.is_won_by("team")).alias("won"))
     )
-    own, other = (F.coalesce(name, F.lit(ELO_START)) for name in ("own", "other"))
-    expected = F.col("played") / (1 + F.pow(10.0, (other - own) / ELO_SCALE))
-
-    def play(season: DataFrame, ratings: DataFrame) -> DataFrame:
-        rated = lookup(season, ratings.toDF("team", "own"), "team")
-        rated = lookup(rated, ratings.toDF("opponent", "other"), "opponent")
-        return rated.groupBy("season_year", "team").agg(
-            total("played").alias("played"),
-            total("won").alias("won"),
-            F.max(own).alias("rating_before"),
-            (F.max(own) + k_factor * (F.sum("won") - F.sum(expected))).alias("rating_after"),
-        )
-
-    history = play(meetings.limit(0), meetings.select("team", F.lit(ELO_START)).limit(0))
+    unplayed = _ratings_after(meetings, meetings.select("team", F.lit(ELO_START))).limit(0)
+    seasons = [unplayed]
     for (year,) in sorted(meetings.select("season_year").distinct().collect()):
-        ratings = history.groupBy("team").agg(F.max_by("rating_after", "season_year"))
+        ratings = seasons[-1].select("team", "rating_after")
         season = meetings.where(F.col("season_year") == year)
-        history = history.union(materialize(play(season, ratings)))
-    return history
+        seasons.append(materialize(_ratings_after(season, ratings, k_factor)))
+    return reduce(DataFrame.union, seasons).where(F.col("played") > 0)

@@ -1,8 +1,10 @@
 """The Spark settings that the jobs are designed for. A value that the user has set stands."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +19,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These only choose between equivalent plans, so they may change while other queries are running.
+# These only choose between equivalent plans, and never change a result.
 TUNING = {
     # The JVM never compiles a larger method, and the code for a whole delivery row is larger.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -29,8 +31,15 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting the wide side, once every partition of the other is measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a few partitions side by side, which takes half as long as sorting wide rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
 }
 
+# Per session that was built elsewhere: the tuned steps in progress, and the settings made for them.
+_open_steps: Counter[SparkSession] = Counter()
+_borrowed: dict[SparkSession, list[str]] = {}
+_lock = Lock()
+
 
 def _fill_in_tuning(spark: SparkSession) -> list[str]:
     unset = [key for key in TUNING if spark.conf.get(key, None) is None]
@@ -51,13 +60,24 @@ def build_session(
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Tune a session that was built elsewhere for the length of a step, then leave it as found."""
-    borrowed = _fill_in_tuning(spark)
+    """Tune a session that was built elsewhere for the length of a step, then leave it as found.
+
+    Steps in different threads may overlap. The settings stay until the last of them has ended,
+    because a write must run under the settings that it was planned with.
+    """
+    with _lock:
+        if not _open_steps[spark]:
+            _borrowed[spark] = _fill_in_tuning(spark)
+        _open_steps[spark] += 1
     try:
         yield
     finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+        with _lock:
+            _open_steps[spark] -= 1
+            if not _open_steps[spark]:
+                del _open_steps[spark]
+                for key in _borrowed.pop(spark):
+                    spark.conf.unset(key)
 
 
 def run_concurrently(

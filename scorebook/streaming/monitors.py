@@ -33,7 +33,8 @@ def _slot(time: str, span: timedelta) -> Column:
 class HighImpactAlerts(MessageJob):
     """One alert, with the players' names, per message that reports a legal high-impact ball.
 
-    A correction raises an alert of its own and withdraws none.
+    A correction raises an alert of its own and withdraws none. The register is cut down to the
+    batch's players before it is shuffled, so that a small batch stays cheap.
     """
 
     clock = "received_at"
@@ -58,8 +59,10 @@ class HighImpactAlerts(MessageJob):
         return notable.select("event_id", "received_at", *DELIVERY_KEY, "striker", "bowler", reason)
 
     def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
-        alerts = with_player_name(fresh, self.players, "striker", "striker_name")
-        alerts = with_player_name(alerts, self.players, "bowler", "bowler_name")
+        involved = fresh.select(F.explode(F.array("striker", "bowler")).alias("player_id"))
+        players = self.players.join(involved.distinct(), "player_id", "left_semi")
+        alerts = with_player_name(fresh, players, "striker", "striker_name")
+        alerts = with_player_name(alerts, players, "bowler", "bowler_name")
         self.result.append(alerts, batch_id)
 
 

@@ -1,7 +1,8 @@
 """The general operators against brute force, on inputs built to cross their internal boundaries."""
 
 import random
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby, pairwise, product
+from string import ascii_lowercase
 
 import duckdb
 import numpy as np
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import graph
 from scorebook.operators.entries import join_every_entry, latest_entries
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import BROADCAST_BYTES, broadcast_if_few, lookup
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.profiling import null_profile, schema_table
 from scorebook.operators.ranking import bottom_k, top_k, with_rank
 from scorebook.operators.sampling import sample_per_stratum
 from scorebook.operators.sequences import unbroken_runs, with_previous
-from scorebook.operators.spelling import near_texts
+from scorebook.operators.spelling import deletion_signatures, near_texts
 from scorebook.operators.totals import running_total
 from tests.support.compare import final_plan, rows_of
 
+TEXTS = "text_id long, block int, text string"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -49,6 +51,16 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert rows_of(lookup(rows, table, "key", "inner", True)) == [(None, "none"), (1, "one")]
 
 
+def test_a_state_is_broadcast_only_up_to_its_size_limit(spark, settings):
+    settings(NO_BROADCAST)
+    state, most_rows = spark.range(3), BROADCAST_BYTES // 16
+    few, many = (
+        final_plan(lookup(spark.range(9), broadcast_if_few(state, rows), "id", "inner"))
+        for rows in (most_rows, most_rows + 1)
+    )
+    assert "Broadcast" in few and "Broadcast" not in many
+
+
 def test_latest_entry_keeps_its_nulls(spark):
     entries = [(1, 1, "old"), (1, 2, None), (None, 3, "no key"), (2, 4, "only")]
     rows = spark.createDataFrame(entries, "id int, sk int, name string")
@@ -146,6 +158,16 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark, settings, edges_at_
     assert rows_of(members, "nodes") == [([-5],), (chain,), ([*spokes, 2**40],)]
 
 
+def assert_finds_all_near_pairs(spark, texts):
+    rows = [(number, block, text) for number, (block, text) in enumerate(sorted(texts))]
+    blocks = (list(members) for _, members in groupby(rows, key=lambda row: row[1]))
+    pairs = [pair for members in blocks for pair in combinations(members, 2)]
+    sides = [[a[2] for a, _ in pairs], [b[2] for _, b in pairs]]
+    distances = duckdb.execute("SELECT levenshtein(unnest(?), unnest(?))", sides).fetchall()
+    expected = [(a[0], b[0], d) for (a, b), (d,) in zip(pairs, distances) if d <= 2]
+    assert rows_of(near_texts(spark.createDataFrame(rows, TEXTS))) == expected
+
+
 def test_near_texts_equal_all_pairs_comparison(spark):
     chance = random.Random(2)
 
@@ -158,14 +180,21 @@ def test_near_texts_equal_all_pairs_comparison(spark):
 
     originals = ["".join(chance.choices("abc", k=size)) for size in (1, 3, 9, 30, 32, 33, 35, 400)]
     variants = {(n % 2, edited(text)) for text in originals for n in range(40)}
-    texts = sorted((block, text) for block, text in variants if text)
-    rows = [(number, block, text) for number, (block, text) in enumerate(texts)]
-    pairs = [(a, b) for a, b in combinations(rows, 2) if a[1] == b[1]]
-    sides = [[a[2] for a, _ in pairs], [b[2] for _, b in pairs]]
-    distances = duckdb.execute("SELECT levenshtein(unnest(?), unnest(?))", sides).fetchall()
-    expected = [(a[0], b[0], d) for (a, b), (d,) in zip(pairs, distances) if d <= 2]
-    found = near_texts(spark.createDataFrame(rows, "text_id long, block int, text string"))
-    assert rows_of(found) == expected
+    assert_finds_all_near_pairs(spark, [(block, text) for block, text in variants if text])
+
+
+def test_near_texts_need_no_third_text_to_fork(spark):
+    words = ["".join(letters) for size in range(1, 7) for letters in product("ab", repeat=size)]
+    alone = enumerate(combinations(words, 2))
+    assert_finds_all_near_pairs(spark, [(block, word) for block, pair in alone for word in pair])
+
+
+def test_a_shared_note_does_not_make_texts_candidates(spark):
+    chance, note = random.Random(4), "detailsnotrecordedbythescorer" * 5
+    names = ["".join(chance.choices(ascii_lowercase, k=8)) + note for _ in range(1000)]
+    texts = spark.createDataFrame([(number, 0, name) for number, name in enumerate(names)], TEXTS)
+    signatures = deletion_signatures(texts).toPandas().signature
+    assert signatures.is_unique and len(signatures) < 30 * len(names)
 
 
 @pytest.mark.parametrize(("size", "cell_size"), [(1, 10), (4, 10), (900, 12)])

@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scorebook.operators import joins
 from scorebook.plans import networks, queries
 from scorebook.statements import sql_statement
-from tests.support.compare import rows_of, sql_frame
+from tests.support.compare import assert_same_table, rows_of, sql_frame
 from tests.support.datasets import frame
 
 FOLDERS = pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -59,6 +60,18 @@ def test_adjusted_ratings_are_alternating_shrunken_means(spark, request, folder)
         np.testing.assert_allclose(rated.adjusted_rate, mean + effect, rtol=1e-8)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.dismissal_network_rank, queries.opponent_adjusted_ratings]
+)
+def test_iterations_agree_when_the_state_is_too_large_to_broadcast(
+    spark, settings, odd_dir, monkeypatch, query
+):
+    expected = query(spark, odd_dir).toArrow()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_table(query(spark, odd_dir).toArrow(), expected)
+
+
 @FOLDERS
 def test_elo_replays_the_seasons(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

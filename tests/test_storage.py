@@ -1,6 +1,7 @@
 """Folders, catalog tables and versioned tables, through reruns and failed writes."""
 
 import uuid
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -138,6 +139,17 @@ def test_tuning_respects_the_user_and_leaves_the_session_as_found(spark):
     assert session.conf.getAll == before
 
 
+def test_tuning_lasts_until_the_last_of_overlapping_steps_ends(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(tuned(session))
+        with tuned(session):
+            first.close()
+            assert session.conf.getAll == {**before, **TUNING}
+    assert session.conf.getAll == before
+
+
 def test_versions_count_up_and_are_never_replaced(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
