@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.jobs import updates
 from scorebook.jobs.analysis import analyse, open_views
 from scorebook.jobs.reporting import deliver_charts, deliver_reports, publish_and_report
-from scorebook.jobs.warehouse import Warehouse, load_warehouse
+from scorebook.jobs.warehouse import Warehouse, external_freshness, load_warehouse
 from scorebook.operators.rows import preview
 from scorebook.queries import named_queries
 from scorebook.session import build_session
@@ -28,6 +28,7 @@ UPDATES = {
 STREAMS = {
     "ingest": lambda data, at: ingest.DeliveryIngest(data.spark, at),
     "scoreboard": lambda data, at: scoreboard.LiveScoreboard(data.spark, at),
+    "odds": lambda data, at: scoreboard.LiveChaseOdds.trained_on(data.balls, at),
     "alerts": lambda data, at: monitors.HighImpactAlerts(data.spark, at, data.players),
     "windows": lambda data, at: monitors.ScoringWindows(data.spark, at),
     "sessions": lambda data, at: monitors.PlaySessions(data.spark, at),
@@ -65,6 +66,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return controls
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell which external tables have fallen behind the last load."""
+    return external_freshness(spark, _warehouse(args))
+
+
 def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Look at the CSV feeds through session views, without publishing them."""
     feeds = read_csv_feeds(spark, args.raw_dir, legacy_forms=args.legacy_forms)
@@ -120,6 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--replace-external", action="store_true", help="renew external tables")
     command.add_argument("--reports", action="store_true", help="then deliver reports and charts")
 
+    add("verify", verify, stored)
+
     command = add("report", report, stored, dated)
     command.add_argument("data_dir", help=data_dir_help)
 

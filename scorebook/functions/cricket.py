@@ -9,7 +9,10 @@ from scorebook.functions.numbers import or_zero
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20
 BALLS_PER_INNINGS = BALLS_PER_OVER * OVERS_PER_INNINGS
+PLAYERS_PER_SIDE = 11
 WICKETS_PER_INNINGS = 10
+MAIN_INNINGS = (1, 2)
+TIE_BREAK_INNINGS = (3, 4)
 LAST_POWERPLAY_OVER = 6
 LAST_MIDDLE_OVER = 15
 EXTRA_KINDS = ("wides", "legbyes", "byes", "noballs", "penalty")
@@ -32,7 +35,7 @@ def is_ball_faced() -> Column:
 
 def is_main_innings() -> Column:
     """One of the two regular innings, as opposed to a tie-break."""
-    return F.col("innings_no").isin(1, 2)
+    return F.col("innings_no").isin(*MAIN_INNINGS)
 
 
 def is_dismissal() -> Column:

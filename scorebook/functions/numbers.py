@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Z_95_PERCENT = 1.96
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -30,7 +32,9 @@ def years_since(year: Column | str, as_of_year: int | None = None) -> Column:
     return F.try_subtract(now, year)
 
 
-def wilson_interval(successes: Column, trials: Column, z: float) -> tuple[Column, Column]:
+def wilson_interval(
+    successes: Column, trials: Column, z: float = Z_95_PERCENT
+) -> tuple[Column, Column]:
     """The Wilson score interval of a share, exact at 0 and 1."""
     centre = successes + z * z / 2
     margin = z * F.sqrt(successes / trials * (trials - successes) + z * z / 4)

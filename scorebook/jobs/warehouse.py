@@ -12,13 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.profiling import fingerprint
 from scorebook.operators.rows import stack
 from scorebook.plans.transforms import transform_feed
-from scorebook.schemas import table_name
+from scorebook.schemas import FEEDS, table_name
 from scorebook.session import run_concurrently
 from scorebook.sinks.catalog import ensure_database, publish_external, publish_managed
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sources.csv_files import read_csv_feeds
+from scorebook.sources.tables import read_folder
 
 
 @dataclass(frozen=True)
@@ -115,3 +117,26 @@ def load_warehouse(
     """The whole ingestion job: the five CSV feeds in ``raw_dir`` into all three layers."""
     feeds = read_csv_feeds(spark, raw_dir, header, legacy_forms)
     return load_feeds(feeds, warehouse, as_of_year, replace_external)
+
+
+def external_freshness(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Per feed, whether its external table ``is_current``: it holds what the last load made.
+
+    Loads leave external tables alone, so these fall behind without a word. The files themselves
+    are compared, as consumers outside the catalog see them.
+    """
+
+    def compared(name: str) -> DataFrame:
+        reader = spark.read.format(warehouse.provider)
+        layers = {
+            "loaded": read_folder(spark, warehouse.folder("transformed", name)),
+            "external": reader.load(warehouse.folder("external", name)),
+        }
+        prints = stack({layer: fingerprint(rows) for layer, rows in layers.items()}, "layer")
+        sizes = (
+            F.sum(F.when(F.col("layer") == layer, F.col("row_count"))).alias(f"{layer}_rows")
+            for layer in layers
+        )
+        return prints.agg(*sizes, (F.min("checksum") == F.max("checksum")).alias("is_current"))
+
+    return stack({feed: compared(table_name(feed)) for feed in FEEDS}, "feed")

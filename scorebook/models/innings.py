@@ -33,40 +33,59 @@ def chase_features(runs_needed: Column, balls_left: Column, wickets_down: Column
     }
 
 
-def chase_states(balls: DataFrame) -> DataFrame:
-    """Every chase that is still open after each of its first 19 overs, with how it ended."""
-    overs = materialize(
-        where_present(balls, "match_id")
-        .groupBy(*OVER_KEY)
-        .agg(*progress_measures(), F.max("season").alias("season"))
-    )
-    first, second = (F.sum(F.when(F.col("innings_no") == n, F.col("runs"))) for n in (1, 2))
-    outcomes = overs.groupBy("match_id").agg(
-        F.max("season").alias("season"),
-        (first + 1).alias("target"),
-        (second > first).alias("chase_won"),
-    )
+def _copies(balls_per_over: Column) -> Column:
+    """How many times over an innings was stored. Features are those of a single copy."""
+    return F.greatest(F.round(balls_per_over / cricket.BALLS_PER_OVER), F.lit(1.0))
+
+
+def open_chases(overs: DataFrame, chases: DataFrame) -> DataFrame:
+    """``runs_needed`` and ``wickets_down`` after each of the first 19 overs of an open chase.
+
+    ``overs`` has the ``runs`` and ``wickets`` of each over. ``chases`` has one row per match with
+    its ``target``, and its other columns are carried along.
+    """
     window = so_far(["match_id"], ["over_id"])
     return (
         overs.where(F.col("innings_no") == 2)
         .where(F.col("over_id").between(1, cricket.OVERS_PER_INNINGS - 1))
-        .drop("season")
-        .join(where_present(outcomes, "season", "chase_won"), "match_id")
+        .select("match_id", "over_id", "runs", "wickets")
+        .join(chases, "match_id")
         .select(
-            "season",
             "match_id",
             "over_id",
             (F.col("target") - F.sum("runs").over(window)).alias("runs_needed"),
             F.sum("wickets").over(window).alias("wickets_down"),
-            "chase_won",
+            *chases.drop("match_id", "target").columns,
         )
         .where((F.col("runs_needed") > 0) & (F.col("wickets_down") < cricket.WICKETS_PER_INNINGS))
     )
 
 
+def chase_states(balls: DataFrame) -> DataFrame:
+    """The :func:`open_chases` of the history, with their ``season`` and how they ended.
+
+    ``copies`` is how many times over a match was stored, to judge by its first innings.
+    """
+    overs = materialize(
+        where_present(balls, "match_id")
+        .groupBy(*OVER_KEY)
+        .agg(*progress_measures(), F.max("season").alias("season"))
+    )
+    first, second = (F.sum(F.when(F.col("innings_no") == n, F.col("runs"))) for n in (1, 2))
+    balls_per_over = F.avg(F.when(F.col("innings_no") == 1, F.col("legal_balls")))
+    outcomes = overs.groupBy("match_id").agg(
+        F.max("season").alias("season"),
+        _copies(balls_per_over).alias("copies"),
+        (first + 1).alias("target"),
+        (second > first).alias("chase_won"),
+    )
+    return open_chases(overs, where_present(outcomes, "season", "chase_won"))
+
+
 def _over_end_features() -> Features:
     balls_left = (cricket.OVERS_PER_INNINGS - F.col("over_id")) * cricket.BALLS_PER_OVER
-    return chase_features(F.col("runs_needed"), balls_left, F.col("wickets_down"))
+    copies = F.col("copies")
+    return chase_features(F.col("runs_needed") / copies, balls_left, F.col("wickets_down") / copies)
 
 
 def train_chase_model(states: DataFrame, model_dir: str) -> None:
@@ -76,7 +95,7 @@ def train_chase_model(states: DataFrame, model_dir: str) -> None:
 
 
 def predict_chases(states: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``win_probability`` to rows with ``over_id``, ``runs_needed`` and ``wickets_down``."""
+    """Add ``win_probability`` to :func:`open_chases` that have their number of ``copies``."""
     model = LinearModel.load(states.sparkSession, model_dir)
     return states.withColumn("win_probability", model.probability(_over_end_features()))
 
@@ -85,7 +104,7 @@ def chase_win_probability(balls: DataFrame, model_dir: str) -> DataFrame:
     """Train on the chases of earlier seasons, and predict those of the latest."""
     earlier, latest = split_at(chase_states(balls), latest_season(balls))
     train_chase_model(earlier, model_dir)
-    return predict_chases(latest.drop("season"), model_dir)
+    return predict_chases(latest, model_dir).drop("season", "copies")
 
 
 def halfway_states(balls: DataFrame) -> DataFrame:
@@ -107,21 +126,18 @@ def halfway_states(balls: DataFrame) -> DataFrame:
     )
 
 
-def _copies() -> Column:
-    """How many times over an innings was stored, to judge by the balls of its first ten overs."""
-    expected = HALFWAY_OVER * cricket.BALLS_PER_OVER
-    return F.greatest(F.round(F.col("balls_at_10") / expected), F.lit(1.0))
+def _halfway_copies() -> Column:
+    return _copies(F.col("balls_at_10") / HALFWAY_OVER)
 
 
 def _halfway_features() -> Features:
-    """The state of one copy of the innings, so that a much-repeated match cannot sway the fit."""
-    runs, wickets = F.col("runs_at_10") / _copies(), F.col("wickets_at_10") / _copies()
+    runs, wickets = (F.col(name) / _halfway_copies() for name in ("runs_at_10", "wickets_at_10"))
     return {"runs": runs, "wickets": wickets, "wickets_squared": wickets * wickets}
 
 
 def train_projection_model(states: DataFrame, model_dir: str) -> None:
     """Learn from :func:`halfway_states` how far off doubling the score is, and store the model."""
-    correction = (F.col("final_score") - 2 * F.col("runs_at_10")) / _copies()
+    correction = (F.col("final_score") - 2 * F.col("runs_at_10")) / _halfway_copies()
     model = fit(states, _halfway_features(), correction, "gaussian", penalty=1e-3)
     model.save(states.sparkSession, model_dir)
 
@@ -129,7 +145,7 @@ def train_projection_model(states: DataFrame, model_dir: str) -> None:
 def project_totals(states: DataFrame, model_dir: str) -> DataFrame:
     """Add ``projected_score`` to rows with the runs, wickets and balls of the first ten overs."""
     runs, model = F.col("runs_at_10"), LinearModel.load(states.sparkSession, model_dir)
-    projected = 2 * runs + _copies() * model.score(_halfway_features())
+    projected = 2 * runs + _halfway_copies() * model.score(_halfway_features())
     return states.withColumn("projected_score", F.greatest(projected, runs))
 
 

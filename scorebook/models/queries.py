@@ -6,6 +6,7 @@ Every call trains anew and stores its model in a new place in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.models import archetypes, contributions, innings, resources, wickets, winners
+from scorebook.models.evaluation import calibration
 from scorebook.plans.transforms import legal_deliveries
 from scorebook.sources.tables import DataFolder
 from scorebook.workspace import new_folder
@@ -17,6 +18,11 @@ def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.chase_win_probability(balls, new_folder(spark, "chase-model"))
 
 
+def chase_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the latest season's chases succeeded as often as the model said they would."""
+    return calibration(chase_win_probability(spark, data_dir), "win_probability", "chase_won")
+
+
 def first_innings_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest season's first-innings totals, projected from ten overs."""
     balls = DataFolder(spark, data_dir).balls

@@ -44,7 +44,7 @@ def wicket_features() -> Features:
         "over": over / cricket.OVERS_PER_INNINGS,
         "powerplay": (over <= cricket.LAST_POWERPLAY_OVER).cast("int"),
         "death": (over > cricket.LAST_MIDDLE_OVER).cast("int"),
-        "position": _clamped(position, 1, cricket.WICKETS_PER_INNINGS + 1) / 10,
+        "position": _clamped(position, 1, cricket.PLAYERS_PER_SIDE) / 10,
         "striker_record": F.col("striker_record"),
         "bowler_record": F.col("bowler_record"),
     }

@@ -104,6 +104,13 @@ def connected_components(edges: DataFrame, batches_at_once: int = 100) -> DataFr
     return _final_groups(passes)
 
 
+def named_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``lowest`` node and the ``size`` of its connected component."""
+    labels = materialize(connected_components(edges))
+    names = labels.groupBy("group").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return lookup(labels, names, "group").select("node", "lowest", "size")
+
+
 def communities(edges: DataFrame, min_share: float) -> DataFrame:
     """Each ``node`` with its community's label in ``group``. Edges have a ``weight``.
 

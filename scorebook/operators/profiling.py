@@ -41,3 +41,13 @@ def null_profile(rows: DataFrame) -> DataFrame:
             f"count(*) - count({name}) AS null_count, {placeholders} AS placeholder_count)"
         )
     return rows.selectExpr(f"array({', '.join(columns)}) AS profile").selectExpr("inline(profile)")
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row: ``row_count``, and a ``checksum`` of all values that ignores the order of rows.
+
+    Which cells are null is hashed as well, since the hash itself skips them.
+    """
+    cells = ", ".join(f"{name} IS NULL, {name}" for name in map(_quoted, rows.columns))
+    checksum = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(38, 0))), 0)"
+    return rows.selectExpr("count(*) AS row_count", f"{checksum} AS checksum")

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
-from scorebook.functions.numbers import or_zero, ratio, total, wilson_interval
+from scorebook.functions.numbers import Z_95_PERCENT, or_zero, ratio, total, wilson_interval
 from scorebook.functions.text import folded
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import add_date_parts, where_present
 from scorebook.plans.innings import innings_scores
-from scorebook.plans.registers import latest_matches
-
-Z_95_PERCENT = 1.96
+from scorebook.plans.registers import both_sides, latest_matches
+from scorebook.plans.teams import fixtures
 
 
 def venue_par_score(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,6 +69,20 @@ def toss_decision_by_venue(matches: DataFrame, z: float = Z_95_PERCENT) -> DataF
     )
 
 
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """Each team's decided matches at home and away, and by how much its win share differs."""
+    sides = both_sides(fixtures(matches).where(cricket.is_decided()))
+    at_home, won = F.col("team") == F.col("team1"), cricket.is_won_by("team")
+    records = sides.groupBy("team").agg(
+        F.count_if(at_home).alias("home_played"),
+        F.count_if(at_home & won).alias("home_won"),
+        F.count_if(~at_home).alias("away_played"),
+        F.count_if(~at_home & won).alias("away_won"),
+    )
+    advantage = ratio("home_won", "home_played") - ratio("away_won", "away_played")
+    return records.withColumn("advantage", advantage)
+
+
 def win_margin_calendar(matches: DataFrame) -> DataFrame:
     """Matches per calendar month by margin category, with the share won by the toss winner."""
     latest = latest_matches(matches, "match_date", "win_margin", "toss_winner", "match_winner")

@@ -4,7 +4,7 @@ They identify players by id and take the latest entry of a register key, so name
 and nothing counts double.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
@@ -43,6 +43,33 @@ def match_runs_by_batter(
     )
 
 
+def batting_position_profile(balls: DataFrame) -> DataFrame:
+    """What each place in the batting order yields in each season, in the regular innings.
+
+    This is what the reports by batting position can tell; the names that they show mean nothing.
+    ``dismissals`` counts those of the batter on strike.
+    """
+    position, runs = F.col("striker_batting_position"), F.col("runs_scored")
+    places = (
+        where_present(balls, "season")
+        .where(cricket.is_main_innings() & position.between(1, cricket.PLAYERS_PER_SIDE))
+        .groupBy("season", position.alias("batting_position"))
+        .agg(
+            F.count_if(cricket.is_ball_faced()).alias("balls"),
+            total(runs).alias("runs"),
+            F.count_if(runs.isin(4, 6)).alias("boundaries"),
+            F.count_if(F.col("player_out") == F.col("striker")).alias("dismissals"),
+        )
+    )
+    return places.withColumns(
+        {
+            "strike_rate": ratio("runs", "balls", 100),
+            "batting_average": ratio("runs", "dismissals"),
+            "share_of_runs": ratio("runs", F.sum("runs").over(Window.partitionBy("season"))),
+        }
+    )
+
+
 def top_scorer_per_season(
     deliveries: DataFrame, matches: DataFrame, players: DataFrame
 ) -> DataFrame:

@@ -23,13 +23,8 @@ def teammate_components(sheets: DataFrame) -> DataFrame:
         "match_id", folded("player_team").alias("team"), F.col("player_id").alias("source")
     )
     anchors = members.groupBy(*side).agg(F.min("source").alias("target"))
-    labels = materialize(graph.connected_components(lookup(members, anchors, side)))
-    pools = labels.groupBy("group").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup(labels, pools, "group").select(
-        F.col("node").alias("player_id"), "component_id", "component_size"
-    )
+    pools = graph.named_components(lookup(members, anchors, side))
+    return pools.toDF("player_id", "component_id", "component_size")
 
 
 def dismissal_network_rank(

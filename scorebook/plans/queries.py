@@ -120,6 +120,11 @@ def match_runs_by_batter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batting_position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, pace and dismissals of each place in the batting order, per season."""
+    return corrected.batting_position_profile(DataFolder(spark, data_dir).balls)
+
+
 def top_scorer_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one leading run scorer of each season."""
     data = DataFolder(spark, data_dir)
@@ -279,6 +284,11 @@ def toss_decision_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.toss_decision_by_venue(DataFolder(spark, data_dir).matches)
 
 
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each team wins at home than away."""
+    return conditions.home_advantage(DataFolder(spark, data_dir).matches)
+
+
 def win_margin_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per calendar month by margin category."""
     return conditions.win_margin_calendar(DataFolder(spark, data_dir).matches)

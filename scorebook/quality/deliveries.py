@@ -1,15 +1,14 @@
-"""Checks on the delivery history: scoring rules, complete overs, copies and results."""
+"""Checks on the delivery history: scoring rules, complete overs and copies."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.labels import all_present, flag_when
-from scorebook.functions.numbers import or_zero, total
+from scorebook.functions.numbers import total
 from scorebook.operators.entries import count_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
-from scorebook.plans.registers import latest_matches
 from scorebook.schemas import DELIVERY_KEY, INNINGS_KEY, OVER_KEY
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.workspace import materialize
@@ -112,55 +111,3 @@ def deduplicate_deliveries(balls: DataFrame, location: str) -> DataFrame:
     """Store one row per delivery, and rows with an incomplete key apart. Returns the former."""
     overwrite_folder(balls.where(~all_present(*DELIVERY_KEY)), f"{location}/quarantine")
     return overwrite_folder(one_row_per_delivery(balls), f"{location}/deliveries")
-
-
-def result_reconciliation(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each recorded win by runs or wickets beside the winner and margin that the deliveries give.
-
-    ``status`` is the first of ``incomplete``, ``winner_differs`` and ``margin_differs`` that
-    applies, else ``ok``.
-    """
-    batting = (
-        balls.where(cricket.is_main_innings())
-        .groupBy(*INNINGS_KEY, "team_batting")
-        .agg(F.count("*").alias("rows"), total(cricket.team_runs()).alias("runs"))
-    )
-    measures = []
-    for innings_no, name in ((1, "first"), (2, "second")):
-        in_innings = F.col("innings_no") == innings_no
-        named = in_innings & F.col("team_batting").isNotNull()
-        most_named = F.min(F.when(named, F.struct(-F.col("rows"), "team_batting")))
-        measures += [
-            F.sum(F.when(in_innings, F.col("runs"))).alias(f"{name}_total"),
-            most_named["team_batting"].alias(f"{name}_team"),
-        ]
-    totals = batting.groupBy("match_id").agg(*measures)
-    fallen = (
-        where_present(balls.where(F.col("innings_no") == 2), "player_out")
-        .groupBy("match_id")
-        .agg(F.count_distinct("player_out").alias("fallen"))
-    )
-
-    lead = F.col("first_total") - F.col("second_total")
-    winner = F.when(lead > 0, F.col("first_team")).when(lead < 0, F.col("second_team"))
-    margin = F.when(lead > 0, lead).when(lead < 0, cricket.WICKETS_PER_INNINGS - or_zero("fallen"))
-    status = (
-        F.when(lead.isNull(), "incomplete")
-        .when(~flag_when(winner == F.col("match_winner")), "winner_differs")
-        .when(~flag_when(margin == F.col("win_margin")), "margin_differs")
-        .otherwise("ok")
-    )
-    return (
-        latest_matches(matches, "win_type", "match_winner", "win_margin")
-        .where(F.col("win_type").isin("runs", "wickets"))
-        .join(totals, "match_id", "left")
-        .join(fallen, "match_id", "left")
-        .select(
-            "match_id",
-            "first_total",
-            "second_total",
-            winner.alias("derived_winner"),
-            margin.alias("derived_margin"),
-            status.alias("status"),
-        )
-    )

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans.transforms import legal_deliveries
-from scorebook.quality import changes, deliveries, exports, repairs, scorers, tables
+from scorebook.quality import (
+    changes,
+    deliveries,
+    exports,
+    identities,
+    repairs,
+    results,
+    scorers,
+    tables,
+)
 from scorebook.schemas import DELIVERY_KEY, FEEDS
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sources.csv_lines import read_export, read_tolerant
@@ -38,9 +47,20 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.key_integrity_audit(DataFolder(spark, data_dir).feeds())
 
 
+def surrogate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the player ids on deliveries agree with the surrogate keys beside them."""
+    data = DataFolder(spark, data_dir)
+    return tables.surrogate_key_audit(data.balls, data.players)
+
+
 def duplicate_player_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of player ids that probably belong to one person."""
-    return tables.duplicate_player_candidates(DataFolder(spark, data_dir).players)
+    return identities.duplicate_player_candidates(DataFolder(spark, data_dir).players)
+
+
+def player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player id with the person that it probably stands for."""
+    return identities.player_identities(DataFolder(spark, data_dir).players)
 
 
 def delivery_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +77,13 @@ def irregular_overs(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded winner and margin against what the deliveries imply."""
     data = DataFolder(spark, data_dir)
-    return deliveries.result_reconciliation(data.balls, data.matches)
+    return results.result_reconciliation(data.balls, data.matches)
+
+
+def tie_break_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded winner of each tie-break against what its deliveries imply."""
+    data = DataFolder(spark, data_dir)
+    return results.tie_break_reconciliation(data.balls, data.matches)
 
 
 def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.cricket import PLAYERS_PER_SIDE
 from scorebook.functions.numbers import or_zero, total
 from scorebook.functions.text import folded
 from scorebook.operators.entries import count_entries
 from scorebook.operators.rows import where_present
 from scorebook.plans.registers import APPEARANCE_KEY, latest_appearances
 
-PLAYERS_PER_SIDE = 11
 SIDES_PER_MATCH = 2
 
 

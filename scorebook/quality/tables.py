@@ -1,4 +1,4 @@
-"""Checks across the tables: missing values, keys that do not join and players entered twice."""
+"""Checks across the tables: missing values, and keys that do not join or contradict each other."""
 
 from collections.abc import Mapping
 
@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.labels import all_present
 from scorebook.functions.numbers import or_zero, total
-from scorebook.functions.text import letters_and_digits
 from scorebook.operators.entries import count_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.profiling import null_profile
 from scorebook.operators.rows import stack, where_present
-from scorebook.operators.spelling import near_texts
-from scorebook.plans.registers import APPEARANCE_KEY, latest_players
-from scorebook.workspace import materialize
+from scorebook.operators.totals import sum_by
+from scorebook.plans.registers import APPEARANCE_KEY
 
 # The joins that the reports make: the child table and its key, the parent table and its key.
 LINKS = {
@@ -26,6 +24,15 @@ LINKS = {
     "sheet_match": ("player_match", ["match_id"], "match_info", ["match_id"]),
 }
 
+# The delivery columns that hold a player's id, and those that hold the same player's player_sk.
+PLAYER_KEYS = {
+    "striker": "strikersk",
+    "non_striker": "nonstriker_sk",
+    "bowler": "bowler_sk",
+    "fielders": "fielder_sk",
+    "player_out": "player_out_sk",
+}
+
 
 def schema_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column of every table with its type, its nulls and its placeholder texts."""
@@ -90,27 +97,26 @@ def report_distortion(
     )
 
 
-def duplicate_player_candidates(players: DataFrame) -> DataFrame:
-    """All pairs of ids with the same birth date and names at most two edits apart.
+def surrogate_key_audit(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """Per role on a delivery, how the player's id and the surrogate key beside it agree.
 
-    Names are compared by their letters and digits. Players of one name and date are searched for
-    as one, and a date is never compared pair by pair, so a placeholder date may be very common.
+    ``status`` is ``agrees`` or ``conflicts`` where the key leads to an id to compare with,
+    ``recoverable`` where it supplies a missing id, and otherwise ``no_key`` or ``unknown_key``.
+    Rows with neither value, such as the fielder of a ball without a dismissal, are not counted.
     """
-    name = ["dob", "name"]
-    people = where_present(
-        latest_players(players, "dob", letters_and_digits("player_name").alias("name")), "dob"
-    ).where(F.col("name") != "")
-    names = materialize(people.groupBy(*name).agg(F.min("player_id").alias("name_id")))
-    bearers = materialize(lookup(people, names, name).select("name_id", "player_id", "dob"))
-
-    near = near_texts(names.toDF("block", "text", "text_id"))
-    shared = count_entries(bearers, ["name_id"], "bearers").where(F.col("bearers") > 1)
-    same = shared.select("name_id", "name_id", F.lit(0)).toDF(*near.columns)
-    pairs = lookup(bearers.toDF("id_a", "one", "dob"), near.union(same), "id_a", "inner")
-    pairs = lookup(pairs, bearers.drop("dob").toDF("id_b", "other"), "id_b", "inner")
-    return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("player_a"),
-        F.greatest("one", "other").alias("player_b"),
-        "dob",
-        "distance",
+    roles = (
+        F.struct(F.lit(role).alias("role"), F.col(role).alias("id"), F.col(key).alias("player_sk"))
+        for role, key in PLAYER_KEYS.items()
+    )
+    stated, key, registered = F.col("id"), F.col("player_sk"), F.col("player_id")
+    mentions = balls.select(F.inline(F.array(*roles))).where(stated.isNotNull() | key.isNotNull())
+    counted = count_entries(mentions, mentions.columns, "row_count")
+    status = (
+        F.when(key.isNull(), "no_key")
+        .when(registered.isNull(), "unknown_key")
+        .when(stated.isNull(), "recoverable")
+        .when(stated == registered, "agrees")
+        .otherwise("conflicts")
     )
+    judged = lookup(counted, players.select("player_sk", "player_id"), "player_sk")
+    return sum_by(judged.withColumn("status", status), ["role", "status"], ["row_count"])

@@ -15,7 +15,7 @@ from scorebook.streaming.monitors import (
     PlaySessions,
     ScoringWindows,
 )
-from scorebook.streaming.scoreboard import LiveScoreboard
+from scorebook.streaming.scoreboard import LiveChaseOdds, LiveScoreboard
 from scorebook.workspace import new_folder
 
 
@@ -31,6 +31,13 @@ def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(DataFolder(spark, data_dir).stream(job.source))
 
 
+def stream_chase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of each live chase after every over, by a model learned from the history."""
+    data = DataFolder(spark, data_dir)
+    job = LiveChaseOdds.trained_on(data.balls, new_folder(spark, "odds"))
+    return job.catch_up(data.stream(job.source))
+
+
 def stream_high_impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with player names, per message that reports a high-impact ball."""
     data = DataFolder(spark, data_dir)

@@ -1,54 +1,116 @@
-"""The live score of every innings, through corrections and withdrawals."""
+"""The live state of every match, through corrections and withdrawals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DoubleType, StructType
 
+from scorebook.functions import cricket
+from scorebook.functions.numbers import total
+from scorebook.models.innings import chase_states, open_chases, predict_chases, train_chase_model
 from scorebook.operators.entries import latest_entries
 from scorebook.plans.innings import progress_measures
-from scorebook.schemas import BALL_FEED, DELIVERY_KEY, ID, INNINGS_KEY, INT, columns_of, schema_of
+from scorebook.schemas import BALL_FEED, DELIVERY_KEY, ID, INNINGS_KEY, INT, OVER_KEY, columns_of
+from scorebook.sinks import files
 from scorebook.sinks.versioned import VersionedTable, id_block
 from scorebook.streaming.job import StreamJob
 
 _MESSAGE_ORDER = ["revision", "event_id"]
 _VALUES = [*_MESSAGE_ORDER, "voided", "runs_scored", "extra_runs", "wides", "noballs", "player_out"]
-_SCORES = schema_of(
-    match_id=ID, innings_no=INT, score=ID, wickets=ID, legal_balls=ID, last_over=INT
-)
 
 
 def _deciding(messages: DataFrame) -> DataFrame:
     return latest_entries(messages, DELIVERY_KEY, _MESSAGE_ORDER, _VALUES)
 
 
-class LiveScoreboard(StreamJob):
-    """Keeps each delivery's deciding message, and from those the score of each innings.
+class MatchStateJob(StreamJob):
+    """Keeps each delivery's deciding message, and sums up anew the matches near those of a batch.
 
     The highest revision decides, then the highest event. Taking a maximum again changes nothing,
     so copies, late messages and replayed batches need no further care.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
         super().__init__(spark, location)
         deciding, block = columns_of(BALL_FEED, *DELIVERY_KEY, *_VALUES), id_block("match_id")
         self.deliveries = VersionedTable(spark, f"{location}/deliveries", deciding, block)
-        self.scores = VersionedTable(spark, f"{location}/scores", _SCORES, block)
+        self.scores = VersionedTable(spark, f"{location}/scores", schema, block)
+
+    @abstractmethod
+    def summarise(self, standing: DataFrame) -> DataFrame:
+        """The result rows of some matches, from all of their ``standing`` deliveries."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*DELIVERY_KEY, *_VALUES).writeStream.foreachBatch(self._apply)
 
+    def read(self) -> DataFrame:
+        return self.scores.read()
+
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
         if not self.deliveries.has_applied(batch_id):
             self.deliveries.merge(messages, batch_id, _deciding)
         touched = self.deliveries.partitions_written_by(batch_id)
-        scores = (
-            self.deliveries.read(touched)
-            .where(~F.col("voided"))
-            .groupBy(*INNINGS_KEY)
-            .agg(*progress_measures(), F.max("over_id").alias("last_over"))
-            .withColumnRenamed("runs", "score")
-        )
-        self.scores.replace(scores, batch_id, touched)
+        standing = self.deliveries.read(touched).where(~F.col("voided"))
+        self.scores.replace(self.summarise(standing), batch_id, touched)
 
-    def read(self) -> DataFrame:
-        return self.scores.read()
+
+class LiveScoreboard(MatchStateJob):
+    """The score, the wickets and the balls bowled of each innings."""
+
+    SCHEMA = columns_of(
+        BALL_FEED, *INNINGS_KEY, score=ID, wickets=ID, legal_balls=ID, last_over=INT
+    )
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location, self.SCHEMA)
+
+    def summarise(self, standing: DataFrame) -> DataFrame:
+        last_over = F.max("over_id").alias("last_over")
+        innings = standing.groupBy(*INNINGS_KEY).agg(*progress_measures(), last_over)
+        return innings.withColumnRenamed("runs", "score")
+
+
+class LiveChaseOdds(MatchStateJob):
+    """The chasing side's chance after each over, by the newest chase model in ``model_dir``.
+
+    An over is listed once it has six legal balls or play has moved on. A correction to any ball,
+    also in the first innings, revises the odds of the whole chase.
+    """
+
+    SCHEMA = columns_of(
+        BALL_FEED,
+        "match_id",
+        "over_id",
+        runs_needed=ID,
+        wickets_down=ID,
+        win_probability=DoubleType(),
+    )
+
+    def __init__(self, spark: SparkSession, location: str, model_dir: str) -> None:
+        super().__init__(spark, location, self.SCHEMA)
+        self.model_dir = model_dir
+
+    @classmethod
+    def trained_on(cls, balls: DataFrame, location: str) -> "LiveChaseOdds":
+        """The job with a model of its own, which its first run learns from the history."""
+        spark, model_dir = balls.sparkSession, f"{location}/model"
+        if not files.newest_version(spark, model_dir):
+            train_chase_model(chase_states(balls), model_dir)
+        return cls(spark, location, model_dir)
+
+    def summarise(self, standing: DataFrame) -> DataFrame:
+        targets = (
+            standing.where(F.col("innings_no") == 1)
+            .groupBy("match_id")
+            .agg((total(cricket.team_runs()) + 1).alias("target"), F.lit(1).alias("copies"))
+        )
+        moved_on = F.col("over_id") < F.max("over_id").over(Window.partitionBy(*INNINGS_KEY))
+        finished = (
+            standing.groupBy(*OVER_KEY)
+            .agg(*progress_measures())
+            .withColumn("is_over", moved_on | (F.col("legal_balls") >= cricket.BALLS_PER_OVER))
+            .where("is_over")
+        )
+        return predict_chases(open_chases(finished, targets), self.model_dir)

@@ -12,12 +12,12 @@ from scorebook.jobs.analysis import analyse
 from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory, PlayerRegister
 from scorebook.jobs.reporting import publish_and_report
 from scorebook.jobs.totals import BatterTotals, season_loads
-from scorebook.jobs.warehouse import Warehouse, load_feed, load_warehouse
+from scorebook.jobs.warehouse import Warehouse, external_freshness, load_feed, load_warehouse
 from scorebook.plans.transforms import legal_deliveries
 from scorebook.quality.deliveries import deduplicate_deliveries, quarantine_violations
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, FEEDS
 from scorebook.sinks import files
-from scorebook.sources.csv_files import feed_path
+from scorebook.sources.csv_files import feed_path, read_csv
 from scorebook.sources.csv_lines import read_export, read_strict
 from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
@@ -76,6 +76,19 @@ def test_a_new_load_leaves_the_external_table_unless_told(spark, warehouse):
     assert [load(1), load(2), load(3, replace_external=True)] == [[1, 1, 1], [2, 2, 1], [3, 3, 3]]
 
 
+def test_external_tables_that_fall_behind_are_found(spark, raw_dir, warehouse):
+    def stale():
+        return rows_of(external_freshness(spark, warehouse).where("NOT is_current"))
+
+    load_warehouse(spark, raw_dir, warehouse)
+    teams = read_csv(spark, feed_path(raw_dir, "team"), "team")
+    renamed, size = teams.withColumn("team_name", F.reverse("team_name")), teams.count()
+    load_feed("team", renamed, warehouse)
+    assert stale() == [("team", size, size, False)]
+    load_feed("team", renamed, warehouse, replace_external=True)
+    assert stale() == []
+
+
 def test_report_run_replaces_the_stored_reports(spark, small_dir, odd_dir, warehouse):
     for data_dir in (odd_dir, small_dir):
         controls = publish_and_report(spark, DataFolder(spark, data_dir).feeds(), warehouse)
@@ -215,6 +228,7 @@ def test_command_line(spark, small_dir, raw_dir, warehouse, tmp_path, capsys):
     target = ("--warehouse", warehouse.location, "--database", warehouse.database)
     assert "Career batting records" in printed("list")
     assert "wins" in printed("load", raw_dir, *target, "--reports", "--legacy-forms")
+    assert printed("verify", *target).count("true") == len(FEEDS)
     assert "toss_win_record" in printed("report", small_dir, *target)
     charts = spark.read.parquet(warehouse.folder("reports", "charts"))
     assert_matches_sql(charts, sql_statement("report_chart_data"), small_dir)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.models import contributions, innings, queries, resources, wickets, winners
+from scorebook.models.evaluation import calibration
 from scorebook.models.linear import LinearModel, fit
 from scorebook.plans.ratings import PROFILE
 from scorebook.sources.tables import DataFolder
@@ -132,6 +133,18 @@ def test_archetypes_are_tight_groups(spark, request, folder):
     assert own <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_calibration_counts_certainty_in_the_last_band(spark):
+    values = [(0.0, False), (0.25, True), (0.5, True), (1.0, False)]
+    found = calibration(spark.createDataFrame(values, "p double, won boolean"), "p", "won", bands=2)
+    assert rows_of(found) == [(0, 2, 0.125, 0.5, 0.28125), (1, 2, 0.75, 0.5, 0.625)]
+
+
+def test_chase_chances_come_true_as_often_as_stated(spark, large_dir):
+    bands = queries.chase_calibration(spark, large_dir).toPandas()
+    assert sorted(bands.band) == list(range(10))
+    assert np.average((bands.predicted - bands.observed).abs(), weights=bands.predictions) < 0.05
+
+
 def test_archetypes_with_few_odd_batters(spark, odd_dir):
     found = queries.batter_archetypes(spark, odd_dir).toPandas()
     assert found.striker.is_unique and found.archetype.between(0, 4).all()

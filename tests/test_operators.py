@@ -16,7 +16,7 @@ from scorebook.operators import graph
 from scorebook.operators.entries import join_every_entry, latest_entries
 from scorebook.operators.joins import BROADCAST_BYTES, broadcast_if_few, lookup
 from scorebook.operators.neighbours import nearest_neighbours
-from scorebook.operators.profiling import null_profile, schema_table
+from scorebook.operators.profiling import fingerprint, null_profile, schema_table
 from scorebook.operators.ranking import bottom_k, top_k, with_rank
 from scorebook.operators.sampling import sample_per_stratum
 from scorebook.operators.sequences import unbroken_runs, with_previous
@@ -219,3 +219,13 @@ def test_profiles_take_awkward_column_names(spark):
     assert rows_of(schema_table(rows)) == [("a.b", 2, "string", True), ("it's", 1, "int", True)]
     counts = rows_of(null_profile(rows), "position", "row_count", "null_count", "placeholder_count")
     assert counts == [(1, 3, 1, 0), (2, 3, 0, 2)]
+
+
+def test_fingerprints_ignore_row_order_and_nothing_else(spark):
+    def checksum(*values):
+        return fingerprint(spark.createDataFrame(values, "`a.b` int, c int")).first().checksum
+
+    one, other = (1, None), (2, 3)
+    assert checksum(one, other) == checksum(other, one)
+    variants = [(one, other), ((None, 1), other), (one, other, other, other), ()]
+    assert len({checksum(*values) for values in variants}) == len(variants)

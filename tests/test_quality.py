@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from scorebook.quality import changes, deliveries, repairs, scorers, tables
+from scorebook.quality import changes, deliveries, identities, repairs, results, scorers, tables
 from tests.support.compare import rows_of
 from tests.support.datasets import ball, frame
 
@@ -88,3 +88,39 @@ def test_overs_with_ball_numbers_of_any_size(spark):
         (1, 1, 2, 6, 0, 59),
         (1, 1, 3, 5, 1, 61),
     ]
+
+
+def test_a_chain_of_typos_is_one_person(spark):
+    names = {4: "Ida Qualx", 5: "Ada Quill", 6: "A.DA QUILL", 7: "Ada Quallx", 8: "Bo Wren", 9: "…"}
+    players = [dict(player_sk=n, player_id=n, player_name=v, dob=MAY_DAY) for n, v in names.items()]
+    players += [dict(player_sk=10, player_id=10, player_name="Ada Quill"), dict(player_sk=11)]
+    found = identities.player_identities(frame(spark, "player", players))
+    assert rows_of(found) == [*((n, 4, 4) for n in range(4, 8)), *((n, n, 1) for n in (8, 9, 10))]
+
+
+def test_surrogate_keys_confirm_contradict_and_recover_ids(spark):
+    mentions = [(7, 1), (7, 1), (8, 1), (None, 1), (7, None), (7, 2), (None, None)]
+    balls = frame(spark, "ball_by_ball", [ball(striker=n, strikersk=key) for n, key in mentions])
+    players = frame(spark, "player", [{"player_sk": 1, "player_id": 7}])
+    assert rows_of(tables.surrogate_key_audit(balls, players), "status", "row_count") == [
+        ("agrees", 2),
+        ("conflicts", 1),
+        ("no_key", 1),
+        ("recoverable", 1),
+        ("unknown_key", 1),
+    ]
+
+
+def test_tie_breaks_are_checked_against_the_record(spark):
+    scores = {1: (4, 6), 2: (6, 4), 3: (4, 4), 4: (4,), 5: (4, 6)}
+    balls = [
+        ball(match_id=match, innings_no=innings_no, team_batting=team, runs_scored=runs)
+        for match, totals in scores.items()
+        for innings_no, team, runs in zip((3, 4), ("Owls", "Wrens"), totals)
+    ]
+    ties = [dict(match_sk=n, match_id=n, win_type="Tie", match_winner="Wrens") for n in range(1, 5)]
+    found = results.tie_break_reconciliation(
+        frame(spark, "ball_by_ball", balls), frame(spark, "match_info", ties)
+    )
+    statuses = ["ok", "winner_differs", "tied_again", "incomplete", "not_a_tie"]
+    assert rows_of(found, "match_id", "status") == list(zip(scores, statuses))

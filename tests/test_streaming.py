@@ -18,8 +18,9 @@ from scorebook.streaming.monitors import (
     PlaySessions,
     ScoringWindows,
 )
-from scorebook.streaming.scoreboard import LiveScoreboard
-from tests.support.compare import assert_matches_sql, rows_of
+from scorebook.streaming.queries import stream_chase_odds
+from scorebook.streaming.scoreboard import LiveChaseOdds, LiveScoreboard
+from tests.support.compare import assert_matches_sql, rows_of, sql_frame
 from tests.support.datasets import arrow_table, ball, read_rows
 
 JOBS = {
@@ -126,6 +127,28 @@ def test_a_withdrawal_empties_the_scoreboard_for_good(spark, tmp_path):
     assert job.catch_up(inbox.receive([entry])).isEmpty()
 
 
+def test_live_odds_cover_every_finished_over_in_any_arrival_order(spark, odd_dir, tmp_path):
+    history, location = DataFolder(spark, odd_dir).balls, str(tmp_path / "job")
+    rows, inbox = read_rows(odd_dir, "ball_feed"), Inbox(spark, tmp_path, "ball_feed")
+    for part in (rows[1::2], rows[::2]):
+        odds = LiveChaseOdds.trained_on(history, location).catch_up(inbox.receive(part))
+    assert_matches_sql(odds.drop("win_probability"), sql_statement("live_chase_states"), odd_dir)
+    assert odds.where("win_probability BETWEEN 0 AND 1").count() == odds.count() > 0
+    assert files.newest_version(spark, f"{location}/model") == 1
+
+
+def test_live_odds_foretell_the_results(spark, medium_dir):
+    results = sql_frame(
+        f"""SELECT match_id,
+                   sum(score) FILTER (innings_no = 2) > sum(score) FILTER (innings_no = 1) AS won
+            FROM ({sql_statement("stream_live_scoreboard")}) GROUP BY ALL""",
+        medium_dir,
+    )
+    odds = stream_chase_odds(spark, medium_dir).toPandas().merge(results)
+    won = odds.won.astype(float)
+    assert ((odds.win_probability - won) ** 2).mean() <= 0.85 * won.var(ddof=0)
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     job, inbox = ScoringWindows(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "ball_feed")
     query = job.start(inbox.receive([message(1, 0, runs_scored=2)]), interval="100 milliseconds")
