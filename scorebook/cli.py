@@ -13,9 +13,9 @@ from scorebook.jobs.warehouse import Warehouse, external_freshness, load_warehou
 from scorebook.operators.rows import preview
 from scorebook.queries import named_queries
 from scorebook.session import build_session
-from scorebook.sinks.folders import overwrite_folder
+from scorebook.sinks.folders import write_folder
 from scorebook.sources.csv_files import read_csv_feeds
-from scorebook.sources.tables import DataFolder
+from scorebook.sources.tables import DataFolder, read_folder
 from scorebook.streaming import ingest, leaders, monitors, scoreboard
 
 UPDATES = {
@@ -96,7 +96,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query."""
     result = named_queries()[args.query](spark, args.data_dir)
-    return result if args.output is None else overwrite_folder(result, args.output)
+    if args.output is None:
+        return result
+    write_folder(result, args.output)
+    return read_folder(spark, args.output, result.schema)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -148,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("run", run)
     command.add_argument("query", choices=named_queries(), metavar="query")
     command.add_argument("data_dir", help=data_dir_help)
-    command.add_argument("--output", help="also store the whole result in this Parquet folder")
+    command.add_argument("--output", help="also store the whole result in this new Parquet folder")
     return parser
 
 

@@ -49,11 +49,14 @@ def fit(
 ) -> LinearModel:
     """Fit a ``binomial`` or ``gaussian`` model with a ridge ``penalty``; empty without examples.
 
-    Equal examples are counted first. Game states repeat, so the iterations of the fit then run
-    over a table that is far smaller than the history and barely grows with it.
+    Examples with equal features are counted and their labels averaged first. Game states repeat,
+    so the iterations of the fit then run over a table that barely grows with the history. The
+    fit starts from those averages; from heavily weighted labels of 0 and 1 it could diverge.
     """
     values = [feature.cast("double").alias(name) for name, feature in features.items()]
-    distinct = examples.groupBy(*values, label.cast("double").alias("label")).count()
+    distinct = examples.groupBy(*values).agg(
+        F.avg(label.cast("double")).alias("label"), F.count("*").alias("count")
+    )
     counted, size = materialize_and_measure(distinct, F.count("*"))
     if not size:
         return LinearModel()

@@ -40,11 +40,13 @@ def nearest_neighbours(
     levels = min(math.ceil(math.log(cells_wanted, _SLABS_PER_AXIS)), len(coordinates))
     slabs = math.ceil(cells_wanted ** (1 / levels))
 
-    placed, cuts = offered.withColumn("cell", F.lit(0).cast("long")), {}
-    for axis in coordinates[:levels]:
-        quantiles = F.percentile_approx(axis, [index / slabs for index in range(1, slabs)])
-        cuts[axis] = materialize(placed.groupBy("cell").agg(quantiles.alias("cuts")))
-        placed = _descend(placed, cuts[axis], slabs, F.col(axis), F.col(axis))
+    first, *later = coordinates[:levels]
+    first_cuts = F.lit(offered.select(_cuts(first, slabs)).first().cuts).cast("array<double>")
+    whole_space = {"cell": F.lit(0).cast("long"), "cuts": first_cuts}
+    placed, cuts = _descend(offered.withColumns(whole_space), first, slabs), {}
+    for axis in later:
+        cuts[axis] = materialize(placed.groupBy("cell").agg(_cuts(axis, slabs)))
+        placed = _descend(lookup(placed, cuts[axis], "cell", "inner"), axis, slabs)
     placed = materialize(placed)
     spots = placed.where(F.col("position") == 1).drop("position")
 
@@ -52,12 +54,11 @@ def nearest_neighbours(
     radii = at_home.groupBy(F.col("spot").alias("id")).agg(
         F.when(F.count("*") > count, F.max("distance")).otherwise(math.inf).alias("radius")
     )
-    visits = spots.join(radii, "id").withColumns(
-        {"home": F.col("cell"), "cell": F.lit(0).cast("long")}
-    )
     reach = F.col("radius") + _ROUNDING_MARGIN
-    for axis, boundaries in cuts.items():
-        visits = _descend(visits, boundaries, slabs, F.col(axis) - reach, F.col(axis) + reach)
+    visits = spots.join(radii, "id").withColumnRenamed("cell", "home")
+    visits = _descend(visits.withColumns(whole_space), first, slabs, reach)
+    for axis in later:
+        visits = _descend(lookup(visits, cuts[axis], "cell", "inner"), axis, slabs, reach)
     away = _search(visits.where(F.col("cell") != F.col("home")), placed, coordinates, count + 1)
 
     order = ["distance", "neighbour"]
@@ -69,15 +70,20 @@ def nearest_neighbours(
     )
 
 
-def _descend(rows: DataFrame, cuts: DataFrame, slabs: int, low: Column, high: Column) -> DataFrame:
-    """Move each row from its ``cell`` into every slab of that cell which meets [low, high]."""
+def _cuts(axis: str, slabs: int) -> Column:
+    """Aggregate: the values of ``axis`` that part the rows into equally filled slabs."""
+    return F.percentile_approx(axis, [index / slabs for index in range(1, slabs)]).alias("cuts")
+
+
+def _descend(rows: DataFrame, axis: str, slabs: int, reach: Column | float = 0.0) -> DataFrame:
+    """Move each row from its ``cell`` into every slab between its ``cuts`` that is within reach."""
 
     def slab_of(value: Column) -> Column:
         return F.size(F.filter("cuts", lambda cut: cut < value))
 
+    within_reach = F.sequence(slab_of(F.col(axis) - reach), slab_of(F.col(axis) + reach))
     return (
-        lookup(rows, cuts, "cell", "inner")
-        .withColumn("slab", F.explode(F.sequence(slab_of(low), slab_of(high))))
+        rows.withColumn("slab", F.explode(within_reach))
         .withColumn("cell", F.col("cell") * slabs + F.col("slab"))
         .drop("cuts", "slab")
     )

@@ -48,6 +48,9 @@ def deletion_signatures(texts: DataFrame) -> DataFrame:
     The two deletions may also be neighbours at the first fork: where a repeating text is extended
     by two characters, the last difference appears to lie before the first.
     """
+    # Every character becomes two rows, so even a small input is worth all cores.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.repartition(tasks, "text_id")
     nowhere, early, late = F.lit(0), F.col("early"), F.col("late")
     variant = _without(_without(F.col("text"), late), early)
     return (

@@ -21,8 +21,8 @@ STARTUP_SETTINGS = {
 
 # These only choose between equivalent plans, and never change a result.
 TUNING = {
-    # The JVM never compiles a larger method, and the code for a whole delivery row is larger.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep whole delivery rows out of fused code, which the JVM takes many seconds to optimise.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # Let the equal steps of an iteration share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # A megabyte of Parquet holds over 100,000 deliveries, which is worth a task of its own.

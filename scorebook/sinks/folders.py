@@ -1,17 +1,34 @@
 """Parquet folders."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.session import tuned
+from scorebook.sinks.files import list_names
 from scorebook.sources.tables import read_folder
 
+# How Spark names what it puts in a folder: markers, checksums, data files and partitions.
+_SPARK_OUTPUT = re.compile(r"_|\.spark-staging|\..*\.crc$|part-|\w+=")
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
+    foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which no job wrote; not overwriting it")
+
 
 def write_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
-    """Write ``rows`` with all tasks in parallel. Overwriting drops every earlier partition."""
+    """Write ``rows`` with all tasks in parallel.
+
+    Overwriting drops every earlier partition. It is refused where the folder holds anything but
+    the output of a job, so that a mistyped location costs nobody their files.
+    """
+    if mode == "overwrite":
+        _refuse_foreign_content(rows.sparkSession, path)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     with tuned(rows.sparkSession):
         writer.partitionBy(*partition_by).parquet(path)

@@ -29,7 +29,7 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = DataFolder(spark, data_dir).table("csv_lines")
     cores = spark.sparkContext.defaultParallelism
-    is_small = lines.rdd.getNumPartitions() * 2 <= cores
+    is_small = lines.rdd.getNumPartitions() < cores
     return lines.repartition(cores, "line_id") if is_small else lines
 
 

@@ -217,3 +217,10 @@ def test_linear_model_survives_storage_and_one_sided_labels(spark, tmp_path):
 
     certain = fit(examples, features, F.lit(True), "binomial", penalty=1e-4)
     assert 0.9 < examples.select(F.min(certain.probability(features))).first()[0] < 1
+
+
+def test_a_fit_holds_when_each_state_occurs_millions_of_times(spark):
+    examples = spark.range(30_000_000).selectExpr("id % 3 AS x", "id DIV 3 % 100 AS draw")
+    features, percent = {"x": F.col("x")}, F.get(F.lit([10, 25, 50]), F.col("x").cast("int"))
+    model = fit(examples, features, F.col("draw") < percent, "binomial")
+    assert [model.intercept, model.weights["x"]] == pytest.approx(np.log([1 / 9, 3]), abs=1e-3)

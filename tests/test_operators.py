@@ -205,7 +205,9 @@ def test_neighbours_with_copies_ties_and_outliers(spark, size, cell_size):
     points[-1] = 40.0
     values = [(number, *point) for number, point in enumerate(points.tolist())]
     rows = spark.createDataFrame(values, "id long, x double, y double, z double")
-    found = rows_of(nearest_neighbours(rows, "id", ["x", "y", "z"], 5, cell_size))
+    neighbours = nearest_neighbours(rows, "id", ["x", "y", "z"], 5, cell_size)
+    assert "NestedLoop" not in final_plan(neighbours)
+    found = rows_of(neighbours)
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     nearest = np.sort(distances)[:, 1:6]

@@ -40,6 +40,19 @@ def test_overwrite_drops_old_partitions_whatever_the_session_says(spark, setting
     assert stored.columns == rows.columns
 
 
+def test_overwrite_recovers_from_a_failed_write_but_spares_other_files(spark, tmp_path):
+    with pytest.raises(PySparkException):
+        overwrite_folder(failing(spark.range(3)), str(tmp_path))
+    assert overwrite_folder(spark.range(3), str(tmp_path)).count() == 3
+
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            overwrite_folder(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_single_file_on_request_and_merged_schemas(spark, tmp_path):
     assert len(overwrite_folder(spark.range(0, 9, 1, 3), str(tmp_path), files=1).inputFiles()) == 1
     spark.range(1).withColumn("note", F.lit("new")).write.mode("append").parquet(str(tmp_path))
