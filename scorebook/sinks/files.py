@@ -1,4 +1,4 @@
-"""Small control files, on whichever Hadoop file system a path names."""
+"""Listings and small control files, on whichever Hadoop file system a path names."""
 
 import json
 import uuid
@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     system, target = _resolve(spark, folder)

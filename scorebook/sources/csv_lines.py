@@ -14,23 +14,34 @@ from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
 from scorebook.schemas import FEEDS
 from scorebook.session import run_concurrently
+from scorebook.sinks.files import size_in_bytes
 from scorebook.sources.csv_files import CSV_OPTIONS, feed_path, text_schema, typed
 from scorebook.sources.tables import DataFolder
 from scorebook.workspace import materialize
 
 HEADER_LINE_NO = 1
+# An export with less than this per core has too few Parquet row groups to keep all cores busy.
+SMALL_EXPORT_BYTES_PER_CORE = 32 * 2**20
+
+
+def _dealt_out(lines: DataFrame, data: DataFolder) -> DataFrame:
+    """Spread a small export over all cores, since parsing costs far more than shuffling."""
+    cores = data.spark.sparkContext.defaultParallelism
+    size = size_in_bytes(data.spark, data.path("csv_lines"))
+    is_small = size < cores * SMALL_EXPORT_BYTES_PER_CORE
+    return lines.repartition(cores, "line_id") if is_small else lines
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines.
+    """The export's lines."""
+    data = DataFolder(spark, data_dir)
+    return _dealt_out(data.table("csv_lines"), data)
 
-    They compress so well that a small export is scanned by fewer tasks than there are cores,
-    though parsing is by far the larger cost. Only then are they dealt out again first.
-    """
-    lines = DataFolder(spark, data_dir).table("csv_lines")
-    cores = spark.sparkContext.defaultParallelism
-    is_small = lines.rdd.getNumPartitions() < cores
-    return lines.repartition(cores, "line_id") if is_small else lines
+
+def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's lines as a stream, for catching up on the files that are there."""
+    data = DataFolder(spark, data_dir)
+    return _dealt_out(data.stream("csv_lines"), data)
 
 
 def line_content() -> Column:

@@ -6,6 +6,7 @@ returns the stored result. Give the jobs themselves a location to resume them or
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.sources.csv_lines import stream_export
 from scorebook.sources.tables import DataFolder
 from scorebook.streaming.ingest import DeliveryIngest, file_summary
 from scorebook.streaming.leaders import SeasonRunLeaders
@@ -22,7 +23,7 @@ from scorebook.workspace import new_folder
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving delivery lines to a table exactly once, and sum it up per file."""
     job = DeliveryIngest(spark, new_folder(spark, "ingest"))
-    return file_summary(job.catch_up(DataFolder(spark, data_dir).stream(job.source)))
+    return file_summary(job.catch_up(stream_export(spark, data_dir)))
 
 
 def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from scorebook.functions.cells import (
 )
 from scorebook.quality.exports import quarantine_lines
 from scorebook.schemas import DATE, FEEDS, FLAG, ID, INT, TEXT, schema_of
+from scorebook.sources import csv_lines
 from scorebook.sources.csv_files import read_csv, read_csv_feeds
 from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant, unpack_export
-from tests.support.compare import assert_same_table, rows_of
+from tests.support.compare import assert_same_table, final_plan, rows_of
 from tests.support.datasets import export_lines, frame
 
 APRIL_18 = date(2008, 4, 18)
@@ -132,3 +133,9 @@ def test_unpacked_files_read_like_the_lines(spark, odd_dir, tmp_path):
     from_files = read_csv_feeds(spark, str(tmp_path), header=False)
     for feed in FEEDS:
         assert_same_table(from_files[feed].toArrow(), read_strict(lines, feed).toArrow())
+
+
+def test_only_a_small_export_is_shuffled_before_parsing(spark, small_dir, monkeypatch):
+    assert "Exchange" in final_plan(read_export(spark, small_dir))
+    monkeypatch.setattr(csv_lines, "SMALL_EXPORT_BYTES_PER_CORE", 1)
+    assert "Exchange" not in final_plan(read_export(spark, small_dir))
