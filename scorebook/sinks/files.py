@@ -38,6 +38,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself named and wrote in this run, never one it was given."""
+    system, target = _resolve(spark, folder)
+    system.delete(target, True)
+
+
 def _version_path(folder: str, version: int) -> str:
     return f"{folder}/{version:010d}.json"
 

@@ -1,7 +1,7 @@
 """Parquet folders."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,11 @@ def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
 
 
 def write_folder(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write ``rows`` with all tasks in parallel.
 
@@ -29,7 +33,7 @@ def write_folder(
     """
     if mode == "overwrite":
         _refuse_foreign_content(rows.sparkSession, path)
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = rows.write.mode(mode).options(partitionOverwriteMode="static", **(options or {}))
     with tuned(rows.sparkSession):
         writer.partitionBy(*partition_by).parquet(path)
 

@@ -1,19 +1,24 @@
 """Working space in the cluster's shared folder, ``spark.checkpoint.dir``.
 
-Everything kept here outlives the loss of an executor. Nothing is ever deleted from it: the
-DataFrames that jobs return read from it lazily, so retention is left to the folder's owner.
+Everything kept here outlives the loss of an executor. A job discards the steps that it has stored
+and no longer needs. Its last ones stay, because the DataFrame that it returns reads them lazily.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scorebook.sinks.files import remove_own_folder
 from scorebook.sinks.folders import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process made for each stored step. Nothing else can be discarded.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session without one is given its own."""
@@ -32,16 +37,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/scorebook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage.
 
     A written table is preferred to ``checkpoint()`` because it has a true size, which the
     planner needs to choose joins, and because later steps read only the columns they use.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    write_folder(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    write_folder(rows, folder, options=options)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the space of results of :func:`materialize`. Any other DataFrame is left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            remove_own_folder(step.sparkSession, folder)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -59,8 +74,11 @@ def iterate(
     The steps between two stores run as one query, in which a table that all of them join is
     shuffled only once. ``step`` should read the state once, or the plan doubles with every step.
     """
+    superseded = []
     for done in range(1, times + 1):
         state = step(state)
         if done % store_every == 0 or done == times:
             state = materialize(state)
+            discard(*superseded)
+            superseded = [state]
     return state
