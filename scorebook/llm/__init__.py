@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: extraction, filters, dedup, mix, packing."""
+"""Preparing text for training language models: extraction, filters, dedup, mixing and packing."""
 
 import sys
 

@@ -109,10 +109,10 @@ def _word_arrays(texts: pa.Array) -> dict[str, np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(texts)
     split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(False)
+    hashes = map(xxhash.xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_numpy(False))
     return {
         "lengths": pc.list_value_length(split).fill_null(0).to_numpy(),
-        "vocabulary": np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)),
+        "vocabulary": np.fromiter(hashes, np.uint64, len(words.dictionary)),
         "tokens": words.indices.to_numpy(),
     }
 
@@ -187,7 +187,8 @@ def store_totals(
 ) -> DataFrame:
     """Add up over all chunks what ``count`` gives: ascending distinct keys, and kinds of counts.
 
-    The result is for :func:`with_totals`. Its ``distinct_keys`` and ``sums`` add up to the corpus's.
+    The result is for :func:`with_totals`. Its columns ``distinct_keys`` and ``sums`` add up to
+    those of the whole corpus.
     """
     size = chunks.agg(F.sum("size")).first()[0] or 0
     shards = max(math.ceil(size / SHARD_KEYS), chunks.sparkSession.sparkContext.defaultParallelism)

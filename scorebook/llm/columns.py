@@ -34,7 +34,7 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
 
 
 def single_spaced(text: Column) -> Column:
-    """The text's words joined by one space. Only white space that is not so already is rewritten."""
+    """The text's words joined by one space. Single spaces are passed over, which is faster."""
     return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
 
 

@@ -1,9 +1,10 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-One n-gram model is counted on the target documents and one on all documents. They share the
-vocabulary of the whole corpus, their order and their smoothing, and the background's counts are
-scaled to the target's size, so that neither gains from having seen more text. Every n-gram of
-every document is counted, and no model is ever collected or broadcast.
+One n-gram model is counted on the target documents and one on all documents. They share their
+order, their smoothing and one vocabulary: the words that recur in the target, and a symbol for all
+others. The background's counts are scaled to the target's size, so that neither model gains from
+having seen more text. Every n-gram of every document is counted, and neither the vocabulary nor a
+model is ever collected or broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import changes, gram_hashes, offsets_of, ranges, run_lengths
-from scorebook.llm.chunks import Chunk, Tally, store_totals, store_word_chunks, with_totals
+from scorebook.llm.chunks import (
+    PACKED_ROWS,
+    Chunk,
+    Tally,
+    chunk_row,
+    store_totals,
+    store_word_chunks,
+    with_totals,
+)
 from scorebook.llm.steps import store
 from scorebook.workspace import discard
 
-# Stand-ins for the hashes of the symbols before and after a document's words.
-_BEGIN, _END = np.uint64(1), np.uint64(2)
+# Stand-in hashes for the symbols around a document's words, and for words beyond the vocabulary.
+_BEGIN, _END, _UNKNOWN = np.arange(1, 4, dtype=np.uint64)
 
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
@@ -45,6 +54,31 @@ class Smoothing:
         return -np.log2(chance)
 
 
+def _within_vocabulary(chunks: DataFrame, min_count: int) -> DataFrame:
+    """The chunks with one symbol for all words that the target has under ``min_count`` times."""
+
+    def count(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
+        words, tokens = Tally(chunk.array("vocabulary")), chunk.array("tokens").view(np.int64)
+        in_target = np.bincount(tokens[_in_target(chunk, extra=0)], minlength=len(words.order))
+        return words.keys, [words.sums(in_target)]
+
+    def rewrite(chunk: Chunk, counts: list[np.ndarray]) -> pa.Table:
+        words, tokens = chunk.array("vocabulary"), chunk.array("tokens").view(np.int64)
+        is_known = Tally(words).spread(counts[0][0] >= min_count)
+        arrays = {
+            "lengths": chunk.lengths,
+            "vocabulary": np.append(_UNKNOWN, words[is_known]),
+            "tokens": (np.cumsum(is_known) * is_known)[tokens],
+        }
+        size = len(tokens) + 2 * len(chunk.lengths)
+        return pa.table(chunk_row(chunk.id, size, chunk.documents, arrays))
+
+    totals = store_totals(chunks, count)
+    rewritten = store(with_totals(chunks, [totals], rewrite, chunks.schema.toDDL()), PACKED_ROWS)
+    discard(chunks, totals)
+    return rewritten
+
+
 def _grams(chunk: Chunk, size: int) -> Tally:
     """The n-grams that end at each document's opening symbol, words and closing symbol."""
     offsets = offsets_of(chunk.lengths + size + 1)
@@ -54,8 +88,9 @@ def _grams(chunk: Chunk, size: int) -> Tally:
     return Tally(gram_hashes(padded, size)[ranges(offsets[:-1], chunk.lengths + 2)])
 
 
-def _in_target(chunk: Chunk) -> np.ndarray:
-    return np.repeat(chunk.documents.field("in_target").to_numpy(False), chunk.lengths + 2)
+def _in_target(chunk: Chunk, extra: int = 2) -> np.ndarray:
+    """Each document's mark, once for each of its words and ``extra`` symbols."""
+    return np.repeat(chunk.documents.field("in_target").to_numpy(False), chunk.lengths + extra)
 
 
 def _count(size: int, chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -75,6 +110,7 @@ def score_documents(
     documents: DataFrame,
     target: str = "in_target",
     order: int = 2,
+    min_count: int = 2,
     smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """Score every row of ``doc_id`` and ``text``; the boolean ``target`` marks the wanted kind.
@@ -82,7 +118,7 @@ def score_documents(
     The result has ``doc_id``, ``n_tokens`` (the words, A to Z in lower case, and an end symbol),
     ``target_loss`` and ``background_loss`` in bits per token, and their difference ``score``.
     The lower it is, the more the document is like the target. A document's own counts are left out
-    of both models, so the target's documents are scored as fairly as the rest.
+    of both models, so that they cannot recite it; its copies' are not, so deduplicate first.
 
     A null text is empty and a null mark is false. Without any target all scores are 0. Repeated
     rows count again and score alike. Null ids are kept, and other columns are ignored.
@@ -91,7 +127,7 @@ def score_documents(
         raise ValueError("The order must be 1 or more")
     marks = F.coalesce(F.col(target), F.lit(False)).alias("in_target")
     rows = documents.select(F.col("doc_id").cast("long"), marks, "text")
-    chunks = store_word_chunks(rows, lower=True)
+    chunks = _within_vocabulary(store_word_chunks(rows, lower=True), min_count)
     totals = [store_totals(chunks, partial(_count, size)) for size in range(1, order + 1)]
 
     # The opening symbol is counted once per document as a context, but is never predicted.

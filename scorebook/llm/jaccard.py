@@ -87,9 +87,12 @@ def _postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     subsets = singles.where(is_small).withColumn("signature", F.xxhash64("signature"))
     for _ in range(join.overlap - 1):
         later = F.posexplode(F.slice("prefix", F.col("at") + 2, F.size("prefix")))
-        extended = {"at": F.col("at") + F.col("skip") + 1, "signature": F.xxhash64("signature", "next")}
-        subsets = subsets.select("*", later.alias("skip", "next")).withColumns(extended)
-        subsets = subsets.drop("skip", "next")
+        subsets = (
+            subsets.select("*", later.alias("skip", "next"))
+            .withColumn("at", F.col("at") + F.col("skip") + 1)
+            .withColumn("signature", F.xxhash64("signature", "next"))
+            .drop("skip", "next")
+        )
 
     def members(rows: DataFrame, hits: Column) -> DataFrame:
         reach = F.least(F.col("n"), F.col("n") - F.col("at") + join.overlap - 1).alias("reach")
@@ -108,13 +111,20 @@ def _may_match(join: JaccardJoin, one: Column, other: Column) -> Column:
     return is_scanned & join.is_enough(F.least(one.reach, other.reach), one["size"], other["size"])
 
 
-def _candidates(probes: DataFrame, lists: DataFrame, wanted: Column, join: JaccardJoin) -> DataFrame:
+def _candidates(
+    probes: DataFrame, lists: DataFrame, wanted: Column, join: JaccardJoin
+) -> DataFrame:
     """Pairs of a probe's ``member`` and a list's ``other`` member that meet often enough."""
     one, other = F.col("member"), F.col("other")
-    meetings = lookup(probes, lists, "signature", "inner").where(wanted & _may_match(join, one, other))
-    ends = F.least(one.set_id, other.set_id), F.greatest(one.set_id, other.set_id)
-    counted = meetings.groupBy(*ends).agg(F.sum(F.greatest(one.hits, other.hits))).toDF(*ENDS, "hits")
-    return counted.where(F.col("hits") >= join.overlap).select(*ENDS)
+    return (
+        lookup(probes, lists, "signature", "inner")
+        .where(wanted & _may_match(join, one, other))
+        .groupBy(F.least(one.set_id, other.set_id), F.greatest(one.set_id, other.set_id))
+        .agg(F.sum(F.greatest(one.hits, other.hits)).alias("hits"))
+        .where(F.col("hits") >= join.overlap)
+        .drop("hits")
+        .toDF(*ENDS)
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -139,7 +149,8 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
 def _members(described: DataFrame) -> DataFrame:
     """Each row with its ``set_id``. A row without shingles gets one of its own."""
     set_id = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.xxhash64(*DOCUMENT_KEY))
-    return described.select(*DOCUMENT_KEY, F.col("size").alias("n_shingles"), set_id.alias("set_id"))
+    size = F.col("size").alias("n_shingles")
+    return described.select(*DOCUMENT_KEY, size, set_id.alias("set_id"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, set_id: str, name: str) -> DataFrame:
@@ -152,7 +163,9 @@ def _set_groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each linked set as a ``node`` with its ``group``, without listing the links inside groups."""
     member, centre = F.col("member"), F.col("centre")
     postings = _postings(sets, join)
-    centres = postings.groupBy("signature").agg(F.max(member).alias("centre"), F.count("*").alias("n"))
+    centres = postings.groupBy("signature").agg(
+        F.max(member).alias("centre"), F.count("*").alias("n")
+    )
     around = lookup(postings, centres.where(F.col("n") > 1), "signature", "inner")
     around = store(around.where(member.set_id != centre.set_id))
     spokes = around.where(_may_match(join, member, centre)).select(member.set_id, centre.set_id)
@@ -174,7 +187,9 @@ def _set_groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return connected_components(missing.select(*ENDS).union(groups))
 
 
-def similar_sets(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[DataFrame, DataFrame]:
+def similar_sets(
+    documents: DataFrame, join: JaccardJoin = JaccardJoin()
+) -> tuple[DataFrame, DataFrame]:
     """The whole join: all links between distinct sets, and the documents that have each set.
 
     Links have ``source``, ``target`` and ``similarity``. Members have ``doc_id``, ``text_key``,
@@ -204,7 +219,9 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     grouped = store(_with_group(members, _set_groups(sets, join), "set_id", "group"))
     discard(sets, members)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
-    firsts = grouped.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
+    firsts = grouped.groupBy("group").agg(
+        F.min(rank).alias("first"), F.count("*").alias("group_size")
+    )
     return lookup(grouped, firsts, "group").select(
         "doc_id",
         "n_shingles",

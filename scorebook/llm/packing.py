@@ -28,11 +28,13 @@ PIECES = (
 class Penalties:
     """What a cut costs, in tokens of padding. A cut between two documents is free.
 
-    A sentence is cut inside only if it is longer than a whole sequence.
+    A sentence of up to ``whole_sentence`` tokens is never cut, unless no sequence can hold it. A
+    longer one, such as a list without full stops, may be cut after every quarter of that length.
     """
 
     between_sentences: int = 8
-    inside_sentence: int = 64
+    inside_sentence: int = 32
+    whole_sentence: int = 64
 
 
 def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
@@ -69,8 +71,10 @@ def _possible_cuts(
     price[document_offsets[1:] - 1] = -1
     price[document_offsets] = 0
     boundaries = np.flatnonzero(price >= 0)
-    for at in np.flatnonzero(np.diff(boundaries) > window):
-        price[boundaries[at] + 1 : boundaries[at + 1]] = penalties.inside_sentence
+    longest = min(penalties.whole_sentence, window)
+    step = max(longest // 4, 1)
+    for at in np.flatnonzero(np.diff(boundaries) > longest):
+        price[boundaries[at] + step : boundaries[at + 1] : step] = penalties.inside_sentence
     positions = np.flatnonzero(price >= 0)
     return positions.tolist(), price[positions].tolist()
 

@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.columns import single_spaced, whole_text
 from scorebook.llm.cross_entropy import score_documents
+from scorebook.llm.embeddings import embedding_duplicates
+from scorebook.llm.extraction import extract_main_text
 from scorebook.llm.jaccard import near_duplicate_groups
 from scorebook.llm.licenses import scan_licenses
 from scorebook.llm.mixing import plan_mix, repeating_weights
 from scorebook.llm.packing import pack_sequences
 from scorebook.llm.quality import MEASURES, apply_quality_rules
 from scorebook.llm.substrings import remove_repeated_passages
+from scorebook.llm.urls import Rule, judge_urls, label_by_terms, train_url_model
 from scorebook.operators.joins import broadcast_if_few, lookup
 from scorebook.sources.tables import DataFolder, read_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +46,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it is worth keeping without its source's boilerplate."""
+    """Each document's measures, and whether it is worth keeping without its boilerplate."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "depleted")
 
@@ -50,6 +60,23 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(lookup(documents, broadcast_if_few(marks, labels.count()), "doc_id"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's address, by the standing rules or else the model."""
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(urls, train_url_model(label_by_terms(urls)), URL_RULES).drop("url")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.98."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without anything that surrounds it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to repeated 35-word windows, and a hash of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))

@@ -38,7 +38,7 @@ def store_shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -
 
     ``shared`` has the shingles that another document has too, rarest first. It is left empty where
     they are under ``percent`` of the set, since such a set can match no other. ``typicality`` is
-    the mean logarithm of the shingles' document counts; among near copies the original's is highest.
+    the mean logarithm of the shingles' document counts, highest for the original of near copies.
     """
     rows = documents.select(F.col("doc_id").cast("long"), text_key(), "text")
     chunks = store_word_chunks(rows, lower=True)

@@ -58,9 +58,8 @@ class Vocabulary:
         self._definition = Path(path).read_text("utf-8")
         parsed = json.loads(self._definition)
         self._special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self._ranks = {
-            token: at for token, at in _token_bytes(parsed).items() if at not in self._special.values()
-        }
+        reserved = set(self._special.values())
+        self._ranks = {text: at for text, at in _token_bytes(parsed).items() if at not in reserved}
         self._separator_id = 1 + max(*self._ranks.values(), *self._special.values())
         texts = [""] * self._separator_id
         for token, at in self._ranks.items():
