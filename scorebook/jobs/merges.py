@@ -1,6 +1,7 @@
 """Stored tables that take in new exports and corrections.
 
-Each merge rewrites only the partitions that its rows fall into, and takes effect in one step.
+Each load takes effect in one step, and only once. Loads into the large tables append their own
+rows and leave the stored files as they are.
 """
 
 from functools import reduce
@@ -8,6 +9,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
@@ -15,10 +17,10 @@ from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
 from scorebook.plans.registers import latest_players
-from scorebook.schemas import BALL_BY_BALL, BALL_FEED, DELIVERY_KEY, PLAYER, TEXT, columns_of
+from scorebook.schemas import BALL_BY_BALL, BALL_FEED, DELIVERY_KEY, ID, PLAYER, TEXT, columns_of
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sinks.versioned import VersionedTable, id_block
-from scorebook.workspace import materialize
+from scorebook.workspace import discard, materialize
 
 
 class PlayerRegister:
@@ -37,6 +39,8 @@ class PlayerRegister:
 
     def merge(self, incoming: DataFrame, load: str) -> None:
         """Take each player's last line by ``line_id``. A null never overwrites a stored value."""
+        if self.table.has_applied(load):
+            return
         offered = materialize(latest_entries(incoming, ["player_id"], ["line_id"], self.DETAILS))
         touched = self.table.partitions_of(offered)
         stored = self.table.read(touched)
@@ -60,23 +64,57 @@ class PlayerRegister:
             )
         )
         self.table.replace(merged, load, touched)
+        discard(offered)
 
     def read(self) -> DataFrame:
         """The register."""
         return self.table.read()
 
 
-class DeliveryHistory:
+class KeyedHistory:
+    """A table in which the rows that a load brings for a ``key`` replace all earlier ones of it."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, key: str) -> None:
+        self.key = key
+        stored = columns_of(schema, *schema.names, issue=ID)
+        self.table = VersionedTable(spark, location, stored, id_block(key), self._latest_issues)
+
+    def _latest_issues(self, rows: DataFrame) -> DataFrame:
+        """The first rows have no ``issue``, so the search for later ones skips their files."""
+        latest = where_present(rows, "issue").groupBy(self.key).agg(F.max("issue").alias("latest"))
+        return lookup(rows, latest, self.key).where(F.col("issue").eqNullSafe(F.col("latest")))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from ``rows``, unless it exists."""
+        if not self.table.exists():
+            self.table.seed(rows.withColumn("issue", F.lit(None)), self.key, rows.count())
+
+    def replaced_by(self, incoming: DataFrame) -> DataFrame:
+        """The current rows that have a key of ``incoming``."""
+        keys = incoming.select(self.key).distinct()
+        stored = self.table.read(self.table.partitions_of(keys)).drop("issue")
+        return lookup(stored, keys, self.key, "left_semi")
+
+    def replace_keys(self, incoming: DataFrame, load: str) -> None:
+        """Store ``incoming``, whose keys are filled, as their latest issue."""
+        self.table.append(incoming.withColumn("issue", F.lit(self.table.version())), load)
+        self.table.compact()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read().drop("issue")
+
+
+class DeliveryHistory(KeyedHistory):
     """All deliveries, kept current by exports that add matches or issue them again."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         schema = columns_of(BALL_BY_BALL, *BALL_BY_BALL.names, origin=TEXT)
+        super().__init__(spark, f"{location}/history", schema, "match_id")
         self.location = location
-        self.table = VersionedTable(spark, f"{location}/history", schema, id_block("match_id"))
 
-    def seed(self, balls: DataFrame) -> None:
-        """Start the history from ``balls``, unless it exists."""
-        self.table.seed(balls.withColumn("origin", F.lit("kept")), "match_id", balls.count())
+    def seed(self, rows: DataFrame) -> None:
+        super().seed(rows.withColumn("origin", F.lit("kept")))
 
     def replace_matches(self, incoming: DataFrame, load: str) -> None:
         """Let the incoming rows of each match take the place of its stored ones.
@@ -89,20 +127,16 @@ class DeliveryHistory:
         unplaced = incoming.where(F.col("match_id").isNull())
         overwrite_folder(unplaced, f"{self.location}/set_aside/{load}")
 
-        incoming = where_present(incoming, "match_id")
-        issued = materialize(incoming.select("match_id").distinct())
-        touched = self.table.partitions_of(issued)
-        stored = self.table.read(touched)
-        reissued = lookup(stored.select("match_id").distinct(), issued, "match_id", "left_semi")
-        known = materialize(reissued).withColumn("origin", F.lit("replaced"))
-        arrivals = lookup(incoming, known, "match_id").fillna({"origin": "added"})
-        kept = lookup(stored, issued, "match_id", "left_anti")
-        self.table.replace(kept.unionByName(arrivals.select(*kept.columns)), load, touched)
+        placed = where_present(incoming, "match_id")
+        known = self.replaced_by(placed).select("match_id", F.lit("replaced").alias("origin"))
+        arrivals = lookup(placed, known.distinct(), "match_id").fillna({"origin": "added"})
+        self.replace_keys(arrivals, load)
+        discard(incoming)
 
     def match_summary(self) -> DataFrame:
         """Per stored match: how it got there, its rows and its runs with extras."""
         return (
-            self.table.read()
+            self.read()
             .groupBy("match_id", "origin")
             .agg(F.count("*").alias("row_count"), total(cricket.team_runs()).alias("total_runs"))
         )
@@ -121,7 +155,7 @@ class CorrectedDeliveries:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.columns = [*DELIVERY_KEY, *self.VALUES, *self.MESSAGE_ORDER, "voided"]
         schema = columns_of(BALL_FEED, *self.columns, origin=TEXT)
-        self.table = VersionedTable(spark, location, schema, id_block("match_id"))
+        self.table = VersionedTable(spark, location, schema, id_block("match_id"), self._corrected)
 
     def seed(self, balls: DataFrame) -> None:
         """Start the table from ``balls``, unless it exists."""
@@ -131,16 +165,18 @@ class CorrectedDeliveries:
 
     def merge(self, messages: DataFrame, load: str) -> None:
         """Insert, update or delete each delivery as its highest revision, then event, says."""
-        touched = self.table.partitions_of(messages)
-        stored = self.table.read(touched)
-        original = stored.where(F.col("event_id").isNull())
-        applied = stored.where(F.col("event_id").isNotNull())
+        if not self.table.has_applied(load):
+            changes = self._deciding(messages).withColumn("origin", F.lit("inserted"))
+            self.table.append(changes, load)
+            self.table.compact()
 
-        candidates = messages.select(*self.columns).unionByName(applied.select(*self.columns))
+    def _deciding(self, messages: DataFrame) -> DataFrame:
         carried = [name for name in self.columns if name not in DELIVERY_KEY]
-        deciding = materialize(
-            latest_entries(candidates, DELIVERY_KEY, self.MESSAGE_ORDER, carried)
-        )
+        return latest_entries(messages, DELIVERY_KEY, self.MESSAGE_ORDER, carried)
+
+    def _corrected(self, stored: DataFrame) -> DataFrame:
+        original = stored.where(F.col("event_id").isNull())
+        deciding = self._deciding(where_present(stored, "event_id"))
         decided = deciding.select(*DELIVERY_KEY)
         from_history = stored.where(F.col("origin") != "inserted").select(*DELIVERY_KEY)
         updated = lookup(from_history, decided, DELIVERY_KEY, "left_semi").distinct()
@@ -148,8 +184,7 @@ class CorrectedDeliveries:
             updated.withColumn("origin", F.lit("updated")), DELIVERY_KEY, "left"
         ).fillna({"origin": "inserted"})
 
-        kept = lookup(original, decided, DELIVERY_KEY, "left_anti")
-        self.table.replace(kept.unionByName(changes), load, touched)
+        return lookup(original, decided, DELIVERY_KEY, "left_anti").unionByName(changes)
 
     def read(self) -> DataFrame:
         """The standing deliveries, each ``kept``, ``updated`` or ``inserted`` by the messages."""

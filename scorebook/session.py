@@ -33,6 +33,11 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a few partitions side by side, which takes half as long as sorting wide rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Keep stream state off the heap, and checkpoint only what a batch has changed in it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Per session that was built elsewhere: the tuned steps in progress, and the settings made for them.

@@ -2,8 +2,10 @@
 
 Overwriting partitions in place is not atomic, and a stop half-way through loses rows. So a load
 writes to a new folder, and then one small file names the current folders and the applied loads.
-A run that stops before that leaves the table as it was. Partitions that a load does not touch are
-neither read nor rewritten. There must be one writer at a time.
+A run that stops before that leaves the table as it was. There must be one writer at a time.
+
+Changes are appended and resolved against the older rows on reading, so a load costs what it holds
+however scattered it is. Compaction folds them in later.
 """
 
 import math
@@ -27,6 +29,9 @@ ROWS_PER_BLOCK = 20_000_000
 MOST_BLOCKS = 16_384
 # Up to this many, a file per task and partition costs less than shuffling the rows to avoid it.
 FEW_PARTITIONS = 16
+MOST_PIECES = 24
+# A superseded folder stays for this many more versions, for readers that are still at work on it.
+KEPT_VERSIONS = 100
 _PARTITION = "part"
 
 
@@ -38,15 +43,11 @@ def id_block(id_column: str, blocks: int = 1024, width: int = 1024) -> str:
     return f"pmod({id_column} DIV {width}, {blocks})"
 
 
-def utc_day(timestamp_column: str) -> str:
-    """SQL for a partition number per calendar day, whatever the session's time zone."""
-    return f"floor(unix_seconds({timestamp_column}) / 86400)"
-
-
 class _Piece(NamedTuple):
     partition: int
     folder: str
     load: Load | None
+    compactions: int = 0
 
 
 @dataclass
@@ -63,28 +64,40 @@ class _Version:
     def partition(self) -> Column:
         return F.expr(f"coalesce({self.partition_by}, -1)")
 
-    def drop(self, partitions: Collection[int]) -> None:
-        self.pieces = [piece for piece in self.pieces if piece.partition not in partitions]
-
 
 class VersionedTable:
     """The table at ``location``.
 
     ``partition_by`` is SQL that maps a row to one of a modest number of integers. It applies to a
     new table only: one that exists keeps the partitioning that it was created with.
+
+    ``resolve`` turns stored rows and appended changes into the rows that count. It must leave each
+    row in its partition, and give the same result whether or not some rows were resolved before.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, partition_by: str = "0"
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition_by: str = "0",
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.location = location
         self.schema = schema
         self._partition_by = partition_by
+        self._resolve = resolve
+        # The folders that this object wrote, each with the last version that used it.
+        self._own_folders: dict[str, int] = {}
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current().number
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def has_applied(self, load: Load) -> bool:
         """Whether ``load`` is in the table. Batches come in order, so the last one tells."""
@@ -100,18 +113,10 @@ class VersionedTable:
         """The partitions in which rows that ``load`` wrote are still current."""
         return {piece.partition for piece in self._current().pieces if piece.load == load}
 
-    def read(
-        self, partitions: Collection[int] | None = None, without: Load | None = None
-    ) -> DataFrame:
-        """The current rows: all, or those in some partitions, or ``without`` one load's."""
-        return self._read(
-            lambda piece: (partitions is None or piece.partition in partitions)
-            and (without is None or piece.load != without)
-        )
-
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that ``load`` wrote, for as long as their partitions are not rewritten."""
-        return self._read(lambda piece: piece.load == load)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, or those in some partitions."""
+        pieces = self._current().pieces
+        return self._read([p for p in pieces if partitions is None or p.partition in partitions])
 
     def seed(self, rows: DataFrame, id_column: str, size: int) -> None:
         """Give a new table its first rows, in as many blocks of ids as ``size`` rows call for."""
@@ -131,29 +136,27 @@ class VersionedTable:
         version = self._current()
         if partitions is None:
             partitions = {piece.partition for piece in version.pieces}
-        version.drop(partitions)
+        version.pieces = [piece for piece in version.pieces if piece.partition not in partitions]
         self._write(version, rows, load, gather=len(partitions) > FEW_PARTITIONS)
 
-    def merge(self, rows: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``rows`` touch with ``combine`` of their rows and these.
+    def compact(self, most_pieces: int = MOST_PIECES) -> None:
+        """Resolve a partition's pieces into one where more than so many are equally compacted.
 
-        ``combine`` must leave each row in its partition.
+        Small pieces are thus merged often and large ones seldom: a row is rewritten, and the list
+        of pieces grows, only with the logarithm of the number of loads.
         """
-        rows = rows.select(*self.schema.names)
-        if self.exists():
-            touched = self.partitions_of(rows)
-            self.replace(combine(rows.unionByName(self.read(touched))), load, touched)
-        else:
-            self.append(combine(rows), load)
-
-    def compact(self, most_pieces: int) -> None:
-        """Rewrite as one piece each partition that appends have left in more than that many."""
         version = self._current()
-        pieces = Counter(piece.partition for piece in version.pieces)
-        scattered = {partition for partition, count in pieces.items() if count > most_pieces}
-        if scattered:
-            version.drop(scattered)
-            self._write(version, self.read(scattered), None, gather=True)
+        tiers = Counter((piece.compactions, piece.partition) for piece in version.pieces)
+        if crowded := {tier for tier, count in tiers.items() if count > most_pieces}:
+            lowest, _ = min(crowded)
+            merged = {
+                piece
+                for piece in version.pieces
+                if piece.compactions == lowest and (lowest, piece.partition) in crowded
+            }
+            version.pieces = [piece for piece in version.pieces if piece not in merged]
+            self._write(version, self._read(merged), None, gather=True, compactions=lowest + 1)
+            self.compact(most_pieces)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be deleted while no job uses the table."""
@@ -166,18 +169,22 @@ class VersionedTable:
         commits = f"{self.location}/commits"
         return _Version(**files.read_newest_version(self.spark, commits, new_table))
 
-    def _read(self, is_wanted: Callable[[_Piece], bool]) -> DataFrame:
-        paths = [
-            f"{self.location}/data/{piece.folder}/{_PARTITION}={piece.partition}"
-            for piece in filter(is_wanted, self._current().pieces)
-        ]
+    def _read(self, pieces: Collection[_Piece]) -> DataFrame:
+        paths = [f"{self.location}/data/{p.folder}/{_PARTITION}={p.partition}" for p in pieces]
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
-
-    def _write(self, version: _Version, rows: DataFrame, load: Load | None, gather: bool) -> None:
+        return self._resolve(reader.parquet(*paths)).select(*self.schema.names)
+
+    def _write(
+        self,
+        version: _Version,
+        rows: DataFrame,
+        load: Load | None,
+        gather: bool,
+        compactions: int = 0,
+    ) -> None:
         """Write ``rows`` and commit ``version`` with them added.
 
         Every task writes a file for each partition that it meets. Where there may be many,
@@ -192,10 +199,22 @@ class VersionedTable:
 
         entries = (name.partition("=") for name in files.list_names(self.spark, path))
         written = sorted(int(number) for key, _, number in entries if key == _PARTITION)
-        version.pieces += [_Piece(partition, folder, load) for partition in written]
+        version.pieces += [_Piece(partition, folder, load, compactions) for partition in written]
         if isinstance(load, int):
             version.last_batch = load
         elif load is not None:
             version.named_loads.append(load)
         commits = f"{self.location}/commits"
         files.create_version(self.spark, commits, asdict(version), version.number)
+        self._own_folders[folder] = version.number
+        self._remove_superseded(version)
+
+    def _remove_superseded(self, version: _Version) -> None:
+        """Delete this object's own folders once no recent version uses them."""
+        used = {piece.folder for piece in version.pieces}
+        for folder, last_used in list(self._own_folders.items()):
+            if folder in used:
+                self._own_folders[folder] = version.number
+            elif version.number - last_used > KEPT_VERSIONS:
+                files.remove_own_folder(self.spark, f"{self.location}/data/{folder}")
+                del self._own_folders[folder]

@@ -1,11 +1,31 @@
 """What all streaming jobs share: a location, a checkpoint and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from scorebook.session import tuned
+from scorebook.sinks.versioned import MOST_PIECES, VersionedTable
+from scorebook.workspace import discard, materialize
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with one state store per core, unless the user has chosen a number."""
+    is_unset = spark.conf.get(_PARTITIONS, None) is None
+    if is_unset:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_PARTITIONS)
 
 
 class StreamJob(ABC):
@@ -32,7 +52,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, or without one until all that has arrived is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/checkpoint")
-        with tuned(self.spark):
+        with tuned(self.spark), _state_partitions(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -40,3 +60,46 @@ class StreamJob(ABC):
         with tuned(self.spark):
             self.start(stream).awaitTermination()
         return self.read()
+
+
+class ChangeJob(StreamJob):
+    """A job in which a batch costs what it holds, however much has gone before.
+
+    What must be remembered lies in Spark's keyed state, without a watermark, so nothing is ever too
+    late. A batch's changes are appended to the ``result``, which resolves them when it is read and
+    compacts them once there are more than ``most_pieces``. The table records the last batch that
+    it took in, so a batch that is replayed after a stop is never applied twice.
+    """
+
+    output_mode = "append"
+    most_pieces = MOST_PIECES
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
+        super().__init__(spark, location)
+        self.result = VersionedTable(spark, f"{location}/result", schema, resolve=self.resolve)
+
+    @abstractmethod
+    def news(self, stream: DataFrame) -> DataFrame:
+        """The stateful part: what is new in each batch."""
+
+    def changes(self, news: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch's news add to the result."""
+        return news
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """The rows that count, among the changes of several batches."""
+        return changes
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.news(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+
+    def read(self) -> DataFrame:
+        return self.result.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state only when a batch is read in full, so a replayed one is read too.
+        news = materialize(batch)
+        if not self.result.has_applied(batch_id):
+            self.result.append(self.changes(news, batch_id), batch_id)
+        discard(news)
+        self.result.compact(self.most_pieces)

@@ -7,20 +7,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from scorebook.functions.numbers import total
 from scorebook.operators.ranking import leading_rows_per_group
 from scorebook.operators.rows import where_present
+from scorebook.operators.totals import sum_by
 from scorebook.plans.registers import with_player_name
 from scorebook.plans.transforms import legal_deliveries
 from scorebook.schemas import ID, INT, TEXT, schema_of
 from scorebook.sinks.versioned import VersionedTable
 from scorebook.streaming.job import StreamJob
+from scorebook.workspace import discard, materialize
 
+_TOTALS = schema_of(season=INT, player_id=ID, total_runs=ID)
 _BOARD = schema_of(season=INT, position=INT, player_id=ID, player_name=TEXT, total_runs=ID)
 
 
+def _added_up(runs: DataFrame) -> DataFrame:
+    return sum_by(runs, ["season", "player_id"], ["total_runs"])
+
+
 class SeasonRunLeaders(StreamJob):
     """Each season's first ``places`` batters by runs, the smaller id first on ties.
 
-    Spark's state holds one total per season and player, however many deliveries pass. Every batch
-    ranks all totals, because a correction of -1 can let in a player whom the batch never named.
+    A batch appends its runs per season and player, and ranks only the seasons that it touches. It
+    ranks those whole, because a correction of -1 can let in a player whom the batch never named.
     """
 
     source = "ball_by_ball"
@@ -31,20 +38,28 @@ class SeasonRunLeaders(StreamJob):
         super().__init__(spark, location)
         self.players = players
         self.places = places
-        self.board = VersionedTable(spark, f"{location}/board", _BOARD)
+        self.totals = VersionedTable(spark, f"{location}/totals", _TOTALS, "season", _added_up)
+        self.board = VersionedTable(spark, f"{location}/result", _BOARD, "season")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = (
-            where_present(legal_deliveries(stream), "season", "striker")
-            .groupBy("season", F.col("striker").alias("player_id"))
-            .agg(total("runs_scored").alias("total_runs"))
-        )
-        return totals.writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, totals: DataFrame, batch_id: int) -> None:
-        order = [F.desc("total_runs"), "player_id"]
-        leaders = leading_rows_per_group(totals, ["season"], order, self.places)
-        self.board.replace(with_player_name(leaders, self.players), batch_id)
+        deliveries = where_present(legal_deliveries(stream), "season", "striker")
+        runs = deliveries.select("season", F.col("striker").alias("player_id"), "runs_scored")
+        return runs.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, runs: DataFrame, batch_id: int) -> None:
+        if not self.totals.has_applied(batch_id):
+            sums = runs.groupBy("season", "player_id").agg(total("runs_scored").alias("total_runs"))
+            self.totals.append(sums, batch_id)
+        if not self.board.has_applied(batch_id):
+            seasons = self.totals.partitions_written_by(batch_id)
+            order = [F.desc("total_runs"), "player_id"]
+            leaders = materialize(
+                leading_rows_per_group(self.totals.read(seasons), ["season"], order, self.places)
+            )
+            players = self.players.join(leaders, "player_id", "left_semi")
+            self.board.replace(with_player_name(leaders, players), batch_id, seasons)
+            discard(leaders)
+        self.totals.compact()
 
     def read(self) -> DataFrame:
         return self.board.read()

@@ -1,65 +1,12 @@
-"""Jobs that must see each scorer's message exactly once, however late its copies come."""
+"""What the jobs on the scorers' feed need to know about a message."""
 
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
-
-from scorebook.sinks.versioned import VersionedTable, utc_day
-from scorebook.streaming.job import StreamJob
-
-
-class MessageJob(StreamJob):
-    """Logs the messages that it has not seen before, then folds those into its result table.
-
-    The log is partitioned by the day of the column ``clock``. Copies are equal in every column,
-    so only the days that a batch holds are searched for them. Both tables record the last batch
-    that they took in; after a stop, a replayed batch is completed and never applied twice.
-    A partition is compacted once batches have appended more than ``most_pieces`` to it.
-    """
-
-    clock = "event_time"
-    most_pieces = 24
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, partition_by: str
-    ) -> None:
-        super().__init__(spark, location)
-        self.result = VersionedTable(spark, f"{location}/result", schema, partition_by)
-
-    @abstractmethod
-    def relevant(self, messages: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs, with ``event_id`` and the clock among them."""
-
-    @abstractmethod
-    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
-        """Commit the effect of the batch's ``fresh`` messages, which are already in ``log``."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.relevant(stream).writeStream.foreachBatch(self._apply)
-
-    def read(self) -> DataFrame:
-        return self.result.read()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = VersionedTable(self.spark, f"{self.location}/log", batch.schema, utc_day(self.clock))
-        if not log.has_applied(batch_id):
-            log.append(_unseen(batch, log), batch_id)
-        if not self.result.has_applied(batch_id):
-            self.update(log.read_load(batch_id), log, batch_id)
-        for table in (log, self.result):
-            table.compact(self.most_pieces)
 
 
-def _unseen(batch: DataFrame, log: VersionedTable) -> DataFrame:
-    """Each message that the log lacks, once. The log is probed with the batch, the smaller side."""
-    if not log.exists():
-        return batch.distinct()
-    logged = log.read(log.partitions_of(batch)).select("event_id")
-    copies = logged.join(batch, "event_id", "left_semi")
-    return batch.distinct().join(copies, "event_id", "left_anti")
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late its copies come. The state holds only ids."""
+    return messages.dropDuplicates(["event_id"])
 
 
 def is_first_entry() -> Column:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
-from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
 from scorebook.operators.totals import sum_by
 from scorebook.plans.registers import with_player_name
 from scorebook.schemas import DELIVERY_KEY, FLAG, ID, INSTANT, INT, TEXT, schema_of
-from scorebook.sinks.versioned import VersionedTable, id_block, utc_day
-from scorebook.streaming.messages import MessageJob, is_first_entry
+from scorebook.streaming.job import ChangeJob
+from scorebook.streaming.messages import first_copies, is_first_entry
 
 
 def _micros(span: timedelta) -> int:
@@ -30,14 +29,13 @@ def _slot(time: str, span: timedelta) -> Column:
     return micros - F.pmod(micros, F.lit(_micros(span)))
 
 
-class HighImpactAlerts(MessageJob):
+class HighImpactAlerts(ChangeJob):
     """One alert, with the players' names, per message that reports a legal high-impact ball.
 
     A correction raises an alert of its own and withdraws none. The register is cut down to the
     batch's players before it is shuffled, so that a small batch stays cheap.
     """
 
-    clock = "received_at"
     SCHEMA = schema_of(
         event_id=ID,
         match_id=ID,
@@ -50,23 +48,22 @@ class HighImpactAlerts(MessageJob):
     )
 
     def __init__(self, spark: SparkSession, location: str, players: DataFrame) -> None:
-        super().__init__(spark, location, self.SCHEMA, id_block("match_id"))
+        super().__init__(spark, location, self.SCHEMA)
         self.players = players
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
+    def news(self, stream: DataFrame) -> DataFrame:
         reason = F.when(F.col("bowler_wicket"), "wicket").otherwise("runs").alias("reason")
-        notable = messages.where(~F.col("voided") & cricket.is_legal() & cricket.is_high_impact())
-        return notable.select("event_id", "received_at", *DELIVERY_KEY, "striker", "bowler", reason)
+        notable = stream.where(~F.col("voided") & cricket.is_legal() & cricket.is_high_impact())
+        return first_copies(notable.select("event_id", *DELIVERY_KEY, "striker", "bowler", reason))
 
-    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
-        involved = fresh.select(F.explode(F.array("striker", "bowler")).alias("player_id"))
+    def changes(self, news: DataFrame, batch_id: int) -> DataFrame:
+        involved = news.select(F.explode(F.array("striker", "bowler")).alias("player_id"))
         players = self.players.join(involved.distinct(), "player_id", "left_semi")
-        alerts = with_player_name(fresh, players, "striker", "striker_name")
-        alerts = with_player_name(alerts, players, "bowler", "bowler_name")
-        self.result.append(alerts, batch_id)
+        alerts = with_player_name(news, players, "striker", "striker_name")
+        return with_player_name(alerts, players, "bowler", "bowler_name")
 
 
-class ScoringWindows(MessageJob):
+class ScoringWindows(ChangeJob):
     """Messages, runs and wickets per match in sliding windows of the scorer's clock.
 
     A message that took longer than ``late_after`` to arrive counts only in ``late_messages``.
@@ -84,12 +81,12 @@ class ScoringWindows(MessageJob):
         slide: str = "5 minutes",
         late_after: timedelta = timedelta(minutes=10),
     ) -> None:
-        super().__init__(spark, location, self.SCHEMA, utc_day("window_start"))
+        super().__init__(spark, location, self.SCHEMA)
         self.length, self.slide, self.late_after = length, slide, late_after
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
+    def news(self, stream: DataFrame) -> DataFrame:
         is_late = _elapsed("event_time", "received_at") > _micros(self.late_after)
-        return messages.where(is_first_entry()).select(
+        entries = stream.where(is_first_entry()).select(
             "event_id",
             "event_time",
             "match_id",
@@ -97,11 +94,12 @@ class ScoringWindows(MessageJob):
             cricket.is_dismissal().alias("is_wicket"),
             is_late.alias("is_late"),
         )
+        return first_copies(entries)
 
-    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
+    def changes(self, news: DataFrame, batch_id: int) -> DataFrame:
         on_time = ~F.col("is_late")
-        increments = (
-            fresh.withColumn("window", F.window("event_time", self.length, self.slide))
+        return (
+            news.withColumn("window", F.window("event_time", self.length, self.slide))
             .groupBy("match_id", F.col("window.start").alias("window_start"))
             .agg(
                 F.count_if(on_time).alias("messages"),
@@ -110,15 +108,16 @@ class ScoringWindows(MessageJob):
                 F.count_if("is_late").alias("late_messages"),
             )
         )
-        keys, measures = self.SCHEMA.names[:2], self.SCHEMA.names[2:]
-        self.result.merge(increments, batch_id, lambda rows: sum_by(rows, keys, measures))
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        return sum_by(changes, self.SCHEMA.names[:2], self.SCHEMA.names[2:])
 
 
-class PlaySessions(MessageJob):
+class PlaySessions(ChangeJob):
     """Each match's stretches of unbroken play; a silence longer than ``gap`` ends one.
 
     Messages within one slot of the gap's length always belong together, so they are added up per
-    slot and then merged with the stored sessions. A late message can thereby join two into one.
+    slot, joined up within each day and then across the match. A late message can join two into one.
     """
 
     SCHEMA = schema_of(
@@ -128,31 +127,34 @@ class PlaySessions(MessageJob):
     def __init__(
         self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=5)
     ) -> None:
-        super().__init__(spark, location, self.SCHEMA, id_block("match_id"))
+        super().__init__(spark, location, self.SCHEMA)
         self.gap = gap
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
-        return messages.where(is_first_entry()).select(
-            "event_id", "event_time", "match_id", cricket.team_runs().alias("runs")
-        )
+    def news(self, stream: DataFrame) -> DataFrame:
+        runs = cricket.team_runs().alias("runs")
+        entries = stream.where(is_first_entry()).select("event_id", "event_time", "match_id", runs)
+        return first_copies(entries)
 
-    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
-        stretches = fresh.groupBy("match_id", _slot("event_time", self.gap)).agg(
+    def changes(self, news: DataFrame, batch_id: int) -> DataFrame:
+        stretches = news.groupBy("match_id", _slot("event_time", self.gap)).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("messages"),
             total("runs").alias("runs"),
         )
-        self.result.merge(stretches, batch_id, self._join_up)
+        day = _slot("session_start", timedelta(days=1))
+        return self._join_up(stretches.withColumn("day", day), "match_id", "day")
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        return self._join_up(changes, "match_id")
 
-    def _join_up(self, stretches: DataFrame) -> DataFrame:
-        order = ["session_start", "session_end"]
-        earlier = Window.partitionBy("match_id").orderBy(*order)
+    def _join_up(self, stretches: DataFrame, *keys: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("session_start", "session_end")
         played_until = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         return (
             stretches.withColumn("silence", _elapsed(played_until, "session_start"))
             .withColumn("breaks", F.count_if(F.col("silence") > _micros(self.gap)).over(earlier))
-            .groupBy("match_id", "breaks")
+            .groupBy(*keys, "breaks")
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
@@ -162,7 +164,7 @@ class PlaySessions(MessageJob):
         )
 
 
-class CorrectionPairs(MessageJob):
+class CorrectionPairs(ChangeJob):
     """Each correction with the first entries of its delivery that it follows within ``within``.
 
     Either may arrive first. A pair is written by the batch that brings its later arrival.
@@ -175,38 +177,29 @@ class CorrectionPairs(MessageJob):
     def __init__(
         self, spark: SparkSession, location: str, within: timedelta = timedelta(minutes=30)
     ) -> None:
-        super().__init__(spark, location, self.SCHEMA, id_block("match_id"))
+        super().__init__(spark, location, self.SCHEMA)
         self.within = within
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
+    def news(self, stream: DataFrame) -> DataFrame:
+        """Join on the time slot too, so a much-corrected delivery meets only its own half hour."""
         runs = F.when(F.col("voided"), 0).otherwise(cricket.team_runs()).alias("runs")
-        return where_present(messages, "event_time").select(
+        timed = where_present(stream, "event_time").select(
             "event_id", "event_time", *DELIVERY_KEY, "revision", "voided", runs
         )
-
-    def update(self, fresh: DataFrame, log: VersionedTable, batch_id: int) -> None:
-        reach = range(-self.within.days - 1, self.within.days + 2)
-        days = {day + offset for day in log.partitions_written_by(batch_id) for offset in reach}
-        earlier = log.read(days, without=batch_id)
-        pairs = self._pairs(fresh, fresh.union(earlier)).union(self._pairs(earlier, fresh))
-        self.result.append(pairs, batch_id)
-
-    def _pairs(self, originals: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Join on the time slot too, so a much-corrected delivery meets only its own half hour."""
         slot = _slot("event_time", self.within)
-        originals = originals.where(F.col("revision") == 0).select(
+        originals = first_copies(timed.where(F.col("revision") == 0)).select(
             *DELIVERY_KEY,
             slot.alias("slot"),
             F.col("event_id").alias("original_id"),
             F.col("event_time").alias("entered"),
             F.col("runs").alias("original_runs"),
         )
-        corrections = corrections.where(F.col("revision") > 0).withColumn(
+        corrections = first_copies(timed.where(F.col("revision") > 0)).withColumn(
             "slot", F.explode(F.array(slot, slot - _micros(self.within)))
         )
         delay = _elapsed("entered", "event_time")
         return (
-            lookup(originals, corrections, [*DELIVERY_KEY, "slot"], "inner")
+            originals.join(corrections, [*DELIVERY_KEY, "slot"])
             .where(delay.between(0, _micros(self.within)))
             .select(
                 "original_id",

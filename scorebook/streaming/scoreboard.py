@@ -1,116 +1,110 @@
 """The live state of every match, through corrections and withdrawals."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType, StructType
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
 from scorebook.models.innings import chase_states, open_chases, predict_chases, train_chase_model
 from scorebook.operators.entries import latest_entries
-from scorebook.plans.innings import progress_measures
-from scorebook.schemas import BALL_FEED, DELIVERY_KEY, ID, INNINGS_KEY, INT, OVER_KEY, columns_of
+from scorebook.operators.totals import sum_by
+from scorebook.schemas import BALL_FEED, ID, INNINGS_KEY, OVER_KEY, columns_of
 from scorebook.sinks import files
-from scorebook.sinks.versioned import VersionedTable, id_block
-from scorebook.streaming.job import StreamJob
-
-_MESSAGE_ORDER = ["revision", "event_id"]
-_VALUES = [*_MESSAGE_ORDER, "voided", "runs_scored", "extra_runs", "wides", "noballs", "player_out"]
-
+from scorebook.sinks.folders import overwrite_folder
+from scorebook.sources.tables import read_folder
+from scorebook.streaming.job import ChangeJob
 
-def _deciding(messages: DataFrame) -> DataFrame:
-    return latest_entries(messages, DELIVERY_KEY, _MESSAGE_ORDER, _VALUES)
+# The balls of an over that share one row of state; nearly all overs fit into one such stretch.
+_STRETCH_BALLS = 12
+_STRETCH_KEY = [*OVER_KEY, "stretch"]
+_MEASURES = ["deliveries", "runs", "wickets", "legal_balls"]
+_STRETCHES = columns_of(
+    BALL_FEED, *OVER_KEY, **dict.fromkeys(["stretch", *_MEASURES, "batch_id"], ID)
+)
 
 
-class MatchStateJob(StreamJob):
-    """Keeps each delivery's deciding message, and sums up anew the matches near those of a batch.
+class MatchStateJob(ChangeJob):
+    """Keeps each delivery's deciding message, and stores anew the overs that a batch changes.
 
-    The highest revision decides, then the highest event. Taking a maximum again changes nothing,
-    so copies, late messages and replayed batches need no further care.
+    The highest revision decides, then the highest event. That is a maximum, so copies and late
+    messages need no further care, and every task reduces a busy match before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        super().__init__(spark, location)
-        deciding, block = columns_of(BALL_FEED, *DELIVERY_KEY, *_VALUES), id_block("match_id")
-        self.deliveries = VersionedTable(spark, f"{location}/deliveries", deciding, block)
-        self.scores = VersionedTable(spark, f"{location}/scores", schema, block)
+    output_mode = "update"
 
-    @abstractmethod
-    def summarise(self, standing: DataFrame) -> DataFrame:
-        """The result rows of some matches, from all of their ``standing`` deliveries."""
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location, _STRETCHES)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*DELIVERY_KEY, *_VALUES).writeStream.foreachBatch(self._apply)
+    def news(self, stream: DataFrame) -> DataFrame:
+        values = [F.lit(1), cricket.team_runs(), cricket.is_dismissal(), cricket.is_legal()]
+        standing = (
+            F.when(~F.col("voided"), value.cast("long")).alias(name)
+            for name, value in zip(_MEASURES, values)
+        )
+        messages = stream.select(
+            *OVER_KEY,
+            F.floor(F.col("ball_id") / _STRETCH_BALLS).alias("stretch"),
+            F.pmod("ball_id", F.lit(_STRETCH_BALLS)).alias("place"),
+            F.struct("revision", "event_id", *standing).alias("message"),
+        )
+        deciding = (
+            F.max(F.when(F.col("place") == place, F.col("message")))
+            for place in range(_STRETCH_BALLS)
+        )
+        return messages.groupBy(*_STRETCH_KEY).agg(F.array(*deciding).alias("balls"))
 
-    def read(self) -> DataFrame:
-        return self.scores.read()
+    def changes(self, news: DataFrame, batch_id: int) -> DataFrame:
+        balls = news.select(*_STRETCH_KEY, F.inline(F.array_compact("balls")))
+        return sum_by(balls, _STRETCH_KEY, _MEASURES).withColumn("batch_id", F.lit(batch_id))
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        return latest_entries(changes, _STRETCH_KEY, ["batch_id"], [*_MEASURES, "batch_id"])
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        if not self.deliveries.has_applied(batch_id):
-            self.deliveries.merge(messages, batch_id, _deciding)
-        touched = self.deliveries.partitions_written_by(batch_id)
-        standing = self.deliveries.read(touched).where(~F.col("voided"))
-        self.scores.replace(self.summarise(standing), batch_id, touched)
+    def overs(self) -> DataFrame:
+        """The ``runs``, ``wickets`` and ``legal_balls`` of every over with a standing delivery."""
+        standing = self.result.read().where(F.col("deliveries") > 0)
+        return standing.groupBy(*OVER_KEY).agg(*(total(name).alias(name) for name in _MEASURES))
 
 
 class LiveScoreboard(MatchStateJob):
     """The score, the wickets and the balls bowled of each innings."""
 
-    SCHEMA = columns_of(
-        BALL_FEED, *INNINGS_KEY, score=ID, wickets=ID, legal_balls=ID, last_over=INT
-    )
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, self.SCHEMA)
-
-    def summarise(self, standing: DataFrame) -> DataFrame:
-        last_over = F.max("over_id").alias("last_over")
-        innings = standing.groupBy(*INNINGS_KEY).agg(*progress_measures(), last_over)
-        return innings.withColumnRenamed("runs", "score")
+    def read(self) -> DataFrame:
+        innings = self.overs().groupBy(*INNINGS_KEY)
+        return innings.agg(
+            total("runs").alias("score"),
+            total("wickets").alias("wickets"),
+            total("legal_balls").alias("legal_balls"),
+            F.max("over_id").alias("last_over"),
+        )
 
 
 class LiveChaseOdds(MatchStateJob):
-    """The chasing side's chance after each over, by the newest chase model in ``model_dir``.
+    """The chasing side's chance after each over, by a model learned from the history.
 
     An over is listed once it has six legal balls or play has moved on. A correction to any ball,
-    also in the first innings, revises the odds of the whole chase.
+    also in the first innings, revises the odds of the whole chase. The feed also corrects single
+    balls of matches that the history holds; those are finished, and get no odds.
     """
 
-    SCHEMA = columns_of(
-        BALL_FEED,
-        "match_id",
-        "over_id",
-        runs_needed=ID,
-        wickets_down=ID,
-        win_probability=DoubleType(),
-    )
-
-    def __init__(self, spark: SparkSession, location: str, model_dir: str) -> None:
-        super().__init__(spark, location, self.SCHEMA)
-        self.model_dir = model_dir
-
     @classmethod
     def trained_on(cls, balls: DataFrame, location: str) -> "LiveChaseOdds":
         """The job with a model of its own, which its first run learns from the history."""
         spark, model_dir = balls.sparkSession, f"{location}/model"
+        overwrite_folder(balls.select("match_id").distinct(), f"{location}/finished")
         if not files.newest_version(spark, model_dir):
             train_chase_model(chase_states(balls), model_dir)
-        return cls(spark, location, model_dir)
+        return cls(spark, location)
 
-    def summarise(self, standing: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        finished = read_folder(self.spark, f"{self.location}/finished")
+        overs = self.overs().join(finished, "match_id", "left_anti")
         targets = (
-            standing.where(F.col("innings_no") == 1)
+            overs.where(F.col("innings_no") == 1)
             .groupBy("match_id")
-            .agg((total(cricket.team_runs()) + 1).alias("target"), F.lit(1).alias("copies"))
+            .agg((total("runs") + 1).alias("target"), F.lit(1).alias("copies"))
         )
         moved_on = F.col("over_id") < F.max("over_id").over(Window.partitionBy(*INNINGS_KEY))
-        finished = (
-            standing.groupBy(*OVER_KEY)
-            .agg(*progress_measures())
-            .withColumn("is_over", moved_on | (F.col("legal_balls") >= cricket.BALLS_PER_OVER))
-            .where("is_over")
-        )
-        return predict_chases(open_chases(finished, targets), self.model_dir)
+        is_over = moved_on | (F.col("legal_balls") >= cricket.BALLS_PER_OVER)
+        states = open_chases(overs.withColumn("is_over", is_over).where("is_over"), targets)
+        return predict_chases(states, f"{self.location}/model").drop("copies")

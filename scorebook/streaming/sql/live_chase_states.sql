@@ -1,4 +1,6 @@
-WITH standing AS (SELECT * FROM ({{deciding_messages}}) WHERE NOT voided),
+WITH standing AS (
+    SELECT * FROM ({{deciding_messages}}) ANTI JOIN ball_by_ball USING (match_id) WHERE NOT voided
+),
 targets AS (SELECT match_id, sum(team_runs) + 1 AS target FROM standing WHERE innings_no = 1 GROUP BY ALL),
 states AS (
     SELECT DISTINCT match_id, over_id, sum(team_runs) OVER w AS score,

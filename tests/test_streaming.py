@@ -10,8 +10,8 @@ from scorebook.sinks import files
 from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
 from scorebook.streaming.ingest import DeliveryIngest, file_summary
+from scorebook.streaming.job import ChangeJob
 from scorebook.streaming.leaders import SeasonRunLeaders
-from scorebook.streaming.messages import MessageJob
 from scorebook.streaming.monitors import (
     CorrectionPairs,
     HighImpactAlerts,
@@ -21,7 +21,7 @@ from scorebook.streaming.monitors import (
 from scorebook.streaming.queries import stream_chase_odds
 from scorebook.streaming.scoreboard import LiveChaseOdds, LiveScoreboard
 from tests.support.compare import assert_matches_sql, rows_of, sql_frame
-from tests.support.datasets import arrow_table, ball, read_rows
+from tests.support.datasets import arrow_table, ball, frame, read_rows
 
 JOBS = {
     "stream_csv_ingest": DeliveryIngest,
@@ -49,6 +49,11 @@ class Inbox:
         return self.data.stream(self.table, files_per_batch=1)
 
 
+def new_job(name, data, folder):
+    arguments = [data.players] if JOBS[name] in (HighImpactAlerts, SeasonRunLeaders) else []
+    return JOBS[name](data.spark, str(folder / "job"), *arguments)
+
+
 def message(event_id, seconds, **values):
     time = MIDNIGHT + timedelta(seconds=seconds)
     stamps = {"event_id": event_id, "event_time": time, "received_at": time}
@@ -57,14 +62,12 @@ def message(event_id, seconds, **values):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(MessageJob, "most_pieces", 1)
-    job_class, table = JOBS[name], JOBS[name].source
-    needs_names = job_class in (HighImpactAlerts, SeasonRunLeaders)
-    arguments = [DataFolder(spark, odd_dir).players] if needs_names else []
+    monkeypatch.setattr(ChangeJob, "most_pieces", 1)
+    table = JOBS[name].source
     rows, inbox = read_rows(odd_dir, table), Inbox(spark, tmp_path, table)
 
     def run(stream):
-        return job_class(spark, str(tmp_path / "job"), *arguments).catch_up(stream)
+        return new_job(name, DataFolder(spark, odd_dir), tmp_path).catch_up(stream)
 
     inbox.receive(rows[2::3])
     run(inbox.receive(rows[0::3]))
@@ -73,32 +76,50 @@ def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_dir, tmp_path, m
     for record in (tmp_path / "job/checkpoint/commits").glob("*1*"):
         record.unlink()
     result = run(inbox.receive(rows[1::3]))
-    if job_class is DeliveryIngest:
+    if JOBS[name] is DeliveryIngest:
         result = file_summary(result)
     assert_matches_sql(result, sql_statement(name), odd_dir)
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_live_scoreboard", "stream_scoring_windows", "stream_correction_pairs"]
+    "name",
+    [
+        "stream_live_scoreboard",
+        "stream_scoring_windows",
+        "stream_correction_pairs",
+        "stream_season_run_leaders",
+    ],
 )
-def test_a_stop_between_a_batchs_two_tables(spark, odd_dir, tmp_path, monkeypatch, name):
-    job = JOBS[name](spark, str(tmp_path / "job"))
-    rows, inbox = read_rows(odd_dir, "ball_feed"), Inbox(spark, tmp_path, "ball_feed")
+def test_a_stop_between_state_and_result(spark, odd_dir, tmp_path, monkeypatch, name):
+    job = new_job(name, DataFolder(spark, odd_dir), tmp_path)
+    rows, inbox = read_rows(odd_dir, job.source), Inbox(spark, tmp_path, job.source)
     job.catch_up(inbox.receive(rows[::2]))
     create_version = files.create_version
 
-    def only_the_first_table(session, folder, *arguments):
-        if "/result/" in folder or "/scores/" in folder:
+    def all_but_the_result(session, folder, *arguments):
+        if "/result/" in folder:
             raise InterruptedError
         create_version(session, folder, *arguments)
 
     stream = inbox.receive(rows[1::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "create_version", only_the_first_table)
+        patch.setattr(files, "create_version", all_but_the_result)
         job.catch_up(stream)
     assert_matches_sql(job.catch_up(stream), sql_statement(name), odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job_class, written", [(LiveScoreboard, 1), (ScoringWindows, 2), (PlaySessions, 1)]
+)
+def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path, job_class, written):
+    job, inbox = job_class(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "ball_feed")
+    job.catch_up(inbox.receive([message(n, 0, match_id=n) for n in range(500)]))
+    before = set(job.result.read().inputFiles())
+    job.catch_up(inbox.receive([message(900, 1, ball_id=2)]))
+    after = set(job.result.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == written
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     job, inbox = PlaySessions(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "ball_feed")
     apart = [message(1, -300), message(2, 300), message(3, 600.001)]
@@ -137,6 +158,19 @@ def test_live_odds_cover_every_finished_over_in_any_arrival_order(spark, odd_dir
     assert files.newest_version(spark, f"{location}/model") == 1
 
 
+def test_corrections_to_a_finished_match_give_no_odds(spark, tmp_path):
+    history = frame(spark, "ball_by_ball", [ball(match_id=1)])
+    balls = [dict(runs_scored=4), dict(innings_no=2), dict(innings_no=2, over_id=2)]
+    feed = [
+        message(10 * match + number, number, match_id=match, **values)
+        for match in (1, 2)
+        for number, values in enumerate(balls)
+    ]
+    job = LiveChaseOdds.trained_on(history, str(tmp_path / "job"))
+    odds = job.catch_up(Inbox(spark, tmp_path, "ball_feed").receive(feed))
+    assert rows_of(odds, "match_id", "over_id", "runs_needed") == [(2, 1, 5)]
+
+
 def test_live_odds_foretell_the_results(spark, medium_dir):
     results = sql_frame(
         f"""SELECT match_id,
