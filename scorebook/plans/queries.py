@@ -270,7 +270,8 @@ def captain_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extras_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extras that each bowling side gave away in each season."""
-    return teams.extras_by_team(DataFolder(spark, data_dir).balls)
+    data = DataFolder(spark, data_dir)
+    return teams.extras_by_team(data.balls, data.matches, data.teams)
 
 
 def venue_par_score(spark: SparkSession, data_dir: str) -> DataFrame:

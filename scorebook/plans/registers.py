@@ -1,9 +1,11 @@
 """The current state of the registers: of a key's entries, the highest surrogate key counts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.text import clean_text
+from scorebook.functions.text import clean_text, folded
 from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
@@ -50,6 +52,35 @@ def with_player_name(
     return lookup(rows, player_names(players).toDF(id_column, name_as), id_column, how)
 
 
+def team_aliases(teams: DataFrame) -> DataFrame:
+    """The ``team_id`` and ``team_name`` of each ``alias``: an id in digits or a folded spelling."""
+    alias = F.explode(F.array(F.col("team_id").cast("string"), folded("team_name")))
+    entries = where_present(teams, "team_name").withColumn("alias", alias)
+    return latest_entries(entries, ["alias"], ["team_sk"], ["team_id", "team_name"])
+
+
+def with_team_names(
+    rows: DataFrame, matches: DataFrame, teams: DataFrame, columns: Mapping[str, str]
+) -> DataFrame:
+    """For each of the ``columns`` that spells a team, add its name under the name mapped to.
+
+    A team that was renamed gets the name under which it played the row's match. If the match does
+    not list it, a spelling gets its registered form and an id the latest name. Unknown teams stay.
+    """
+    aliases = team_aliases(teams)
+    sides = both_sides(latest_matches(matches, "team1", "team2"))
+    played_as = (
+        lookup(sides.withColumn("alias", folded("team")), aliases, "alias", "inner")
+        .groupBy("match_id", "team_id")
+        .agg(F.min("team_name").alias("played_as"))
+    )
+    for spelling, name_as in columns.items():
+        known = lookup(rows.withColumn("alias", folded(spelling)), aliases, "alias")
+        name = F.coalesce("played_as", "team_name", spelling).alias(name_as)
+        rows = lookup(known, played_as, ["match_id", "team_id"]).select(*rows.columns, name)
+    return rows
+
+
 def both_sides(matches: DataFrame) -> DataFrame:
     """Each match twice, once as each of its teams sees it, with ``team`` and ``opponent``."""
     sides = F.array(

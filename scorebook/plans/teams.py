@@ -10,12 +10,14 @@ from scorebook.operators.joins import lookup
 from scorebook.operators.ranking import with_rank
 from scorebook.operators.rows import where_present
 from scorebook.operators.sequences import unbroken_runs, with_previous
+from scorebook.operators.totals import sum_by
 from scorebook.plans.registers import (
     MATCH_ORDER,
     both_sides,
     latest_appearances,
     latest_matches,
     with_match_date,
+    with_team_names,
 )
 from scorebook.workspace import materialize
 
@@ -168,16 +170,30 @@ def captain_records(sheets: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def extras_by_team(balls: DataFrame) -> DataFrame:
-    """The extras that each bowling side gave away per season, which no standing report shows."""
-    extras, legal_balls = total("extra_runs"), F.count_if(cricket.is_legal())
-    return (
+def extras_by_team(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """The extras that each bowling side gave away per season, which no standing report shows.
+
+    A side counts under the name that it played the match by, also where the rows give its id.
+    """
+    counts = ["legal_balls", *cricket.EXTRA_KINDS]
+    innings = (
         where_present(balls, "season", "team_bowling")
-        .groupBy("season", folded("team_bowling").alias("team"))
+        .groupBy("season", "match_id", "team_bowling")
         .agg(
-            legal_balls.alias("legal_balls"),
+            F.count_if(cricket.is_legal()).alias("legal_balls"),
             *(total(kind).alias(kind) for kind in cricket.EXTRA_KINDS),
-            ratio(extras, legal_balls, cricket.BALLS_PER_OVER).alias("extras_per_over"),
-            ratio(extras, total(cricket.team_runs())).alias("share_of_runs"),
+            total("extra_runs").alias("extras"),
+            total(cricket.team_runs()).alias("runs"),
         )
     )
+    named = with_team_names(innings, matches, teams, {"team_bowling": "team"})
+    seasons = sum_by(
+        named.withColumn("team", folded("team")), ["season", "team"], [*counts, "extras", "runs"]
+    )
+    return seasons.select(
+        "season",
+        "team",
+        *counts,
+        ratio("extras", "legal_balls", cricket.BALLS_PER_OVER).alias("extras_per_over"),
+        ratio("extras", "runs").alias("share_of_runs"),
+    )

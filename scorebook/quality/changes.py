@@ -1,16 +1,20 @@
 """What a later entry changed in a register, and what an export would change in the history."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
+from scorebook.functions.text import folded
+from scorebook.operators.entries import count_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import stack, where_present
-from scorebook.schemas import DELIVERY_KEY
+from scorebook.operators.sequences import with_previous
+from scorebook.quality.repairs import dismissal_kind, implied_flags
+from scorebook.schemas import BALL_BY_BALL, DATE, DELIVERY_KEY, TEXT
 from scorebook.session import run_concurrently
 from scorebook.workspace import materialize
 
@@ -22,33 +26,30 @@ REGISTER_KEYS = {
     "team": (["team_id"], "team_sk"),
 }
 
-# A delivery counts as changed if one of these is; flags and dates differ by export format alone.
-SCORING_COLUMNS = ["striker", "bowler", "runs_scored", "extra_runs", "player_out"]
+_VALUES = [field for field in BALL_BY_BALL if field.name not in DELIVERY_KEY]
+_DATES = [field.name for field in _VALUES if field.dataType == DATE]
 
 
 def revised_values(rows: DataFrame, keys: Sequence[str], surrogate: str) -> DataFrame:
-    """One row per superseded entry and column in which the key's latest entry differs.
+    """One row per entry and column in which the key's next entry differs.
 
-    Repeated keys are found on the key columns alone, and each entry meets only the latest.
+    ``entry_key`` is the natural key, its parts joined by a slash. Repeated keys are found on the
+    key columns alone, and a key with very many entries is still spread over tasks.
     """
     columns = [name for name in rows.columns if name not in (*keys, surrogate)]
-    repeated = (
-        rows.groupBy(*keys)
-        .agg(F.max(surrogate).alias("latest_sk"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
+    repeated = materialize(count_entries(rows, keys, "entries").where(F.col("entries") > 1))
     values = F.array(*(F.col(name).cast("string") for name in columns)).alias("values")
-    entries = materialize(
-        lookup(rows, materialize(repeated), keys, "inner").select(
-            F.col(surrogate).alias("entry_sk"), "latest_sk", values
-        )
-    )
-    is_latest = F.col("entry_sk") == F.col("latest_sk")
-    latest = entries.where(is_latest).select("latest_sk", F.col("values").alias("latest_values"))
-    cells = F.inline(F.arrays_zip(F.lit(columns), "values", "latest_values"))
+    entries = lookup(rows, repeated, keys, "left_semi").select(*keys, surrogate, values)
+    earlier = F.get("previous", 0)
+    cells = F.inline(F.arrays_zip(F.lit(columns), earlier["values"].alias("old"), "values"))
     return (
-        lookup(entries.where(~is_latest), latest, "latest_sk", "inner")
-        .select("entry_sk", "latest_sk", cells.alias("column_name", "old_value", "new_value"))
+        with_previous(entries, keys, [surrogate], [surrogate, "values"])
+        .select(
+            F.concat_ws("/", *keys).alias("entry_key"),
+            earlier[surrogate].alias("entry_sk"),
+            F.col(surrogate).alias("next_sk"),
+            cells.alias("column_name", "old_value", "new_value"),
+        )
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 
@@ -62,35 +63,75 @@ def register_revisions(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(run_concurrently(tables["team"].sparkSession, searches), "table_name")
 
 
+def _hashed(values: Iterable[Column]) -> Column:
+    """A hash of the values and of which are null, since the hash itself skips those."""
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+
+def _versions(balls: DataFrame) -> DataFrame:
+    """Each row's position, runs and dates, and two hashes of its values.
+
+    ``written`` covers all of them as they stand. ``meant`` is the same for every export format: it
+    ignores case and outer spaces, fills in missing flags from the dismissal, and omits the dates.
+    """
+    meant = {
+        field.name: folded(field.name) if field.dataType == TEXT else F.col(field.name)
+        for field in _VALUES
+        if field.name not in _DATES
+    }
+    meant |= {"out_type": F.col("kind"), **implied_flags(F.col("kind"))}
+    return balls.withColumn("kind", dismissal_kind()).select(
+        *DELIVERY_KEY,
+        *_DATES,
+        cricket.team_runs().alias("runs"),
+        _hashed(F.col(field.name) for field in _VALUES).alias("written"),
+        _hashed(meant.values()).alias("meant"),
+    )
+
+
 def export_change_preview(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming match, the deliveries that loading it would add, remove, change and leave.
 
-    A reissue replaces its match whole, so a cut-off file would lose deliveries without a word.
-    Rows that lack part of their position count as one delivery per known part.
+    A reissue replaces its match whole, so a cut-off file would lose deliveries without a word. All
+    columns are compared. A delivery is ``reformatted``, not ``changed``, if it differs only in
+    spelling, in flags that its dismissal implies, or by dates that the stored rows lack. Rows that
+    lack part of their position count as one delivery per known part.
     """
-    columns = [*DELIVERY_KEY, *SCORING_COLUMNS]
-    incoming = materialize(where_present(incoming, "match_id").select(*columns))
+    incoming = materialize(_versions(where_present(incoming, "match_id")))
     issued = materialize(incoming.select("match_id").distinct())
-    stored = lookup(stored.select(*columns), issued, "match_id", "left_semi")
-
-    before, after = F.col("before"), F.col("after")
-    versions = (
-        stored.withColumn("is_new", F.lit(False))
-        .union(incoming.withColumn("is_new", F.lit(True)))
-        .groupBy(*columns)
-        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+    stored = _versions(lookup(stored, issued, "match_id", "left_semi"))
+    rows = stack({"old": stored, "new": incoming}, "side")
+
+    was_there, stays = F.col("was_there"), F.col("stays")
+    sides = {"was_there": F.col("side") == "old", "stays": F.col("side") == "new"}
+    seen = [F.bool_or(name).alias(name) for name in sides]
+    run_change = total("run_change").alias("run_change")
+    writings = (
+        rows.withColumns(sides)
+        .withColumn("run_change", F.when(stays, F.col("runs")).otherwise(-F.col("runs")))
+        .groupBy(*DELIVERY_KEY, "meant", "written", *_DATES)
+        .agg(*seen, run_change)
+    )
+    means_same = F.bool_or(was_there) & F.bool_or(stays)
+    for date in map(F.col, _DATES):
+        for end in (F.min, F.max):
+            old, new = end(F.when(was_there, date)), end(F.when(stays, date))
+            means_same &= old.isNull() | old.eqNullSafe(new)
+    meanings = writings.groupBy(*DELIVERY_KEY, "meant").agg(
+        means_same.alias("means_same"),
+        F.bool_and(was_there & stays).alias("is_same"),
+        *seen,
+        run_change,
     )
-    deliveries = versions.groupBy(*DELIVERY_KEY).agg(
-        F.bool_or(before > 0).alias("was_there"),
-        F.bool_or(after > 0).alias("stays"),
-        F.bool_and((before > 0) & (after > 0)).alias("is_same"),
-        total(cricket.team_runs() * (after - before)).alias("run_change"),
+    deliveries = meanings.groupBy(*DELIVERY_KEY).agg(
+        *(F.bool_and(name).alias(name) for name in ("means_same", "is_same")), *seen, run_change
     )
     return deliveries.groupBy("match_id").agg(
-        F.bool_or("was_there").alias("reissued"),
-        F.count_if(~F.col("was_there")).alias("added"),
-        F.count_if(~F.col("stays")).alias("removed"),
-        F.count_if(F.col("was_there") & F.col("stays") & ~F.col("is_same")).alias("changed"),
+        F.bool_or(was_there).alias("reissued"),
+        F.count_if(~was_there).alias("added"),
+        F.count_if(~stays).alias("removed"),
+        F.count_if(was_there & stays & ~F.col("means_same")).alias("changed"),
+        F.count_if(F.col("means_same") & ~F.col("is_same")).alias("reformatted"),
         F.count_if("is_same").alias("unchanged"),
-        total("run_change").alias("run_change"),
+        run_change,
     )

@@ -15,7 +15,9 @@ from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
 from scorebook.operators.spelling import near_texts
 from scorebook.plans.registers import latest_players
-from scorebook.workspace import materialize
+from scorebook.workspace import materialize, materialize_and_measure
+
+PAIRS_PER_TASK = 1_000_000
 
 
 def _name_bearers(players: DataFrame) -> DataFrame:
@@ -33,15 +35,29 @@ def _near_names(bearers: DataFrame) -> DataFrame:
 
 
 def duplicate_player_candidates(players: DataFrame) -> DataFrame:
-    """Every pair of ids that probably belong to one person, for somebody to confirm."""
+    """Every pair of ids that probably belong to one person, for somebody to confirm.
+
+    A common name has few rows but very many pairs, which Spark cannot foresee. So the pairs of two
+    names are counted first: one name's ids are dealt into that many parts, and the other's copied.
+    """
     bearers = _name_bearers(players)
     near = _near_names(bearers)
-    shared = count_entries(bearers, ["name_id"], "bearers").where(F.col("bearers") > 1)
-    same = shared.select("name_id", "name_id", F.lit(0)).toDF(*near.columns)
+    sizes = count_entries(bearers, ["name_id"], "size")
+    same = sizes.where(F.col("size") > 1).select("name_id", "name_id", F.lit(0)).toDF(*near.columns)
+    names = lookup(near.union(same), sizes.toDF("id_a", "size_a"), "id_a")
+    names = lookup(names, sizes.toDF("id_b", "size_b"), "id_b")
+    load = F.col("size_a") * F.col("size_b") / PAIRS_PER_TASK
+    names, loads = materialize_and_measure(names.withColumn("parts", F.ceil(load)), F.sum(load))
+    tasks = players.sparkSession.sparkContext.defaultParallelism + int(loads)
 
-    ids = bearers.select("name_id", "player_id", "dob")
-    pairs = lookup(ids.toDF("id_a", "one", "dob"), near.union(same), "id_a", "inner")
-    pairs = lookup(pairs, ids.drop("dob").toDF("id_b", "other"), "id_b", "inner")
+    ids, keys = bearers.select("name_id", "player_id", "dob"), ["id_a", "id_b", "part"]
+    dealt = lookup(ids.toDF("id_a", "one", "dob"), names, "id_a", "inner").withColumn(
+        "part", F.pmod(F.xxhash64("one"), "parts")
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    others = lookup(ids.drop("dob").toDF("id_b", "other"), names, "id_b", "inner")
+    copied = others.repartition(tasks, "other").select("id_a", "id_b", "other", every_part)
+    pairs = dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
     return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("player_a"),
         F.greatest("one", "other").alias("player_b"),

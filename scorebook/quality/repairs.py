@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
 from scorebook.functions.text import folded
-from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
-from scorebook.operators.rows import where_present
-from scorebook.plans.registers import latest_matches
+from scorebook.plans.registers import latest_matches, with_team_names
 from scorebook.workspace import materialize
 
 TEAM_COLUMNS = ["team_batting", "team_bowling"]
@@ -39,25 +37,22 @@ DISMISSAL_FLAGS = {
 }
 
 
-def team_aliases(teams: DataFrame) -> DataFrame:
-    """The ``team_name`` that each ``alias`` stands for: an id in digits or a folded spelling."""
-    alias = F.explode(F.array(F.col("team_id").cast("string"), folded("team_name")))
-    entries = where_present(teams, "team_name").withColumn("alias", alias)
-    return latest_entries(entries, ["alias"], ["team_sk"], ["team_name"])
-
-
 def _with_registered_values(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Look up the date, season and team names once per innings, and join them on in one step."""
     keys = ["match_id", *TEAM_COLUMNS]
     calendar = latest_matches(matches, F.col("match_date").alias("registered_date"), "season_year")
     innings = lookup(balls.select(*keys).distinct(), calendar, "match_id")
-    for team in TEAM_COLUMNS:
-        names = team_aliases(teams).toDF("alias", f"registered_{team}")
-        innings = lookup(innings.withColumn("alias", folded(team)), names, "alias")
-    return lookup(balls, materialize(innings.drop("alias")), keys, match_nulls=True)
+    names = {team: f"registered_{team}" for team in TEAM_COLUMNS}
+    innings = with_team_names(innings, matches, teams, names)
+    return lookup(balls, materialize(innings), keys, match_nulls=True)
+
+
+def dismissal_kind() -> Column:
+    """``out_type`` in its plain spelling, or null where it says that nobody was out."""
+    return F.when(~folded("out_type").isin(NOBODY_OUT), folded("out_type"))
 
 
-def _implied_flags(kind: Column) -> dict[str, Column]:
+def implied_flags(kind: Column) -> dict[str, Column]:
     """Each flag as recorded, or else as the ``kind`` of dismissal implies, if that is known."""
     is_settled = kind.isin(*DISMISSAL_FLAGS) | (kind.isNull() & ~cricket.is_dismissal())
     flags = {}
@@ -69,12 +64,11 @@ def _implied_flags(kind: Column) -> dict[str, Column]:
 
 def repair_deliveries(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Every row once, repaired. ``repairs`` lists which kinds of value changed, if any."""
-    kind = F.when(~folded("out_type").isin(NOBODY_OUT), folded("out_type"))
-    rows = _with_registered_values(balls, matches, teams).withColumn("kind", kind)
+    rows = _with_registered_values(balls, matches, teams).withColumn("kind", dismissal_kind())
     fixes = {
-        "teams": {team: F.coalesce(f"registered_{team}", team) for team in TEAM_COLUMNS},
+        "teams": {team: F.col(f"registered_{team}") for team in TEAM_COLUMNS},
         "out_type": {"out_type": F.col("kind")},
-        "flags": _implied_flags(F.col("kind")),
+        "flags": implied_flags(F.col("kind")),
         "dates": {
             "match_date": F.coalesce("match_date", "matchdatesk", "registered_date"),
             "matchdatesk": F.coalesce("matchdatesk", "match_date", "registered_date"),

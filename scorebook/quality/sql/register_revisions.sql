@@ -19,9 +19,10 @@ WITH cells AS (
                  COLUMNS(* EXCLUDE (team_sk))::VARCHAR FROM team)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (sk, entry_key))))
 )
-SELECT table_name, sk AS entry_sk, first_value(sk) OVER newest_first AS latest_sk, column_name,
-       cell AS old_value, first_value(cell) OVER newest_first AS new_value
+SELECT table_name, array_to_string(cells.entry_key, '/') AS entry_key, sk AS entry_sk,
+       lead(sk) OVER onward AS next_sk, column_name, cell AS old_value,
+       lead(cell) OVER onward AS new_value
 FROM cells
-WHERE list_count(entry_key) = len(entry_key)
-WINDOW newest_first AS (PARTITION BY table_name, entry_key, column_name ORDER BY sk DESC)
-QUALIFY old_value IS DISTINCT FROM new_value
+WHERE list_count(cells.entry_key) = len(cells.entry_key)
+WINDOW onward AS (PARTITION BY table_name, cells.entry_key, column_name ORDER BY sk)
+QUALIFY next_sk IS NOT NULL AND old_value IS DISTINCT FROM new_value

@@ -1,37 +1,9 @@
-WITH aliases AS (
-    SELECT alias, arg_max(team_name, team_sk) AS team_name
-    FROM (SELECT *, unnest([team_id::VARCHAR, lower(trim(team_name, ' '))]) AS alias FROM team)
-    WHERE team_name IS NOT NULL
-    GROUP BY alias
-),
-kinds AS (
-    SELECT *,
-           if(lower(trim(out_type, ' ')) IN ('', 'null', 'not out'), NULL,
-              lower(trim(out_type, ' '))) AS kind,
-           CASE WHEN kind IS NULL AND player_out IS NULL THEN 'nobody'
-                WHEN kind IN ('bowled', 'caught', 'caught and bowled', 'hit wicket',
-                              'keeper catch', 'lbw', 'obstructing the field', 'retired hurt',
-                              'run out', 'stumped') THEN kind
-           END AS settled
-    FROM ball_by_ball
-)
+WITH names AS ({{team_names_by_match}}),
+kinds AS (SELECT *, {{dismissal_kinds}} FROM ball_by_ball)
 SELECT b.* EXCLUDE (kind, settled) REPLACE (
            coalesce(batting.team_name, team_batting) AS team_batting,
            coalesce(bowling.team_name, team_bowling) AS team_bowling,
-           kind AS out_type,
-           coalesce(caught, settled IN ('caught', 'keeper catch')) AS caught,
-           coalesce(bowled, settled = 'bowled') AS bowled,
-           coalesce(run_out, settled = 'run out') AS run_out,
-           coalesce(lbw, settled = 'lbw') AS lbw,
-           coalesce(retired_hurt, settled = 'retired hurt') AS retired_hurt,
-           coalesce(stumped, settled = 'stumped') AS stumped,
-           coalesce(caught_and_bowled, settled = 'caught and bowled') AS caught_and_bowled,
-           coalesce(hit_wicket, settled = 'hit wicket') AS hit_wicket,
-           coalesce(obstructingfeild, settled = 'obstructing the field') AS obstructingfeild,
-           coalesce(keeper_catch, settled = 'keeper catch') AS keeper_catch,
-           coalesce(bowler_wicket,
-                    settled NOT IN ('nobody', 'run out', 'retired hurt', 'obstructing the field'))
-               AS bowler_wicket,
+           {{implied_flags}},
            coalesce(b.match_date, matchdatesk, games.match_date) AS match_date,
            coalesce(matchdatesk, b.match_date, games.match_date) AS matchdatesk,
            coalesce(season, season_year) AS season),
@@ -50,5 +22,7 @@ SELECT b.* EXCLUDE (kind, settled) REPLACE (
               'dates', NULL)) AS repairs
 FROM kinds b
 LEFT JOIN ({{latest_matches}}) games ON games.match_id = b.match_id
-LEFT JOIN aliases batting ON batting.alias = lower(trim(b.team_batting, ' '))
-LEFT JOIN aliases bowling ON bowling.alias = lower(trim(b.team_bowling, ' '))
+LEFT JOIN names batting
+    ON batting.match_id IS NOT DISTINCT FROM b.match_id AND batting.spelling = b.team_batting
+LEFT JOIN names bowling
+    ON bowling.match_id IS NOT DISTINCT FROM b.match_id AND bowling.spelling = b.team_bowling

@@ -1,5 +1,6 @@
 """Checks across the tables: missing values, and keys that do not join or contradict each other."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from scorebook.operators.profiling import null_profile
 from scorebook.operators.rows import stack, where_present
 from scorebook.operators.totals import sum_by
 from scorebook.plans.registers import APPEARANCE_KEY
+from scorebook.workspace import materialize
 
 # The joins that the reports make: the child table and its key, the parent table and its key.
 LINKS = {
@@ -44,9 +46,10 @@ def link_audit(
 ) -> DataFrame:
     """One row: what an inner join of ``child`` to ``parent`` would lose and gain.
 
-    Both sides are counted per key first, so the join that is being measured is never made.
+    Each row of ``child`` stands for so many ``children``. Both sides are counted per key first, so
+    the join that is being measured is never made.
     """
-    counts = count_entries(child, keys, "children").join(
+    counts = sum_by(child, keys, ["children"]).join(
         count_entries(parent, parent_keys, "parents").toDF(*keys, "parents"), keys, "left"
     )
     complete, parents = all_present(*keys), F.col("parents")
@@ -64,9 +67,19 @@ def link_audit(
 
 
 def key_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that each join of the reports loses to bad keys, and gains from repeated ones."""
+    """The rows that each join of the reports loses to bad keys, and gains from repeated ones.
+
+    Each child table is scanned once, and counted by all of its keys together.
+    """
+    key_columns = defaultdict(set)
+    for child, keys, _, _ in LINKS.values():
+        key_columns[child].update(keys)
+    counted = {
+        child: materialize(count_entries(tables[child], sorted(keys), "children"))
+        for child, keys in key_columns.items()
+    }
     audits = {
-        link: link_audit(tables[child], keys, tables[parent], parent_keys)
+        link: link_audit(counted[child], keys, tables[parent], parent_keys)
         for link, (child, keys, parent, parent_keys) in LINKS.items()
     }
     return stack(audits, "link")

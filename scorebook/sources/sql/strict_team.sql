@@ -1,5 +1 @@
-SELECT cell['team_sk']::BIGINT AS team_sk,
-       cell['team_id']::BIGINT AS team_id,
-       cell['team_name'] AS team_name
-FROM ({{strict_lines}})
-WHERE feed = 'team'
+SELECT {{typed_team_cells}} FROM ({{strict_lines}}) WHERE feed = 'team'

@@ -1,8 +1,13 @@
 """Repairs and audits on hand-computed cases. The faulty rows are made up for the tests."""
 
+from collections import Counter
 from datetime import date
+from itertools import combinations
+
+from pyspark.sql import functions as F
 
 from scorebook.quality import changes, deliveries, identities, repairs, results, scorers, tables
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY
 from tests.support.compare import rows_of
 from tests.support.datasets import ball, frame
 
@@ -15,43 +20,63 @@ def test_repairs_fill_what_is_certain_and_nothing_else(spark):
         {"team_sk": 2, "team_id": 7, "team_name": "Owls"},
     ]
     matches = [{"match_sk": 1, "match_id": 1, "match_date": MAY_DAY, "season_year": 2020}]
+    matches[0]["team1"] = "Owlets"
     balls = [
         ball(ball_id=1, team_batting="7", out_type="NULL", bowler_wicket=None),
         ball(ball_id=2, team_batting="OWLETS ", out_type="Keeper Catch", bowler_wicket=None),
         ball(ball_id=3, team_batting="Owls", out_type="bowled", bowler_wicket=False),
         ball(ball_id=4, team_batting="Larks", match_id=2, player_out=5, bowler_wicket=None),
+        ball(ball_id=5, team_batting="7", match_id=2, player_out=5),
     ]
     registers = frame(spark, "match_info", matches), frame(spark, "team", teams)
     repaired = repairs.repair_deliveries(frame(spark, "ball_by_ball", balls), *registers)
     columns = ("ball_id", "team_batting", "out_type", "bowler_wicket", "caught", "match_date")
     assert rows_of(repaired, *columns, "repairs") == [
-        (1, "Owls", None, False, False, MAY_DAY, "teams,out_type,flags,dates"),
+        (1, "Owlets", None, False, False, MAY_DAY, "teams,out_type,flags,dates"),
         (2, "Owlets", "keeper catch", True, True, MAY_DAY, "teams,out_type,flags,dates"),
-        (3, "Owls", "bowled", False, False, MAY_DAY, "flags,dates"),
+        (3, "Owlets", "bowled", False, False, MAY_DAY, "teams,flags,dates"),
         (4, "Larks", None, None, None, None, ""),
+        (5, "Owls", None, False, None, None, "teams"),
     ]
     again = repairs.repair_deliveries(repaired.drop("repairs"), *registers)
-    assert rows_of(again, "repairs") == [("",)] * 4
+    assert rows_of(again, "repairs") == [("",)] * 5
 
 
-def test_revisions_compare_each_entry_with_the_latest(spark):
-    entries = [(1, 7, "Owlets"), (2, 7, None), (3, 7, "Owls"), (4, 8, "Wrens"), (5, 8, "Wrens")]
+def test_revisions_compare_each_entry_with_the_next(spark):
+    entries = [(1, 7, "Owls"), (2, 7, None), (3, 7, "Owls"), (4, 8, "Wrens"), (5, 8, "Wrens")]
     entries += [(6, None, "Larks"), (7, None, "Rooks")]
     teams = spark.createDataFrame(entries, "sk long, id long, name string")
     assert rows_of(changes.revised_values(teams, ["id"], "sk")) == [
-        (1, 3, "name", "Owlets", "Owls"),
-        (2, 3, "name", None, "Owls"),
+        ("7", 1, 2, "name", "Owls", None),
+        ("7", 2, 3, "name", None, "Owls"),
     ]
 
 
+def test_preview_sees_a_change_in_any_column_and_tells_it_from_a_new_format(spark):
+    values = {"string": ("a", "b"), "boolean": (False, True), "date": (MAY_DAY, date(2021, 1, 1))}
+    pairs = {
+        field.name: values.get(field.dataType.simpleString(), (0, 1))
+        for field in BALL_BY_BALL
+        if field.name not in DELIVERY_KEY
+    }
+    old = {name: pair[0] for name, pair in pairs.items()}
+    stored = [ball(ball_id=at, **old) for at in range(len(pairs))]
+    incoming = [ball(ball_id=at, **{**old, name: pairs[name][1]}) for at, name in enumerate(pairs)]
+    stored += [ball(match_id=2, team_batting="OWLS ", out_type="not out", bowler_wicket=None)]
+    incoming += [ball(match_id=2, team_batting="Owls", caught=False, match_date=MAY_DAY)]
+    sides = (frame(spark, "ball_by_ball", rows) for rows in (stored, incoming))
+    found = rows_of(changes.export_change_preview(*sides), "match_id", "changed", "reformatted")
+    assert found == [(1, 44, 0), (2, 0, 1)]
+
+
 def test_preview_shows_what_a_reissue_would_lose(spark):
     stored = [ball(ball_id=number, runs_scored=1) for number in (1, 1, 2, 3)] + [ball(match_id=9)]
     incoming = [ball(runs_scored=1), ball(ball_id=2, runs_scored=6), ball(ball_id=4)]
     incoming += [ball(match_id=2, runs_scored=4), ball(match_id=None)]
     sides = (frame(spark, "ball_by_ball", rows) for rows in (stored, incoming))
     assert rows_of(changes.export_change_preview(*sides)) == [
-        (1, True, 1, 1, 1, 1, 3),
-        (2, False, 1, 0, 0, 0, 4),
+        (1, True, 1, 1, 1, 0, 1, 3),
+        (2, False, 1, 0, 0, 0, 0, 4),
     ]
 
 
@@ -98,6 +123,15 @@ def test_a_chain_of_typos_is_one_person(spark):
     assert rows_of(found) == [*((n, 4, 4) for n in range(4, 8)), *((n, n, 1) for n in (8, 9, 10))]
 
 
+def test_the_pairs_of_a_common_name_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(identities, "PAIRS_PER_TASK", 500)
+    players = [dict(player_sk=n, player_id=n, player_name="Guest", dob=MAY_DAY) for n in range(90)]
+    pairs = identities.duplicate_player_candidates(frame(spark, "player", players))
+    found = rows_of(pairs.select("player_a", "player_b", F.spark_partition_id().alias("task")))
+    assert [row[:2] for row in found] == list(combinations(range(90), 2))
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 3
+
+
 def test_surrogate_keys_confirm_contradict_and_recover_ids(spark):
     mentions = [(7, 1), (7, 1), (8, 1), (None, 1), (7, None), (7, 2), (None, None)]
     balls = frame(spark, "ball_by_ball", [ball(striker=n, strikersk=key) for n, key in mentions])
