@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
+from scorebook.functions.text import folded
 from scorebook.models.innings import chase_features
 from scorebook.models.linear import Features, LinearModel, fit
 from scorebook.models.situations import ball_situations
@@ -40,14 +41,34 @@ def _is_open(score: Column, balls_left: Column, wickets_down: Column) -> Column:
 
 
 def decided_situations(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ball situations, with ``season_year``, of the matches that one side won outright."""
-    decided = where_present(fixtures(matches, "season_year"), "season_year").where(
-        cricket.is_decided()
+    """The ball situations, with ``season_year``, of the matches that one side won outright.
+
+    A match is left out if its deliveries make the recorded loser the winner, since nothing tells
+    which record is wrong. Where they do not name the side that chased, they are believed.
+    """
+    recorded = where_present(fixtures(matches, "season_year"), "season_year")
+    chasers = (
+        balls.where(F.col("innings_no") == 2)
+        .groupBy("match_id", "team_batting")
+        .count()
+        .groupBy("match_id")
+        .agg(folded(F.max(F.struct("count", "team_batting"))["team_batting"]).alias("chaser"))
+    )
+    chaser = F.col("chaser")
+    as_recorded = F.when(
+        chaser.isin(folded("team1"), folded("team2")), chaser == folded("match_winner")
+    )
+    decided = (
+        recorded.where(cricket.is_decided())
+        .join(chasers, "match_id")
+        .select("match_id", "season_year", as_recorded.alias("as_recorded"))
     )
     return (
         ball_situations(balls)
         .where(F.col("first_total") != F.col("second_total"))
-        .join(decided.select("match_id", "season_year"), "match_id")
+        .join(decided, "match_id")
+        .where(F.coalesce(F.col("as_recorded") == _chase_won(), F.lit(True)))
+        .drop("as_recorded")
     )
 
 

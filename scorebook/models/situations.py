@@ -4,29 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket
+from scorebook.functions.labels import flag_when
 from scorebook.operators.rows import where_present
 from scorebook.operators.totals import so_far
 from scorebook.plans.innings import POSITION
 from scorebook.schemas import DELIVERY_KEY, INNINGS_KEY
 
+_RECORDED = ["striker", "bowler", "runs_scored", "extra_runs", "wides", "noballs", "player_out"]
+
 
 def ball_situations(balls: DataFrame) -> DataFrame:
     """One row per delivery of the regular innings; copies of a delivery count once.
 
+    Of copies that disagree, one is taken whole: the best filled, then the one with most runs.
     ``score``, ``wickets_down`` and ``balls_left`` are those of the innings after the ball, and
     ``wickets_before`` and ``balls_before`` those before it. ``closes_innings`` marks its last ball.
     ``first_total`` and ``second_total`` are the match's final scores, null without that innings.
     """
+    filled = (F.col(name).isNotNull().cast("int") for name in _RECORDED)
+    copy = F.struct(
+        sum(filled).alias("filled"),
+        cricket.team_runs().alias("runs"),
+        cricket.is_dismissal().alias("is_wicket"),
+        flag_when(cricket.is_legal()).alias("is_legal"),
+        "striker",
+        "bowler",
+    )
     positions = (
         where_present(balls.where(cricket.is_main_innings()), *DELIVERY_KEY)
         .groupBy(*DELIVERY_KEY)
-        .agg(
-            F.max("striker").alias("striker"),
-            F.max("bowler").alias("bowler"),
-            F.max(cricket.team_runs()).alias("runs"),
-            F.bool_or(cricket.is_dismissal()).alias("is_wicket"),
-            (F.count_if(cricket.is_legal()) > 0).alias("is_legal"),
-        )
+        .agg(F.max(copy).alias("copy"))
+        .select(*DELIVERY_KEY, "copy.*")
+        .drop("filled")
     )
     innings = so_far(INNINGS_KEY, POSITION)
     wickets = F.count_if("is_wicket").over(innings)

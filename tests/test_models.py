@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from scorebook.models import contributions, innings, queries, resources, wickets, winners
 from scorebook.models.evaluation import calibration
 from scorebook.models.linear import LinearModel, fit
+from scorebook.models.situations import ball_situations
 from scorebook.plans.ratings import PROFILE
 from scorebook.sources.tables import DataFolder
 from scorebook.statements import sql_statement
 from tests.support.compare import rows_of, sql_frame
+from tests.support.datasets import ball, frame
 
 IS_LATEST = "season = (SELECT max(season) FROM ball_by_ball)"
 CHASE_STATES = sql_statement("chase_states")
@@ -190,6 +192,25 @@ def test_swings_add_up_to_the_result(spark, request, folder, tmp_path):
     assert (np.isclose(totals, -start) | np.isclose(totals, 1 - start)).all()
 
 
+def test_conflicting_copies_of_a_ball_are_not_blended(spark):
+    copies = [ball(striker=1, bowler=8, runs_scored=6), ball(striker=2, bowler=9, runs_scored=1)]
+    found = ball_situations(frame(spark, "ball_by_ball", copies))
+    assert rows_of(found, "striker", "bowler", "runs") == [(1, 8, 6)]
+
+
+def test_a_match_whose_records_disagree_credits_nobody(spark):
+    balls = [
+        ball(match_id=match, innings_no=innings_no, team_batting=team, runs_scored=innings_no)
+        for match in (1, 2)
+        for innings_no, team in ((1, "Owls"), (2, "WRENS "))
+    ]
+    sides = {"team1": "Owls", "team2": "Wrens", "season_year": 2020}
+    winners = {1: "Wrens", 2: "Owls"}
+    matches = [dict(match_sk=n, match_id=n, match_winner=winners[n], **sides) for n in winners]
+    tables = frame(spark, "ball_by_ball", balls), frame(spark, "match_info", matches)
+    assert rows_of(contributions.decided_situations(*tables), "match_id") == [(1,), (1,)]
+
+
 def test_runs_and_wickets_add_wins(spark, medium_dir):
     found = queries.player_win_contribution(spark, medium_dir).toPandas()
     assert not found.duplicated(["season_year", "player_id"]).any()
