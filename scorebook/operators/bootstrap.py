@@ -21,19 +21,16 @@ def ratio_interval(
     """Per key with enough units: ``units``, the ``ratio`` of two sums, its ``low`` and ``high``.
 
     The bounds are percentiles over resamples that each draw all of the key's units anew, with
-    replacement. Units with equal values are interchangeable, so where they repeat a lot, a
-    resample is one multinomial draw over their histogram. The work per key therefore depends on
-    its distinct pairs of small whole numbers, not on its units. A rerun gives the same bounds.
+    replacement. Units with equal values are interchangeable, so a resample is one multinomial draw
+    over their histogram. The work per key therefore depends on its distinct pairs of small whole
+    numbers, not on its units. A rerun gives the same bounds.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
     def resampled_sums(histogram: np.ndarray, random: np.random.Generator) -> np.ndarray:
         values, counts = histogram[:, :2], histogram[:, 2]
         size = counts.sum()
-        if size > 10 * len(histogram):
-            return (random.multinomial(size, counts / size, resamples) @ values).T
-        draws = random.integers(size, size=(resamples, size))
-        return np.stack([column[draws].sum(axis=1) for column in values.repeat(counts, axis=0).T])
+        return (random.multinomial(size, counts / size, resamples) @ values).T
 
     @F.arrow_udf("array<double>")
     def bounds(seeds: pa.Array, histograms: pa.Array) -> pa.Array:

@@ -32,12 +32,15 @@ def join_every_entry(
     keys: Sequence[str],
     measures: Sequence[str],
     columns: Sequence[str] = (),
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Inner-join ``totals`` to ``table``, counting the ``measures`` once per matching row.
 
     Rows of the table that agree in the keys and the wanted ``columns`` are joined as one and
     multiply the measures, so a key that is repeated on both sides does not blow up the join.
+    Without ``hot_keys`` in ``totals``, the join reuses the shuffle that counted the table's rows.
     """
     entries = count_entries(table, [*keys, *columns], "_entries")
+    joined = lookup(totals, entries, keys, "inner") if hot_keys else totals.join(entries, [*keys])
     scaled = {name: F.col(name) * F.col("_entries") for name in measures}
-    return lookup(totals, entries, keys, "inner").withColumns(scaled).drop("_entries")
+    return joined.withColumns(scaled).drop("_entries")

@@ -38,16 +38,20 @@ def innings_scores(balls: DataFrame) -> DataFrame:
     return identified.groupBy(*INNINGS_KEY).agg(total(cricket.team_runs()).alias("score"))
 
 
-def batter_innings(balls: DataFrame) -> DataFrame:
-    """One row per innings and player who came to the crease, also if they never faced a ball."""
+def batter_innings(balls: DataFrame, *by: Column) -> DataFrame:
+    """One row per innings and player who came to the crease, also if they never faced a ball.
+
+    Rows are split further ``by`` expressions over ``out_type`` and ``is_out``.
+    """
     roles = F.posexplode(F.array("striker", "non_striker", "player_out")).alias("role", "player_id")
     on_strike, is_out = F.col("role") == 0, F.col("role") == 2
     runs = F.when(on_strike, F.col("runs_scored"))
     return (
         where_present(balls, *INNINGS_KEY)
-        .select(*INNINGS_KEY, "runs_scored", "wides", roles)
+        .select(*INNINGS_KEY, "runs_scored", "wides", "out_type", roles)
         .where(F.col("player_id").isNotNull())
-        .groupBy(*INNINGS_KEY, "player_id")
+        .withColumn("is_out", is_out)
+        .groupBy(*INNINGS_KEY, "player_id", *by)
         .agg(
             total(runs).alias("runs"),
             F.count_if(on_strike & cricket.is_ball_faced()).alias("balls"),
@@ -61,17 +65,18 @@ def batter_innings(balls: DataFrame) -> DataFrame:
 def batting_scorecard(balls: DataFrame) -> DataFrame:
     """The batting card of every innings: runs, balls, boundaries and dismissal of each batter."""
     keys = [*INNINGS_KEY, "player_id"]
-    dismissals = (
-        where_present(balls, "player_out", "out_type")
-        .groupBy(*INNINGS_KEY, F.col("player_out").alias("player_id"))
-        .agg(F.min(folded("out_type")).alias("how_out"))
+    counts = ["runs", "balls", "fours", "sixes"]
+    cards = (
+        batter_innings(balls, F.when(F.col("is_out"), F.col("out_type")).alias("how_out"))
+        .groupBy(*keys)
+        .agg(
+            *(total(name).alias(name) for name in counts),
+            F.bool_or("dismissed").alias("dismissed"),
+            F.min(folded("how_out")).alias("how_out"),
+        )
     )
     strike_rate = ratio("runs", "balls", 100).alias("strike_rate")
-    return (
-        batter_innings(balls)
-        .join(dismissals, keys, "left")
-        .select(*keys, "runs", "balls", "fours", "sixes", strike_rate, "dismissed", "how_out")
-    )
+    return cards.select(*keys, *counts, strike_rate, "dismissed", "how_out")
 
 
 def bowling_scorecard(balls: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def _by_player_name(
     totals: DataFrame, players: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     per_player = sum_by(totals, ["player_id", *keys], measures)
-    named = join_every_entry(per_player, players, ["player_id"], measures, ["player_name"])
+    named = join_every_entry(
+        per_player, players, ["player_id"], measures, ["player_name"], hot_keys=False
+    )
     return sum_by(named, ["player_name", *keys], measures)
 
 
