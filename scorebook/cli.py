@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.jobs import updates
 from scorebook.jobs.analysis import analyse, open_views
+from scorebook.jobs.checked import load_checked, load_outcomes
+from scorebook.jobs.refresh import refresh_warehouse, start_histories
 from scorebook.jobs.reporting import deliver_charts, deliver_reports, publish_and_report
 from scorebook.jobs.warehouse import Warehouse, external_freshness, load_warehouse
 from scorebook.operators.rows import preview
@@ -58,6 +60,29 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sizes
 
 
+def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check CSV files, set their faulty lines aside and store the rest by column name."""
+    return load_outcomes(load_checked(spark, args.raw_dir, args.location))
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge an export of CSV files into the five stored histories, and renew the reports."""
+    warehouse = _warehouse(args)
+    if args.start_from is not None:
+        start_histories(DataFolder(spark, args.start_from).feeds(), warehouse)
+    return refresh_warehouse(spark, args.raw_dir, warehouse, args.load, args.as_of_year)
+
+
+def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the rows of a published table."""
+    return _warehouse(args).read(spark, args.table)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL on the published tables."""
+    return _warehouse(args).query(spark, args.statement)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the typed tables, then store the standing reports and their charts."""
     warehouse, tables = _warehouse(args), DataFolder(spark, args.data_dir).feeds()
@@ -106,7 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     dated, raw, stored, kept = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("--as-of-year", type=int, help="count years up to this one, not to today")
-    raw.add_argument("raw_dir", help="folder of ball_by_ball.csv, match.csv, player.csv and so on")
+    raw_dir_help = "folder of ball_by_ball.csv, match.csv, player.csv and so on"
+    raw.add_argument("raw_dir", help=raw_dir_help)
     raw.add_argument("--legacy-forms", action="store_true", help="read 1/0, 4/18/2024 and NULL too")
     stored.add_argument("--warehouse", required=True, help="where the tables and reports go")
     stored.add_argument("--database", default=Warehouse.database, help="catalog database")
@@ -129,7 +155,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--replace-external", action="store_true", help="renew external tables")
     command.add_argument("--reports", action="store_true", help="then deliver reports and charts")
 
+    add("check", check, kept).add_argument("raw_dir", help=raw_dir_help)
+
+    command = add("refresh", refresh, stored, dated)
+    command.add_argument("raw_dir", help=raw_dir_help)
+    command.add_argument("--load", required=True, help="a name for this export, such as its date")
+    command.add_argument("--start-from", help=f"for the first run, a {data_dir_help}")
+
     add("verify", verify, stored)
+    add("show", show, stored).add_argument("table", help="such as live_match or external_team")
+    add("sql", sql, stored).add_argument("statement", help="a query on live_ and external_ tables")
 
     command = add("report", report, stored, dated)
     command.add_argument("data_dir", help=data_dir_help)

@@ -12,15 +12,49 @@ from scorebook.jobs import marts, updates
 from scorebook.jobs.analysis import analyse
 from scorebook.jobs.reporting import chart_data, publish_and_report, standing_reports
 from scorebook.jobs.totals import BatterTotals, season_loads
-from scorebook.jobs.warehouse import Warehouse, load_feed, load_warehouse
+from scorebook.jobs.warehouse import Warehouse, load_feed, load_feeds, load_warehouse
+from scorebook.operators.rows import preview
 from scorebook.plans.queries import AS_OF_YEAR
 from scorebook.plans.transforms import legal_deliveries, transform_feed
 from scorebook.schemas import DELIVERY_KEY, FEEDS
 from scorebook.sinks.folders import overwrite_folder
-from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant, unpack_export
+from scorebook.sources.csv_files import unpack_export
+from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant
 from scorebook.sources.tables import DataFolder
 from scorebook.workspace import new_folder
 
+# Runs by team, kind of match and kind of batter. Deliveries are added up first and repeated
+# register rows become weights, so that no join multiplies rows.
+BATTING_MIX_STATEMENT = """
+WITH batting AS (
+    SELECT match_id, striker, team_batting, count(*) AS balls, sum(runs_scored) AS runs,
+           count_if(high_impact) AS high_impact_balls, max(running_total_runs) AS highest_total
+    FROM external_ball_by_ball
+    WHERE match_id IS NOT NULL AND striker IS NOT NULL AND team_batting IS NOT NULL
+    GROUP BY ALL
+),
+sheets AS (
+    SELECT match_id, player_id, veteran_status, count(*) AS n FROM live_player_match GROUP BY ALL
+),
+matches AS (SELECT match_id, win_margin_category, count(*) AS n FROM live_match GROUP BY ALL),
+players AS (SELECT player_id, batting_style, count(*) AS n FROM live_player GROUP BY ALL),
+teams AS (SELECT team_name, count(*) AS n FROM live_team GROUP BY ALL),
+weighted AS (
+    SELECT b.*, team_name, win_margin_category, veteran_status, batting_style,
+           sheets.n * matches.n * players.n * teams.n AS weight
+    FROM batting b
+    JOIN sheets ON sheets.match_id = b.match_id AND sheets.player_id = b.striker
+    JOIN matches ON matches.match_id <=> b.match_id
+    JOIN players ON players.player_id <=> b.striker
+    JOIN teams ON teams.team_name <=> b.team_batting
+)
+SELECT team_name, win_margin_category, veteran_status, batting_style,
+       sum(weight * balls) AS balls, coalesce(sum(weight * runs), 0) AS runs,
+       sum(weight * high_impact_balls) AS high_impact_balls, max(highest_total) AS highest_total
+FROM weighted
+GROUP BY ALL
+"""
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder, with a database of its own."""
@@ -71,6 +105,15 @@ def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_report(spark, tables, new_warehouse(spark), AS_OF_YEAR)
 
 
+def published_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables, then answer SQL on them in a session that knows only where."""
+    warehouse = new_warehouse(spark)
+    load_feeds(DataFolder(spark, data_dir).feeds(), warehouse, AS_OF_YEAR)
+    later, found = spark.newSession(), Warehouse(warehouse.location, f"{warehouse.database}_later")
+    preview(found.read(later, "external_ball_by_ball"), count=3).show()
+    return found.query(later, BATTING_MIX_STATEMENT)
+
+
 def report_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of all six report charts in one table."""
     feeds = DataFolder(spark, data_dir).feeds()

@@ -17,7 +17,14 @@ from scorebook.operators.rows import stack
 from scorebook.plans.transforms import transform_feed
 from scorebook.schemas import FEEDS, table_name
 from scorebook.session import run_concurrently
-from scorebook.sinks.catalog import ensure_database, publish_external, publish_managed
+from scorebook.sinks import files
+from scorebook.sinks.catalog import (
+    ensure_database,
+    open_external,
+    open_managed,
+    publish_external,
+    publish_managed,
+)
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sources.csv_files import read_csv_feeds
 from scorebook.sources.tables import read_folder
@@ -43,6 +50,34 @@ class Warehouse:
         """Create the database if the catalog lacks it."""
         ensure_database(spark, self.database, f"{self.location}/managed")
 
+    def open(self, spark: SparkSession) -> None:
+        """Make the session see all published tables as they are now, without copying a row."""
+        if not files.exists(spark, self.location):
+            raise FileNotFoundError(f"Nothing is published at {self.location}")
+        self.prepare(spark)
+        for feed in FEEDS:
+            open_managed(spark, self.table("live", feed), self.provider)
+            location = self.folder("external", table_name(feed))
+            open_external(spark, self.table("external", feed), location, self.provider)
+            for table in (self.table("live", feed), self.table("external", feed)):
+                if spark.catalog.tableExists(table):
+                    spark.catalog.refreshTable(table)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """All rows and columns of the published table ``name``, such as ``external_team``."""
+        self.open(spark)
+        return spark.table(f"{self.database}.{name}")
+
+    def query(self, spark: SparkSession, statement: str) -> DataFrame:
+        """Run SQL in which the published tables go by their plain names, such as ``live_match``."""
+        self.open(spark)
+        before = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return spark.sql(statement)
+        finally:
+            spark.catalog.setCurrentDatabase(before)
+
     def publish_live(self, feed: str, rows: DataFrame) -> DataFrame:
         """Overwrite the feed's managed table, accepting new columns, and return it."""
         return publish_managed(rows, self.table("live", feed), self.provider)

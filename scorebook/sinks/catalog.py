@@ -15,16 +15,45 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database(spark: SparkSession, database: str, parent_dir: str) -> None:
-    """Create ``database`` under ``parent_dir`` unless the catalog has it.
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/_SUCCESS")
 
-    A new database gets a folder of its own, so that files left by a catalog that has since been
-    lost, as an in-memory one is with its session, cannot block the creation of its tables.
-    """
-    location = files.qualified(spark, f"{parent_dir}/{database}-{uuid.uuid4().hex[:12]}")
+
+def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create ``database`` at ``location`` unless the catalog has it."""
+    location = files.qualified(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
 
 
+def open_managed(
+    spark: SparkSession, table: str, provider: str = "parquet", columns: StructType | None = None
+) -> None:
+    """Register a managed ``database.table`` that the catalog lacks, over the files that it had.
+
+    An in-memory catalog is lost with its session, and Spark creates a managed table only in an
+    empty folder. So the files lie in a fixed folder beside that one, which a new table is pointed
+    to. Without files, the table is created empty if its ``columns`` are given.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    database, name = table.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/files/{name}"
+    if _is_complete(spark, folder):
+        columns = spark.read.format(provider).load(folder).schema
+    if columns is not None:
+        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING {provider}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+
+
+def open_external(
+    spark: SparkSession, table: str, location: str, provider: str = "parquet"
+) -> None:
+    """Register an external table that the catalog lacks, if complete files lie at ``location``."""
+    if not spark.catalog.tableExists(table) and _is_complete(spark, location):
+        folder = _literal(files.qualified(spark, location))
+        spark.sql(f"CREATE TABLE {table} USING {provider} LOCATION {folder}")
+
+
 def publish_managed(rows: DataFrame, table: str, provider: str = "parquet") -> DataFrame:
     """Overwrite a managed table's rows, merging the schemas, and return the table.
 
@@ -33,7 +62,7 @@ def publish_managed(rows: DataFrame, table: str, provider: str = "parquet") -> D
     """
     spark = rows.sparkSession
     columns = rows.schema.toNullable()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) USING {provider}")
+    open_managed(spark, table, provider, columns)
 
     known = {name.lower() for name in spark.table(table).columns}
     added = StructType([field for field in columns if field.name.lower() not in known])
@@ -50,26 +79,39 @@ def publish_managed(rows: DataFrame, table: str, provider: str = "parquet") -> D
     return spark.table(table)
 
 
+def _write_edition(rows: DataFrame, location: str, provider: str) -> None:
+    """Put ``rows`` at ``location``. Rows that are there stay until the new ones are complete.
+
+    They are then swapped out to ``location.previous``, where the next edition is written.
+    """
+    spark = rows.sparkSession
+    target = f"{location}.previous" if _is_complete(spark, location) else location
+    with tuned(spark):
+        rows.write.format(provider).mode("overwrite").option("overwriteSchema", True).save(target)
+    if target != location:
+        aside = f"{location}.{uuid.uuid4().hex[:12]}"
+        for path, new_path in ((location, aside), (target, location), (aside, target)):
+            files.rename(spark, path, new_path)
+
+
 def publish_external(
     rows: DataFrame, table: str, location: str, replace: bool = False, provider: str = "parquet"
 ) -> DataFrame:
     """Copy ``rows`` to ``location`` as an external table if it is absent, refresh and return it.
 
-    An existing table keeps its rows unless ``replace`` is set. The table is registered only once
-    its files are complete, and complete files that the catalog has forgotten are adopted.
+    An existing table keeps its rows unless ``replace`` is set and succeeds. The table is registered
+    only once its files are complete, and complete files that the catalog has forgotten are adopted.
     """
     spark = rows.sparkSession
     location = files.qualified(spark, location)
     is_known = spark.catalog.tableExists(table)
     if is_known and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} exists and is not an external table")
-    if is_known and replace:
-        spark.sql(f"DROP TABLE {table}")
     if replace or not is_known:
-        if replace or not files.exists(spark, f"{location}/_SUCCESS"):
-            writer = rows.write.format(provider).mode("overwrite").option("overwriteSchema", True)
-            with tuned(spark):
-                writer.save(location)
+        if replace or not _is_complete(spark, location):
+            _write_edition(rows, location, provider)
+        if is_known:
+            spark.sql(f"DROP TABLE {table}")
         spark.sql(f"CREATE TABLE {table} USING {provider} LOCATION {_literal(location)}")
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -24,10 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at ``path``, or of all files below it."""
-    system, target = _resolve(spark, path)
-    return system.getContentSummary(target).getLength()
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -39,7 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller itself named and wrote in this run, never one it was given."""
+    """Delete a folder that the caller named and wrote in this run, never one that it was given."""
     system, target = _resolve(spark, folder)
     system.delete(target, True)
 

@@ -1,15 +1,22 @@
-"""Feeds as CSV files."""
+"""Feeds as CSV files.
 
-from collections.abc import Sequence
+Files are turned into the same table of lines that an export can arrive as, so every reader and
+check treats both alike. A large file is split over many tasks.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Mapping
 
-from scorebook.functions.cells import modernised, standard_value
-from scorebook.schemas import FEEDS, TEXT, schema_of, table_name
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# A double quote inside a quoted cell is doubled, and a backslash is an ordinary character.
-CSV_OPTIONS = {"escape": '"'}
+from scorebook.operators.joins import lookup
+from scorebook.operators.rows import stack
+from scorebook.operators.totals import so_far
+from scorebook.schemas import CSV_LINES, FEEDS, table_name
+from scorebook.session import tuned
+from scorebook.sinks import files
+from scorebook.sources.csv_lines import HEADER_LINE_NO, data_lines, read_strict
+from scorebook.workspace import materialize
 
 
 def feed_path(raw_dir: str, feed: str) -> str:
@@ -17,24 +24,59 @@ def feed_path(raw_dir: str, feed: str) -> str:
     return f"{raw_dir}/{table_name(feed)}.csv"
 
 
-def text_schema(feed: str) -> StructType:
-    """The feed's columns as text.
-
-    Spark's own typed parsing takes cut-off dates such as ``2024-0`` for dates, and raises an
-    exception for every bad cell, which makes legacy files several times slower to read.
-    """
-    return schema_of(**dict.fromkeys(FEEDS[feed].names, TEXT))
+def _feed_paths(spark: SparkSession, raw_dir: str) -> dict[str, str]:
+    """Every feed's file or folder. Spark itself writes ``feed=NAME``, and skips an empty feed."""
+    names = files.list_names(spark, raw_dir)
+    if "_SUCCESS" in names:
+        return {feed: f"{raw_dir}/feed={feed}" for feed in FEEDS if f"feed={feed}" in names}
+    return {feed: feed_path(raw_dir, feed) for feed in FEEDS}
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, with its file's name below ``path`` and the start of the block that it lies in."""
+    depth = len(files.qualified(spark, path).split("/"))
+    steps = F.split("_metadata.file_path", "/")
+    folders = F.slice(steps, depth + 1, F.greatest(F.size(steps) - depth - 1, F.lit(0)))
+    escaped = F.concat_ws("/", folders, F.element_at(steps, -1))
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
 
 
-def typed(cells: DataFrame, feed: str, legacy_forms: bool, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn the feed's text columns into its types. An unreadable cell alone becomes null."""
-    schema = FEEDS[feed]
-    if legacy_forms:
-        rewritten = ", ".join(f"{modernised(f.name, f.dataType)} AS {f.name}" for f in schema)
-        cells = cells.selectExpr(*keep, f"inline(array(struct({rewritten})))")
-    return cells.selectExpr(
-        *keep, *(f"{standard_value(f.name, f.dataType)} AS {f.name}" for f in schema)
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``line_id``: lines are counted per block, and blocks are then added up."""
+    block = ["feed", "file_name", "block"]
+    stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    counts = stored.groupBy(*block).agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
+    shifts = counts.select(
+        *block,
+        (F.sum("lines").over(so_far(block[:2], block[2:])) - F.col("last")).alias("in_file"),
+        (F.sum("lines").over(so_far(block[:1], block[1:])) - F.col("last")).alias("in_feed"),
     )
+    feed_number = F.array_position(F.lit(list(FEEDS)), F.col("feed"))
+    numbers = {
+        "line_no": (F.col("serial") + F.col("in_file")).cast("int"),
+        "line_id": (F.col("serial") + F.col("in_feed")) * len(FEEDS) + feed_number,
+    }
+    return lookup(stored, materialize(shifts), block).withColumns(numbers)
+
+
+def _read_lines(spark: SparkSession, paths: Mapping[str, str], header: bool) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], CSV_LINES).limit(0)
+    lines = stack({feed: _text_lines(spark, path) for feed, path in paths.items()}, "feed")
+    unnumbered = {"line_no": F.lit(HEADER_LINE_NO + 1), "line_id": F.lit(0).cast("long")}
+    return (_numbered(lines) if header else lines.withColumns(unnumbered)).select(*CSV_LINES.names)
+
+
+def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The files of a raw folder as a table of lines, blank ones included.
+
+    Within a feed, ``line_id`` ascends with the file's name and then with ``line_no``.
+    """
+    return _read_lines(spark, _feed_paths(spark, raw_dir), header=True)
 
 
 def read_csv(
@@ -46,15 +88,20 @@ def read_csv(
     empty or unreadable cell is null and never costs the rest of its line. With ``legacy_forms``,
     ``1``/``0`` flags, month-first dates and the text ``NULL`` are understood as well.
     """
-    cells = spark.read.csv(path, schema=text_schema(feed), header=header, **CSV_OPTIONS)
-    return typed(cells, feed, legacy_forms)
+    return read_strict(_read_lines(spark, {feed: path}, header), feed, legacy_forms=legacy_forms)
 
 
 def read_csv_feeds(
     spark: SparkSession, raw_dir: str, header: bool = True, legacy_forms: bool = False
 ) -> dict[str, DataFrame]:
-    """All five feeds of a raw folder, by feed name."""
-    return {
-        feed: read_csv(spark, feed_path(raw_dir, feed), feed, header, legacy_forms)
-        for feed in FEEDS
-    }
+    """All five feeds of a raw folder as :func:`read_csv` reads them, by feed name."""
+    lines = _read_lines(spark, _feed_paths(spark, raw_dir), header)
+    return {feed: read_strict(lines, feed, legacy_forms=legacy_forms) for feed in FEEDS}
+
+
+def unpack_export(lines: DataFrame, raw_dir: str) -> None:
+    """Write the export out in one pass, as a raw folder of CSV files that have no headers."""
+    content = data_lines(lines, *FEEDS).select("feed", "line_text")
+    writer = content.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with tuned(lines.sparkSession):
+        writer.partitionBy("feed").text(raw_dir)

@@ -4,44 +4,51 @@ Lines are parsed where they lie, so one huge file is read by as many tasks as ma
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from scorebook.functions.cells import split_cells, without_carriage_return
+from pyspark.sql.types import StructType
+
+from scorebook.functions.cells import (
+    modernised,
+    split_cells,
+    standard_value,
+    without_carriage_return,
+)
 from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
-from scorebook.schemas import FEEDS
-from scorebook.session import run_concurrently
-from scorebook.sinks.files import size_in_bytes
-from scorebook.sources.csv_files import CSV_OPTIONS, feed_path, text_schema, typed
+from scorebook.schemas import FEEDS, TEXT, schema_of
 from scorebook.sources.tables import DataFolder
 from scorebook.workspace import materialize
 
 HEADER_LINE_NO = 1
-# An export with less than this per core has too few Parquet row groups to keep all cores busy.
-SMALL_EXPORT_BYTES_PER_CORE = 32 * 2**20
-
-
-def _dealt_out(lines: DataFrame, data: DataFolder) -> DataFrame:
-    """Spread a small export over all cores, since parsing costs far more than shuffling."""
-    cores = data.spark.sparkContext.defaultParallelism
-    size = size_in_bytes(data.spark, data.path("csv_lines"))
-    is_small = size < cores * SMALL_EXPORT_BYTES_PER_CORE
-    return lines.repartition(cores, "line_id") if is_small else lines
+# A double quote inside a quoted cell is doubled, and a backslash is an ordinary character.
+CSV_OPTIONS = {"escape": '"'}
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines."""
-    data = DataFolder(spark, data_dir)
-    return _dealt_out(data.table("csv_lines"), data)
+    return DataFolder(spark, data_dir).table("csv_lines")
+
 
+def text_schema(feed: str) -> StructType:
+    """The feed's columns as text.
 
-def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines as a stream, for catching up on the files that are there."""
-    data = DataFolder(spark, data_dir)
-    return _dealt_out(data.stream("csv_lines"), data)
+    Spark's own typed parsing takes cut-off dates such as ``2024-0`` for dates, and raises an
+    exception for every bad cell, which makes legacy files several times slower to read.
+    """
+    return schema_of(**dict.fromkeys(FEEDS[feed].names, TEXT))
+
+
+def typed(cells: DataFrame, feed: str, legacy_forms: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn the feed's text columns into its types. An unreadable cell alone becomes null."""
+    schema = FEEDS[feed]
+    if legacy_forms:
+        rewritten = ", ".join(f"{modernised(f.name, f.dataType)} AS {f.name}" for f in schema)
+        cells = cells.selectExpr(*keep, f"inline(array(struct({rewritten})))")
+    return cells.selectExpr(
+        *keep, *(f"{standard_value(f.name, f.dataType)} AS {f.name}" for f in schema)
+    )
 
 
 def line_content() -> Column:
@@ -71,30 +78,37 @@ def with_cells(lines: DataFrame) -> DataFrame:
     return lines.select("*", _once(F.struct(split_cells(line_content()).alias("cells"))))
 
 
-def read_strict(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per data line: cells bind by position and only standard forms are read.
+def read_strict(
+    lines: DataFrame, feed: str, keep: Sequence[str] = (), legacy_forms: bool = False
+) -> DataFrame:
+    """One typed row per data line: cells bind by position, by default in standard forms only.
 
     ``keep`` names columns of ``lines`` to carry along. Works on streams too.
     """
     parsed = F.from_csv(line_content(), text_schema(feed).simpleString(), CSV_OPTIONS)
     cells = data_lines(lines, feed).select(*keep, _once(parsed))
-    return typed(cells, feed, legacy_forms=False, keep=keep)
+    return typed(cells, feed, legacy_forms, keep)
 
 
-def read_tolerant(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per data line: cells bind by header name and legacy forms are read too.
+def cells_by_name(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per data line: the feed's columns as text, bound by header name, and its ``cell_count``.
 
     A column that the header does not name is null. A file without a header binds by position.
     The layouts are stored first so that Spark knows their size, and need not shuffle the lines.
     """
     laid_out = lookup(data_lines(lines, feed), materialize(_layouts(lines, feed)), "file_name")
     in_order = F.expr("if(layout IS NULL, cells, transform(layout, place -> get(cells, place)))")
-    cells = (
+    columns = (f"get(cells, {place}) AS {name}" for place, name in enumerate(FEEDS[feed].names))
+    return (
         with_cells(laid_out)
-        .select(*keep, in_order.alias("cells"))
-        .selectExpr(*keep, *(f"get(cells, {i}) AS {n}" for i, n in enumerate(FEEDS[feed].names)))
+        .select(*keep, F.size("cells").alias("cell_count"), in_order.alias("cells"))
+        .selectExpr(*keep, "cell_count", *columns)
     )
-    return typed(cells, feed, legacy_forms=True, keep=keep)
+
+
+def read_tolerant(lines: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per data line: :func:`cells_by_name`, with legacy forms read too."""
+    return typed(cells_by_name(lines, feed, keep), feed, legacy_forms=True, keep=keep)
 
 
 def _layouts(lines: DataFrame, feed: str) -> DataFrame:
@@ -111,13 +125,3 @@ def _layouts(lines: DataFrame, feed: str) -> DataFrame:
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     departing = first.where(F.slice("names", 1, len(names)) != wanted)
     return departing.select("file_name", places.alias("layout"))
-
-
-def unpack_export(lines: DataFrame, raw_dir: str) -> None:
-    """Write the export out as a raw folder of CSV files, which have no headers."""
-
-    def unpack(feed: str) -> None:
-        content = data_lines(lines, feed).select(line_content())
-        content.write.mode("overwrite").text(feed_path(raw_dir, feed))
-
-    run_concurrently(lines.sparkSession, {feed: partial(unpack, feed) for feed in FEEDS})

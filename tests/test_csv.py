@@ -17,9 +17,14 @@ from scorebook.functions.cells import (
 )
 from scorebook.quality.exports import quarantine_lines
 from scorebook.schemas import DATE, FEEDS, FLAG, ID, INT, TEXT, schema_of
-from scorebook.sources import csv_lines
-from scorebook.sources.csv_files import read_csv, read_csv_feeds
-from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant, unpack_export
+from scorebook.sources.csv_files import (
+    feed_path,
+    read_csv,
+    read_csv_feeds,
+    read_lines,
+    unpack_export,
+)
+from scorebook.sources.csv_lines import read_export, read_strict, read_tolerant
 from tests.support.compare import assert_same_table, final_plan, rows_of
 from tests.support.datasets import export_lines, frame
 
@@ -135,7 +140,27 @@ def test_unpacked_files_read_like_the_lines(spark, odd_dir, tmp_path):
         assert_same_table(from_files[feed].toArrow(), read_strict(lines, feed).toArrow())
 
 
-def test_only_a_small_export_is_shuffled_before_parsing(spark, small_dir, monkeypatch):
-    assert "Exchange" in final_plan(read_export(spark, small_dir))
-    monkeypatch.setattr(csv_lines, "SMALL_EXPORT_BYTES_PER_CORE", 1)
-    assert "Exchange" not in final_plan(read_export(spark, small_dir))
+def test_an_export_is_parsed_where_it_lies(spark, small_dir):
+    assert "Exchange" not in final_plan(read_strict(read_export(spark, small_dir), "team"))
+
+
+def test_a_line_of_tabs_is_data_to_both_readers(spark, tmp_path):
+    texts = ["team_sk,team_id,team_name", "1,2,Owls", "\t", "  "]
+    (tmp_path / "team.csv").write_text("\n".join(texts))
+    lines = frame(spark, "csv_lines", export_lines({("team", "team.csv"): texts}))
+    expected = [(None, None, None), (1, 2, "Owls")]
+    assert rows_of(read_csv(spark, str(tmp_path / "team.csv"), "team")) == expected
+    assert rows_of(read_strict(lines, "team")) == expected
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    texts = [f"{number},x\r" if number % 7 else "" for number in range(1, 900)]
+    for feed in FEEDS:
+        (tmp_path / feed_path(".", feed)).mkdir()
+    (tmp_path / "team.csv/april").mkdir()
+    names = ["april/a+b 50%.csv", "may.csv"]
+    for name in names:
+        (tmp_path / "team.csv" / name).write_bytes("\n".join(texts).encode())
+    found = rows_of(read_lines(spark, str(tmp_path)))
+    assert [row[2:] for row in found] == [(n, *line) for n in names for line in enumerate(texts, 1)]

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from scorebook import cli
 from scorebook.jobs import marts
 from scorebook.jobs.analysis import analyse
+from scorebook.jobs.checked import load_checked, load_outcomes
 from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory, PlayerRegister
+from scorebook.jobs.refresh import refresh_warehouse, start_histories
 from scorebook.jobs.reporting import publish_and_report
 from scorebook.jobs.totals import BatterTotals, season_loads
 from scorebook.jobs.warehouse import Warehouse, external_freshness, load_feed, load_warehouse
@@ -64,8 +67,60 @@ def test_full_load_completes_after_a_stop_and_with_a_lost_catalog(
         **{f"live_{name}": "MANAGED" for name in names},
         **{f"external_{name}": "EXTERNAL" for name in names},
     }
-    live = spark.table(warehouse.table("live", "ball_by_ball"))
+    live = warehouse.read(spark, "live_ball_by_ball")
     assert_matches_sql(live, sql_statement("load_ball_by_ball"), small_dir)
+    managed = {path.parent for path in Path(warehouse.location, "managed").rglob("*.parquet")}
+    assert len(managed) == len(names)
+
+
+def team_files(folder, **texts):
+    """A raw folder with these team files and no others."""
+    for feed in FEEDS:
+        (folder / feed_path(".", feed)).mkdir(parents=True)
+    for name, text in texts.items():
+        (folder / "team.csv" / name).write_text(text)
+    return str(folder)
+
+
+def test_swapped_columns_are_flagged_and_loaded_by_name(spark, tmp_path):
+    # The faulty lines are made up for the test.
+    raw = team_files(
+        tmp_path / "raw",
+        plain="team_sk,team_id,team_name\n1,7,Owls,surplus\n\n2,8\nNULL,9,\n",
+        swapped="Team_Name,team_id,team_sk\nWrens,5,3\nLarks,n/a,4\n",
+    )
+    for _ in range(2):
+        load = load_checked(spark, raw, str(tmp_path / "checked"))
+    assert rows_of(load.tables["team"]) == [
+        ("plain", 2, 1, 7, "Owls"),
+        ("plain", 5, None, 9, None),
+        ("swapped", 2, 3, 5, "Wrens"),
+    ]
+    assert rows_of(load.quarantine) == [
+        ("team", "plain", 4, "2,8", "short", None),
+        ("team", "swapped", 3, "Larks,n/a,4", "bad_cell", "team_id"),
+    ]
+    expected = [("team", "plain", "ok", 2, 1), ("team", "swapped", "reordered", 1, 1)]
+    assert rows_of(load_outcomes(load)) == expected
+
+
+def test_a_refresh_completes_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    stored = [(1, 7, "Owlets"), (2, 7, "Owls"), (3, 8, "Wrens"), (4, 8, "Wrens"), (5, None, "Odd")]
+    tables = {feed: frame(spark, feed, []) for feed in FEEDS}
+    start_histories({**tables, "team": spark.createDataFrame(stored, FEEDS["team"])}, warehouse)
+    raw = team_files(
+        tmp_path / "raw",
+        april="team_id,team_name\n7,Early\n9,Larks\n,Keyless\n",
+        may="team_id,team_sk\n7,6\n",
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "publish_live", stop)
+        refresh_warehouse(spark, raw, warehouse, "spring")
+    assert ("team", 5, 13) in rows_of(refresh_warehouse(spark, raw, warehouse, "spring"))
+    teams = rows_of(warehouse.read(spark, "live_team"))
+    assert teams == [(None, 9, "Larks"), *stored[2:], (6, 7, "Owls")]
+    set_aside = spark.read.parquet(warehouse.folder("set_aside", "spring/team"))
+    assert rows_of(set_aside, "file_name", "line_no", "team_name") == [("april", 4, "Keyless")]
 
 
 def test_a_new_load_leaves_the_external_table_unless_told(spark, warehouse):
@@ -166,12 +221,44 @@ def test_merging_players_again_changes_no_value(spark, tmp_path):
     register.seed(frame(spark, "player", stored))
 
     values = [(1, "New", born), (2, "Old", born), (3, "Old", born), (5000, "Fresh", None)]
-    for actions in (["updated", "unchanged", "unchanged", "inserted"], ["unchanged"] * 4):
-        register.merge(incoming, "export")
+    loads = {"first": ["updated", "unchanged", "unchanged", "inserted"], "again": ["unchanged"] * 4}
+    for load, actions in loads.items():
+        register.merge(incoming, load)
         found = rows_of(register.read(), "player_id", "player_name", "dob", "action")
         assert found == [(*row, action) for row, action in zip(values, actions)]
 
 
+def test_a_replayed_player_load_does_not_undo_a_later_one(spark, tmp_path):
+    register = PlayerRegister(spark, str(tmp_path))
+    for load in "ABA":
+        offered = frame(spark, "player", [{"player_id": 1, "player_name": load}])
+        register.merge(offered.withColumn("line_id", F.lit(1)), load)
+    assert rows_of(register.read(), "player_name") == [("B",)]
+
+
+def test_scattered_changes_leave_the_stored_files_until_they_are_folded_in(spark, tmp_path):
+    matches = range(0, 4096, 1024)
+    stored = frame(spark, "ball_by_ball", [ball(match_id=m + n) for m in matches for n in (0, 1)])
+    history = DeliveryHistory(spark, str(tmp_path / "history"))
+    corrected = CorrectedDeliveries(spark, str(tmp_path / "corrected"))
+    for target, apply, name in (
+        (history, history.replace_matches, "ball_by_ball"),
+        (corrected, corrected.merge, "ball_feed"),
+    ):
+        target.seed(stored)
+        before = set(target.read().inputFiles())
+        for runs in (4, 6):
+            message = {"event_id": runs, "revision": runs, "voided": False}
+            changes = [ball(match_id=m, runs_scored=runs, **message) for m in matches]
+            apply(frame(spark, name, changes), f"load {runs}")
+        assert before < set(target.read().inputFiles())
+        resolved = rows_of(target.read(), "match_id", "runs_scored", "origin")
+        assert [row[1] for row in resolved] == [6, 0] * len(matches)
+        target.table.compact(most_pieces=1)
+        assert len(target.read().inputFiles()) == len(matches)
+        assert rows_of(target.read(), "match_id", "runs_scored", "origin") == resolved
+
+
 def test_reissued_matches_survive_a_stop_and_a_rerun(spark, tmp_path, monkeypatch):
     def balls(*matches):
         return frame(spark, "ball_by_ball", [ball(match_id=m, runs_scored=r) for m, r in matches])
@@ -200,8 +287,8 @@ def test_corrections_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
     feed, table = data.table("ball_feed"), CorrectedDeliveries(spark, str(tmp_path))
     table.seed(data.balls)
-    for messages in (feed.where("revision > 0"), feed.where("revision = 0"), feed):
-        table.merge(messages, "feed")
+    for load in ("revision > 0", "revision = 0", "revision >= 0"):
+        table.merge(feed.where(load), load)
     columns = ["striker", "bowler", "runs_scored", "extra_runs", "player_out", "origin"]
     found = table.read().select("match_id", "innings_no", "over_id", "ball_id", *columns)
     assert_matches_sql(found, sql_statement("apply_feed_corrections"), odd_dir)
@@ -229,6 +316,11 @@ def test_command_line(spark, small_dir, raw_dir, warehouse, tmp_path, capsys):
     assert "Career batting records" in printed("list")
     assert "wins" in printed("load", raw_dir, *target, "--reports", "--legacy-forms")
     assert printed("verify", *target).count("true") == len(FEEDS)
+    later = ("--warehouse", warehouse.location, "--database", f"{warehouse.database}_later")
+    assert "running_total_runs" in printed("show", "external_ball_by_ball", *later)
+    same = "SELECT count(*) = (SELECT count(*) FROM external_team) AND count(*) > 0 FROM live_team"
+    assert "true" in printed("sql", same, *later)
+    assert spark.catalog.currentDatabase() == "default"
     assert "toss_win_record" in printed("report", small_dir, *target)
     charts = spark.read.parquet(warehouse.folder("reports", "charts"))
     assert_matches_sql(charts, sql_statement("report_chart_data"), small_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorebook import workspace
 from scorebook.schemas import ID, schema_of
 from scorebook.session import TUNING, tuned
-from scorebook.sinks import files
+from scorebook.sinks import files, versioned
 from scorebook.sinks.catalog import ensure_database, publish_external, publish_managed
 from scorebook.sinks.folders import overwrite_folder
 from scorebook.sinks.versioned import ROWS_PER_BLOCK, VersionedTable
@@ -89,6 +89,17 @@ def test_external_table_changes_only_on_request(spark, table, tmp_path):
     assert (replaced.count(), replaced.columns) == (5, ["id", "x"])
 
 
+def test_a_failed_replacement_keeps_the_old_rows(spark, table, tmp_path):
+    location = str(tmp_path / "external")
+    publish_external(spark.range(2), table, location)
+    with pytest.raises(PySparkException):
+        publish_external(failing(spark.range(5)), table, location, replace=True)
+    assert spark.table(table).count() == spark.read.parquet(location).count() == 2
+    for size in (3, 4):
+        assert publish_external(spark.range(size), table, location, replace=True).count() == size
+    assert sorted(p.name for p in tmp_path.glob("external*")) == ["external", "external.previous"]
+
+
 def test_a_managed_table_is_never_dropped_for_an_external_one(spark, table, tmp_path):
     publish_managed(spark.range(3), table)
     with pytest.raises(ValueError, match="not an external table"):
@@ -102,7 +113,7 @@ def test_versioned_table_rewrites_only_touched_partitions(spark, tmp_path):
 
     opened().append(spark.range(9), "nine")
     untouched = opened().read({0, 2}).inputFiles()
-    opened().merge(spark.range(10, 11), "ten", lambda rows: rows.where("id > 4"))
+    opened().replace(opened().read({1}).where("id > 4").union(spark.range(10, 11)), "ten", {1})
     assert rows_of(opened().read()) == [(n,) for n in (0, 2, 3, 5, 6, 7, 8, 10)]
     assert opened().read({0, 2}).inputFiles() == untouched
 
@@ -141,6 +152,36 @@ def test_appended_batches_are_compacted(spark, tmp_path):
     assert table.has_applied(4) and not table.has_applied(5)
 
 
+def test_compaction_leaves_large_pieces_and_a_run_removes_only_its_own_folders(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    VersionedTable(spark, str(tmp_path), schema_of(id=ID)).append(spark.range(1), 0)
+    (earlier_run,) = (tmp_path / "data").iterdir()
+    table, seen = VersionedTable(spark, str(tmp_path), schema_of(id=ID)), []
+    for batch_id in range(1, 8):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        table.compact(most_pieces=2)
+        seen.append(set(table.read().inputFiles()))
+    assert [len(paths) for paths in seen] == [2, 1, 2, 3, 2, 3, 4] and seen[1] < seen[-1]
+    assert rows_of(table.read()) == [(n,) for n in range(8)]
+    assert table.unused_folders() == [str(earlier_run)]
+
+
+def test_an_iteration_discards_only_the_steps_that_it_has_superseded(spark, tmp_path):
+    start, steps = workspace.materialize(spark.range(3)), []
+
+    def step(state):
+        steps.append(state.inputFiles()[0])
+        return state.selectExpr("id + 1 AS id")
+
+    assert rows_of(workspace.iterate(start, step, times=3, store_every=1)) == [(3,), (4,), (5,)]
+    assert [files.exists(spark, path) for path in steps] == [True, False, False]
+    foreign = overwrite_folder(spark.range(3), str(tmp_path))
+    workspace.discard(foreign)
+    assert foreign.count() == 3
+
+
 def test_tuning_respects_the_user_and_leaves_the_session_as_found(spark):
     session = spark.newSession()
     chosen, *others = TUNING
