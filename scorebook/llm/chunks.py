@@ -10,6 +10,11 @@ chunks of a few megabytes with their words as hashes, and counts travel as packe
 A chunk sends a key once however often it has it, so no word, passage or group of copies makes a
 shard hot. There are as many shards as keep each to a fixed size, and a task holds one chunk or one
 shard at a time. Two different things share a 64-bit key with a chance of about 5e-20.
+
+With very many shards, each message would shrink to a few keys. So nothing sends to more than
+``MAX_FAN_OUT`` receivers: beyond that, messages pass through relays, each of which merges one part
+of the hash range for one group of chunks and then acts as a chunk itself. Two hops serve some 40 TB
+of text and three far more. The counts are the same for any number of hops.
 """
 
 import math
@@ -34,9 +39,11 @@ from scorebook.llm.arrays import (
     sort_hashes,
 )
 from scorebook.llm.steps import store
+from scorebook.workspace import discard
 
 CHUNK_BYTES = 4 * 2**20
 SHARD_KEYS = 1_500_000
+MAX_FAN_OUT = 2048
 
 # Packed rows are large and already compressed, so they are written in small row groups as they are.
 PACKED_ROWS = {
@@ -156,62 +163,112 @@ class Tally:
         return values
 
 
-def _add_up(questions: pa.Table) -> pa.Table:
-    """One shard's answers. The first also has the number of its keys and the sums of its counts."""
-    keys = [np.cumsum(unpack(packed.as_py())) for packed in questions["keys"]]
-    bounds = offsets_of([len(part) for part in keys])
-    tally = Tally(np.concatenate(keys))
-    del keys
-    counts = np.hstack(
-        [
-            unpack(packed.as_py()).view(np.int64).reshape(-1, size)
-            for packed, size in zip(questions["counts"], np.diff(bounds))
-        ]
-    )
-    sums, others = counts.sum(axis=1).tolist(), [None] * (len(questions) - 1)
-    for kind in counts:
-        kind[:] = tally.spread(tally.sums(kind))
-    return pa.table(
-        {
-            "chunk": questions["chunk"],
-            "shard": questions["shard"],
-            "totals": [pack(part) for part in np.hsplit(counts, bounds[1:-1])],
-            "distinct_keys": [len(tally.keys), *others],
-            "sums": [sums, *others],
-        }
-    )
+Counting = Callable[[Chunk], tuple[np.ndarray, Sequence[np.ndarray]]]
 
+_QUESTIONS = "chunk long, shard long, keys binary, counts binary"
+_ANSWERS = "chunk long, shard long, totals binary"
 
-def store_totals(
-    chunks: DataFrame, count: Callable[[Chunk], tuple[np.ndarray, Sequence[np.ndarray]]]
-) -> DataFrame:
-    """Add up over all chunks what ``count`` gives: ascending distinct keys, and kinds of counts.
 
-    The result is for :func:`with_totals`. Its columns ``distinct_keys`` and ``sums`` add up to
-    those of the whole corpus.
-    """
-    size = chunks.agg(F.sum("size")).first()[0] or 0
-    shards = max(math.ceil(size / SHARD_KEYS), chunks.sparkSession.sparkContext.defaultParallelism)
+def _ask(chunks: DataFrame, count: Counting, parts: int, groups: int) -> DataFrame:
+    """Each chunk's counts, cut into ``parts`` of the hash range, for its one of the ``groups``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (Chunk(batch.slice(at, 1)) for batch in batches for at in range(len(batch))):
             keys, counts = count(chunk)
-            shard = keys // np.uint64(min(2**64 // shards + 1, 2**64 - 1))
-            starts = np.flatnonzero(changes(shard))
-            if len(starts):
-                gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:]))
+            part = (keys // np.uint64(2**64 // parts + 1)).view(np.int64)
+            group = xxhash.xxh3_64_intdigest(chunk.id.to_bytes(8)) % groups
+            if len(starts := np.flatnonzero(changes(part))):
+                gaps = (np.diff(cut, prepend=np.uint64(0)) for cut in np.split(keys, starts[1:]))
                 yield pa.record_batch(
                     {
                         "chunk": np.full(len(starts), chunk.id),
-                        "shard": shard[starts].view(np.int64),
-                        "keys": [pack(part) for part in gaps],
-                        "counts": [pack(part) for part in np.hsplit(np.stack(counts), starts[1:])],
+                        "shard": part[starts] * groups + group,
+                        "keys": [pack(cut) for cut in gaps],
+                        "counts": [pack(cut) for cut in np.hsplit(np.stack(counts), starts[1:])],
                     }
                 )
 
-    questions = chunks.mapInArrow(ask, "chunk long, shard long, keys binary, counts binary")
-    answers = "chunk long, shard long, totals binary, distinct_keys long, sums array<long>"
-    return store(questions.groupBy("shard").applyInArrow(_add_up, answers), PACKED_ROWS)
+    return chunks.mapInArrow(ask, _QUESTIONS)
+
+
+def _merged(questions: pa.Table) -> tuple[Tally, np.ndarray, np.ndarray]:
+    """The keys that a shard was sent, each kind's sums for them, and each question's length."""
+    keys = [np.cumsum(unpack(packed.as_py())) for packed in questions["keys"]]
+    lengths, tally = np.array([len(part) for part in keys]), Tally(np.concatenate(keys))
+    counts = np.hstack(
+        [
+            unpack(packed.as_py()).view(np.int64).reshape(-1, length)
+            for packed, length in zip(questions["counts"], lengths)
+        ]
+    )
+    return tally, np.stack([tally.sums(kind) for kind in counts]), lengths
+
+
+def _answers(shard: int, askers: pa.Array, lengths: np.ndarray, totals: np.ndarray) -> pa.Table:
+    packed = [pack(part) for part in np.hsplit(totals, np.cumsum(lengths)[:-1])]
+    return pa.table({"chunk": askers, "shard": np.full(len(askers), shard), "totals": packed})
+
+
+def _add_up(questions: pa.Table) -> pa.Table:
+    """One shard's answers. The first also has the number of its keys and the sums of its counts."""
+    tally, sums, lengths = _merged(questions)
+    totals, others = np.stack([tally.spread(kind) for kind in sums]), [None] * (len(lengths) - 1)
+    return (
+        _answers(questions["shard"][0].as_py(), questions["chunk"], lengths, totals)
+        .append_column("distinct_keys", pa.array([len(tally.keys), *others]))
+        .append_column("sums", pa.array([sums.sum(axis=1), *others]))
+    )
+
+
+def _as_relay(questions: pa.Table) -> pa.Table:
+    """A chunk whose documents are the askers, and which remembers where their keys went."""
+    tally, sums, lengths = _merged(questions)
+    arrays = {
+        "lengths": lengths,
+        "gaps": np.diff(tally.keys, prepend=np.uint64(0)),
+        "counts": sums,
+        "places": tally.spread(np.arange(len(tally.keys))),
+    }
+    askers = questions.select(["chunk"]).to_struct_array().combine_chunks()
+    return pa.table(chunk_row(questions["shard"][0].as_py(), len(tally.keys), askers, arrays))
+
+
+def _relayed_counts(relay: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.cumsum(relay.array("gaps"))
+    return keys, relay.array("counts").reshape(-1, len(keys))
+
+
+def _pass_back(relay: Chunk, totals: list[np.ndarray]) -> pa.Table:
+    asked = totals[0][:, relay.array("places").view(np.int64)]
+    return _answers(relay.id, relay.documents.field("chunk"), relay.lengths, asked)
+
+
+def store_totals(chunks: DataFrame, count: Counting, kinds: int = 1) -> DataFrame:
+    """Add up over all chunks what ``count`` gives: ascending distinct keys and ``kinds`` of counts.
+
+    The result is for :func:`with_totals`. Its columns ``distinct_keys`` and ``sums`` add up to
+    those of the whole corpus.
+    """
+    size = chunks.agg(F.sum("size")).first()[0] or 0
+    shards = max(size / SHARD_KEYS, chunks.sparkSession.sparkContext.defaultParallelism, 2)
+    hops = math.ceil(math.log(shards, MAX_FAN_OUT))
+    fan_out = math.ceil(shards ** (1 / hops))
+
+    def exchange(senders: DataFrame, counter: Counting, hop: int) -> DataFrame:
+        questions = _ask(senders, counter, fan_out**hop, fan_out ** (hops - hop)).groupBy("shard")
+        if hop == hops:
+            summed = f"{_ANSWERS}, distinct_keys long, sums array<long>"
+            return store(questions.applyInArrow(_add_up, summed), PACKED_ROWS)
+        schema = chunk_schema("array<struct<chunk:long>>", ["gaps", "counts", "places"])
+        relays = store(questions.applyInArrow(_as_relay, schema), PACKED_ROWS)
+        totals = exchange(relays, _relayed_counts, hop + 1)
+        passed = with_totals(relays.drop("gaps", "counts"), [totals], _pass_back, _ANSWERS, kinds)
+        sums = totals.select("distinct_keys", "sums").dropna()
+        answers = store(passed.unionByName(sums, allowMissingColumns=True), PACKED_ROWS)
+        discard(relays, totals)
+        return answers
+
+    return exchange(chunks, count, 1)
 
 
 def with_totals(
@@ -234,5 +291,5 @@ def with_totals(
             parts[found["table"]].append(unpack(found["totals"]).view(np.int64).reshape(kinds, -1))
         return apply(Chunk(row), [np.hstack(part) for part in parts])
 
-    answers = reduce(DataFrame.union, numbered)
+    answers = reduce(DataFrame.union, numbered).dropna(subset="chunk")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(answer, schema)

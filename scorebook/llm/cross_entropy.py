@@ -128,7 +128,7 @@ def score_documents(
     marks = F.coalesce(F.col(target), F.lit(False)).alias("in_target")
     rows = documents.select(F.col("doc_id").cast("long"), marks, "text")
     chunks = _within_vocabulary(store_word_chunks(rows, lower=True), min_count)
-    totals = [store_totals(chunks, partial(_count, size)) for size in range(1, order + 1)]
+    totals = [store_totals(chunks, partial(_count, size), kinds=2) for size in range(1, order + 1)]
 
     # The opening symbol is counted once per document as a context, but is never predicted.
     symbols, *counted = (

@@ -7,6 +7,7 @@ from itertools import compress
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.llm import chunks
 from scorebook.llm.cross_entropy import Smoothing, score_documents
 from scorebook.llm.queries import read_table
 from tests.llm.support import corpus, in_order, odd_rows, prose, words
@@ -76,7 +77,19 @@ def test_without_a_target_no_document_stands_out(spark):
 
 def test_held_out_documents_of_the_target_language_score_lowest(spark, medium_dir):
     documents = read_table(spark, medium_dir, "documents")
-    marked = documents.withColumn("in_target", F.expr("lang = 'de' AND doc_id % 2 = 0"))
+    # Junk looks alike in every language, so the target is made of good documents only.
+    is_target = F.expr("lang = 'de' AND quality = 1 AND doc_id % 2 = 0")
+    labelled = documents.join(read_table(spark, medium_dir, "labels"), "doc_id", "left")
+    marked = labelled.withColumn("in_target", is_target)
     held_out = score_documents(marked).join(documents.where("doc_id % 2 = 1"), "doc_id").toPandas()
     wanted = (held_out.lang == "de").sum()
     assert (held_out.nsmallest(wanted, "score").lang == "de").mean() > 0.9
+
+
+def test_scores_are_the_same_when_counts_pass_through_relays(spark, small_chunks, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", 3)
+    rows = [(n, prose(300, n, vocabulary=20 + n % 2 * 30)) for n in range(40)] + odd_rows()
+    marks = [row[0] is not None and row[0] % 2 == 0 for row in rows]
+    documents = corpus(spark, rows).withColumn("in_target", F.col("doc_id") % 2 == 0)
+    expected = [pytest.approx(row) for row in in_order(brute_force(rows, marks, order=2))]
+    assert rows_of(score_documents(documents)) == expected
