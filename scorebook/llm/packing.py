@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +129,7 @@ def pack_sequences(
     vocabulary = Vocabulary(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 32
+        sequences = 0
         for block in sized_batches(batches, "text", block_bytes):
             ids, offsets = vocabulary.encode(block["text"])
             ends = vocabulary.sentence_ends(ids)
@@ -138,7 +137,9 @@ def pack_sequences(
             ids = np.insert(ids, offsets[1:], closing_id)
             offsets += np.arange(len(offsets))
             cuts = cheapest_cuts(*_possible_cuts(offsets, ends, window, penalties), window)
-            yield _pieces(block["doc_id"], ids, offsets, np.array(cuts), next_sequence)
-            next_sequence += len(cuts) - 1
+            first_sequence = (block["part"][0].as_py() << 32) + sequences
+            yield _pieces(block["doc_id"], ids, offsets, np.array(cuts), first_sequence)
+            sequences += len(cuts) - 1
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
+    part = F.spark_partition_id().alias("part")
+    return documents.select(F.col("doc_id").cast("long"), "text", part).mapInArrow(pack, PIECES)
