@@ -14,6 +14,8 @@ from scorebook.schemas import OVER_KEY
 from scorebook.workspace import materialize
 
 HALFWAY_OVER = 10
+# Within these log-odds of even, about 18% to 82%, a chase counts as open to either side.
+OPEN_LOG_ODDS = 1.5
 
 
 def chase_features(runs_needed: Column, balls_left: Column, wickets_down: Column) -> Features:
@@ -88,16 +90,39 @@ def _over_end_features() -> Features:
     return chase_features(F.col("runs_needed") / copies, balls_left, F.col("wickets_down") / copies)
 
 
+def _stretches(log_odds: Column) -> Features:
+    """The log-odds in three parts that add up to them: unlikely, open and likely chases."""
+    return {
+        "unlikely": F.least(log_odds + OPEN_LOG_ODDS, F.lit(0.0)),
+        "open": F.greatest(F.least(log_odds, F.lit(OPEN_LOG_ODDS)), F.lit(-OPEN_LOG_ODDS)),
+        "likely": F.greatest(log_odds - OPEN_LOG_ODDS, F.lit(0.0)),
+    }
+
+
 def train_chase_model(states: DataFrame, model_dir: str) -> None:
-    """Learn from :func:`chase_states` the chance that a chase succeeds, and store the model."""
-    model = fit(states, _over_end_features(), F.col("chase_won"), "binomial", penalty=1e-4)
-    model.save(states.sparkSession, model_dir)
+    """Learn from :func:`chase_states` the chance that a chase succeeds, and store the model.
+
+    Chases that were cut short count as lost however well they stood, which makes a single curve
+    too cautious. So a second fit gives each stretch of the first one's log-odds its own slope.
+    """
+    spark, won = states.sparkSession, F.col("chase_won")
+    model = fit(states, _over_end_features(), won, "binomial", penalty=1e-4)
+    scored = states.withColumn("log_odds", F.round(model.score(_over_end_features()), 2))
+    slopes = fit(scored, _stretches(F.col("log_odds")), won, "binomial", penalty=1e-4)
+    rising = {name: max(slope, 0.0) for name, slope in slopes.weights.items()}
+    LinearModel(slopes.intercept, rising).save(spark, f"{model_dir}/calibration")
+    model.save(spark, model_dir)
 
 
 def predict_chases(states: DataFrame, model_dir: str) -> DataFrame:
     """Add ``win_probability`` to :func:`open_chases` that have their number of ``copies``."""
-    model = LinearModel.load(states.sparkSession, model_dir)
-    return states.withColumn("win_probability", model.probability(_over_end_features()))
+    model, slopes = (
+        LinearModel.load(states.sparkSession, folder)
+        for folder in (model_dir, f"{model_dir}/calibration")
+    )
+    scored = states.withColumn("log_odds", model.score(_over_end_features()))
+    chance = slopes.probability(_stretches(F.col("log_odds")))
+    return scored.withColumn("win_probability", chance).drop("log_odds")
 
 
 def chase_win_probability(balls: DataFrame, model_dir: str) -> DataFrame:

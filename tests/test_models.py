@@ -144,7 +144,8 @@ def test_calibration_counts_certainty_in_the_last_band(spark):
 def test_chase_chances_come_true_as_often_as_stated(spark, large_dir):
     bands = queries.chase_calibration(spark, large_dir).toPandas()
     assert sorted(bands.band) == list(range(10))
-    assert np.average((bands.predicted - bands.observed).abs(), weights=bands.predictions) < 0.05
+    gaps = (bands.predicted - bands.observed).abs()
+    assert np.average(gaps, weights=bands.predictions) < 0.045 and gaps.max() < 0.125
 
 
 def test_archetypes_with_few_odd_batters(spark, odd_dir):
