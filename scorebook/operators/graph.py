@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.numbers import total
 from scorebook.operators.joins import broadcast_if_few, lookup
 from scorebook.operators.totals import sum_by
-from scorebook.workspace import iterate, materialize, materialize_and_measure
+from scorebook.workspace import discard, iterate, materialize, materialize_and_measure
 
 ENDS = ["source", "target"]
 
@@ -87,6 +87,7 @@ def connected_components(edges: DataFrame, batches_at_once: int = 100) -> DataFr
     edges, remaining = edges.select(*ENDS).distinct(), True
     while remaining:
         stars = materialize(_as_stars(edges, len(passes), batches_at_once))
+        discard(edges)
         source, target = _hashed_ends(len(passes))
         lower = F.when(target < source, F.col("target")).otherwise(F.col("source"))
         merges = materialize(
@@ -101,6 +102,7 @@ def connected_components(edges: DataFrame, batches_at_once: int = 100) -> DataFr
             .select(F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target"))
         )
         edges, remaining = materialize_and_measure(between.distinct(), F.count("*"))
+        discard(stars)
     return _final_groups(passes)
 
 
@@ -118,11 +120,13 @@ def communities(edges: DataFrame, min_share: float) -> DataFrame:
     the larger of the two and takes at least ``min_share`` of the group's whole weight. The rule
     is local, so unlike modularity it finds groups of the same size however large the graph is.
     """
-    passes = []
+    passes, superseded = [], []
     links = both_directions(edges)
     outward = F.when(F.col("source") != F.col("target"), F.col("weight"))
     while True:
         links = materialize(sum_by(links, ENDS, ["weight"]))
+        discard(*superseded)
+        superseded = [links]
         sizes = links.groupBy("source").agg(total("weight").alias("size"))
         options = lookup(links, sizes.toDF("target", "target_size"), "target")
         best = options.groupBy(F.col("source").alias("node")).agg(
