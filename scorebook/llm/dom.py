@@ -53,6 +53,8 @@ NAME_KINDS = {
 KINDS = {kind: 1 << at for at, kind in enumerate({**TAG_KINDS, **NAME_KINDS})}
 _TAG_MARKS = {tag: KINDS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _NAME_MARKS = {name: KINDS[kind] for kind, names in NAME_KINDS.items() for name in names.split()}
+# Long names also count at the start of a compound, as in "commentlist".
+_LONG_NAME = re.compile("|".join(name for name in _NAME_MARKS if len(name) >= 6))
 _CLUTTER = sum(KINDS[kind] for kind in NAME_KINDS if kind != "content")
 
 # Elements without content, elements whose content is not shown as text, and the open elements that
@@ -78,8 +80,11 @@ def _attribute_marks(attributes: str) -> int | None:
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return None
         if name in ("class", "id", "role", "itemprop"):
-            for token in _NAME_TOKEN.findall(value):
-                marks |= _NAME_MARKS.get(token.lower(), 0)
+            for token in map(str.lower, _NAME_TOKEN.findall(value)):
+                if token in _NAME_MARKS:
+                    marks |= _NAME_MARKS[token]
+                elif start := _LONG_NAME.match(token):
+                    marks |= _NAME_MARKS[start[0]]
     return marks
 
 
@@ -187,7 +192,8 @@ class Forest:
         )
         clean = self.subtree_sums(own_chars * (inherited & _CLUTTER == 0)) / np.maximum(chars, 1)
         chars_before = offsets_of(own_chars)[:-1]
-        titles_before = offsets_of(marks & KINDS["title"] > 0)[:-1]
+        is_title = marks & KINDS["title"] > 0
+        titles_before = offsets_of(is_title)[:-1]
 
         following = np.minimum(self._ends, len(marks) - 1)
         has_next = (following > node) & (following == self._ends) & (parent[following] == parent)
@@ -205,6 +211,8 @@ class Forest:
             columns += [np.append(measure, -1)[sibling] for sibling in (previous, following)]
         columns += [chars, clean, chars / np.maximum(chars[parent], 1), articles, mains, contents]
         columns += [share[clutter], titles[clutter], articles[root], contents[root], titles[root]]
+        columns += [clean[root] * chars[root], contents[clutter] + articles[clutter]]
+        columns += [self.subtree_sums(is_title & (inherited & _CLUTTER == 0))[root]]
         columns += [siblings, paragraph_siblings / siblings, titles_before - titles_before[root]]
         columns += [(chars_before - chars_before[root]) / np.maximum(chars[root], 1)]
         return np.ascontiguousarray(np.array(columns, np.float32).T)

@@ -9,6 +9,11 @@ from collections.abc import Iterator
 
 from scorebook.llm.dom import NAME_KINDS, TAG_KINDS
 
+_PARAGRAPHS = ["<p>{}</p>"] * 9 + ["<p>{}<br></p>"] * 2 + ["<div>{}</div>", "{}<br>"]
+
+# Classes that speak of clutter, though their element holds the article.
+_MISLEADING = ["has-sidebar", "content with-sidebar", "post comments-open", "no-ads", "nav-closed"]
+
 
 class _Page:
     """One random page. ``main`` collects the blocks of its article as they are written."""
@@ -17,6 +22,8 @@ class _Page:
         self.random = random.Random(seed)
         self.style = self.random.choice(["tags", "tags", "classes", "classes", "bare"])
         self.verbosity = self.random.choice([20, 50, 50, 120] + [2, 6] * (self.style != "bare"))
+        self.chattiness = self.random.choice([10, 25, 25, 60, 200])
+        self.paragraph_form = self.random.choice(_PARAGRAPHS)
         self.main: list[str] = []
         self._texts = 0
 
@@ -58,10 +65,22 @@ class _Page:
         return f'<div class="{name}">{inner}</div>'
 
     def comment(self) -> str:
+        if self.style != "bare" and self.maybe(0.3):
+            return f"<p>{self.text(self.chattiness)}</p>"
         author = self.random.choice(["", f"<div>{self.link()}</div>", f"<h4>{self.text(2)}</h4>"])
-        body = self.part("content", self.prose(25)) if self.maybe(0.3) else self.prose(25)
+        body = self.prose(self.chattiness)
+        body = self.part("content", body) if self.maybe(0.3) else body
         return self.part(self.random.choice(["comments", "box", "article"]), author + body)
 
+    def teaser(self) -> str:
+        inner = f"<h3>{self.link(5)}</h3>{self.prose(15)}"
+        return self.part(self.random.choice(["box", "article"]), inner)
+
+    def wrapped(self, inner: str) -> str:
+        misleading = f'<div class="{self.random.choice(_MISLEADING)}">{{}}</div>'
+        wrappers = ["{}"] * 12 + ["<div>{}</div>"] * 6 + [misleading, "<form>{}</form>"]
+        return self.random.choice(wrappers).format(inner)
+
     def clutter(self, kind: str) -> str:
         heading = f"<h3>{self.text(2)}</h3>" * self.maybe(0.6)
         if kind == "menu":
@@ -71,9 +90,11 @@ class _Page:
             name = self.link(2) if self.maybe(0.6) else self.text(2)
             inner = f"<{tag}>{name}</{tag}>" + self.clutter("menu") * self.maybe(0.5)
         elif kind == "sidebar":
-            inner = heading + (self.links(5) if self.maybe(0.6) else self.prose(25))
+            blurb = self.prose(self.chattiness)
+            teasers = "".join(self.teaser() for _ in self.times(1, 3))
+            inner = heading + self.random.choice([self.links(5), blurb, teasers])
         elif kind == "comments":
-            inner = heading + "".join(self.comment() for _ in self.times(1, 6))
+            inner = heading + "".join(self.comment() for _ in self.times(1, 10))
         else:
             inner = self.prose(10) + self.random.choice(["", "", self.link(), self.links()])
         return self.part(kind, inner)
@@ -86,8 +107,8 @@ class _Page:
         if self.maybe(0.2):
             links = 1 + len(text) // 200
             text = text.replace(" lorem lorem", ' <a href="/">lorem lorem</a>', links)
-        forms = ["<p>{}</p>"] * 9 + ["<p>{}<br></p>"] * 2 + ["<div>{}</div>", "{}<br>"]
-        return self.random.choice(forms).format(text)
+        form = self.paragraph_form if self.maybe(0.85) else self.random.choice(_PARAGRAPHS)
+        return form.format(text)
 
     def section(self) -> str:
         def items(tag: str, typical_words: int) -> str:
@@ -101,6 +122,7 @@ class _Page:
             lambda: f"<h2>{self.text(4, main=True)}</h2>{self.paragraph()}",
             lambda: f"<ul>{items('li', 8)}</ul>",
             lambda: f"<blockquote>{items('p', 20)}</blockquote>",
+            lambda: f"<figure>{items('figcaption', 8)}</figure>",
             lambda: f"<section>{self.paragraph()}{self.paragraph()}</section>",
             lambda: f"<table><tr>{items('td', 2)}</tr><tr>{items('td', 2)}</tr></table>",
             *[lambda: self.clutter("menu" if self.style == "bare" else inset)] * 2,
@@ -115,24 +137,27 @@ class _Page:
             title = self.part("header", title) if self.maybe(0.15) else title
         sections = self.times(0, self.random.choice([1, 6, 12, 30]))
         body = self.paragraph() + "".join(self.section() for _ in sections)
-        body = self.part("content", body) if self.maybe(0.3) else body
+        if self.maybe(0.3):
+            body = self.part("content", body)
+            if self.maybe(0.3):
+                body += self.clutter("menu" if self.style == "bare" else "advert")
+                body += self.part("content", "".join(self.paragraph() for _ in self.times(1, 5)))
         after = self.some_clutter(extras=0.15, footer=0.1, comments=0.1) * (self.style != "bare")
         return self.part("article" if self.maybe(0.85) else "main", title + body + after)
 
     def html(self) -> str:
-        middle = self.some_clutter(advert=0.3) + self.article()
+        middle = self.some_clutter(advert=0.3) + self.wrapped(self.article())
         middle += self.some_clutter(comments=0.3, form=0.15)
         middle = self.part("main", middle) if self.maybe(0.4) else middle
-        before = self.some_clutter(notice=0.2, header=0.5, menu=0.7, advert=0.2, sidebar=0.15)
-        after = self.some_clutter(sidebar=0.35, advert=0.15, footer=0.85, notice=0.15)
-        page = before + middle + after
-        for _ in self.times(0, 2):
-            wrappers = ["{}"] * 8 + ["<div>{}</div>"] * 6 + ['<div class="has-sidebar">{}</div>']
-            page = self.random.choice([*wrappers, "<form>{}</form>"]).format(page)
-        return page
+        columns = [self.some_clutter(sidebar=0.15), middle, self.some_clutter(sidebar=0.35)]
+        if self.maybe(0.12):
+            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        before = self.some_clutter(notice=0.2, header=0.5, menu=0.7, advert=0.2)
+        after = self.some_clutter(advert=0.15, footer=0.85, notice=0.15)
+        return self.wrapped(before + self.wrapped("".join(columns)) + after)
 
 
-def starter_pages(count: int = 800) -> Iterator[tuple[str, str]]:
+def starter_pages(count: int = 1000) -> Iterator[tuple[str, str]]:
     """Pages with their main text, the same in every run. A few are all text, or all clutter."""
     for seed in range(count):
         page = _Page(seed)

@@ -83,7 +83,7 @@ def test_hand_written_layouts(layout):
 
 
 def test_held_out_layouts():
-    pages, wanted = zip(*list(starter_pages(1200))[800:])
+    pages, wanted = zip(*list(starter_pages(1400))[1000:])
     assert np.mean(np.equal(main_texts(pages, starter_model()), wanted)) > 0.9
 
 

@@ -22,7 +22,8 @@ CASES = [
 
 
 def test_the_longest_rule_wins_and_an_untrained_model_allows(spark):
-    urls = spark.createDataFrame([(case[0], 1, 2) for case in CASES], "url string, host int, fit int")
+    rows = [(case[0], 1, 2) for case in CASES]
+    urls = spark.createDataFrame(rows, "url string, host int, fit int")
     judged = judge_urls(urls, train_url_model(label_by_terms(urls.limit(0))), URL_RULES)
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(CASES)
     assert set(rows_of(judged, "fit")) == {(2,)}
