@@ -46,7 +46,7 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``line_id``: lines are counted per block, and blocks are then added up."""
+    """Add ``line_no`` and ``line_id``: lines are counted per block, and blocks then added up."""
     block = ["feed", "file_name", "block"]
     stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     counts = stored.groupBy(*block).agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
@@ -100,8 +100,7 @@ def read_csv_feeds(
 
 
 def unpack_export(lines: DataFrame, raw_dir: str) -> None:
-    """Write the export out in one pass, as a raw folder of CSV files that have no headers."""
+    """Write the export out in one pass, as a new raw folder of CSV files that have no headers."""
     content = data_lines(lines, *FEEDS).select("feed", "line_text")
-    writer = content.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with tuned(lines.sparkSession):
-        writer.partitionBy("feed").text(raw_dir)
+        content.write.partitionBy("feed").text(raw_dir)
