@@ -1,4 +1,8 @@
-"""Preparing text for training language models: extraction, filters, dedup, mixing and packing."""
+"""Preparing text for training language models: extraction, filters, dedup, mixing and packing.
+
+Every operator reads whole texts of any length, and turns an empty table into an empty result. Its
+docstring says what becomes of nulls, repeated rows and other columns.
+"""
 
 import sys
 

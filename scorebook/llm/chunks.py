@@ -223,11 +223,12 @@ def _add_up(questions: pa.Table) -> pa.Table:
 def _as_relay(questions: pa.Table) -> pa.Table:
     """A chunk whose documents are the askers, and which remembers where their keys went."""
     tally, sums, lengths = _merged(questions)
+    places = tally.spread(np.arange(len(tally.keys)))
     arrays = {
         "lengths": lengths,
         "gaps": np.diff(tally.keys, prepend=np.uint64(0)),
         "counts": sums,
-        "places": tally.spread(np.arange(len(tally.keys))),
+        "steps": np.diff(places, prepend=0) % len(tally.keys),
     }
     askers = questions.select(["chunk"]).to_struct_array().combine_chunks()
     return pa.table(chunk_row(questions["shard"][0].as_py(), len(tally.keys), askers, arrays))
@@ -239,8 +240,8 @@ def _relayed_counts(relay: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pass_back(relay: Chunk, totals: list[np.ndarray]) -> pa.Table:
-    asked = totals[0][:, relay.array("places").view(np.int64)]
-    return _answers(relay.id, relay.documents.field("chunk"), relay.lengths, asked)
+    places = np.cumsum(relay.array("steps").view(np.int64)) % totals[0].shape[1]
+    return _answers(relay.id, relay.documents.field("chunk"), relay.lengths, totals[0][:, places])
 
 
 def store_totals(chunks: DataFrame, count: Counting, kinds: int = 1) -> DataFrame:
@@ -259,7 +260,7 @@ def store_totals(chunks: DataFrame, count: Counting, kinds: int = 1) -> DataFram
         if hop == hops:
             summed = f"{_ANSWERS}, distinct_keys long, sums array<long>"
             return store(questions.applyInArrow(_add_up, summed), PACKED_ROWS)
-        schema = chunk_schema("array<struct<chunk:long>>", ["gaps", "counts", "places"])
+        schema = chunk_schema("array<struct<chunk:long>>", ["gaps", "counts", "steps"])
         relays = store(questions.applyInArrow(_as_relay, schema), PACKED_ROWS)
         totals = exchange(relays, _relayed_counts, hop + 1)
         passed = with_totals(relays.drop("gaps", "counts"), [totals], _pass_back, _ANSWERS, kinds)

@@ -137,9 +137,9 @@ def judge_urls(
     """Every row of ``url`` with its ``host``, ``path``, ``rule``, ``verdict`` and ``block_chance``.
 
     The verdict, ``allow`` or ``block``, is the rule's. Without one, a chance above ``threshold``
-    blocks. A null address or one without ``://`` has an empty host and path, fits no rule and gets
-    the model's base rate. Rows are judged one by one, so repeats agree. Other columns pass through,
-    unless a result has their name.
+    blocks. A null address or one without ``://`` has an empty host and path, fits no rule and is
+    judged by the model's intercept. Rows are judged one by one and whole, so repeats agree. Other
+    columns pass through, unless a result has their name.
     """
 
     @F.arrow_udf("double")

@@ -95,3 +95,8 @@ def test_the_query_covers_every_id_with_little_padding(spark, small_dir):
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total
     assert total > 0.96 * 1024 * len({piece.sequence_id for piece in pieces})
+
+
+def test_sequences_stay_apart_when_partitions_are_coalesced(spark):
+    packed = pack_sequences(corpus(spark, enumerate(["One. Two."] * 30)), default_tokenizer(), 16)
+    assert_gapless(sorted(packed.coalesce(1).collect(), key=lambda piece: piece[-2:]), 16)
