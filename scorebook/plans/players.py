@@ -23,6 +23,7 @@ from scorebook.plans.registers import (
     with_match_date,
 )
 from scorebook.plans.transforms import PLAYER_DEFAULTS
+from scorebook.workspace import materialize
 
 
 def career_batting(balls: DataFrame) -> DataFrame:
@@ -89,7 +90,9 @@ def fielding_leaders(balls: DataFrame, places: int = 10) -> DataFrame:
         .agg(*(F.count_if(F.col("credit") == kind).alias(kind) for kind in kinds))
         .withColumn("dismissals", sum(F.col(kind) for kind in kinds))
     )
-    ranked = with_rank(tallies, ["season"], "dismissals", "season_rank", highest_first=True)
+    ranked = with_rank(
+        materialize(tallies), ["season"], "dismissals", "season_rank", highest_first=True
+    )
     return ranked.where(F.col("season_rank") <= places)
 
 
@@ -103,12 +106,14 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
         total("runs_scored").alias("runs"),
         F.count_if(dismisses).alias("dismissals"),
     )
-    matchups = meetings.groupBy(*pair).agg(
-        F.count("match_id").alias("meetings"),
-        *(total(name).alias(name) for name in ("balls", "runs", "dismissals")),
+    matchups = materialize(
+        meetings.groupBy(*pair).agg(
+            F.count("match_id").alias("meetings"),
+            *(total(name).alias(name) for name in ("balls", "runs", "dismissals")),
+        )
     )
-    careers = deliveries.groupBy("striker").agg(
-        F.count("*").alias("all_balls"), total("runs_scored").alias("all_runs")
+    careers = matchups.groupBy("striker").agg(
+        total("balls").alias("all_balls"), total("runs").alias("all_runs")
     )
     elsewhere = ratio(F.col("all_runs") - F.col("runs"), F.col("all_balls") - F.col("balls"), 100)
     return lookup(matchups, careers, "striker").select(

@@ -133,9 +133,9 @@ def test_files_with_a_header_and_legacy_forms(spark, tmp_path):
 
 
 def test_unpacked_files_read_like_the_lines(spark, odd_dir, tmp_path):
-    lines = read_export(spark, odd_dir)
-    unpack_export(lines, str(tmp_path))
-    from_files = read_csv_feeds(spark, str(tmp_path), header=False)
+    lines, raw_dir = read_export(spark, odd_dir), str(tmp_path / "raw")
+    unpack_export(lines, raw_dir)
+    from_files = read_csv_feeds(spark, raw_dir, header=False)
     for feed in FEEDS:
         assert_same_table(from_files[feed].toArrow(), read_strict(lines, feed).toArrow())
 
