@@ -147,7 +147,7 @@ class VersionedTable:
         """
         version = self._current()
         tiers = Counter((piece.compactions, piece.partition) for piece in version.pieces)
-        if crowded := {tier for tier, count in tiers.items() if count > most_pieces}:
+        if crowded := {tier for tier, count in tiers.items() if count > max(most_pieces, 1)}:
             lowest, _ = min(crowded)
             merged = {
                 piece
