@@ -1,6 +1,6 @@
 """Feeds in an export that is held as a table with one row per CSV line.
 
-Lines are parsed where they lie, so one huge file is read by as many tasks as many small ones.
+Each line is parsed on its own, so one huge file is read by as many tasks as many small ones.
 """
 
 from collections.abc import Sequence
@@ -26,9 +26,14 @@ HEADER_LINE_NO = 1
 CSV_OPTIONS = {"escape": '"'}
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines."""
-    return DataFolder(spark, data_dir).table("csv_lines")
+def read_export(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """The export's lines.
+
+    Its row groups follow its files, which differ much in size, and parsing a line costs far more
+    than shuffling it. So the lines are dealt out evenly, unless the caller turns ``spread`` off.
+    """
+    lines = DataFolder(spark, data_dir).table("csv_lines")
+    return lines.repartition("line_id") if spread else lines
 
 
 def text_schema(feed: str) -> StructType:

@@ -140,8 +140,10 @@ def test_unpacked_files_read_like_the_lines(spark, odd_dir, tmp_path):
         assert_same_table(from_files[feed].toArrow(), read_strict(lines, feed).toArrow())
 
 
-def test_an_export_is_parsed_where_it_lies(spark, small_dir):
-    assert "Exchange" not in final_plan(read_strict(read_export(spark, small_dir), "team"))
+@pytest.mark.parametrize("spread", [False, True])
+def test_only_the_caller_decides_whether_an_export_is_shuffled(spark, small_dir, spread):
+    teams = read_strict(read_export(spark, small_dir, spread), "team")
+    assert ("Exchange" in final_plan(teams)) == spread
 
 
 def test_a_line_of_tabs_is_data_to_both_readers(spark, tmp_path):
