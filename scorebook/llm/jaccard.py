@@ -6,8 +6,9 @@ scan the inverted lists of single shingles and count their hits. The boundary be
 the size at which the estimated cost is lowest; it never changes the result.
 
 Equal sets are joined once. To find groups, each list is first compared with its most typical
-member alone. Only members that are still in different groups after that are paired, so a large
-group of near copies costs about one comparison per member.
+member alone, and a long list also with a random one, in case the typical one is a mere excerpt.
+Only members that are still in different groups after that are paired, so a large group of near
+copies costs about two comparisons per member.
 """
 
 import math
@@ -25,6 +26,8 @@ from scorebook.workspace import discard
 
 # A longer list costs no more per entry than one of this length, as its centre settles most of it.
 _SETTLED_LIST = 8
+# Beyond this length, a second centre costs little beside the pairs that it may save.
+_LONG_LIST = 64
 
 
 @dataclass(frozen=True)
@@ -111,14 +114,11 @@ def _may_match(join: JaccardJoin, one: Column, other: Column) -> Column:
     return is_scanned & join.is_enough(F.least(one.reach, other.reach), one["size"], other["size"])
 
 
-def _candidates(
-    probes: DataFrame, lists: DataFrame, wanted: Column, join: JaccardJoin
-) -> DataFrame:
-    """Pairs of a probe's ``member`` and a list's ``other`` member that meet often enough."""
+def _candidates(meetings: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Pairs of a ``member`` and an ``other`` member of the same list that meet often enough."""
     one, other = F.col("member"), F.col("other")
     return (
-        lookup(probes, lists, "signature", "inner")
-        .where(wanted & _may_match(join, one, other))
+        meetings.where(_may_match(join, one, other))
         .groupBy(F.least(one.set_id, other.set_id), F.greatest(one.set_id, other.set_id))
         .agg(F.sum(F.greatest(one.hits, other.hits)).alias("hits"))
         .where(F.col("hits") >= join.overlap)
@@ -159,16 +159,41 @@ def _with_group(rows: DataFrame, groups: DataFrame, set_id: str, name: str) -> D
     return found.withColumn(name, F.coalesce(name, "node")).drop("node")
 
 
+def _probes_of_groups(crowded: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each member ``outside`` the centre's group, with every ``other_group`` that it may match.
+
+    A group's part of a list is tried as one, by the best case of its members. So the members of a
+    group never meet each other, nor those of a group that the filters rule out as a whole.
+    """
+    member = F.col("member")
+    best_case = F.struct(
+        F.min(member["size"]).alias("size"),
+        F.max(member.reach).alias("reach"),
+        F.max(member.hits).alias("hits"),
+    )
+    groups = crowded.groupBy("signature", "group", "outside").agg(best_case)
+    groups = groups.toDF("signature", "other_group", "other_outside", "best_case")
+    across = ~F.col("other_outside") | (F.col("group") < F.col("other_group"))
+    probes = lookup(crowded.where("outside"), groups, "signature", "inner")
+    return probes.where(across & _may_match(join, member, F.col("best_case")))
+
+
 def _set_groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each linked set as a ``node`` with its ``group``, without listing the links inside groups."""
     member, centre = F.col("member"), F.col("centre")
     postings = _postings(sets, join)
+    # A set's id is a hash, so the lowest is a random choice on which the lists of a group agree.
+    second = F.when(F.count("*") > _LONG_LIST, F.min_by(member, member.set_id))
     centres = postings.groupBy("signature").agg(
-        F.max(member).alias("centre"), F.count("*").alias("n")
+        F.max(member).alias("centre"), second.alias("second"), F.count("*").alias("n")
     )
     around = lookup(postings, centres.where(F.col("n") > 1), "signature", "inner")
     around = store(around.where(member.set_id != centre.set_id))
-    spokes = around.where(_may_match(join, member, centre)).select(member.set_id, centre.set_id)
+    spokes = (
+        around.select("member", F.explode(F.array("centre", "second")).alias("centre"))
+        .where((member.set_id != centre.set_id) & _may_match(join, member, centre))
+        .select(member.set_id, centre.set_id)
+    )
     links = _verified(spokes.toDF(*ENDS).distinct(), sets, join)
     groups = store(connected_components(links))
 
@@ -178,9 +203,9 @@ def _set_groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     is_outside = (F.col("group") != F.col("centre_group")).alias("outside")
     crowded = store(crowded.select("signature", "member", "group", is_outside))
     discard(around)
-    lists = crowded.toDF("signature", "other", "other_group", "other_outside")
-    across = ~F.col("other_outside") | (F.col("group") < F.col("other_group"))
-    pairs = store(_candidates(crowded.where("outside"), lists, across, join))
+    lists = crowded.drop("outside").toDF("signature", "other", "other_group")
+    probes = _probes_of_groups(crowded, join)
+    pairs = store(_candidates(lookup(probes, lists, ["signature", "other_group"], "inner"), join))
     discard(crowded)
     if pairs.isEmpty() or (missing := _verified(pairs, sets, join)).isEmpty():
         return groups
@@ -200,7 +225,8 @@ def similar_sets(
     sets = _distinct_sets(described)
     postings = _postings(sets, join)
     once = F.col("member.set_id") < F.col("other.set_id")
-    pairs = _candidates(postings, postings.toDF("signature", "other"), once, join)
+    meetings = lookup(postings, postings.toDF("signature", "other"), "signature", "inner")
+    pairs = _candidates(meetings.where(once), join)
     return _verified(pairs, sets, join), _members(described)
 
 

@@ -72,19 +72,47 @@ def test_the_whole_join_loses_no_link(spark):
     assert min(rows_of(found, "similarity")) == (0.8,)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base, compared, verified = prose(150, 1).split(), [], jaccard._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose sets each step intersects."""
+    counts, verified = [], jaccard._verified
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
+    base = prose(150, 1).split()
     rows = [(n, " ".join([*base[: n % 150], f"edit{n}", *base[n % 150 :]])) for n in range(600)]
     assert set(rows_of(near_duplicate_groups(corpus(spark, rows)), "component_id")) == {(0,)}
     assert sum(compared) < 10 * len(rows)
 
 
+def test_excerpts_do_not_keep_a_large_group_apart(spark, compared):
+    """An excerpt has only common shingles, so it is the most typical set, yet matches no copy."""
+    base = prose(200, 1).split()
+    rows = [(n, " ".join([*base, f"ending{n}"])) for n in range(400)]
+    rows += [(1000, " ".join(base[:102])), (1001, " ".join(base[98:]))]
+    found = near_duplicate_groups(corpus(spark, rows))
+    assert rows_of(found, *RESULT) == brute_force(rows, JaccardJoin())
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_members_of_a_list_meet_only_other_groups_that_they_may_match(spark):
+    groups = [(0, 100, False), (1, 100, True), *[(2, 200, True)] * 50, (3, 190, True)]
+    member = "struct<set_id:long,size:long,reach:long,hits:int>"
+    crowded = spark.createDataFrame(
+        [(7, (n, size, size, 1), group, apart) for n, (group, size, apart) in enumerate(groups)],
+        f"signature long, member {member}, group long, outside boolean",
+    )
+    probes = jaccard._probes_of_groups(crowded, JaccardJoin())
+    assert rows_of(probes, "group", "other_group") == [(1, 0), *[(2, 3)] * 50]
+
+
 def test_only_small_sets_are_worth_enumerating(spark):
     sizes = [(size, 2.0, list(range(size))) for size in (5, 12, 30, 400, 3000)]
     sets = spark.createDataFrame(sizes, "size long, typicality double, shared array<long>")
