@@ -25,6 +25,7 @@ from scorebook.operators.joins import lookup
 
 # Digits, lower-case letters and everything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BLOCKS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,8 @@ def _blocks(scanned: DataFrame, block_words: int, prefix_tokens: Sequence[str])
     """The ``tokens`` of the blocks that have any of the ``prefix_tokens``.
 
     Only blocks that begin at a known token are formed: any other holds no more than the next such.
+    Blocks overlap, so all those of a long text would take many times its size. The text is cut
+    into stretches first, and a row holds only the blocks that begin in one of them.
     """
     known = F.col("known")
 
@@ -137,8 +140,16 @@ def _blocks(scanned: DataFrame, block_words: int, prefix_tokens: Sequence[str])
         found = F.struct(first.start.alias("block_start"), inside.token.alias("tokens"))
         return bind(found, lambda formed: F.when(has_prefix_token(formed.tokens), formed))
 
-    blocks = F.inline(F.array_compact(F.transform(known, block)))
-    return scanned.where(has_prefix_token(known.token)).select(*DOCUMENT_KEY, blocks)
+    stretches = F.transform(
+        indexes(F.size(known), BLOCKS_AT_ONCE),
+        lambda at: F.slice(known, at + 1, BLOCKS_AT_ONCE + block_words),
+    )
+    blocks = F.transform(F.slice(known, 1, BLOCKS_AT_ONCE), block)
+    return (
+        scanned.where(has_prefix_token(known.token))
+        .select(*DOCUMENT_KEY, F.explode(stretches).alias("known"))
+        .select(*DOCUMENT_KEY, F.inline(F.array_compact(blocks)))
+    )
 
 
 def _containment_join(

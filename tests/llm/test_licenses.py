@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from scorebook.llm import licenses
 from scorebook.llm.license_texts import PHRASES, TEMPLATES, Template
 from scorebook.llm.licenses import LICENSE_WORD, scan_licenses
 from tests.llm.support import corpus, in_order, odd_rows, prose
@@ -51,8 +52,9 @@ def test_phrases_and_notices_give_their_labels(spark):
     assert all(0.8 <= score <= 1 if label else score == 0 for *_, label, score in found)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_the_filters_lose_no_block(spark, threshold):
+@pytest.mark.parametrize("threshold, at_once", [(0.5, 256), (0.8, 256), (0.5, 3)])
+def test_the_filters_lose_no_block(spark, monkeypatch, threshold, at_once):
+    monkeypatch.setattr(licenses, "BLOCKS_AT_ONCE", at_once)
     pick = random.Random(3)
     templates = [Template(f"t{n}", "any", prose(n, n, vocabulary=9)) for n in (2, 4, 6, 7, 9, 11)]
     rows = [(n, prose(pick.randrange(60), 100 + n, vocabulary=10)) for n in range(80)]
@@ -72,6 +74,12 @@ def test_the_filters_lose_no_block(spark, threshold):
     assert len({number for _, _, number, _ in expected}) == len(templates)
 
 
+def test_every_notice_of_a_text_made_of_notices_is_found(spark):
+    matches = scan_licenses(corpus(spark, [(1, "All rights reserved. " * 1500)])).matches
+    starts = [start for start in range(4498) if start % 3 < 2]
+    assert rows_of(matches, "block_start", "label") == [(n, "all-rights-reserved") for n in starts]
+
+
 def test_a_template_needs_two_words(spark):
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(corpus(spark, []), [Template("x", "x", "Unlicense")])
