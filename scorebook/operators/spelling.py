@@ -10,9 +10,12 @@ texts that have such a deletion variant in common are compared, and they are com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.entries import count_entries
 from scorebook.operators.joins import lookup
+from scorebook.workspace import materialize
 
 MAX_DISTANCE = 2
+PAIRS_PER_PART = 1_000_000
 
 
 def _forks(texts: DataFrame) -> DataFrame:
@@ -64,18 +67,33 @@ def deletion_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
+def pairs_by_signature(signatures: DataFrame) -> DataFrame:
+    """Each ``id_a`` < ``id_b`` once for every ``signature`` that the two texts have in common.
+
+    A common signature has few rows but very many pairs, which Spark cannot foresee. So its texts
+    are counted first, then dealt into parts on one side of the join and copied on the other.
+    """
+    size, keys = F.col("size"), ["signature", "part"]
+    sizes = count_entries(signatures, ["signature"], "size").where(size > 1)
+    parts = sizes.select("signature", F.ceil(size * size / PAIRS_PER_PART).alias("parts"))
+    shared = materialize(lookup(signatures, parts, "signature", "inner"))
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(name: str, part: Column) -> DataFrame:
+        rows = shared.select(F.col("text_id").alias(name), "signature", part.alias("part"))
+        return rows.repartition(tasks, *keys)
+
+    dealt = side("id_a", F.pmod(F.xxhash64("text_id"), "parts"))
+    copied = side("id_b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.join(copied, keys).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b")
+
+
 def near_texts(texts: DataFrame) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` in one block with their edit ``distance``, if it is at most two.
 
     ``texts`` has a unique ``text_id`` for each distinct ``block`` and ``text``.
     """
-    signatures = deletion_signatures(texts)
-    candidates = (
-        signatures.toDF("id_a", "signature")
-        .join(signatures.toDF("id_b", "signature"), "signature")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
-    )
+    candidates = pairs_by_signature(deletion_signatures(texts))
     known = texts.select("text_id", "block", "text")
     distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
     return (

@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs built to cross their internal boundaries."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby, pairwise, product
 from string import ascii_lowercase
 
@@ -12,7 +13,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scorebook.operators import graph
+from scorebook.operators import graph, spelling
 from scorebook.operators.entries import join_every_entry, latest_entries
 from scorebook.operators.joins import BROADCAST_BYTES, broadcast_if_few, lookup
 from scorebook.operators.neighbours import nearest_neighbours
@@ -189,6 +190,15 @@ def test_near_texts_need_no_third_text_to_fork(spark):
     assert_finds_all_near_pairs(spark, [(block, word) for block, pair in alone for word in pair])
 
 
+def test_the_pairs_of_a_common_signature_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "PAIRS_PER_PART", 200)
+    signatures = spark.range(95).selectExpr("id AS text_id", "greatest(id, 89) AS signature")
+    pairs = spelling.pairs_by_signature(signatures)
+    found = rows_of(pairs.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == list(combinations(range(90), 2))
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 3
+
+
 def test_a_shared_note_does_not_make_texts_candidates(spark):
     chance, note = random.Random(4), "detailsnotrecordedbythescorer" * 5
     names = ["".join(chance.choices(ascii_lowercase, k=8)) + note for _ in range(1000)]
