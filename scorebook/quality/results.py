@@ -11,6 +11,8 @@ from scorebook.operators.rows import where_present
 from scorebook.plans.registers import latest_matches
 from scorebook.schemas import INNINGS_KEY
 
+_CONTEST = ["match_id", "first_total", "second_total", "derived_winner"]
+
 
 def _lead() -> Column:
     return F.col("first_total") - F.col("second_total")
@@ -23,15 +25,19 @@ def _differs(derived: Column, recorded: str) -> Column:
 def contest_totals(balls: DataFrame, innings: tuple[int, int]) -> DataFrame:
     """Per match, the ``first_total`` and ``second_total`` of two innings, and who won them.
 
-    ``derived_winner`` is the team that the rows of the higher innings name most often.
+    ``derived_winner`` is the team that the rows of the higher innings name most often, and
+    ``fallen`` the number of different players who were out in the second innings.
     """
+    subjects = ["team_batting", "player_out"]
+    runs = F.when(F.grouping("team_batting") == 0, total(cricket.team_runs()))
     batting = (
         where_present(balls, "match_id")
         .where(F.col("innings_no").isin(*innings))
-        .groupBy(*INNINGS_KEY, "team_batting")
-        .agg(F.count("*").alias("rows"), total(cricket.team_runs()).alias("runs"))
+        .groupingSets([[*INNINGS_KEY, subject] for subject in subjects], *INNINGS_KEY, *subjects)
+        .agg(F.count("*").alias("rows"), runs.alias("runs"))
     )
-    measures = []
+    out_in_second = F.when(F.col("innings_no") == innings[1], F.col("player_out"))
+    measures = [F.count(out_in_second).alias("fallen")]
     for innings_no, name in zip(innings, ("first", "second")):
         in_innings = F.col("innings_no") == innings_no
         named = in_innings & F.col("team_batting").isNotNull()
@@ -42,7 +48,7 @@ def contest_totals(balls: DataFrame, innings: tuple[int, int]) -> DataFrame:
         ]
     winner = F.when(_lead() > 0, F.col("first_team")).when(_lead() < 0, F.col("second_team"))
     totals = batting.groupBy("match_id").agg(*measures)
-    return totals.select("match_id", "first_total", "second_total", winner.alias("derived_winner"))
+    return totals.withColumn("derived_winner", winner).select(*_CONTEST, "fallen")
 
 
 def result_reconciliation(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -52,11 +58,6 @@ def result_reconciliation(balls: DataFrame, matches: DataFrame) -> DataFrame:
     applies, else ``ok``.
     """
     totals = contest_totals(balls, cricket.MAIN_INNINGS)
-    fallen = (
-        where_present(balls.where(F.col("innings_no") == 2), "player_out")
-        .groupBy("match_id")
-        .agg(F.count_distinct("player_out").alias("fallen"))
-    )
     wickets_in_hand = cricket.WICKETS_PER_INNINGS - or_zero("fallen")
     margin = F.when(_lead() > 0, _lead()).when(_lead() < 0, wickets_in_hand)
     status = (
@@ -69,8 +70,7 @@ def result_reconciliation(balls: DataFrame, matches: DataFrame) -> DataFrame:
         latest_matches(matches, "win_type", "match_winner", "win_margin")
         .where(F.col("win_type").isin("runs", "wickets"))
         .join(totals, "match_id", "left")
-        .join(fallen, "match_id", "left")
-        .select(*totals.columns, margin.alias("derived_margin"), status.alias("status"))
+        .select(*_CONTEST, margin.alias("derived_margin"), status.alias("status"))
     )
 
 
@@ -90,4 +90,4 @@ def tie_break_reconciliation(balls: DataFrame, matches: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     compared = totals.join(recorded, "match_id", "left")
-    return compared.select(*totals.columns, "match_winner", status.alias("status"))
+    return compared.select(*_CONTEST, "match_winner", status.alias("status"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from scorebook.quality import changes, deliveries, identities, repairs, results, scorers, tables
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY
-from tests.support.compare import rows_of
+from scorebook.sources.tables import DataFolder
+from tests.support.compare import final_plan, rows_of
 from tests.support.datasets import ball, frame
 
 MAY_DAY = date(2020, 5, 1)
@@ -145,6 +146,23 @@ def test_surrogate_keys_confirm_contradict_and_recover_ids(spark):
     ]
 
 
+def test_a_batter_is_out_once_under_any_spelling_of_the_team(spark):
+    chase = [("Wrens", 5), ("WRENS", 5), (None, 6), ("Wrens", None)]
+    balls = [ball(team_batting="Owls", runs_scored=3, player_out=9)]
+    balls += [ball(innings_no=2, team_batting=t, runs_scored=1, player_out=p) for t, p in chase]
+    record = dict(match_sk=1, match_id=1, win_type="wickets", match_winner="Wrens", win_margin=8)
+    found = results.result_reconciliation(
+        frame(spark, "ball_by_ball", balls), frame(spark, "match_info", [record])
+    )
+    assert rows_of(found) == [(1, 3, 4, "Wrens", 8, "ok")]
+
+
+def test_results_are_reconciled_in_one_scan_of_each_table(spark, small_dir):
+    data = DataFolder(spark, small_dir)
+    plan = final_plan(results.result_reconciliation(data.balls, data.matches))
+    assert plan.count("FileScan") == 2
+
+
 def test_tie_breaks_are_checked_against_the_record(spark):
     scores = {1: (4, 6), 2: (6, 4), 3: (4, 4), 4: (4,), 5: (4, 6)}
     balls = [
