@@ -1,7 +1,7 @@
 """Stored tables that take in new exports and corrections.
 
-Each load takes effect in one step, and only once. Loads into the large tables append their own
-rows and leave the stored files as they are.
+Each load takes effect in one step, and only once. It appends its own rows and leaves the stored
+files as they are.
 """
 
 from functools import reduce
@@ -23,54 +23,6 @@ from scorebook.sinks.versioned import VersionedTable, id_block
 from scorebook.workspace import discard, materialize
 
 
-class PlayerRegister:
-    """One row per player. ``action`` is what the last merge that named the player did."""
-
-    DETAILS = ["player_name", "dob", "batting_hand", "bowling_skill", "country_name"]
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        schema = columns_of(PLAYER, "player_id", *self.DETAILS, action=TEXT)
-        self.table = VersionedTable(spark, location, schema, id_block("player_id"))
-
-    def seed(self, players: DataFrame) -> None:
-        """Start the register from each player's latest entry, unless it exists."""
-        entries = latest_players(players, *self.DETAILS).withColumn("action", F.lit("unchanged"))
-        self.table.seed(entries, "player_id", players.count())
-
-    def merge(self, incoming: DataFrame, load: str) -> None:
-        """Take each player's last line by ``line_id``. A null never overwrites a stored value."""
-        if self.table.has_applied(load):
-            return
-        offered = materialize(latest_entries(incoming, ["player_id"], ["line_id"], self.DETAILS))
-        touched = self.table.partitions_of(offered)
-        stored = self.table.read(touched)
-
-        values = {name: F.coalesce(f"new.{name}", f"old.{name}") for name in self.DETAILS}
-        changed = reduce(or_, (~v.eqNullSafe(F.col(f"old.{name}")) for name, v in values.items()))
-        action = (
-            F.when(F.col("old.player_id").isNull(), "inserted")
-            .when(F.col("new.player_id").isNull(), F.col("old.action"))
-            .when(changed, "updated")
-            .otherwise("unchanged")
-        )
-        same_player = F.col("old.player_id") == F.col("new.player_id")
-        merged = (
-            stored.alias("old")
-            .join(offered.alias("new"), same_player, "full")
-            .select(
-                F.coalesce("old.player_id", "new.player_id").alias("player_id"),
-                *(value.alias(name) for name, value in values.items()),
-                action.alias("action"),
-            )
-        )
-        self.table.replace(merged, load, touched)
-        discard(offered)
-
-    def read(self) -> DataFrame:
-        """The register."""
-        return self.table.read()
-
-
 class KeyedHistory:
     """A table in which the rows that a load brings for a ``key`` replace all earlier ones of it."""
 
@@ -105,6 +57,44 @@ class KeyedHistory:
         return self.table.read().drop("issue")
 
 
+class PlayerRegister(KeyedHistory):
+    """One row per player. ``action`` is what the last merge that named the player did."""
+
+    DETAILS = ["player_name", "dob", "batting_hand", "bowling_skill", "country_name"]
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        schema = columns_of(PLAYER, "player_id", *self.DETAILS, action=TEXT)
+        super().__init__(spark, location, schema, "player_id")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the register from each player's latest entry, unless it exists."""
+        super().seed(latest_players(rows, *self.DETAILS).withColumn("action", F.lit("unchanged")))
+
+    def merge(self, incoming: DataFrame, load: str) -> None:
+        """Take each player's last line by ``line_id``. A null never overwrites a stored value."""
+        if self.table.has_applied(load):
+            return
+        offered = materialize(latest_entries(incoming, ["player_id"], ["line_id"], self.DETAILS))
+        values = {name: F.coalesce(f"new.{name}", f"old.{name}") for name in self.DETAILS}
+        changed = reduce(or_, (~v.eqNullSafe(F.col(f"old.{name}")) for name, v in values.items()))
+        action = (
+            F.when(F.col("old.action").isNull(), "inserted")
+            .when(changed, "updated")
+            .otherwise("unchanged")
+        )
+        merged = (
+            offered.alias("new")
+            .join(self.replaced_by(offered).alias("old"), "player_id", "left")
+            .select(
+                "player_id",
+                *(value.alias(name) for name, value in values.items()),
+                action.alias("action"),
+            )
+        )
+        self.replace_keys(merged, load)
+        discard(offered)
+
+
 class DeliveryHistory(KeyedHistory):
     """All deliveries, kept current by exports that add matches or issue them again."""
 

@@ -228,6 +228,17 @@ def test_merging_players_again_changes_no_value(spark, tmp_path):
         assert found == [(*row, action) for row, action in zip(values, actions)]
 
 
+def test_a_player_merge_writes_only_the_players_that_it_names(spark, tmp_path):
+    register = PlayerRegister(spark, str(tmp_path))
+    register.seed(frame(spark, "player", [{"player_sk": n, "player_id": n} for n in range(300)]))
+    before = set(register.read().inputFiles())
+    offered = frame(spark, "player", [{"player_id": 7, "player_name": "Named"}])
+    register.merge(offered.withColumn("line_id", F.lit(1)), "load")
+    after = set(register.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+    assert register.read().count() == 300
+
+
 def test_a_replayed_player_load_does_not_undo_a_later_one(spark, tmp_path):
     register = PlayerRegister(spark, str(tmp_path))
     for load in "ABA":
