@@ -1,12 +1,31 @@
 """What the jobs on the scorers' feed need to know about a message."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Each message once per Arrow batch in which it stands, without a shuffle or any state.
+
+    Spark's deduplication of a stream combines nothing before its shuffle, so a message that is
+    sent again and again would otherwise bring all its copies to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema)
+
+
 def first_copies(messages: DataFrame) -> DataFrame:
     """Each message of a stream once, however late its copies come. The state holds only ids."""
-    return messages.dropDuplicates(["event_id"])
+    return without_nearby_copies(messages).dropDuplicates(["event_id"])
 
 
 def is_first_entry() -> Column:

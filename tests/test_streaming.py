@@ -12,6 +12,7 @@ from scorebook.statements import sql_statement
 from scorebook.streaming.ingest import DeliveryIngest, file_summary
 from scorebook.streaming.job import ChangeJob
 from scorebook.streaming.leaders import SeasonRunLeaders
+from scorebook.streaming.messages import without_nearby_copies
 from scorebook.streaming.monitors import (
     CorrectionPairs,
     HighImpactAlerts,
@@ -120,6 +121,12 @@ def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path, job_class, w
     assert before < after and spark.read.parquet(*(after - before)).count() == written
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS event_id")
+    left = rows_of(without_nearby_copies(flood))
+    assert left == [(-1,)] * 4 + [(n,) for n in range(30_000) if n % 3]
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     job, inbox = PlaySessions(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "ball_feed")
     apart = [message(1, -300), message(2, 300), message(3, 600.001)]
