@@ -17,6 +17,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Block-level tags by kind. All other tags are inline, and only pass their text on.
@@ -69,9 +70,21 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Pages hide these only until their scripts have run.
+_WHOLE_PAGE = ("html", "body")
 _MAX_DEPTH = 200
 
 
+def _decoded(text: str) -> str:
+    """The text without escapes. Python refuses huge numbers, and eight digits are past Unicode."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _is_ended_by(open_tag: str, tag: str) -> bool:
+    """Whether a start tag ends the open element, whose end tag may be left out."""
+    return tag in _TAG_MARKS and (open_tag == "p" or open_tag in _ENDS.get(tag, ()))
+
+
 def _attribute_marks(attributes: str) -> int | None:
     """The kinds that an element's names suggest, or None if it is hidden."""
     marks = 0
@@ -151,13 +164,15 @@ class Forest:
                 link_depth *= tag != "a"
             elif tag in ("br", "hr") and not unshown:
                 end_run(closing=False)
-            elif tag and tag not in _VOID:
+            elif tag and tag not in _VOID and tag not in _WHOLE_PAGE:
+                while unshown and _is_ended_by(unshown[-1], tag):
+                    unshown.pop()
                 marks = _attribute_marks(attributes) if attributes else 0
                 if unshown or marks is None or tag in _UNSHOWN:
                     if not attributes.endswith("/") and len(unshown) < _MAX_DEPTH:
                         unshown.append(tag)
                 elif tag in _TAG_MARKS:
-                    while tags[-1] in ("p", *_ENDS.get(tag, ())) or len(tags) > _MAX_DEPTH:
+                    while _is_ended_by(tags[-1], tag) or len(tags) > _MAX_DEPTH:
                         close()
                     link_depth *= link_depth <= len(tags)
                     end_run(closing=False)
@@ -166,7 +181,7 @@ class Forest:
                 elif tag == "a":
                     link_depth = len(tags)
             if text and not unshown:
-                run.append(html.unescape(text))
+                run.append(_decoded(text))
                 if link_depth:
                     link_run.append(run[-1])
         while tags:

@@ -50,8 +50,11 @@ LAYOUTS = {
         ("<div><div hidden>a<div>b</div>c</div>d<i style='display: none'>e</div>f", ["d", "f"]),
         ("<ul><li>a<li>b</ul><select><option>c</select><svg/>d<a href='", ["a", "b", "d"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<div><p hidden>a<p>b</p><ul><li hidden><p>c<li>d<li>e</ul></div>", ["b", "d", "e"]),
+        ("<html hidden><body style='display:none'><p>a</p></body></html>", ["a"]),
+        (f"a&#{'9' * 5000};b&#{'0' * 5000}233;", ["a\N{REPLACEMENT CHARACTER}bé"]),
     ],
-    ids=["inline", "unshown", "stray", "hidden", "unclosed", "deep"],
+    ids=["inline", "unshown", "stray", "hidden", "unclosed", "deep", "implied", "veiled", "huge"],
 )
 def test_blocks_of_untidy_markup(markup, blocks):
     assert [text for text in Forest([markup]).texts if text] == blocks
