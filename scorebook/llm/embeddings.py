@@ -6,14 +6,18 @@ returns a count and a spanning link per vector, never the pairs themselves.
 
 Where that is cheaper than all pairs of blocks, a label is first dealt into buckets by random sign
 bits, several times over. The chance of missing a link has the same bound with and without them.
+
+No code or bucket can part a crowd of nearly equal vectors. Those within half the threshold's angle
+of its centre form a *core*: any two of them link, so they are counted instead of compared.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.binary_codes import Quantizer
@@ -26,6 +30,12 @@ from scorebook.workspace import discard
 # Shuffling a vector once more takes about as long as this many estimates.
 _SHUFFLE_COST = 2000
 
+# Crowds are sought among so many vectors of a label, and must hold so many of them. One that is
+# not found is compared like any other vectors, so these numbers never change a result.
+_DRAWN = 256
+_SMALLEST_CROWD = 8
+_NO_CORE = -1
+
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
@@ -47,40 +57,93 @@ def _cheapest_bits(members: Column, quantizer: Quantizer) -> Column:
     return F.lit([best(2**power) for power in range(48)])[F.floor(F.log2(members)).cast("int")]
 
 
-def _encoded(vectors: DataFrame, quantizer: Quantizer, bucket_bits: int | None) -> DataFrame:
-    """The distinct vectors with their ``code``, correction ``factor`` and ``buckets``."""
+def _crowd_centres(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Each ``space`` of over one block that has crowds, with their unit ``centres`` end to end."""
+
+    def find(drawn: pa.Table) -> pa.Table:
+        units, centres = _units(drawn.sort_by("slot")["vector"]), []
+        is_near = units @ units.T >= threshold
+        while (crowd := is_near[is_near.sum(axis=1).argmax()]).sum() >= _SMALLEST_CROWD:
+            total = units[crowd].sum(axis=0)
+            centres.extend(total / np.linalg.norm(total))
+            is_near = is_near & ~crowd
+        listed = pa.array([centres], pa.list_(pa.float64()))
+        return pa.table({"space": drawn["space"][:1], "centres": listed})
+
+    slots = vectors.groupBy("space", F.pmod("node", F.lit(_DRAWN)).alias("slot")).agg(
+        F.min_by("vector", "node").alias("vector"), F.count("*").alias("members")
+    )
+    return (
+        slots.withColumn("members", F.sum("members").over(Window.partitionBy("space")))
+        .where(F.col("members") > block_size)
+        .groupBy("space")
+        .applyInArrow(find, "space long, centres array<double>")
+        .where(F.size("centres") > 0)
+    )
+
+
+def _cores(units: np.ndarray, centres: pa.ListScalar, threshold: float) -> np.ndarray:
+    """For each vector, the first centre within half the threshold's angle, rounding allowed for."""
+    if not centres.is_valid:
+        return np.full(len(units), _NO_CORE)
+    cosines = units @ centres.values.to_numpy().reshape(-1, units.shape[1]).T
+    is_inside = cosines >= math.sqrt((1 + threshold) / 2) + 1e-9
+    return np.where(is_inside.any(axis=1), is_inside.argmax(axis=1), _NO_CORE)
+
+
+def _encoded(
+    vectors: DataFrame, centres: DataFrame, quantizer: Quantizer, bucket_bits: int | None
+) -> DataFrame:
+    """The distinct vectors with their ``code``, correction ``factor``, ``buckets`` and ``core``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes = np.column_stack([pc.list_value_length(batch["vector"]), batch["bits"]])
+            sizes = pc.list_value_length(batch["vector"])
+            crowded_space = pc.if_else(batch["centres"].is_valid(), batch["space"], 0)
+            shapes = np.column_stack([sizes, batch["bits"], crowded_space])
             for shape in np.unique(shapes, axis=0):
                 alike = batch.filter((shapes == shape).all(axis=1))
                 units = _units(alike["vector"])
                 codes, factors = quantizer.encode(units)
+                cores = _cores(units, alike["centres"][0], quantizer.threshold)
                 yield (
                     alike.select(["node", "space", "copies", "vector"])
                     .append_column("code", pa.array(map(bytes, codes), pa.binary()))
                     .append_column("factor", pa.array(factors))
                     .append_column("buckets", pa.array(list(quantizer.buckets(units, shape[1]))))
+                    .append_column("core", pa.array(cores))
                 )
 
     bits = _cheapest_bits(F.count("*"), quantizer) if bucket_bits is None else F.lit(bucket_bits)
-    planned = lookup(vectors, vectors.groupBy("space").agg(bits.alias("bits")), "space")
+    plans = vectors.groupBy("space").agg(bits.alias("bits")).join(centres, "space", "left")
     schema = (
         f"node long, space long, copies long, vector {dict(vectors.dtypes)['vector']}, "
-        "code binary, factor float, buckets array<long>"
+        "code binary, factor float, buckets array<long>, core long"
     )
-    return store(planned.mapInArrow(encode, schema))
+    return store(lookup(vectors, plans, "space").mapInArrow(encode, schema))
 
 
 def _tiles(encoded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every pair of blocks, ``low`` and ``high``, that its block is in."""
+    """Each vector once for every pair of blocks, ``low`` and ``high``, that its block is in.
+
+    A core has blocks of its own, which are paired only with those outside it.
+    """
     placed = encoded.select("*", F.posexplode("buckets").alias("band", "bucket")).withColumn(
         "cell", F.struct("space", "band", "bucket")
     )
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    block = F.pmod("node", "blocks")
-    paired = lookup(placed, sizes, "cell").withColumn("other", F.explode(indexes(F.col("blocks"))))
+    sizes = placed.groupBy("cell", "core").agg(F.ceil(F.count("*") / block_size).alias("own"))
+    own, first, other = F.col("own"), F.col("first"), F.col("other")
+    cell = Window.partitionBy("cell")
+    sizes = sizes.withColumns(
+        {"blocks": F.sum(own).over(cell), "first": F.sum(own).over(cell.orderBy("core")) - own}
+    )
+    block = first + F.pmod("node", own)
+    skipped = F.when(F.col("core") == _NO_CORE, 0).otherwise(own)
+    paired = (
+        lookup(placed, sizes, ["cell", "core"])
+        .withColumn("other", F.explode(indexes(F.col("blocks") - skipped)))
+        .withColumn("other", F.when(other < first, other).otherwise(other + skipped))
+    )
     return paired.select(
         *("cell", "node", "copies", "vector", "code", "factor"),
         F.slice("buckets", 1, F.col("band")).alias("earlier"),
@@ -121,6 +184,16 @@ def _summary(tile: pa.Table, quantizer: Quantizer) -> pa.Table:
     return pa.table({"source": nodes, "target": roots, "links": links}).filter(links > 0)
 
 
+def _core_summaries(encoded: DataFrame) -> DataFrame:
+    """The links inside the cores, in the form of :func:`_summary`."""
+    inside = encoded.where(F.col("core") != _NO_CORE).select("node", "space", "core", "copies")
+    cores = inside.groupBy("space", "core").agg(
+        F.min("node").alias("target"), F.sum("copies").alias("members")
+    )
+    links = (F.col("members") - F.col("copies")).alias("links")
+    return lookup(inside, cores, ["space", "core"]).select("node", "target", links)
+
+
 def embedding_duplicates(
     embeddings: DataFrame,
     quantizer: Quantizer = Quantizer(),
@@ -153,11 +226,13 @@ def embedding_duplicates(
         .groupBy("node", "space")
         .agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    encoded = _encoded(vectors, quantizer, bucket_bits)
+    centres = store(_crowd_centres(vectors, quantizer.threshold, block_size))
+    encoded = _encoded(vectors, centres, quantizer, bucket_bits)
     tiles = _tiles(encoded, block_size).groupBy("cell", "low", "high")
     summaries = "source long, target long, links long"
-    found = store(tiles.applyInArrow(lambda tile: _summary(tile, quantizer), summaries))
-    discard(encoded)
+    compared = tiles.applyInArrow(lambda tile: _summary(tile, quantizer), summaries)
+    found = store(compared.union(_core_summaries(encoded)))
+    discard(centres, encoded)
 
     groups = connected_components(found.select(*ENDS))
     facts = (

@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
+from scorebook.llm import embeddings
 from scorebook.llm.binary_codes import Quantizer
 from scorebook.llm.embeddings import embedding_duplicates
 from tests.llm.support import in_order, lowest_reachable
 from tests.support.compare import rows_of
 
+SCHEMA = "vec_id long, embedding array<double>, label int"
+
 
 def pairs_at(cosine, count, size, random):
     """Pairs of unit vectors with exactly this cosine."""
@@ -64,7 +67,36 @@ def test_links_match_brute_force(spark, bucket_bits):
     odd += [[bad, *first[1:]] for bad in (None, float("nan"), float("-inf"))]
     rows += [(500 + n, vector, 0) for n, vector in enumerate(odd * 2)]
     rows += [(600, first, None), (601, first, None), (None, first, 0), rows[3], (None, None, None)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    table = spark.createDataFrame(rows, SCHEMA)
     table = table.selectExpr("*", "1 AS node", "2 AS vector", "3 AS n_links").coalesce(2)
     found = embedding_duplicates(table, block_size=50, bucket_bits=bucket_bits)
     assert rows_of(found) == in_order(brute_force(rows))
+
+
+@pytest.mark.parametrize("bucket_bits", [None, 2])
+def test_crowds_with_loose_edges_match_brute_force(spark, bucket_bits):
+    """Two crowds of each label lie so close that their cores link in part, and one lies apart."""
+    random = np.random.default_rng(6)
+    centres = np.vstack([*pairs_at(0.965, 1, 20, random), pairs_at(0, 1, 20, random)[0]])
+    vectors = [centres[n % 3] + random.normal(0, random.uniform(0, 0.05), 20) for n in range(420)]
+    rows = [(n, vector.tolist(), n % 2) for n, vector in enumerate(vectors + vectors[:30])]
+    table = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    found = embedding_duplicates(table, block_size=25, bucket_bits=bucket_bits)
+    assert rows_of(found) == in_order(brute_force(rows))
+
+
+def test_a_tight_crowd_is_counted_and_not_compared(spark, monkeypatch):
+    shuffled, tiles = [], embeddings._tiles
+
+    def counting(*arguments):
+        shuffled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    random = np.random.default_rng(7)
+    vectors = np.vstack([random.normal(1, 0.02, (2000, 20)), random.standard_normal((40, 20))])
+    table = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    found = embedding_duplicates(table.coalesce(2), block_size=50, bucket_bits=0)
+    expected = [(n, 1999, 0) for n in range(2000)] + [(n, 0, n) for n in range(2000, 2040)]
+    assert rows_of(found, "vec_id", "n_links", "component_id") == expected
+    assert sum(shuffled) < 2 * len(vectors)
