@@ -1,5 +1,8 @@
 """The batch jobs: what they store, and that a rerun or a stop changes nothing about it."""
 
+import os
+import subprocess
+import sys
 import uuid
 from datetime import date
 from pathlib import Path
@@ -82,6 +85,24 @@ def team_files(folder, **texts):
     return str(folder)
 
 
+def test_loads_by_separate_processes_leave_one_managed_copy(spark, warehouse, tmp_path):
+    local = f"--master local[2] --conf 'spark.checkpoint.dir={tmp_path / 'shared'}'"
+    environment = {
+        **os.environ,
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"{local} --conf spark.sql.shuffle.partitions=2 pyspark-shell",
+    }
+    for name in ("Owls", "Wrens"):
+        raw = team_files(tmp_path / name, teams=f"team_sk,team_id,team_name\n1,7,{name}\n")
+        load = [sys.executable, "-m", "scorebook", "load", raw, "--warehouse", warehouse.location]
+        subprocess.run(load, cwd=tmp_path, env=environment, check=True, timeout=600)
+
+    assert rows_of(warehouse.read(spark, "live_team")) == [(1, 7, "Wrens")]
+    assert rows_of(warehouse.read(spark, "external_team")) == [(1, 7, "Owls")]
+    managed = {path.parent for path in Path(warehouse.location, "managed").rglob("*.parquet")}
+    assert len(managed) == len(FEEDS)
+
+
 def test_swapped_columns_are_flagged_and_loaded_by_name(spark, tmp_path):
     # The faulty lines are made up for the test.
     raw = team_files(
