@@ -20,7 +20,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# Block-level tags by kind. All other tags are inline, and only pass their text on.
+# Block-level tags by kind. Other tags only pass their text on, unless they box in clutter.
 TAG_KINDS = {
     "paragraph": "p pre blockquote address figcaption caption summary",
     "title": "h1",
@@ -57,6 +57,7 @@ _NAME_MARKS = {name: KINDS[kind] for kind, names in NAME_KINDS.items() for name
 # Long names also count at the start of a compound, as in "commentlist".
 _LONG_NAME = re.compile("|".join(name for name in _NAME_MARKS if len(name) >= 6))
 _CLUTTER = sum(KINDS[kind] for kind in NAME_KINDS if kind != "content")
+_PROSE = KINDS["paragraph"] | KINDS["title"] | KINDS["heading"] | KINDS["list"] | KINDS["table"]
 
 # Elements without content, elements whose content is not shown as text, and the open elements that
 # a start tag ends by itself.
@@ -85,19 +86,25 @@ def _is_ended_by(open_tag: str, tag: str) -> bool:
     return tag in _TAG_MARKS and (open_tag == "p" or open_tag in _ENDS.get(tag, ()))
 
 
-def _attribute_marks(attributes: str) -> int | None:
-    """The kinds that an element's names suggest, or None if it is hidden."""
+def _name_marks(names: str) -> int:
     marks = 0
+    for token in map(str.lower, _NAME_TOKEN.findall(names)):
+        if token in _NAME_MARKS:
+            marks |= _NAME_MARKS[token]
+        elif start := _LONG_NAME.match(token):
+            marks |= _NAME_MARKS[start[0]]
+    return marks
+
+
+def _element_marks(tag: str, attributes: str) -> int | None:
+    """The kinds that an element's names or its custom tag suggest, or None if it is hidden."""
+    marks = _name_marks(tag) if "-" in tag else 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return None
         if name in ("class", "id", "role", "itemprop"):
-            for token in map(str.lower, _NAME_TOKEN.findall(value)):
-                if token in _NAME_MARKS:
-                    marks |= _NAME_MARKS[token]
-                elif start := _LONG_NAME.match(token):
-                    marks |= _NAME_MARKS[start[0]]
+            marks |= _name_marks(value)
     return marks
 
 
@@ -149,6 +156,12 @@ class Forest:
             self._ends[nodes.pop()] = len(self.parents)
             return tags.pop()
 
+        def is_box(tag: str, marks: int) -> bool:
+            """Whether an inline element is clutter between blocks, or nested in one like itself."""
+            if tag in tags or not marks & _CLUTTER or tag == "a":
+                return tag in tags
+            return not (_TAG_MARKS.get(tags[-1], 0) & _PROSE or any(map(str.strip, run)))
+
         parts = iter([None] * 4 + _MARKUP.split(page))
         for _, is_end, tag, attributes, text in zip(*[parts] * 5):
             tag = tag and tag.lower()
@@ -167,16 +180,16 @@ class Forest:
             elif tag and tag not in _VOID and tag not in _WHOLE_PAGE:
                 while unshown and _is_ended_by(unshown[-1], tag):
                     unshown.pop()
-                marks = _attribute_marks(attributes) if attributes else 0
+                marks, has_content = _element_marks(tag, attributes), not attributes.endswith("/")
                 if unshown or marks is None or tag in _UNSHOWN:
-                    if not attributes.endswith("/") and len(unshown) < _MAX_DEPTH:
+                    if has_content and len(unshown) < _MAX_DEPTH:
                         unshown.append(tag)
-                elif tag in _TAG_MARKS:
+                elif tag in _TAG_MARKS or has_content and is_box(tag, marks):
                     while _is_ended_by(tags[-1], tag) or len(tags) > _MAX_DEPTH:
                         close()
                     link_depth *= link_depth <= len(tags)
                     end_run(closing=False)
-                    nodes.append(self._add(nodes[-1], marks | _TAG_MARKS[tag]))
+                    nodes.append(self._add(nodes[-1], marks | _TAG_MARKS.get(tag, KINDS["box"])))
                     tags.append(tag)
                 elif tag == "a":
                     link_depth = len(tags)

@@ -27,7 +27,7 @@ FIRST, SECOND, REMARK = prose(60, 1), prose(45, 2), prose(50, 3)
 STORY = f"<h1>Tides &amp; times</h1><p>{FIRST}</p><h2>Later</h2><p>{SECOND}</p>"
 MAIN_TEXT = f"Tides & times\n{FIRST}\nLater\n{SECOND}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/>Harbour news</a><li><a href=/>About</a></ul>"
-FRAGMENTS = "<p> </p> <div> </div> <li> <a> <br> <svg> <!-- < > = ' x".split()
+FRAGMENTS = "<p> </p> <div> </div> <li> <a> <br> <svg> <x-ad> </x-ad> <!-- < > = ' x".split()
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">The Quay</a></h1><nav>{LINKS}</nav></header><main>
         <article>{STORY}<div class="share-bar">Share this story</div></article>
@@ -37,6 +37,9 @@ LAYOUTS = {
         <div class="row"><div class="col post-body">{STORY}<div class="ad-slot">Buy now</div></div>
         <div class="col sidebar"><p>{REMARK}</p></div></div>
         <div class="comment-list"><div class="comment"><p>{REMARK}</p></div></div>""",
+    "custom": f"""<cookie-notice>{REMARK}</cookie-notice><nav>{LINKS}</nav><article>{STORY}
+        <span class="ad"><span>Buy</span> the best boots now at half price</span>
+        <comment-list><p>{REMARK}</p></comment-list></article><footer>© 2020</footer>""",
     "bare": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2020 The Quay</div>",
 }
 
@@ -60,6 +63,11 @@ def test_blocks_of_untidy_markup(markup, blocks):
     assert [text for text in Forest([markup]).texts if text] == blocks
 
 
+def test_names_of_clutter_do_not_split_prose():
+    markup = '<pre><i class="comment"># a</i> b</pre><div>c <span class="meta">d</span> e</div>'
+    assert [text for text in Forest([markup]).texts if text] == ["# a b", "c d e"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_finite_features(parts):
