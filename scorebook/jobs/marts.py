@@ -5,8 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import BROADCAST_BYTES, bytes_in_memory, lookup
-from scorebook.plans.registers import latest_appearances, latest_matches, player_names
+from scorebook.operators.joins import BROADCAST_BYTES, broadcast_if_few, bytes_in_memory, lookup
+from scorebook.plans.registers import (
+    APPEARANCE_KEY,
+    latest_appearances,
+    latest_matches,
+    player_names,
+)
 from scorebook.plans.transforms import transform_deliveries
 from scorebook.session import run_concurrently
 from scorebook.sinks.folders import overwrite_folder
@@ -22,48 +27,68 @@ DETAILS = [
     "striker_age",
 ]
 
+# A match is one slice, unless its id, or the lack of one, has attracted more rows than this.
+ROWS_PER_SLICE = 1000
+_SLICE_KEY = ["match_id", "_slice"]
+
 
 def publish_enriched_deliveries(balls: DataFrame, location: str) -> DataFrame:
     """Store the transformed delivery history with one folder per season, and return it."""
     return overwrite_folder(transform_deliveries(balls), location, partition_by=["season"])
 
 
+def _sliced(balls: DataFrame) -> DataFrame:
+    """Add ``_slice``, which divides a crowded match so that each part names few players."""
+    slices = balls.groupBy("match_id").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+    crowded = broadcast_if_few(*materialize_and_measure(slices.where("_slices > 1"), F.count("*")))
+    number = F.pmod(F.xxhash64("striker", "bowler"), F.coalesce("_slices", F.lit(1)))
+    counted = lookup(balls, crowded, "match_id", match_nulls=True)
+    return counted.withColumn("_slice", number).drop("_slices")
+
+
 def with_details(
     balls: DataFrame, matches: DataFrame, players: DataFrame, sheets: DataFrame
 ) -> DataFrame:
     """Each row once, with the latest details of its match, its striker and its bowler.
 
-    While the registers are measured to be small they are broadcast, and no delivery is shuffled.
-    Beyond that, the four lookups are made in narrow rows, one for each meeting of a striker and a
-    bowler in a match, so that the wide delivery rows are shuffled once rather than four times.
+    The team sheets grow with the deliveries and soon outgrow a broadcast. So all details are
+    gathered on one card per match, which the deliveries meet in a hash join. The wide rows are
+    never sorted, and cross one shuffle, a match's rows side by side, where they compress well.
     """
     registers = {
         "games": latest_matches(matches, "venue_name", "match_winner"),
         "names": player_names(players),
-        "sides": latest_appearances(sheets, "player_team", "age_as_on_match"),
     }
     measurements = {
         name: partial(materialize_and_measure, rows, bytes_in_memory(rows))
         for name, rows in registers.items()
     }
-    (games, names, sides), sizes = zip(*run_concurrently(balls.sparkSession, measurements).values())
-    are_small = sum(sizes) <= BROADCAST_BYTES
-    lookups = [
-        (games, ["match_id"]),
-        (names.toDF("striker", "striker_name"), ["striker"]),
-        (names.toDF("bowler", "bowler_name"), ["bowler"]),
-        (sides.toDF("match_id", "striker", "striker_team", "striker_age"), ["match_id", "striker"]),
-    ]
-
-    def detailed(rows: DataFrame) -> DataFrame:
-        for table, keys in lookups:
-            rows = lookup(rows, F.broadcast(table) if are_small else table, keys)
-        return rows
-
-    if are_small:
-        return detailed(balls)
-    meeting = ["match_id", "striker", "bowler"]
-    return lookup(balls, detailed(balls.select(*meeting).distinct()), meeting, match_nulls=True)
+    (games, names), sizes = zip(*run_concurrently(balls.sparkSession, measurements).values())
+    if sum(sizes) <= BROADCAST_BYTES:
+        games, names = F.broadcast(games), F.broadcast(names)
+    sides = latest_appearances(sheets, "player_team", "age_as_on_match")
+
+    sliced = _sliced(balls)
+    roles = F.explode(F.array("striker", "bowler")).alias("player_id")
+    named = lookup(sliced.select(*_SLICE_KEY, roles).distinct(), names, "player_id")
+    entry = F.struct("player_id", F.struct("player_name", "player_team", "age_as_on_match"))
+    entries = F.collect_list(F.when(F.col("player_id").isNotNull(), entry))
+    cards = (
+        lookup(named, sides, APPEARANCE_KEY)
+        .groupBy(*_SLICE_KEY)
+        .agg(F.map_from_entries(entries).alias("_players"))
+    )
+    cards = lookup(cards, games, "match_id").hint("shuffle_hash")
+
+    striker, bowler = (F.try_element_at("_players", role) for role in ("striker", "bowler"))
+    details = {
+        "striker_name": striker["player_name"],
+        "bowler_name": bowler["player_name"],
+        "striker_team": striker["player_team"],
+        "striker_age": striker["age_as_on_match"],
+    }
+    carded = lookup(sliced, cards, _SLICE_KEY, match_nulls=True)
+    return carded.withColumns(details).drop("_slice", "_players")
 
 
 def publish_wide_table(
