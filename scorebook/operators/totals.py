@@ -33,11 +33,26 @@ def running_total(
     first. The window runs over one row per step, not over the rows themselves, so a group may be
     of any size as long as its distinct steps are few, like the overs of an innings.
 
-    The totals are joined back on the very struct that they were grouped by. Spark then knows that
-    no row is doubled, and leaves all this work out of a query that does not read the total.
+    The totals come back as one row per group, in a hash join. So the rows, however wide, are never
+    sorted, and those of a group cross the shuffle side by side, where they compress well.
+
+    The join is on the very struct that the totals were grouped by. Spark then knows that no row is
+    doubled, and leaves all this work out of a query that does not read the total.
     """
-    place = F.struct(*keys, step)
-    steps = rows.groupBy(place.alias("_place")).agg(F.sum(value).alias(total_as))
-    window = so_far([f"_place.{key}" for key in keys], [f"_place.{step}"])
-    closing = steps.withColumn(total_as, F.sum(total_as).over(window))
-    return rows.join(closing, place == F.col("_place"), "left").drop("_place")
+    group = F.struct(*keys)
+    steps = rows.groupBy(*keys, step).agg(F.sum(value).alias(total_as))
+    steps = steps.select(group, step, total_as).toDF("_group", "step", "total")
+    closing = steps.withColumn("total", F.sum("total").over(so_far(["_group"], ["step"])))
+    courses = (
+        closing.groupBy("_group")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "total"))).alias("course"))
+        .selectExpr("_group", "course.step AS _steps", "course.total AS _totals")
+    )
+    # The second key gives the join a shuffle of its own, in which Spark can split a huge group.
+    same_group = [group == F.col("_group"), F.hash(group) == F.hash("_group")]
+    place = F.coalesce(F.array_position("_steps", F.col(step)), F.lit(1)).cast("int")
+    return (
+        rows.join(courses.hint("shuffle_hash"), same_group, "left")
+        .withColumn(total_as, F.get("_totals", place - 1))
+        .drop("_group", "_steps", "_totals")
+    )

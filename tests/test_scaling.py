@@ -1,8 +1,11 @@
 """What keeps the disk and the memory of the large jobs in proportion to their input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.jobs import marts
+from scorebook.operators.totals import running_total
+from scorebook.plans.transforms import transform_deliveries
 from scorebook.schemas import FEEDS
 from tests.support.compare import final_plan, rows_of
 from tests.support.datasets import ball, frame
@@ -40,3 +43,24 @@ def test_deliveries_meet_their_details_unsorted_also_in_crowded_matches(spark):
         (m, s, venues.get(m), names.get(s), names.get(b), 30 if (m, s) == (1, 7) else None)
         for m, s, b in meetings
     ]
+
+
+def test_deliveries_meet_their_running_totals_unsorted_and_by_innings(spark):
+    balls = frame(spark, "ball_by_ball", [ball(over_id=over, runs_scored=4) for over in (1, 2)])
+    (join,) = (x for x in final_plan(transform_deliveries(balls)).splitlines() if "Join" in x)
+    assert "ShuffledHashJoin" in join and "over_id" not in join
+
+
+def test_the_rows_of_a_huge_group_get_their_running_total_in_many_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 7, id % 5000) AS key", "id % 20 AS step", "hash(id) AS value"
+    )
+    totals = running_total(rows, ["key"], "step", "value", "total")
+    assert "skew=true" in final_plan(totals.agg(F.max(F.hash("*"))))
