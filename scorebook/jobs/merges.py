@@ -16,6 +16,7 @@ from scorebook.functions.numbers import total
 from scorebook.operators.entries import latest_entries
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import where_present
+from scorebook.operators.spreading import spread
 from scorebook.plans.registers import latest_players
 from scorebook.schemas import BALL_BY_BALL, BALL_FEED, DELIVERY_KEY, ID, PLAYER, TEXT, columns_of
 from scorebook.sinks.folders import overwrite_folder
@@ -165,9 +166,11 @@ class CorrectedDeliveries:
         return latest_entries(messages, DELIVERY_KEY, self.MESSAGE_ORDER, carried)
 
     def _corrected(self, stored: DataFrame) -> DataFrame:
+        """Only the messages are sorted. The deliveries stream past a hash table of their keys."""
         original = stored.where(F.col("event_id").isNull())
-        deciding = self._deciding(where_present(stored, "event_id"))
-        decided = deciding.select(*DELIVERY_KEY)
+        messages = where_present(stored, "event_id")
+        deciding = self._deciding(spread(messages, messages.count(), *DELIVERY_KEY))
+        decided = messages.select(*DELIVERY_KEY).hint("shuffle_hash")
         from_history = stored.where(F.col("origin") != "inserted").select(*DELIVERY_KEY)
         updated = lookup(from_history, decided, DELIVERY_KEY, "left_semi").distinct()
         changes = deciding.join(

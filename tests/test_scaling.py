@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.jobs import marts
+from scorebook.jobs.merges import CorrectedDeliveries
 from scorebook.operators.totals import running_total
 from scorebook.plans.transforms import transform_deliveries
 from scorebook.schemas import FEEDS
@@ -64,3 +65,15 @@ def test_the_rows_of_a_huge_group_get_their_running_total_in_many_tasks(spark, s
     )
     totals = running_total(rows, ["key"], "step", "value", "total")
     assert "skew=true" in final_plan(totals.agg(F.max(F.hash("*"))))
+
+
+def test_corrections_never_sort_the_stored_deliveries(spark, tmp_path):
+    table = CorrectedDeliveries(spark, str(tmp_path))
+    table.seed(frame(spark, "ball_by_ball", [ball(ball_id=n) for n in (1, 2, 2, 3)]))
+    messages = [ball(ball_id=n, event_id=n, revision=0, voided=n == 3) for n in (2, 3, 4)]
+    table.merge(frame(spark, "ball_feed", messages), "feed")
+    plan = final_plan(table.read()).splitlines()
+    joins = [line for line in plan if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) == 2 and all("ShuffledHashJoin" in join for join in joins)
+    origins = rows_of(table.read(), "ball_id", "origin")
+    assert origins == [(1, "kept"), (2, "updated"), (4, "inserted")]
