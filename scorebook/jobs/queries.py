@@ -95,7 +95,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the export into CSV files and load all five feeds into all three layers."""
     warehouse = new_warehouse(spark)
     raw_dir = f"{warehouse.location}/raw"
-    unpack_export(read_export(spark, data_dir), raw_dir)
+    unpack_export(read_export(spark, data_dir, spread=False), raw_dir)
     return load_warehouse(spark, raw_dir, warehouse, header=False, as_of_year=AS_OF_YEAR)
 
 

@@ -18,6 +18,9 @@ from scorebook.sinks import files
 from scorebook.sources.csv_lines import HEADER_LINE_NO, data_lines, read_strict
 from scorebook.workspace import materialize
 
+# A compressed file is read by a single task, so those written here are kept short.
+LINES_PER_FILE = 20_000
+
 
 def feed_path(raw_dir: str, feed: str) -> str:
     """Where a feed lies in a raw folder: ``ball_by_ball.csv``, ``match.csv`` and so on."""
@@ -100,7 +103,8 @@ def read_csv_feeds(
 
 
 def unpack_export(lines: DataFrame, raw_dir: str) -> None:
-    """Write the export out in one pass, as a new raw folder of CSV files that have no headers."""
+    """Write the export out in one pass, as a new raw folder of gzip CSV files without headers."""
     content = data_lines(lines, *FEEDS).select("feed", "line_text")
+    writer = content.write.partitionBy("feed").option("maxRecordsPerFile", LINES_PER_FILE)
     with tuned(lines.sparkSession):
-        content.write.partitionBy("feed").text(raw_dir)
+        writer.text(raw_dir, compression="gzip")

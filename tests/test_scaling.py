@@ -1,5 +1,7 @@
 """What keeps the disk and the memory of the large jobs in proportion to their input."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from scorebook.jobs.merges import CorrectedDeliveries
 from scorebook.operators.totals import running_total
 from scorebook.plans.transforms import transform_deliveries
 from scorebook.schemas import FEEDS
+from scorebook.sources import csv_files
 from tests.support.compare import final_plan, rows_of
-from tests.support.datasets import ball, frame
+from tests.support.datasets import ball, export_lines, frame
 
 
 @pytest.fixture(autouse=True)
@@ -77,3 +80,13 @@ def test_corrections_never_sort_the_stored_deliveries(spark, tmp_path):
     assert len(joins) == 2 and all("ShuffledHashJoin" in join for join in joins)
     origins = rows_of(table.read(), "ball_id", "origin")
     assert origins == [(1, "kept"), (2, "updated"), (4, "inserted")]
+
+
+def test_an_export_is_unpacked_into_short_compressed_files(spark, tmp_path):
+    texts = [f"{n},{n},Team {n}" for n in range(50_000)]
+    lines = frame(spark, "csv_lines", export_lines({("team", "team.csv"): [None, *texts]}))
+    csv_files.unpack_export(lines.coalesce(1), str(tmp_path / "raw"))
+    paths = (tmp_path / "raw").rglob("part-*.gz")
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
+    assert sorted(line for file in files for line in file) == sorted(texts)
+    assert max(map(len, files)) == csv_files.LINES_PER_FILE
