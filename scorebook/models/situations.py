@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cricket
 from scorebook.functions.labels import flag_when
 from scorebook.operators.rows import where_present
+from scorebook.operators.spreading import spread
 from scorebook.operators.totals import so_far
 from scorebook.plans.innings import POSITION
 from scorebook.schemas import DELIVERY_KEY, INNINGS_KEY
@@ -30,10 +31,20 @@ def ball_situations(balls: DataFrame) -> DataFrame:
         "striker",
         "bowler",
     )
+    most_rows = balls.count()
+    copies = where_present(balls.where(cricket.is_main_innings()), *DELIVERY_KEY).select(
+        *DELIVERY_KEY, copy.alias("copy"), F.spark_partition_id().alias("source")
+    )
+    # Each source's copies are thinned out first, so that a crowded match never meets in one task.
+    thinned = (
+        spread(copies, most_rows, "match_id", "source")
+        .groupBy(*DELIVERY_KEY, "source")
+        .agg(F.max("copy").alias("copy"))
+    )
     positions = (
-        where_present(balls.where(cricket.is_main_innings()), *DELIVERY_KEY)
+        spread(thinned, most_rows, "match_id")
         .groupBy(*DELIVERY_KEY)
-        .agg(F.max(copy).alias("copy"))
+        .agg(F.max("copy").alias("copy"))
         .select(*DELIVERY_KEY, "copy.*")
         .drop("filled")
     )
@@ -56,4 +67,4 @@ def ball_situations(balls: DataFrame) -> DataFrame:
         for innings_no, name in ((1, "first_total"), (2, "second_total"))
     }
     # In this order, one shuffle and one sort serve the windows over innings and over matches.
-    return positions.repartition("match_id").withColumns(progress).withColumns(totals)
+    return positions.withColumns(progress).withColumns(totals)

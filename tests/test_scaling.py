@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scorebook.jobs import marts
 from scorebook.jobs.merges import CorrectedDeliveries
+from scorebook.models.situations import ball_situations
+from scorebook.operators import spreading
 from scorebook.operators.totals import running_total
 from scorebook.plans.transforms import transform_deliveries
 from scorebook.schemas import FEEDS
@@ -90,3 +92,14 @@ def test_an_export_is_unpacked_into_short_compressed_files(spark, tmp_path):
     files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
     assert sorted(line for file in files for line in file) == sorted(texts)
     assert max(map(len, files)) == csv_files.LINES_PER_FILE
+
+
+def test_more_deliveries_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 10
+    balls = [ball(match_id=m, runs_scored=runs) for runs in (4, 1) for m in range(tasks)]
+    found = ball_situations(frame(spark, "ball_by_ball", balls))
+    assert found.rdd.getNumPartitions() == tasks
+    assert rows_of(found, "match_id", "score") == [(m, 4) for m in range(tasks)]
+    *_, before_the_first_shuffle = final_plan(found).split("Exchange")
+    assert "Sort" not in before_the_first_shuffle
