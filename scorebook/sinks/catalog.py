@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.session import tuned
 from scorebook.sinks import files
+from scorebook.sinks.folders import COMPACT
 
 
 def _literal(text: str) -> str:
@@ -19,6 +20,10 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/_SUCCESS")
 
 
+def _writer_options(provider: str) -> Mapping[str, str]:
+    return COMPACT if provider == "parquet" else {}
+
+
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create ``database`` at ``location`` unless the catalog has it."""
     location = files.qualified(spark, location)
@@ -41,7 +46,8 @@ def open_managed(
     if _is_complete(spark, folder):
         columns = spark.read.format(provider).load(folder).schema
     if columns is not None:
-        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING {provider}")
+        options = _writer_options(provider)
+        spark.catalog.createTable(table, source=provider, schema=columns, **options)
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
 
 

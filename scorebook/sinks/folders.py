@@ -12,6 +12,9 @@ from scorebook.sources.tables import read_folder
 # How Spark names what it puts in a folder: markers, checksums, data files and partitions.
 _SPARK_OUTPUT = re.compile(r"_|\.spark-staging|\..*\.crc$|part-|\w+=")
 
+# Writer options for Parquet that is large or is kept.
+COMPACT = {"compression": "zstd"}
+
 
 def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
     foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
@@ -48,6 +51,6 @@ def overwrite_folder(
     """
     if files is not None:
         rows = rows.repartition(files)
-    write_folder(rows, path, partition_by, "overwrite")
+    write_folder(rows, path, partition_by, "overwrite", COMPACT)
     stored = read_folder(rows.sparkSession, path, rows.schema)
     return stored.select(*rows.columns) if partition_by else stored

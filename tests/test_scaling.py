@@ -1,12 +1,16 @@
 """What keeps the disk and the memory of the large jobs in proportion to their input."""
 
 import gzip
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.jobs import marts
 from scorebook.jobs.merges import CorrectedDeliveries
+from scorebook.jobs.reporting import publish_and_report
+from scorebook.jobs.warehouse import Warehouse
 from scorebook.models.situations import ball_situations
 from scorebook.operators import spreading
 from scorebook.operators.totals import running_total
@@ -51,6 +55,11 @@ def test_deliveries_meet_their_details_unsorted_also_in_crowded_matches(spark):
     ]
 
 
+def codecs(folder):
+    parts = (pq.read_metadata(path) for path in folder.rglob("part-*.parquet"))
+    return {part.row_group(0).column(0).compression for part in parts if part.num_rows}
+
+
 def test_deliveries_meet_their_running_totals_unsorted_and_by_innings(spark):
     balls = frame(spark, "ball_by_ball", [ball(over_id=over, runs_scored=4) for over in (1, 2)])
     (join,) = (x for x in final_plan(transform_deliveries(balls)).splitlines() if "Join" in x)
@@ -72,6 +81,15 @@ def test_the_rows_of_a_huge_group_get_their_running_total_in_many_tasks(spark, s
     assert "skew=true" in final_plan(totals.agg(F.max(F.hash("*"))))
 
 
+def test_reports_read_compactly_stored_managed_tables(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path), f"test_{uuid.uuid4().hex}")
+    rows = {"ball_by_ball": [ball(out_type="bowled")]}
+    tables = {feed: frame(spark, feed, rows.get(feed, [])) for feed in FEEDS}
+    assert ("dismissal_frequency", 1, 1) in rows_of(publish_and_report(spark, tables, warehouse))
+    assert spark.catalog.getTable(warehouse.table("live", "ball_by_ball")).tableType == "MANAGED"
+    assert codecs(tmp_path / "managed") == {"ZSTD"}
+
+
 def test_corrections_never_sort_the_stored_deliveries(spark, tmp_path):
     table = CorrectedDeliveries(spark, str(tmp_path))
     table.seed(frame(spark, "ball_by_ball", [ball(ball_id=n) for n in (1, 2, 2, 3)]))
