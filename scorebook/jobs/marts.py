@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import BROADCAST_BYTES, broadcast_if_few, bytes_in_memory, lookup
+from scorebook.operators.joins import BROADCAST_BYTES, bytes_in_memory, lookup
 from scorebook.plans.registers import (
     APPEARANCE_KEY,
     latest_appearances,
@@ -15,7 +15,7 @@ from scorebook.plans.registers import (
 from scorebook.plans.transforms import transform_deliveries
 from scorebook.session import run_concurrently
 from scorebook.sinks.folders import overwrite_folder
-from scorebook.workspace import materialize_and_measure
+from scorebook.workspace import materialize, materialize_and_measure
 
 # The columns that the wide table adds to a delivery.
 DETAILS = [
@@ -38,9 +38,12 @@ def publish_enriched_deliveries(balls: DataFrame, location: str) -> DataFrame:
 
 
 def _sliced(balls: DataFrame) -> DataFrame:
-    """Add ``_slice``, which divides a crowded match so that each part names few players."""
+    """Add ``_slice``, which divides a crowded match so that each part names few players.
+
+    The crowded matches are stored first, so that Spark knows how few they are and broadcasts them.
+    """
     slices = balls.groupBy("match_id").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-    crowded = broadcast_if_few(*materialize_and_measure(slices.where("_slices > 1"), F.count("*")))
+    crowded = materialize(slices.where("_slices > 1"))
     number = F.pmod(F.xxhash64("striker", "bowler"), F.coalesce("_slices", F.lit(1)))
     counted = lookup(balls, crowded, "match_id", match_nulls=True)
     return counted.withColumn("_slice", number).drop("_slices")
