@@ -92,8 +92,9 @@ def _write_edition(rows: DataFrame, location: str, provider: str) -> None:
     """
     spark = rows.sparkSession
     target = f"{location}.previous" if _is_complete(spark, location) else location
+    writer = rows.write.format(provider).options(overwriteSchema=True, **_writer_options(provider))
     with tuned(spark):
-        rows.write.format(provider).mode("overwrite").option("overwriteSchema", True).save(target)
+        writer.mode("overwrite").save(target)
     if target != location:
         aside = f"{location}.{uuid.uuid4().hex[:12]}"
         for path, new_path in ((location, aside), (target, location), (aside, target)):

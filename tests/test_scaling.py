@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.jobs import marts
 from scorebook.jobs.merges import CorrectedDeliveries
 from scorebook.jobs.reporting import publish_and_report
-from scorebook.jobs.warehouse import Warehouse
+from scorebook.jobs.warehouse import Warehouse, load_feed
 from scorebook.models.situations import ball_situations
 from scorebook.operators import spreading
 from scorebook.operators.totals import running_total
@@ -60,6 +60,12 @@ def codecs(folder):
     return {part.row_group(0).column(0).compression for part in parts if part.num_rows}
 
 
+def test_folders_and_external_tables_are_stored_compactly(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path), f"test_{uuid.uuid4().hex}")
+    load_feed("team", frame(spark, "team", [{"team_sk": 1}]), warehouse)
+    assert codecs(tmp_path / "transformed") == codecs(tmp_path / "external") == {"ZSTD"}
+
+
 def test_deliveries_meet_their_running_totals_unsorted_and_by_innings(spark):
     balls = frame(spark, "ball_by_ball", [ball(over_id=over, runs_scored=4) for over in (1, 2)])
     (join,) = (x for x in final_plan(transform_deliveries(balls)).splitlines() if "Join" in x)
