@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from scorebook.functions import cricket
 from scorebook.functions.numbers import total
 from scorebook.operators.entries import latest_entries
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import broadcast_if_few, lookup
 from scorebook.operators.rows import where_present
 from scorebook.operators.spreading import spread
 from scorebook.plans.registers import latest_players
@@ -33,8 +33,12 @@ class KeyedHistory:
         self.table = VersionedTable(spark, location, stored, id_block(key), self._latest_issues)
 
     def _latest_issues(self, rows: DataFrame) -> DataFrame:
-        """The first rows have no ``issue``, so the search for later ones skips their files."""
+        """The first rows have no ``issue``, so the search for later ones skips their files.
+
+        The reissued keys are counted first, or Spark would shuffle the whole history to meet them.
+        """
         latest = where_present(rows, "issue").groupBy(self.key).agg(F.max("issue").alias("latest"))
+        latest = broadcast_if_few(latest, latest.count())
         return lookup(rows, latest, self.key).where(F.col("issue").eqNullSafe(F.col("latest")))
 
     def seed(self, rows: DataFrame) -> None:

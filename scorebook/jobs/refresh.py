@@ -18,7 +18,7 @@ from scorebook.operators.entries import latest_entries
 from scorebook.operators.rows import stack, where_present
 from scorebook.schemas import FEEDS, table_name
 from scorebook.session import run_concurrently
-from scorebook.sinks.folders import overwrite_folder
+from scorebook.sinks.folders import COMPACT, overwrite_folder
 from scorebook.sources.csv_files import read_lines
 from scorebook.sources.csv_lines import read_tolerant
 from scorebook.workspace import discard, materialize
@@ -55,7 +55,8 @@ def _register_entries(incoming: DataFrame, stored: KeyedHistory, feed: str) -> D
 def _merge_feed(lines: DataFrame, warehouse: Warehouse, feed: str, load: str) -> DataFrame:
     stored = history(lines.sparkSession, warehouse, feed)
     if not stored.table.has_applied(load):
-        incoming = materialize(read_tolerant(lines, feed, keep=["line_id", "file_name", "line_no"]))
+        parsed = read_tolerant(lines, feed, keep=["line_id", "file_name", "line_no"])
+        incoming = materialize(parsed, COMPACT)
         unkeyed = incoming.where(F.col(stored.key).isNull())
         overwrite_folder(unkeyed, warehouse.folder("set_aside", f"{load}/{table_name(feed)}"))
         rows = where_present(incoming, stored.key)

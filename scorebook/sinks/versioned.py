@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebook.session import TUNING
 from scorebook.sinks import files
-from scorebook.sinks.folders import write_folder
+from scorebook.sinks.folders import COMPACT, write_folder
 
 # A load is known by its name, or is a stream's batch and known by its number.
 Load = str | int
@@ -29,6 +30,8 @@ ROWS_PER_BLOCK = 20_000_000
 MOST_BLOCKS = 16_384
 # Up to this many, a file per task and partition costs less than shuffling the rows to avoid it.
 FEW_PARTITIONS = 16
+# With more partitions the same holds while the files are this large.
+ROWS_PER_FILE = 100_000
 MOST_PIECES = 24
 # A superseded folder stays for this many more versions, for readers that are still at work on it.
 KEPT_VERSIONS = 100
@@ -43,6 +46,15 @@ def id_block(id_column: str, blocks: int = 1024, width: int = 1024) -> str:
     return f"pmod({id_column} DIV {width}, {blocks})"
 
 
+def _would_scatter(rows: DataFrame, partition: Column) -> bool:
+    """Whether ``rows``, written as they lie, make small files or more than a task can keep open."""
+    sizes = rows.groupBy(F.spark_partition_id().alias("task"), partition).count()
+    tasks = sizes.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    most_open = int(TUNING["spark.sql.maxConcurrentOutputFileWriters"])
+    are_small = F.sum("rows") < F.sum("files") * ROWS_PER_FILE
+    return bool(tasks.agg(are_small | (F.max("files") > most_open)).first()[0])
+
+
 class _Piece(NamedTuple):
     partition: int
     folder: str
@@ -123,7 +135,8 @@ class VersionedTable:
         if not self.exists():
             blocks = min(max(math.ceil(size / ROWS_PER_BLOCK), FEW_PARTITIONS), MOST_BLOCKS)
             first = _Version(id_block(id_column, blocks))
-            self._write(first, rows, None, gather=blocks > FEW_PARTITIONS)
+            gather = blocks > FEW_PARTITIONS and _would_scatter(rows, first.partition())
+            self._write(first, rows, None, gather)
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add ``rows``."""
@@ -195,7 +208,9 @@ class VersionedTable:
         path = f"{self.location}/data/{folder}"
         casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
         rows = rows.selectExpr(*casts).withColumn(_PARTITION, version.partition())
-        write_folder(rows.hint("rebalance", _PARTITION) if gather else rows, path, [_PARTITION])
+        if gather:
+            rows = rows.hint("rebalance", _PARTITION)
+        write_folder(rows, path, [_PARTITION], options=COMPACT)
 
         entries = (name.partition("=") for name in files.list_names(self.spark, path))
         written = sorted(int(number) for key, _, number in entries if key == _PARTITION)

@@ -15,6 +15,7 @@ from scorebook.operators.totals import so_far
 from scorebook.schemas import CSV_LINES, FEEDS, table_name
 from scorebook.session import tuned
 from scorebook.sinks import files
+from scorebook.sinks.folders import COMPACT
 from scorebook.sources.csv_lines import HEADER_LINE_NO, data_lines, read_strict
 from scorebook.workspace import materialize
 
@@ -51,7 +52,7 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` and ``line_id``: lines are counted per block, and blocks then added up."""
     block = ["feed", "file_name", "block"]
-    stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), COMPACT)
     counts = stored.groupBy(*block).agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
     shifts = counts.select(
         *block,

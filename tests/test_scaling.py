@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.jobs import marts
-from scorebook.jobs.merges import CorrectedDeliveries
+from scorebook.jobs.merges import CorrectedDeliveries, DeliveryHistory
 from scorebook.jobs.reporting import publish_and_report
 from scorebook.jobs.warehouse import Warehouse, load_feed
 from scorebook.models.situations import ball_situations
 from scorebook.operators import spreading
 from scorebook.operators.totals import running_total
 from scorebook.plans.transforms import transform_deliveries
-from scorebook.schemas import FEEDS
+from scorebook.schemas import FEEDS, ID, schema_of
+from scorebook.sinks import versioned
 from scorebook.sources import csv_files
 from tests.support.compare import final_plan, rows_of
 from tests.support.datasets import ball, export_lines, frame
@@ -31,6 +32,23 @@ def plan_as_for_large_tables(settings):
     )
 
 
+def test_a_history_is_not_shuffled_to_drop_its_reissued_rows(spark, tmp_path):
+    history = DeliveryHistory(spark, str(tmp_path))
+    history.seed(frame(spark, "ball_by_ball", [ball(match_id=m) for m in (None, 1, 2)]))
+    history.replace_matches(frame(spark, "ball_by_ball", [ball(match_id=2, runs_scored=6)]), "next")
+    assert "ShuffledHashJoin" not in (plan := final_plan(history.read()))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows_of(history.read(), "match_id", "runs_scored") == [(None, 0), (1, 0), (2, 6)]
+
+
+@pytest.mark.parametrize(("blocks", "files"), [(20, 40), (30, 30)])
+def test_a_seed_is_shuffled_only_to_avoid_scattered_files(spark, tmp_path, blocks, files):
+    size = blocks * 250_000
+    table = versioned.VersionedTable(spark, str(tmp_path), schema_of(id=ID))
+    table.seed(spark.range(0, size, 1, 2), "id", blocks * versioned.ROWS_PER_BLOCK)
+    assert (table.read().count(), len(table.read().inputFiles())) == (size, files)
+
+
 def test_deliveries_meet_their_details_unsorted_also_in_crowded_matches(spark):
     ids = range(1, 1501)
     meetings = [(match, n, n + 1) for match in (None, 1) for n in ids] + [(2, None, None)]
